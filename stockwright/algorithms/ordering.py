@@ -61,6 +61,13 @@ class GroupOrder:
         """
         return self._scan(rows, values, F.min, F.least, F.desc)
 
+    def _cut_groups(self, rows: DataFrame) -> DataFrame:
+        """The rows of the groups that open a slice. No other group can reach across a boundary."""
+        if not self.keys:
+            return rows
+        openers = rows.groupBy(SLICE).agg(F.min(F.struct(*self.keys)).alias("group"))
+        return lookup(rows, F.broadcast(openers.select("group.*")), self.keys, "semi")
+
     def _scan(
         self,
         rows: DataFrame,
@@ -74,7 +81,8 @@ class GroupOrder:
         across = passed.partitionBy(*self.keys).orderBy(direction(SLICE))
         carry = {name: f"_carried_{name}" for name in values}
         carries = (
-            rows.groupBy(SLICE, *self.keys)
+            self._cut_groups(rows)
+            .groupBy(SLICE, *self.keys)
             .agg(*[aggregate(value).alias(carry[name]) for name, value in values.items()])
             .withColumns({name: aggregate(F.col(name)).over(across) for name in carry.values()})
             .dropna(how="all", subset=list(carry.values()))

@@ -80,7 +80,7 @@ def _long_pairs(sets: DataFrame, threshold: Fraction) -> DataFrame:
     both_sizes = F.size(_words("longer")) + F.size(_words("shorter"))
     return (
         lookup(lookup(candidates, longer, "longer_id"), shorter, "shorter_id")
-        .where(_reaches(shared, both_sizes, threshold))
+        .where((F.col("longer") != F.col("shorter")) & _reaches(shared, both_sizes, threshold))
         .select("longer", "longer_side", "shorter", (shared / (both_sizes - shared)).alias("similarity"))
     )
 

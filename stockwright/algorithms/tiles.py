@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockwright.algorithms.lookups import lookup
+from stockwright.session import shuffle_partitions
 
 TILE_ROWS = 256
 
@@ -24,6 +25,6 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str, tile_rows: int = TIL
     visiting = lookup(left, tiles, key, "inner").withColumn(
         "_tile", F.explode(F.sequence(F.lit(0), F.col("_tiles") - 1))
     )
-    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(left)
     visiting, dealt = [s.drop("_tiles").repartition(tasks, key, "_tile") for s in (visiting, dealt)]
     return visiting.join(dealt, [key, "_tile"]).drop("_tile")

@@ -44,8 +44,10 @@ def demand_series(reservations: DataFrame, run_date: date) -> DataFrame:
         .groupBy("material", "index")
         .agg(quantity_total("required_qty").alias("quantity"))
     )
-    in_month = [f"sum(if(index = {month}, quantity, 0))" for month in range(HISTORY_MONTHS)]
-    return months.groupBy("material").agg(F.expr(f"array({', '.join(in_month)})").alias("series"))
+    quantities = F.map_from_entries(F.collect_list(F.struct("index", "quantity")))
+    in_month = ", ".join(f"coalesce(quantities[{month}], 0)" for month in range(HISTORY_MONTHS))
+    by_material = months.groupBy("material").agg(quantities.alias("quantities"))
+    return by_material.selectExpr("material", f"array({in_month}) AS series")
 
 
 def with_statistics(series: DataFrame) -> DataFrame:

@@ -26,24 +26,26 @@ _YEAR_MONTH_DAY = "$1$7-$2$6-$3$4"
 _NO_DATE = "--"
 
 
-def quoted(name: str) -> str:
-    """A column name in the form that Spark takes literally, dots and spaces included."""
-    return "`" + name.replace("`", "``") + "`"
-
-
 def _literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def _as_text(name: str) -> str:
-    return f"CAST({quoted(name)} AS STRING)"
+    return f"CAST(`{name.replace('`', '``')}` AS STRING)"
+
+
+def _is_missing(name: str, markers: Sequence[str]) -> str:
+    return f"{_as_text(name)} IN ({', '.join(map(_literal, dict.fromkeys(['', *markers])))})"
+
+
+def is_present(name: str, markers: Sequence[str] = MISSING_MARKERS) -> Column:
+    """Whether the cell in column ``name`` has a value, in a form that file scans can apply."""
+    return ~F.expr(_is_missing(name, markers))
 
 
 def text_cell(name: str, markers: Sequence[str] = MISSING_MARKERS) -> Column:
     """The text of column ``name`` unchanged, or null if it is empty or a missing marker."""
-    cell = _as_text(name)
-    missing = ", ".join(_literal(marker) for marker in dict.fromkeys(["", *markers]))
-    return F.expr(f"CASE WHEN {cell} NOT IN ({missing}) THEN {cell} END")
+    return F.expr(f"if({_is_missing(name, markers)}, NULL, {_as_text(name)})")
 
 
 def number_cell(name: str, decimal_comma: bool = True) -> Column:
@@ -58,7 +60,7 @@ def number_cell(name: str, decimal_comma: bool = True) -> Column:
     pattern = _literal(rf"\A{WHITE_SPACE}*{digits}{WHITE_SPACE}*\z")
     value = f"try_cast(replace({cell}, ',', '.') AS DOUBLE)"
     finite = f"abs({value}) < double('Infinity')"
-    return F.expr(f"CASE WHEN {cell} RLIKE {pattern} AND {finite} THEN {value} END")
+    return F.expr(f"if({cell} RLIKE {pattern} AND {finite}, {value}, NULL)")
 
 
 def date_cell(name: str, extra_formats: Sequence[str] = ()) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockwright.algorithms.lookups import last_rows, lookup
-from stockwright.operators.records import ITEM_KEY
+from stockwright.operators.records import ITEM_KEY, for_export
 from stockwright.settings import RunSettings
 from stockwright.sinks.load_file import load_file_path, write_load_file
 from stockwright.storage.stored_table import StoredTable
@@ -41,7 +41,7 @@ class ExportLedger:
         """
         self._enter_published_runs()
         if settings.run_date not in self._runs.current():
-            self._publish(staged(buys, "buys"), settings)
+            self._publish(staged(for_export(buys, *self._table.schema.names), "buys"), settings)
             self._enter_published_runs()
         return load_file_path(self._runs.current()[settings.run_date], settings.run_date)
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockwright.errors import InputError, MissingColumnsError
-from stockwright.functions.cells import date_cell, number_cell, text_cell
+from stockwright.functions.cells import date_cell, is_present, number_cell, text_cell
 from stockwright.functions.numbers import or_zero
 from stockwright.layouts import LIST_ROLES, Cell, Extract, Field
 from stockwright.settings import DEFAULT_CELLS, CellRules
@@ -88,8 +88,10 @@ def _typed(field: Field, rules: CellRules) -> Column:
     return cell_value(field, rules)
 
 
-def normalize(raw: DataFrame, extract: Extract, rules: CellRules = DEFAULT_CELLS) -> DataFrame:
-    """Name and type the columns of an extract. No row is removed.
+def normalize(
+    raw: DataFrame, extract: Extract, rules: CellRules = DEFAULT_CELLS, need_material: bool = False
+) -> DataFrame:
+    """Name and type the columns of an extract. With ``need_material``, drop rows without one.
 
     Absent optional columns stay absent, except that an absent stock column means no stock.
 
@@ -100,6 +102,8 @@ def normalize(raw: DataFrame, extract: Extract, rules: CellRules = DEFAULT_CELLS
     lacking = [field.name for field in extract.required if field.name not in named.columns]
     if lacking:
         raise MissingColumnsError(extract.kind, lacking)
+    if need_material:
+        named = named.where(is_present("material", rules.missing_markers))
     columns = {}
     for field in extract.fields:
         if field.name in named.columns:

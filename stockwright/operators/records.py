@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockwright.functions.numbers import decimal_text
-from stockwright.functions.optional import column_or
+from stockwright.functions.optional import ABSENT_COLUMNS, column_or, select_existing
 from stockwright.settings import RunSettings
 
 # The two header records of the import format, in field order.
@@ -76,6 +76,32 @@ REQUEST_LINE_HEADER = (
 FIELD_NAMES = tuple(f"c{position:02d}" for position in range(len(REQUEST_LINE_HEADER)))
 ITEM_KEY = ("row_seq", "master_seq")
 
+# The plan columns that the records are made from: all that needs keeping for a later export.
+EXPORTED_COLUMNS = (
+    "req_number",
+    "doc_type",
+    "description",
+    "justification",
+    "converted_qty",
+    "converted_price",
+    "currency",
+    "uom_target",
+    "uom_erp",
+    "final_requirement_date",
+    "vendor_number",
+    "vendor_name_platform",
+    "vendor_name",
+    "contract_name",
+    "catalog_item_number",
+    "commodity_name",
+    "buyer_group",
+    "plant",
+    "storage_location",
+    "account_category",
+    "reservation_number",
+    ABSENT_COLUMNS,
+)
+
 # The import format's limit on a title, and what it is sent for columns that an extract lacks.
 TITLE_LENGTH = 100
 DEFAULT_DOCUMENT_TYPE = "STANDARD"
@@ -83,6 +109,11 @@ DEFAULT_CURRENCY = "USD"
 DEFAULT_ACCOUNT_CATEGORY = "K"
 
 
+def for_export(plan: DataFrame, *also: str) -> DataFrame:
+    """Narrow a plan to its key, what the records need, and ``also``, before it is stored."""
+    return select_existing(plan, *dict.fromkeys([*ITEM_KEY, *EXPORTED_COLUMNS, *also]))
+
+
 def _in_layout(header: Sequence[str], values: Mapping[str, Column | str]) -> list[Column]:
     """The fields in header order. The first names the record type; unlisted ones are empty."""
     empty = F.lit("")

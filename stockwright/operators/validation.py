@@ -33,6 +33,8 @@ RULES = (
     Rule("no_supplier", "flagged", "have no supplier"),
 )
 
+FLAGS = tuple(rule.name for rule in RULES)
+
 
 def _lacks_value(plan: DataFrame, name: str) -> Column:
     return has_column(plan, name) & is_blank(column_or(plan, name))

@@ -6,12 +6,12 @@ However many tables take part, the requisitions are joined once, with the materi
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockwright.algorithms.lookups import lookup
+from stockwright.algorithms.lookups import describe_keys
 from stockwright.operators import profiles
 from stockwright.operators.decisions import decide, is_purchase, to_buy
 from stockwright.operators.justification import add_justification
@@ -41,13 +41,8 @@ DECISION_COLUMNS = (
 )
 
 
-def requested_materials(inputs: PlanInputs, keys: Sequence[str] = MATERIAL) -> DataFrame:
-    """The distinct materials of the requisitions."""
-    return inputs.requisitions.select(*keys).distinct()
-
-
 def erp_profiles(
-    materials: DataFrame, inputs: PlanInputs, keys: Sequence[str] = MATERIAL
+    inputs: PlanInputs, materials: DataFrame, keys: Sequence[str] = MATERIAL
 ) -> DataFrame:
     """Stock, reservations, open orders and planning parameters of each of ``materials``."""
     return (
@@ -59,10 +54,10 @@ def erp_profiles(
 
 
 def full_profiles(
-    materials: DataFrame, inputs: PlanInputs, keys: Sequence[str] = MATERIAL
+    inputs: PlanInputs, materials: DataFrame, keys: Sequence[str] = MATERIAL
 ) -> DataFrame:
     """``erp_profiles`` with supplier, contract, catalog item, target unit and commodity."""
-    result = erp_profiles(materials, inputs, keys)
+    result = erp_profiles(inputs, materials, keys)
     for kind, entries in inputs.lists.items():
         result = profiles.join_purchasing_list(result, entries, kind, keys)
     return result
@@ -75,14 +70,12 @@ def complete_items(profiled: DataFrame, check_units: Column | bool) -> DataFrame
 
 def consolidate(inputs: PlanInputs) -> DataFrame:
     """One row per requisition item and master row, with the decision and the lot size."""
-    material_profiles = erp_profiles(requested_materials(inputs), inputs)
-    return decide(lookup(inputs.requisitions, material_profiles, MATERIAL))
+    return decide(describe_keys(inputs.requisitions, MATERIAL, partial(erp_profiles, inputs)))
 
 
 def enrich(inputs: PlanInputs) -> DataFrame:
     """The rows of ``consolidate`` with justification, purchasing data and order terms."""
-    material_profiles = full_profiles(requested_materials(inputs), inputs)
-    profiled = lookup(inputs.requisitions, material_profiles, MATERIAL)
+    profiled = describe_keys(inputs.requisitions, MATERIAL, partial(full_profiles, inputs))
     return complete_items(profiled, inputs.check_units)
 
 

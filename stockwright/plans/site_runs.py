@@ -12,16 +12,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockwright import layouts
-from stockwright.algorithms.lookups import lookup
+from stockwright.algorithms.lookups import describe_keys, lookup
 from stockwright.functions.optional import ABSENT_COLUMNS
 from stockwright.operators.decisions import to_buy
 from stockwright.operators.normalize import clear_missing, normalize, with_material
 from stockwright.operators.profiles import PLANNING_PARAMETERS
-from stockwright.operators.records import ITEM_KEY
-from stockwright.operators.validation import count_warnings, drop_nonpositive, flag_rules
-from stockwright.plans.purchase_plan import complete_items, full_profiles, requested_materials
+from stockwright.operators.records import ITEM_KEY, for_export
+from stockwright.operators.validation import FLAGS, count_warnings, drop_nonpositive, flag_rules
+from stockwright.plans.purchase_plan import complete_items, full_profiles
 from stockwright.settings import CellRules, RunSettings
-from stockwright.sinks.audit import write_audit
+from stockwright.sinks.audit import AUDIT_COLUMNS, write_audit
 from stockwright.sinks.load_file import write_site_load_files
 from stockwright.sinks.run_log import ERROR, INFO, WARNING, RunLog
 from stockwright.sources.decoding import DecodedFiles, decode_files
@@ -108,15 +108,18 @@ def plan_sites(decoded: DecodedFiles, ready: DataFrame, settings: RunSettings) -
     """The flagged plan of each site in ``ready``, which are rows of ``describe_sites``."""
     ready_files = decoded.files.join(ready, "folder", "semi")
     inputs = _site_inputs(replace(decoded, files=ready_files), settings.cells)
-    materials = requested_materials(inputs, _SITE_MATERIAL)
     layout = ready.select("folder", "kinds", ABSENT_COLUMNS)
     empty_without_list = {
         name: F.when(F.array_contains("kinds", kind), F.col(name)).otherwise("")
         for kind in layouts.LIST_ROLES
         for name in layouts.list_columns(kind)
     }
-    profiles = lookup(full_profiles(materials, inputs, _SITE_MATERIAL), layout, "folder")
-    profiled = lookup(inputs.requisitions, profiles.withColumns(empty_without_list), _SITE_MATERIAL)
+
+    def site_profiles(materials: DataFrame) -> DataFrame:
+        profiles = full_profiles(inputs, materials, _SITE_MATERIAL)
+        return lookup(profiles, layout, "folder").withColumns(empty_without_list)
+
+    profiled = describe_keys(inputs.requisitions, _SITE_MATERIAL, site_profiles)
     check_units = F.array_contains("kinds", layouts.UNIT_CONVERSION)
     return flag_rules(complete_items(profiled, check_units), settings).drop("kinds")
 
@@ -143,7 +146,8 @@ def run_sites(deliveries: DataFrame, output_dir: str, settings: RunSettings) ->
         decoded = decode_files(current_files(deliveries, READ_KINDS))
         sites = checkpoint(describe_sites(deliveries, decoded))
         ready = sites.where("ready")
-        flagged = staged(plan_sites(decoded, ready, settings), "site-plans")
+        plan = for_export(plan_sites(decoded, ready, settings), "folder", *AUDIT_COLUMNS, *FLAGS)
+        flagged = staged(plan, "site-plans")
         validated = drop_nonpositive(flagged)
         with DatedOutputs(spark, output_dir).replace(settings.run_date) as version:
             load_files = write_site_load_files(to_buy(validated), ready, version.path, settings)

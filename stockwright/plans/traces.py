@@ -11,7 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockwright.algorithms.lookups import lookup
+from stockwright.algorithms.lookups import describe_keys
 from stockwright.functions.optional import select_existing
 from stockwright.layouts import ITEM_LIST, LIST_ROLES, SUPPLIER_ITEM_LIST
 from stockwright.operators import profiles
@@ -25,7 +25,7 @@ from stockwright.sources.inputs import InputFolder
 
 def _items_with(folder: InputFolder, join: Callable[..., DataFrame], *arguments: object) -> DataFrame:
     items = folder.requisitions.select("row_seq", "material")
-    return lookup(items, join(items.select("material").distinct(), *arguments), "material")
+    return describe_keys(items, "material", lambda materials: join(materials, *arguments))
 
 
 def item_stock(spark: SparkSession, data_dir: str) -> DataFrame:

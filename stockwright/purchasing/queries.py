@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stockwright.layouts import UNIT_CONVERSION
+from stockwright.operators.records import for_export
 from stockwright.plans.purchase_plan import buy_lines
 from stockwright.purchasing import blocks, line_checks, spend, units
 from stockwright.settings import REPORT_SETTINGS, RunSettings
@@ -67,7 +68,7 @@ def requisition_blocks(
 ) -> DataFrame:
     """Write a load file with one block per requisition, and return each item's place in it."""
     buys, _ = _open(spark, data_dir, settings)
-    buys = staged(buys, "buys")
+    buys = staged(for_export(buys, "need_by_date"), "buys")
     arranged = checkpoint(blocks.arrange_blocks(buys))
     blocks.publish_grouped_load_file(buys, arranged, new_work_folder(spark, "blocks"), settings)
     return arranged

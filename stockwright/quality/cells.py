@@ -5,53 +5,52 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockwright.functions.cells import text_cell
-from stockwright.layouts import Cell, Extract, Field
+from stockwright.layouts import Cell, Extract
 from stockwright.operators.normalize import cell_value
 from stockwright.settings import DEFAULT_CELLS, CellRules
 
+# Stands for the text of a missing cell. A bad cell is never empty.
+_MISSING = ""
 
-def bad_text(field: Field, rules: CellRules = DEFAULT_CELLS) -> Column:
-    """The text of a cell that is present but unreadable as its number or date; otherwise null."""
-    return F.when(cell_value(field, rules).isNull(), text_cell(field.name, rules.missing_markers))
 
-
-def _cell_states(raw: DataFrame, extract: Extract, rules: CellRules) -> DataFrame:
+def _unreadable_cells(raw: DataFrame, extract: Extract, rules: CellRules) -> DataFrame:
+    """A row for each unreadable cell, with its ``text``, and one per column with its ``n_rows``."""
     fields = [f for f in extract.fields if f.cell is not Cell.TEXT and f.name in raw.columns]
-    states = [
-        F.struct(
-            F.lit(field.name).alias("column_name"),
-            text_cell(field.name, rules.missing_markers).isNull().alias("missing"),
-            bad_text(field, rules).alias("bad"),
-            F.lit(1).alias("cells"),
+    names = F.lit([field.name for field in fields]).cast("array<string>")
+    texts = [
+        F.when(
+            cell_value(field, rules).isNull(),
+            F.coalesce(text_cell(field.name, rules.missing_markers), F.lit(_MISSING)),
         )
         for field in fields
     ]
-    layout = "array<struct<column_name string, missing boolean, bad string, cells int>>"
-    cells = raw.select(F.inline(F.array(*states).cast(layout)))
-    # One row that counts nothing keeps each column in the report when its table is empty.
-    names = F.explode(F.lit([field.name for field in fields])).alias("column_name")
-    columns = raw.sparkSession.range(1, numPartitions=1).select(names, F.lit(0).alias("cells"))
-    both = cells.unionByName(columns, allowMissingColumns=True)
+    cells = (
+        raw.select(F.posexplode(F.array(*texts)).alias("index", "text"))
+        .where(F.col("text").isNotNull())
+        .select(F.get(names, "index").alias("column_name"), "text")
+    )
+    sizes = raw.agg(F.count("*").alias("n_rows")).withColumn("column_name", F.explode(names))
+    both = cells.unionByName(sizes, allowMissingColumns=True)
     return both.withColumn("table_name", F.lit(extract.table))
 
 
 def profile_cells(raw: Mapping[Extract, DataFrame], rules: CellRules = DEFAULT_CELLS) -> DataFrame:
     """Per number or date column: its rows, missing cells, bad cells and the commonest bad text."""
-    states = [_cell_states(table, extract, rules) for extract, table in raw.items()]
-    cells, is_bad = F.col("cells"), F.col("bad").isNotNull()
+    unreadable = [_unreadable_cells(table, extract, rules) for extract, table in raw.items()]
+    cells, is_bad = F.col("cells"), F.col("text") != _MISSING
     return (
-        reduce(DataFrame.unionByName, states)
-        .groupBy("table_name", "column_name", "missing", "bad")
-        .agg(F.sum(cells).alias("cells"))
+        reduce(DataFrame.unionByName, unreadable)
+        .groupBy("table_name", "column_name", "text")
+        .agg(F.count("text").alias("cells"), F.max("n_rows").alias("n_rows"))
         .groupBy("table_name", "column_name")
         .agg(
-            F.sum(cells).alias("n_rows"),
-            F.sum(F.when(F.col("missing"), cells).otherwise(0)).alias("n_missing"),
+            F.max("n_rows").alias("n_rows"),
+            F.sum(F.when(is_bad, 0).otherwise(cells)).alias("n_missing"),
             F.sum(F.when(is_bad, cells).otherwise(0)).alias("n_bad"),
-            F.min(F.when(is_bad, F.struct(-cells, "bad")))["bad"].alias("commonest_bad"),
+            F.min(F.when(is_bad, F.struct(-cells, "text")))["text"].alias("commonest_bad"),
         )
     )

@@ -22,12 +22,13 @@ from stockwright.operators.records import (
     item_records,
     spread_records,
 )
+from stockwright.session import shuffle_partitions
 from stockwright.settings import RunSettings
 from stockwright.sources.scans import CSV_DIALECT
 from stockwright.storage.versions import DatedOutputs
 
 HEADER_RECORDS = 2
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 # Spark numbers pieces with five digits; with more pieces, name order would not be record order.
 _MAX_PIECES = 99_999
@@ -42,7 +43,7 @@ def load_file_path(folder: str, run_date: date) -> str:
 
 
 def _in_pieces(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    if int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) > _MAX_PIECES:
+    if shuffle_partitions(rows) > _MAX_PIECES:
         return rows.repartitionByRange(_MAX_PIECES, *order).sortWithinPartitions(*order)
     return rows.orderBy(*order)
 

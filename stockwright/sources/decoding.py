@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockwright.algorithms.lookups import lookup
+from stockwright.session import shuffle_partitions
 from stockwright.sources import file_formats
 from stockwright.sources.file_formats import DAMAGE, file_rows
 from stockwright.storage.workspace import staged
@@ -100,7 +101,7 @@ def decode_files(files: DataFrame, with_rows: bool = True) -> DecodedFiles:
             yield pa.record_batch([list(column) for column in zip(*chunk)], schema=schema)
 
     # Compressed files are small for the work they cause, so their size must not set the task count.
-    tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(files)
     spread = files.select(*_FILE_COLUMNS, "file_bytes").repartition(tasks, "file_id")
     part = F.when(F.col("row_no") == 1, _HEADERS).otherwise(F.col("kind"))
     decoded = staged(spread.mapInArrow(decode, _DECODED).withColumn("part", part), "cells", "part")

@@ -14,13 +14,8 @@ from stockwright.algorithms.lookups import lookup
 from stockwright.errors import MissingExtractsError
 from stockwright.functions.optional import select_existing
 from stockwright.layouts import Extract
-from stockwright.operators.normalize import (
-    clear_missing,
-    map_headers,
-    normalize,
-    resolve_headers,
-    with_material,
-)
+from stockwright.operators.normalize import clear_missing, map_headers, normalize, resolve_headers
+from stockwright.session import concurrently
 from stockwright.settings import DEFAULT_CELLS, CellRules
 from stockwright.sources.scans import SCANS
 from stockwright.storage.files import entry_names
@@ -126,7 +121,8 @@ class InputFolder:
     @cached_property
     def requisitions(self) -> DataFrame:
         """The requisition items that name a material."""
-        return with_material(self.typed(layouts.REQUISITIONS))
+        extract = layouts.REQUISITIONS
+        return normalize(self.raw(extract), extract, self.rules, need_material=True)
 
     @cached_property
     def reservations(self) -> DataFrame:
@@ -174,16 +170,18 @@ class InputFolder:
         Raises:
             MissingExtractsError: Some were not delivered; all of them are named.
         """
-        missing = [e.kind for e in layouts.ERP_EXTRACTS if not self._find(e.table, e.kind)]
-        if missing:
-            raise MissingExtractsError(self.path, missing)
-        return PlanInputs(self.requisitions, self.reservations, self.stock, self.orders, self.master)
+        return self._open_with(lists=[])
 
     def plan_inputs(self) -> PlanInputs:
         """The mandatory extracts, and whichever optional lists the folder holds."""
-        return replace(
-            self.erp_inputs(),
-            supplier_items=self.supplier_items if self._find(layouts.SUPPLIER_ITEM_LIST) else None,
-            items=self.items if self._find(layouts.ITEM_LIST) else None,
-            check_units=self._find(layouts.UNIT_CONVERSION) is not None,
-        )
+        optional = {"supplier_items": layouts.SUPPLIER_ITEM_LIST, "items": layouts.ITEM_LIST}
+        inputs = self._open_with([name for name, kind in optional.items() if self._find(kind)])
+        return replace(inputs, check_units=self._find(layouts.UNIT_CONVERSION) is not None)
+
+    def _open_with(self, lists: list[str]) -> PlanInputs:
+        missing = [e.kind for e in layouts.ERP_EXTRACTS if not self._find(e.table, e.kind)]
+        if missing:
+            raise MissingExtractsError(self.path, missing)
+        names = ["requisitions", "reservations", "stock", "orders", "master", *lists]
+        tables = concurrently(self.spark, lambda name: getattr(self, name), names)
+        return PlanInputs(**dict(zip(names, tables)))

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from stockwright.functions.cells import text_cell
 from stockwright.layouts import ERP_EXTRACTS, ERP_KINDS, Extract
-from stockwright.operators.normalize import normalize, with_material
+from stockwright.operators.normalize import normalize
+from stockwright.session import concurrently
 from stockwright.settings import DEFAULT_CELLS, CellRules
 from stockwright.sources.decoding import DecodedFiles, decode_files
 from stockwright.sources.deliveries import current_files, header_positions
@@ -36,7 +37,7 @@ def land_workbooks(
     """
     decoded = _decode_current(deliveries, (extract.kind,), ".xlsx", output_dir)
     text = decoded.table(extract.kind, header_positions(extract))
-    typed = with_material(normalize(text, extract, rules))
+    typed = normalize(text, extract, rules, need_material=True)
     return write_table(typed, f"{output_dir}/{extract.kind}")
 
 
@@ -115,6 +116,9 @@ def land_csv_files(
     ``file_id`` and ``row_no`` keep the source order. ``output_dir`` must be new.
     """
     decoded = _decode_current(deliveries, ERP_KINDS, ".csv", output_dir)
-    for extract in ERP_EXTRACTS:
+
+    def write(extract: Extract) -> None:
         text_table(decoded, extract, rules).write.parquet(f"{output_dir}/{extract.kind}")
+
+    concurrently(deliveries.sparkSession, write, ERP_EXTRACTS)
     return list_cells(decoded, rules)

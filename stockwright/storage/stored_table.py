@@ -20,8 +20,8 @@ class StoredTable:
 
     A batch is published as a new version that holds only its own rows, so a write costs as much as
     the batch and not as the table. With ``keys``, a row replaces the stored row of the same key;
-    without, rows are only added. After ``compact_after`` batches a keyed table is rewritten as one
-    version, which bounds the number of replaced rows that readers have to skip.
+    without, rows are only added. After ``compact_after`` batches the table is rewritten as one
+    version, which bounds the small files and replaced rows that readers have to go through.
     """
 
     def __init__(
@@ -49,7 +49,7 @@ class StoredTable:
         if batch in self.batches():
             return
         self._publish(rows, batch)
-        if self.keys and len(self._live()) > self._compact_after:
+        if len(self._live()) > self._compact_after:
             self._publish(self.read(), _COMPACTED)
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:

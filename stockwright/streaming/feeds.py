@@ -9,18 +9,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from stockwright.layouts import Extract
-from stockwright.operators.normalize import normalize, with_material
+from stockwright.operators.normalize import normalize
 from stockwright.settings import DEFAULT_CELLS, CellRules
 from stockwright.storage.stored_table import StoredTable
 
+BATCH_BYTES = 256 * 2**30
+
 
 def read_feed(
     spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Stream the Parquet files that land in the folder ``path``, or the single file it names."""
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    """Stream the Parquet files that land in the folder ``path``, or the single file it names.
+
+    A backlog is worked off in batches of bounded size, so a stop never loses much progress.
+    """
+    by_count, by_size = ("maxFilesPerTrigger", files_per_batch), ("maxBytesPerTrigger", BATCH_BYTES)
+    reader = spark.readStream.schema(schema).option(*by_count if files_per_batch else by_size)
     # A file source insists on a folder, unless its path is a pattern. This one matches only itself.
     return reader.parquet(path.rstrip("/") + "{}")
 
@@ -35,7 +39,7 @@ def extract_feed(
     """Stream the rows of a landed ERP extract that name a material, typed."""
     cells = ", ".join(f"{name} string" for name in extract.names)
     raw = read_feed(spark, path, f"row_seq bigint, {cells}, loaded_at timestamp_ntz", files_per_batch)
-    return with_material(normalize(raw, extract, rules))
+    return normalize(raw, extract, rules, need_material=True)
 
 
 @dataclass(frozen=True)

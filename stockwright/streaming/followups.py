@@ -17,44 +17,35 @@ from stockwright.algorithms.ordering import GroupOrder
 from stockwright.storage.stored_table import StoredTable
 from stockwright.streaming.feeds import StreamJob, revising
 
-FOLLOW_UP_DAYS = 14
+FOLLOW_UP_TIME = timedelta(days=14)
 
-_CELL = ("material", "plant", "period")
 _SCHEMA = (
-    "reservation_seq bigint, material string, plant string, requisition_seq bigint, wait_seconds bigint"
+    "reservation_seq bigint, material string, plant string, requisition_seq bigint,"
+    " wait_seconds bigint"
 )
 
 
 def _events(rows: DataFrame, is_requisition: bool) -> DataFrame:
-    """Time is cut into periods so long that a follow-up lies in the same or the next one."""
-    period = F.floor(F.unix_date(F.col("loaded_at").cast("date")) / FOLLOW_UP_DAYS)
-    return rows.select(
-        "material",
-        "plant",
-        period.alias("period"),
-        "loaded_at",
-        F.lit(is_requisition).alias("is_requisition"),
-        "row_seq",
-    )
+    kind = F.lit(is_requisition).alias("is_requisition")
+    return rows.select("material", "plant", "loaded_at", kind, "row_seq")
 
 
 def _revise(arrivals: DataFrame, history: StoredTable, _: StoredTable) -> DataFrame:
-    """Match anew the reservations of the periods that the arrivals can reach."""
-    is_requisition, shift = F.col("is_requisition"), F.col("shift")
-    cells = (
-        arrivals.withColumn("shift", F.explode(F.sequence(-is_requisition.cast("int"), F.lit(1))))
-        .withColumn("period", F.col("period") + shift)
-        .groupBy(*_CELL)
-        .agg(F.bool_or(shift < 1).alias("revised"))
+    """Match anew, for each material, the reservations of the time span that its arrivals reach."""
+    is_requisition, time = F.col("is_requisition"), F.col("loaded_at")
+    spans = arrivals.groupBy("material").agg(
+        (F.min(time) - FOLLOW_UP_TIME).alias("since"), F.max(time).alias("until")
     )
-    events = lookup(history.read(), cells, _CELL, "inner").where(is_requisition | F.col("revised"))
+    until = F.when(is_requisition, F.col("until") + FOLLOW_UP_TIME).otherwise(F.col("until"))
+    events = lookup(history.read(), spans, "material", "inner")
+    events = events.where(time.between(F.col("since"), until))
     timeline = GroupOrder(["material", "plant"], ["loaded_at", "is_requisition", "row_seq"])
     matched = timeline.min_after(
         timeline.sliced(events.select(*timeline.keys, *timeline.order)),
         next=F.when(is_requisition, F.struct("loaded_at", "row_seq")),
     )
     wait = F.col("next.loaded_at") - F.col("loaded_at")
-    in_time = wait <= timedelta(days=FOLLOW_UP_DAYS)
+    in_time = wait <= FOLLOW_UP_TIME
     return matched.where(~is_requisition).select(
         F.col("row_seq").alias("reservation_seq"),
         "material",

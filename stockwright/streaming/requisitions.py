@@ -32,7 +32,7 @@ def decide_on_arrival(inputs: PlanInputs, settings: RunSettings, location: str)
     """
     standing = [rows.select("material") for rows in inputs.tables.values() if not rows.isStreaming]
     materials = reduce(DataFrame.union, standing).dropna().distinct()
-    profiles = staged(full_profiles(materials, inputs), "profiles")
+    profiles = staged(full_profiles(inputs, materials), "profiles")
     profiled = lookup(inputs.requisitions, profiles, "material")
     # A material that no standing table knows has no profile, and gets the same defaults here.
     profiled = profiled.fillna(0, ["stock_qty", "reserved_qty", "open_qty"])

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockwright.algorithms.lookups import lookup
+from stockwright.algorithms.lookups import describe_keys
 from stockwright.functions.numbers import or_zero, total
 from stockwright.operators.decisions import (
     NO,
@@ -20,7 +20,7 @@ from stockwright.operators.decisions import (
     yes_or_no,
 )
 from stockwright.operators.profiles import join_reservations, join_stock
-from stockwright.plans.purchase_plan import erp_profiles, requested_materials
+from stockwright.plans.purchase_plan import erp_profiles
 from stockwright.sources.inputs import PlanInputs
 
 SAFETY_PERCENTS = (0, 50, 100, 150, 200)
@@ -34,15 +34,15 @@ def compare_rule_variants(inputs: PlanInputs, stock_with_commas: DataFrame) -> D
     decided in one pass over the requisitions.
     """
     remaining = F.greatest(or_zero("required_qty") - or_zero("withdrawal_qty"), F.lit(0.0))
-    other_figures = (
-        requested_materials(inputs)
-        .transform(join_stock, stock_with_commas)
-        .transform(join_reservations, inputs.reservations.withColumn("required_qty", remaining))
-        .select("material", "stock_qty", "reserved_qty")
-        .toDF("material", "comma_stock", "net_reserved")
-    )
+    net_reservations = inputs.reservations.withColumn("required_qty", remaining)
+
+    def with_other_figures(materials: DataFrame) -> DataFrame:
+        others = join_reservations(join_stock(materials, stock_with_commas), net_reservations)
+        renamed = [F.col("stock_qty").alias("comma_stock"), F.col("reserved_qty").alias("net_reserved")]
+        return erp_profiles(inputs, others.select(*materials.columns, *renamed))
+
     ordered = F.col("open_qty") + F.col("requested_qty")
-    plan = lookup(inputs.requisitions, erp_profiles(other_figures, inputs), "material").withColumns(
+    plan = describe_keys(inputs.requisitions, "material", with_other_figures).withColumns(
         {
             "comma_coverage": ordered + F.col("comma_stock"),
             "other_coverage": F.col("open_qty") + F.col("stock_qty"),
