@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 
 from stockwright.session import shuffle_partitions
 
-ROWS_PER_SALT = 5_000
+# A salt of a hot key holds no more than the rows of an average task divided by this.
 _SALTS_PER_TASK = 16
-MAX_SALTED_KEYS = 10_000
 
 
 def _names(keys: str | Sequence[str]) -> list[str]:
@@ -46,28 +45,29 @@ def describe_keys(
 ) -> DataFrame:
     """Work something out once per distinct key, and join it back to ``rows`` with hot keys salted.
 
-    ``describe`` gets a frame with one row per key, never null, and adds columns. The rows of a hot key are
-    dealt by their ``row_seq`` over as many salts as their number calls for, and only that key's
-    description is copied. This keeps tasks even from the start, also where a partition is too small
-    for adaptive execution to split and yet has much work to follow.
+    ``describe`` gets a frame with one row per key and adds columns to it. Keys must not be null.
+    The rows of a hot key are dealt by their ``row_seq`` over as many salts as their share calls
+    for, and only that key's description is copied. This keeps tasks even from the start, also where
+    a partition is too small for adaptive execution to split and yet has much work to follow.
     """
     keys = _names(keys)
-    most = _SALTS_PER_TASK * shuffle_partitions(rows)
-    salts = F.least(F.ceil(F.count("*") / ROWS_PER_SALT), F.lit(most))
+    share = F.count("*") / max(rows.count(), 1)
+    salts = F.ceil(share * (_SALTS_PER_TASK * shuffle_partitions(rows)))
     distinct = rows.groupBy(*keys).agg(salts.alias("_salts"))
-    # Only the size of this broadcast is limited. The rows of any further key all take salt 0.
-    hot = distinct.where("_salts > 1").orderBy(F.desc("_salts"), *keys).limit(MAX_SALTED_KEYS)
-    salted = rows.join(F.broadcast(hot), keys, "left").selectExpr(
-        "*", "pmod(xxhash64(row_seq), coalesce(_salts, 1)) AS _salt"
-    )
+    # Shares add up to 1, so the number of tasks bounds the number of keys with several salts.
+    hot = F.broadcast(distinct.where("_salts > 1"))
+    salt = "pmod(xxhash64(row_seq), coalesce(_salts, 1)) AS _salt"
+    salted = rows.join(hot, keys, "left").selectExpr("*", salt)
     copies = describe(distinct).selectExpr("*", "explode(sequence(0, _salts - 1)) AS _salt")
+
     # Material codes share long prefixes, so a hash in front of them makes the join's sort cheap.
-    route = ["_hash", *keys, "_salt"]
-    salted, copies = [side.withColumn("_hash", F.xxhash64(*route[1:])) for side in (salted, copies)]
-    # The join would shuffle just so. Asking for it also keeps reading and deciding in two stages when
-    # the descriptions are small enough to broadcast; fused, their code is too large for the JIT.
-    joined = salted.repartition(*route).join(copies, route, "left")
-    return joined.select(*rows.columns, *[n for n in copies.columns if n not in [*route, "_salts"]])
+    route, digest = ["_hash", *keys, "_salt"], F.xxhash64(*keys, "_salt")
+    # The join would shuffle just so. Asking for it also keeps reading and deciding in two stages
+    # when the descriptions are broadcast; fused, their generated code is too large for the JIT.
+    routed = salted.withColumn("_hash", digest).repartition(*route)
+    added = [name for name in copies.columns if name not in [*route, "_salts"]]
+    joined = routed.join(copies.withColumn("_hash", digest), route, "left")
+    return joined.select(*rows.columns, *added)
 
 
 def _pick_rows(

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockwright.algorithms.lookups import lookup
+from stockwright.session import shuffle_partitions
 from stockwright.storage.workspace import checkpoint
 
 SLICE = "_slice"
@@ -91,8 +92,10 @@ class GroupOrder:
             name: merge(F.col(carry[name]), aggregate(value).over(inside))
             for name, value in values.items()
         }
+        # Hashing would put some slices into the same task, and scatter each over all tasks' files.
+        one_per_task = rows.repartitionById(shuffle_partitions(rows), SLICE)
         # A boundary cuts through at most one group, so there are fewer carries than slices.
-        carried = lookup(rows, F.broadcast(carries), [SLICE, *self.keys])
+        carried = lookup(one_per_task, F.broadcast(carries), [SLICE, *self.keys])
         return carried.withColumns(results).drop(*carry.values())
 
 

@@ -37,12 +37,15 @@ def demand_series(reservations: DataFrame, run_date: date) -> DataFrame:
     """
     first_month = run_date.year * 12 + run_date.month - HISTORY_MONTHS
     index = F.year("requirement_date") * 12 + F.month("requirement_date") - first_month
+    quantity = F.col("required_qty")
+    counted = F.when(F.col("index").between(0, HISTORY_MONTHS - 1) & (quantity > 0), quantity)
+    # A filter on the rows would be pushed below the cell readers, and read each date many times.
     months = (
         with_material(reservations)
         .withColumn("index", index)
-        .where(F.col("index").between(0, HISTORY_MONTHS - 1) & (F.col("required_qty") > 0))
         .groupBy("material", "index")
-        .agg(quantity_total("required_qty").alias("quantity"))
+        .agg(quantity_total(counted).alias("quantity"))
+        .where(F.col("quantity") > 0)
     )
     quantities = F.map_from_entries(F.collect_list(F.struct("index", "quantity")))
     in_month = ", ".join(f"coalesce(quantities[{month}], 0)" for month in range(HISTORY_MONTHS))

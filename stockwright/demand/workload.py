@@ -33,12 +33,13 @@ def backlog_by_age(requisitions: DataFrame, run_date: date) -> DataFrame:
 
 
 def monthly_material_sketches(requisitions: DataFrame) -> DataFrame:
-    """Per buyer group and ``period`` (yyyy-MM): its rows, and a sketch of its distinct materials."""
+    """Per buyer group and month (``period``): its rows, and a sketch of its distinct materials."""
     period = F.substring(F.col("request_date").cast("string"), 1, 7).alias("period")
+    sketch = F.hll_sketch_agg("material", _SKETCH_BITS)
     return (
-        requisitions.where(F.col("request_date").isNotNull())
-        .groupBy("buyer_group", period)
-        .agg(F.count("*").alias("n_rows"), F.hll_sketch_agg("material", _SKETCH_BITS).alias("sketch"))
+        requisitions.groupBy("buyer_group", period)
+        .agg(F.count("request_date").alias("n_rows"), sketch.alias("sketch"))
+        .where(F.col("n_rows") > 0)
     )
 
 

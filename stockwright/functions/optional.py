@@ -2,7 +2,8 @@
 
 An absent column is not the same as a null cell: it switches a rule off or brings in a default,
 while a null stays null. Usually the schema tells which columns are absent. When many sites are
-planned in one frame, each row names those that its own site lacks in ``ABSENT_COLUMNS``.
+planned in one frame, each row lists those that its own site lacks in ``ABSENT_COLUMNS``, with
+commas between them.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ def select_existing(rows: DataFrame, *names: str) -> DataFrame:
 def has_column(rows: DataFrame, name: str) -> Column:
     """Whether a row's source has column ``name``."""
     if name in rows.columns and ABSENT_COLUMNS in rows.columns:
-        return ~F.array_contains(ABSENT_COLUMNS, name)
+        return F.find_in_set(F.lit(name), ABSENT_COLUMNS) == 0
     return F.lit(name in rows.columns)
 
 

@@ -117,8 +117,8 @@ def for_export(plan: DataFrame, *also: str) -> DataFrame:
 def _in_layout(header: Sequence[str], values: Mapping[str, Column | str]) -> list[Column]:
     """The fields in header order. The first names the record type; unlisted ones are empty."""
     empty = F.lit("")
-    filled = {title: F.coalesce(F.lit(value), empty) for title, value in values.items()}
-    return [F.lit(header[0]), *[filled.get(title, empty) for title in header[1:]]]
+    fields = {header[0]: header[0], **values}
+    return [F.lit(fields[title]) if title in fields else empty for title in header]
 
 
 def _compact_date(name: str) -> Column:
@@ -188,7 +188,9 @@ def request_line_fields(
 
 
 def _as_table(items: DataFrame, fields: Sequence[Column]) -> DataFrame:
-    return items.select(*ITEM_KEY, *[field.alias(n) for field, n in zip(fields, FIELD_NAMES)])
+    named = items.select(*ITEM_KEY, *fields).toDF(*ITEM_KEY, *FIELD_NAMES[: len(fields)])
+    filled = [f"coalesce({name}, '') AS {name}" for name in FIELD_NAMES[: len(fields)]]
+    return named.selectExpr(*ITEM_KEY, *filled)
 
 
 def requisition_records(items: DataFrame, settings: RunSettings) -> DataFrame:

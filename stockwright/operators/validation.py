@@ -76,10 +76,11 @@ def drop_nonpositive(flagged: DataFrame) -> DataFrame:
     return flagged.where(~F.col("nonpositive_qty"))
 
 
-def count_warnings(flagged: DataFrame, settings: RunSettings) -> DataFrame:
+def count_warnings(flagged: DataFrame, settings: RunSettings, *by: str) -> DataFrame:
     """One row per rule that hit anything: ``rule``, ``action``, ``n_rows`` and ``message``.
 
-    Dates are counted before rows are removed; flags only on the rows that remain.
+    Dates are counted before rows are removed; flags only on the rows that remain. ``by`` names
+    columns to count separately by.
     """
     warnings = []
     for rule in RULES:
@@ -96,5 +97,5 @@ def count_warnings(flagged: DataFrame, settings: RunSettings) -> DataFrame:
                 F.concat(n_rows.cast("string"), F.lit(f" item(s) {wording}.")).alias("message"),
             )
         )
-    counted = flagged.agg(F.array(*warnings).alias("warnings"))
-    return counted.select(F.inline("warnings")).where(F.col("n_rows") > 0)
+    counted = flagged.groupBy(*by).agg(F.array(*warnings).alias("warnings"))
+    return counted.select(*by, F.inline("warnings")).where(F.col("n_rows") > 0)

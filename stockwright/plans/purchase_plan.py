@@ -1,4 +1,4 @@
-"""Compose the operators into the purchase plan. Everything here is lazy and writes nothing.
+"""Compose the operators into the purchase plan. Nothing here writes anything.
 
 However many tables take part, the requisitions are joined once, with the material profiles.
 """

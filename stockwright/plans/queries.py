@@ -195,6 +195,14 @@ def daily_purchase_run(
     return daily_run.with_record_numbers(decisions)
 
 
+def load_file_control_totals(
+    spark: SparkSession, data_dir: str, settings: RunSettings = REPORT_SETTINGS
+) -> DataFrame:
+    """Run the daily job, and check per currency that its load file orders what its audit says."""
+    outputs = daily_run.run_purchasing(spark, data_dir, new_work_folder(spark, "run"), settings)
+    return daily_run.control_totals(spark, outputs)
+
+
 def run_without_lists(
     spark: SparkSession, data_dir: str, settings: RunSettings = REPORT_SETTINGS
 ) -> DataFrame:
@@ -254,3 +262,11 @@ def folder_purchase_runs(
         "commodity_name",
         *_FLAGS,
     )
+
+
+def site_validation_warnings(
+    spark: SparkSession, data_dir: str, settings: RunSettings = REPORT_SETTINGS
+) -> DataFrame:
+    """Run the job for every ready site, and return how many items each rule hit at each site."""
+    deliveries = read_deliveries(spark, data_dir)
+    return run_sites(deliveries, new_work_folder(spark, "sites"), settings).warnings

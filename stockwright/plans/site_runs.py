@@ -47,12 +47,14 @@ class SiteRuns:
         load_files: The folder that holds each site's load file under ``folder=<site>``.
         audit: The audit rows of all sites, sorted by site so that readers can skip to one.
         plan: The validated rows of all planned sites; ``row_seq`` is the row number in the file.
+        warnings: How many items each validation rule hit at each site.
         sites: The preflight result of every site, planned or not.
     """
 
     load_files: str
     audit: str
     plan: DataFrame
+    warnings: DataFrame
     sites: DataFrame
 
 
@@ -71,14 +73,14 @@ def _absent_columns() -> Column:
         F.when(F.col("kind") == kind, F.array(*[F.when(p.isNull(), n) for n, p in columns.items()]))
         for kind, columns in supplied.items()
     ]
-    return F.array_compact(F.coalesce(*by_kind))
+    return F.coalesce(*by_kind)
 
 
 def describe_sites(deliveries: DataFrame, decoded: DecodedFiles) -> DataFrame:
     """The preflight result of each site, with the ``kinds`` it sent and the columns it lacks."""
     kinds = with_kind(deliveries).groupBy("folder").agg(F.collect_set("kind").alias("kinds"))
     # A site has one current file per kind, so this list has at most seven entries.
-    lacking = F.flatten(F.collect_list(_absent_columns())).alias(ABSENT_COLUMNS)
+    lacking = F.array_join(F.flatten(F.collect_list(_absent_columns())), ",").alias(ABSENT_COLUMNS)
     absent = decoded.files.groupBy("folder").agg(lacking)
     return preflight(deliveries, decoded).join(kinds, "folder").join(absent, "folder", "left")
 
@@ -155,7 +157,8 @@ def run_sites(deliveries: DataFrame, output_dir: str, settings: RunSettings) ->
             audit = write_audit(by_site, version.path, settings.run_date)
         _report_sites(sites, log)
         report_lost_keys(decoded, log)
-        log.add_warnings(count_warnings(flagged, settings))
+        warnings = count_warnings(flagged, settings, "folder")
+        log.add_warnings(warnings.withColumn("rule", F.concat_ws("/", "folder", "rule")))
         log.add(INFO, "output", "load_files", load_files)
         log.add(INFO, "output", "audit", audit)
-    return SiteRuns(load_files, audit, validated, sites)
+    return SiteRuns(load_files, audit, validated, warnings, sites)

@@ -74,6 +74,14 @@ def requisition_blocks(
     return arranged
 
 
+def purchase_order_proposals(
+    spark: SparkSession, data_dir: str, settings: RunSettings = REPORT_SETTINGS
+) -> DataFrame:
+    """The buy list bundled into one order per supplier, contract, plant, currency and week."""
+    buys, _ = _open(spark, data_dir, settings)
+    return spend.bundle_into_orders(buys)
+
+
 def spend_by_material_class(
     spark: SparkSession, data_dir: str, settings: RunSettings = REPORT_SETTINGS
 ) -> DataFrame:

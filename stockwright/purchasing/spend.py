@@ -39,6 +39,26 @@ def by_material_class(buys: DataFrame, material_classes: DataFrame) -> DataFrame
     )
 
 
+def bundle_into_orders(buys: DataFrame) -> DataFrame:
+    """Bundle the lines that one purchase order could carry, to order less often and in bulk.
+
+    They share supplier, contract, plant, currency and the week in which they are needed.
+    """
+    order = ("vendor_number", "contract_name", "plant", "currency", "week_start")
+    sourced = buys.where(~is_blank(F.col("vendor_number")))
+    weekly = sourced.withColumn("week_start", F.trunc("need_by_date", "week"))
+    return (
+        _subtotals(weekly, *order, "material", deliver_by=F.min("need_by_date"))
+        .groupBy(*order)
+        .agg(
+            F.min("deliver_by").alias("deliver_by"),
+            _sum("n_lines"),
+            F.count("*").alias("n_materials"),
+            _sum("spend"),
+        )
+    )
+
+
 def rolled_up(buys: DataFrame) -> DataFrame:
     """Spend and its spot-buy portion per currency, then plant, buyer group and commodity.
 

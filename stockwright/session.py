@@ -24,6 +24,8 @@ RECOMMENDED_CONFIG = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # One run generates more classes than the default keeps, and would compile some twice.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JIT does not compile larger methods, so unfused operators are faster than one of those.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The streams drop no late rows, so their state must be able to outgrow the heap.
     "spark.sql.streaming.stateStore.providerClass": (

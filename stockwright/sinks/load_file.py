@@ -42,10 +42,11 @@ def load_file_path(folder: str, run_date: date) -> str:
     return f"{folder}/procurement_load_{run_date:%Y%m%d}"
 
 
-def _in_pieces(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    if shuffle_partitions(rows) > _MAX_PIECES:
-        return rows.repartitionByRange(_MAX_PIECES, *order).sortWithinPartitions(*order)
-    return rows.orderBy(*order)
+def _in_pieces(rows: DataFrame, order: Sequence[str], merge_small: bool = True) -> DataFrame:
+    pieces = min(shuffle_partitions(rows), _MAX_PIECES)
+    if merge_small and pieces < _MAX_PIECES:
+        return rows.orderBy(*order)
+    return rows.repartitionByRange(pieces, *order).sortWithinPartitions(*order)
 
 
 def load_records(
@@ -94,8 +95,10 @@ def write_site_load_files(
     """
     headers = sites.select("folder", header_records(BYTE_ORDER_MARK).alias("records"))
     body = items.select("folder", *ITEM_KEY, item_records(items, settings).alias("records"))
-    # The header rows have a null key, which sorts first within their site.
-    ordered = _in_pieces(body.unionByName(headers, allowMissingColumns=True), ["folder", *ITEM_KEY])
+    # The header rows get a null key, which sorts first within their site.
+    both = body.unionByName(headers, allowMissingColumns=True)
+    # Creating a file per site takes time however few bytes it gets, so all tasks are used.
+    ordered = _in_pieces(both, ["folder", *ITEM_KEY], merge_small=False)
     path = load_file_path(folder, settings.run_date)
     rows = spread_records(ordered, F.col("records"), keep=["folder"])
     rows.write.partitionBy("folder").options(**_DIALECT).csv(path)

@@ -62,12 +62,11 @@ class DecodedFiles:
 
         A position counts from 1 and is computed from a file's ``headers``; null gives null cells.
         """
-        rows = self.rows(kind, positions=F.array(*positions.values()).cast("array<int>"))
-        columns = [
-            F.try_element_at("cells", F.col("positions")[index]).alias(name)
-            for index, name in enumerate(positions)
-        ]
-        return rows.select("file_id", "folder", "row_no", *columns)
+        numbers = {f"position_{n}": at.cast("int") for n, at in enumerate(positions.values())}
+        rows = self.rows(kind, **numbers)
+        cells = [f"try_element_at(cells, {number})" for number in numbers]
+        source = ["file_id", "folder", "row_no"]
+        return rows.selectExpr(*source, *cells).toDF(*source, *positions)
 
 
 def decode_files(files: DataFrame, with_rows: bool = True) -> DecodedFiles:

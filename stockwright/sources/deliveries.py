@@ -9,11 +9,12 @@ from __future__ import annotations
 import operator
 from collections.abc import Sequence
 from functools import reduce
+from urllib.parse import unquote, urlsplit
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stockwright.algorithms.ordering import number_rows
 from stockwright.layouts import FILE_KINDS, LIST_ROLES, Extract
 
 DELIVERY_SCHEMA = (
@@ -29,17 +30,24 @@ def read_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_deliveries(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:
     """The files under ``path`` as deliveries; each one's folder is the site it came from.
 
-    ``file_id`` counts the files in path order. Spark does not list files of length 0.
+    ``file_id`` counts the files in path order.
     """
     options = {"recursiveFileLookup": "true", "pathGlobFilter": pattern}
     files = spark.read.format("binaryFile").options(**options).load(path)
-    numbers = number_rows(files.select("path"), ["path"], "file_id")
-    return files.join(numbers, "path").select(
-        "file_id",
-        F.regexp_extract("path", r"([^/]*)/[^/]*\z", 1).alias("folder"),
-        F.substring_index("path", "/", -1).alias("file_name"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("received_at"),
-        F.col("content").alias("file_bytes"),
+    # The scan skips files of length 0. They are damaged deliveries, so they come from its listing.
+    paths = sorted(unquote(urlsplit(address).path) for address in files.inputFiles())
+    listing = pa.table({"file_id": range(len(paths)), "path": paths})
+    without_host = F.regexp_replace("path", r"\A[^/]*:(//[^/]*)?", "")
+    return (
+        spark.createDataFrame(listing, "file_id bigint, path string")
+        .join(files.withColumn("path", without_host), "path", "left")
+        .select(
+            "file_id",
+            F.regexp_extract("path", r"([^/]*)/[^/]*\z", 1).alias("folder"),
+            F.substring_index("path", "/", -1).alias("file_name"),
+            F.col("modificationTime").cast("timestamp_ntz").alias("received_at"),
+            F.coalesce("content", F.lit(b"")).alias("file_bytes"),
+        )
     )
 
 

@@ -82,7 +82,7 @@ def scan_workbooks(spark: SparkSession, path: str) -> DataFrame:
     decoded = decode_files(scan_deliveries(spark, path, "*.xlsx").withColumn("kind", F.lit(_WORKBOOK)))
     first = decoded.files.orderBy(F.isnull("damage"), "file_id").first()
     if first is None:
-        raise InputError(f"no workbook with content in {path}")
+        raise InputError(f"no workbook in {path}")
     if first.damage:
         raise InputError(f"damaged workbook {first.file_name} in {path}: {first.damage}")
     positions = {

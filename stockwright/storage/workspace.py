@@ -13,6 +13,8 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from stockwright.storage.files import locate
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a one-machine session may go without the setting."""
@@ -45,8 +47,15 @@ def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
 
 
 def staged(rows: DataFrame, purpose: str, *partition_by: str) -> DataFrame:
-    """Like ``checkpoint``, but as a table, for readers that each need only a part of it."""
-    return write_table(rows, new_work_folder(rows.sparkSession, purpose), *partition_by)
+    """Like ``checkpoint``, but as a table, for readers that each need only a part of it.
+
+    The table gets a new folder of its own, which is removed when the application ends.
+    """
+    folder = new_work_folder(rows.sparkSession, purpose)
+    table = write_table(rows, folder, *partition_by)
+    file_system, own_folder = locate(rows.sparkSession, folder)
+    file_system.deleteOnExit(own_folder)
+    return table
 
 
 def staged_with(

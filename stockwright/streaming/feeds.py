@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from stockwright.layouts import Extract
 from stockwright.operators.normalize import normalize
 from stockwright.settings import DEFAULT_CELLS, CellRules
+from stockwright.storage.files import is_file
 from stockwright.storage.stored_table import StoredTable
 
 BATCH_BYTES = 256 * 2**30
@@ -25,8 +26,8 @@ def read_feed(
     """
     by_count, by_size = ("maxFilesPerTrigger", files_per_batch), ("maxBytesPerTrigger", BATCH_BYTES)
     reader = spark.readStream.schema(schema).option(*by_count if files_per_batch else by_size)
-    # A file source insists on a folder, unless its path is a pattern. This one matches only itself.
-    return reader.parquet(path.rstrip("/") + "{}")
+    # A file source takes a folder or a pattern. An empty choice turns a file's path into a pattern.
+    return reader.parquet(path + "{}" if is_file(spark, path) else path)
 
 
 def extract_feed(

@@ -78,13 +78,12 @@ def weekly_totals(requisitions: DataFrame, location: str) -> StreamJob:
     delay = F.datediff(F.col("loaded_at").cast("date"), "request_date")
     keys = ["week_start", "plant", "currency"]
     weeks = (
-        requisitions.where(F.col("request_date").isNotNull())
-        .withColumn("week_start", F.trunc("request_date", "week"))
+        requisitions.withColumn("week_start", F.trunc("request_date", "week"))
         .groupBy(*keys)
         .agg(
-            F.count("*").alias("n_items"),
+            F.count("request_date").alias("n_items"),
             total(F.when((quantity > 0) & (price > 0), quantity * price)).alias("requested_value"),
             F.count_if(delay > LATE_AFTER_DAYS).alias("n_late"),
         )
     )
-    return upserting(weeks, keys, location)
+    return upserting(weeks.where(F.col("n_items") > 0), keys, location)

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stockwright.demand.history import demand_series
 from stockwright.plans.purchase_plan import consolidate
 from stockwright.settings import REPORT_SETTINGS, CellRules, RunSettings
 from stockwright.sources.inputs import InputFolder
-from stockwright.supply import netting, plants, time_phasing, what_if
+from stockwright.supply import netting, plants, risks, time_phasing, what_if
 
 
 def _positions(folder: InputFolder) -> DataFrame:
@@ -72,6 +73,23 @@ def order_reschedule(
     return time_phasing.reschedule_orders(folder.orders, pegging, settings.run_date)
 
 
+def overdue_order_exposure(
+    spark: SparkSession, data_dir: str, settings: RunSettings = REPORT_SETTINGS
+) -> DataFrame:
+    """Items that are not bought only because overdue orders count as coverage."""
+    inputs = InputFolder(spark, data_dir, settings.cells).erp_inputs()
+    return risks.relying_on_overdue_orders(inputs, settings.run_date)
+
+
+def days_of_supply(
+    spark: SparkSession, data_dir: str, settings: RunSettings = REPORT_SETTINGS
+) -> DataFrame:
+    """How long each material's supply lasts, and whether that bridges its lead time."""
+    folder = InputFolder(spark, data_dir, settings.cells)
+    series = demand_series(folder.reservations, settings.run_date)
+    return risks.stock_reach(_positions(folder), series)
+
+
 def rule_variant_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many decisions each change to a doubtful planning rule would flip."""
     stock_with_commas = InputFolder(spark, data_dir, CellRules(stock_decimal_comma=True)).stock

@@ -52,9 +52,7 @@ def test_rows_are_numbered_in_order(spread, rng):
     assert values(numbered, "number", "place") == list(enumerate(sorted(places), start=1))
 
 
-def test_salting_spreads_a_hot_key_and_loses_no_row(spread, monkeypatch):
-    monkeypatch.setattr(lookups, "ROWS_PER_SALT", 10)
-    monkeypatch.setattr(lookups, "MAX_SALTED_KEYS", 1)
+def test_salting_spreads_a_hot_key_and_loses_no_row(spread):
     keys = ["hot"] * 600 + ["warm"] * 30 + ["cold"]
     rows = frame(spread, "row_seq key", enumerate(keys))
     joined = lookups.describe_keys(rows, "key", lambda keys: keys.withColumn("loud", F.upper("key")))

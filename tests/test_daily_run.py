@@ -11,7 +11,7 @@ import pytest
 
 from stockwright import InputFolder, RunSettings, buy_lines, deliver_plan, run_purchasing, validate
 from stockwright.errors import MissingColumnsError, MissingExtractsError
-from stockwright.plans.daily_run import reconcile_runs
+from stockwright.plans.daily_run import control_totals, reconcile_runs
 from stockwright.settings import REPORT_SETTINGS
 from stockwright.sinks.audit import publish_audit, read_audit
 from stockwright.sinks.load_file import publish_load_file
@@ -104,6 +104,13 @@ def test_the_log_holds_counts_warnings_and_locations(spark, tmp_path):
     assert values(log.where("event = 'output'"), "message") == [outputs.audit, outputs.load_file]
 
 
+def test_control_totals_notice_a_lost_piece(spark, folder_of, tmp_path):
+    outputs = deliver_plan(folder_of(**needed("1", "2,5")).plan_inputs(), str(tmp_path), MONDAY)
+    assert values(control_totals(spark, outputs)) == [(None, 2, 2, 3.5, 3.5, True)]
+    max(Path(outputs.load_file).glob("*.csv")).unlink()
+    assert values(control_totals(spark, outputs), "agrees") == [False]
+
+
 def test_stops_and_reruns_lose_and_double_nothing(spark, folder_of, tmp_path):
     output_dir = str(tmp_path / "out")
     one, two = folder_of(**needed("1")).plan_inputs(), folder_of(**needed("2", "3")).plan_inputs()

@@ -40,6 +40,11 @@ def test_unneeded_columns_and_tables_are_not_read(spark, small_dir, explain):
     }
 
 
+def test_the_material_filter_reaches_the_scan(spark, small_dir, explain):
+    plan = explain(named_queries()["clean_requisitions"](spark, small_dir), "formatted")
+    assert re.search(r"PushedFilters: .*Not\(In\(material", plan)
+
+
 def test_the_profiles_are_joined_without_further_shuffles(spread, small_dir, explain):
     plan = named_queries()["buy_list"](spread, small_dir)
     plan.collect()

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from stockwright import InputError, InputFolder, buy_lines, run_sites, validate
 from stockwright.layouts import ERP_EXTRACTS, LIST_ROLES
+from stockwright.plans.queries import validation_warnings
 from stockwright.settings import REPORT_SETTINGS
 from stockwright.sinks.load_file import publish_load_file
 from stockwright.sinks.run_log import read_run_log
-from stockwright.sources.deliveries import read_deliveries
+from stockwright.sources.deliveries import read_deliveries, scan_deliveries
 from stockwright.sources.scans import scan_csv, scan_parquet, scan_workbooks
 from tests.awkward_tables import awkward_tables
 from tests.comparison import assert_same_table
@@ -81,6 +82,19 @@ def test_a_site_is_planned_as_if_it_were_alone(spark, runs, tmp_path, name):
     assert joined_pieces(f"{runs.load_files}/folder={name}") == joined_pieces(alone)
 
 
+def test_warnings_are_counted_per_site(spark, runs, tmp_path):
+    alone = validation_warnings(spark, write_tables(tmp_path, SITES["no_lists"], **TABLES))
+    assert_same_table(runs.warnings.where("folder = 'no_lists'").drop("folder"), alone)
+
+
+def test_site_folders_are_scanned_with_their_empty_files(spark, tmp_path):
+    (tmp_path / "north 100%+").mkdir()
+    (tmp_path / "north 100%+/stock.csv").write_bytes(b"Material")
+    (tmp_path / "north 100%+/orders.csv").touch()
+    scanned = values(scan_deliveries(spark, str(tmp_path)), "folder", "file_name", "file_bytes")
+    assert scanned == [("north 100%+", "orders.csv", b""), ("north 100%+", "stock.csv", b"Material")]
+
+
 def test_idle_sites_get_headers_and_unready_ones_a_log_entry(spark, runs, output_dir):
     assert len(joined_pieces(f"{runs.load_files}/folder=idle%2F1").splitlines()) == 2
     assert not Path(runs.load_files, "folder=late").exists()
