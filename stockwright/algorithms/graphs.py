@@ -23,12 +23,14 @@ def _leaders(links: DataFrame, step: int) -> DataFrame:
     """For each node, a node up to two links away that ranks low in this step's shuffled order."""
 
     def ranked(name: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(f"step {step}"), name).alias("rank"), F.col(name).alias("id"))
+        rank = F.xxhash64(F.lit(f"step {step}"), name)
+        return F.struct(rank.alias("rank"), F.col(name).alias("id"))
 
     both_ways = links.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
     picks = both_ways.groupBy("node").agg(F.min(ranked("neighbour"))["id"].alias("pick"))
     two_away = lookup(picks, picks.toDF("pick", "its_pick"), "pick")
-    return two_away.select("node", F.least(ranked("pick"), ranked("its_pick"))["id"].alias("leader"))
+    leader = F.least(ranked("pick"), ranked("its_pick"))["id"]
+    return two_away.select("node", leader.alias("leader"))
 
 
 def _relabel(rows: DataFrame, name: str, leaders: DataFrame) -> DataFrame:

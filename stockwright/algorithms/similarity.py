@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from stockwright.algorithms.lookups import lookup
 from stockwright.algorithms.tiles import tiled_join
-from stockwright.storage.workspace import staged, staged_with
+from stockwright.storage.workspace import staged
 
 THRESHOLD = Fraction(4, 5)
 
@@ -37,79 +37,91 @@ def _longest_short_set(threshold: Fraction) -> int:
     return math.ceil((1 + threshold) / (1 - threshold)) - 1
 
 
+def _on_side(sets: DataFrame, side: str = "any", seeks: str = "any") -> DataFrame:
+    """Mark the table that the sets come from, and the one in which they seek partners."""
+    sized = sets.select("wording", F.size(_words("wording")).alias("size"))
+    return sized.withColumns({"side": F.lit(side), "seeks": F.lit(seeks)})
+
+
 def _short_pairs(sets: DataFrame, threshold: Fraction) -> DataFrame:
     size = F.col("size")
-    longer = sets.where((size <= _longest_short_set(threshold)) & _reaches(size - 1, 2 * size - 1, threshold))
-    shortened = longer.withColumn("dropped", F.explode("words")).select(
+    can_spare_a_word = _reaches(size - 1, 2 * size - 1, threshold)
+    longer = sets.where(can_spare_a_word & (size <= _longest_short_set(threshold)))
+    shortened = longer.withColumn("dropped", F.explode(_words("wording"))).select(
         F.col("wording").alias("longer"),
         F.col("side").alias("longer_side"),
-        F.array_join(F.array_remove("words", F.col("dropped")), " ").alias("shorter"),
+        F.array_join(F.array_remove(_words("wording"), F.col("dropped")), " ").alias("shorter"),
         F.col("seeks").alias("side"),
         ((size - 1) / size).alias("similarity"),
     )
     known = sets.select(F.col("wording").alias("shorter"), "side")
-    return lookup(shortened, known, ["shorter", "side"], "inner").drop("side")
+    return lookup(shortened, known, ["shorter", "side"], "semi").drop("side")
+
+
+def _long_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """The sets that can be in a pair whose larger set is not short, each with a short ``id``."""
+    shortest = math.ceil(threshold * (_longest_short_set(threshold) + 1))
+    digest = F.unhex(F.sha2(F.concat_ws(" ", "side", "wording"), 256))
+    return staged(sets.where(F.col("size") >= shortest).withColumn("id", digest), "long-sets")
 
 
-def _long_pairs(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    tokens = sets.select("id", "side", "seeks", "size", F.explode(_words("wording")).alias("word"))
+def _counted_words(long_sets: DataFrame) -> DataFrame:
+    """One row per set and ``word``, with the ``count`` of sets that have the word."""
+    words = long_sets.withColumn("word", F.explode(_words("wording"))).drop("wording")
+    return lookup(words, words.groupBy("word").count(), "word")
+
+
+def _candidates(long_sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """The ids of the pairs that share a word so rare that enough others could follow it."""
     rarest_first = Window.partitionBy("id").orderBy("count", "word")
-    # How many words the set has from this one on: all it can share if this is the first in common.
-    ranked = lookup(tokens, tokens.groupBy("word").count(), "word").withColumn(
-        "reach", F.col("size") - F.row_number().over(rarest_first) + 1
-    )
     reach, size = F.col("reach"), F.col("size")
-    prefixes = ranked.where((F.col("count") > 1) & _reaches(reach, size + reach, threshold))
+    # The reach is all that a set can share with one whose first word in common is this one.
+    words = _counted_words(long_sets)
+    words = words.withColumn("reach", size - F.row_number().over(rarest_first) + 1)
+    prefixes = words.where((F.col("count") > 1) & _reaches(reach, size + reach, threshold))
     prefixes = staged(prefixes, "rare-words")
-    probes = prefixes.select(
-        F.concat_ws(" ", "word", "seeks").alias("key"), F.struct("size", "id", "reach").alias("a")
-    )
+    entry = F.struct("size", "id", "reach")
+    probes = prefixes.select(F.concat_ws(" ", "word", "seeks").alias("key"), entry.alias("a"))
     index = prefixes.where(_reaches(reach, 2 * size, threshold)).select(
-        F.concat_ws(" ", "word", "side").alias("key"), F.struct("size", "id", "reach").alias("b")
+        F.concat_ws(" ", "word", "side").alias("key"), entry.alias("b")
     )
-    candidates = (
+    both_sizes = F.col("a.size") + F.col("b.size")
+    return (
         tiled_join(probes, index, "key")
         .where((F.col("a") > F.col("b")) & (F.col("a.size") > _longest_short_set(threshold)))
-        .where(_reaches(F.least("a.reach", "b.reach"), F.col("a.size") + F.col("b.size"), threshold))
-        .select(F.col("a.id").alias("longer_id"), F.col("b.id").alias("shorter_id"))
-        .distinct()
+        .where(_reaches(F.least("a.reach", "b.reach"), both_sizes, threshold))
+        .select("a.id", "b.id")
     )
-    longer = sets.select("id", "wording", "side").toDF("longer_id", "longer", "longer_side")
-    shorter = sets.select("id", "wording").toDF("shorter_id", "shorter")
+
+
+def _long_pairs(long_sets: DataFrame, threshold: Fraction) -> DataFrame:
+    candidates = _candidates(long_sets, threshold).toDF("longer_id", "shorter_id").distinct()
+    longer = long_sets.select("id", "wording", "side").toDF("longer_id", "longer", "longer_side")
+    shorter = long_sets.select("id", "wording").toDF("shorter_id", "shorter")
     shared = F.size(F.array_intersect(_words("longer"), _words("shorter")))
     both_sizes = F.size(_words("longer")) + F.size(_words("shorter"))
+    similarity = shared / (both_sizes - shared)
     return (
         lookup(lookup(candidates, longer, "longer_id"), shorter, "shorter_id")
         .where((F.col("longer") != F.col("shorter")) & _reaches(shared, both_sizes, threshold))
-        .select("longer", "longer_side", "shorter", (shared / (both_sizes - shared)).alias("similarity"))
+        .select("longer", "longer_side", "shorter", similarity.alias("similarity"))
     )
 
 
 def _unequal_pairs(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The similar pairs of different wordings. Each set is of a ``side`` and ``seeks`` one."""
-    sets = sets.withColumn("words", _words("wording")).withColumn("size", F.size("words"))
-    pairs = _short_pairs(sets, threshold)
-    shortest_partner = math.ceil(threshold * (_longest_short_set(threshold) + 1))
-    long_sets = sets.where(F.col("size") >= shortest_partner).drop("words")
-    long_sets, n_long = staged_with(
-        long_sets.withColumn("id", F.unhex(F.sha2(F.concat_ws(" ", "side", "wording"), 256))),
-        "long-descriptions",
-        F.count("*"),
-    )
-    return pairs.unionByName(_long_pairs(long_sets, threshold)) if n_long > 1 else pairs
-
-
-def _on_side(sets: DataFrame, side: str, seeks: str) -> DataFrame:
-    return sets.select("wording", F.lit(side).alias("side"), F.lit(seeks).alias("seeks"))
+    long_pairs = _long_pairs(_long_sets(sets, threshold), threshold)
+    return _short_pairs(sets, threshold).unionByName(long_pairs)
 
 
 def similar_within(sets: DataFrame, threshold: Fraction = THRESHOLD) -> DataFrame:
     """Each similar pair of different wordings once, as ``left``, ``right`` and ``similarity``."""
-    pairs = _unequal_pairs(_on_side(sets, "any", "any"), threshold)
+    pairs = _unequal_pairs(_on_side(sets), threshold)
     return pairs.select("longer", "shorter", "similarity").toDF("left", "right", "similarity")
 
 
-def similar_between(left: DataFrame, right: DataFrame, threshold: Fraction = THRESHOLD) -> DataFrame:
+def similar_between(
+    left: DataFrame, right: DataFrame, threshold: Fraction = THRESHOLD
+) -> DataFrame:
     """Each wording of ``left`` with each equal or similar one of ``right``, and ``similarity``."""
     both = _on_side(left, "left", "right").union(_on_side(right, "right", "left"))
     left_is_longer = F.col("longer_side") == "left"
@@ -118,4 +130,28 @@ def similar_between(left: DataFrame, right: DataFrame, threshold: Fraction = THR
         F.when(left_is_longer, F.col("shorter")).otherwise(F.col("longer")).alias("right"),
         "similarity",
     )
-    return unequal.union(left.join(right, "wording", "semi").select("wording", "wording", F.lit(1.0)))
+    equal = left.join(right, "wording", "semi").select("wording", "wording", F.lit(1.0))
+    return unequal.union(equal)
+
+
+def connecting_links(sets: DataFrame, threshold: Fraction = THRESHOLD) -> DataFrame:
+    """Pairs of wordings that connect the same groups as all similar pairs do, but far fewer.
+
+    Texts made from one template differ only in words that occur nowhere else, such as a serial
+    number, and are all equally similar to each other and to any third. Two of each such family are
+    compared in its place. If they find a partner, the whole family is linked to the first.
+    """
+    sets = _on_side(sets)
+    long_sets = _long_sets(sets, threshold)
+    template = F.sort_array(F.collect_list(F.when(F.col("count") > 1, F.col("word"))))
+    templates = _counted_words(long_sets).groupBy("id").agg(template.alias("template"))
+    members = staged(long_sets.join(templates, "id"), "families")
+    families = members.groupBy("size", "template").agg(
+        F.min("wording").alias("first"), F.max("wording").alias("last")
+    )
+    members = lookup(members, families, ["size", "template"])
+    stand_ins = members.where("wording IN (first, last)").select(long_sets.columns)
+    pairs = _long_pairs(stand_ins, threshold).select("longer", "shorter")
+    partnered = pairs.selectExpr("stack(2, longer, shorter) AS first").distinct()
+    followers = lookup(members, partnered, "first", "semi").select("wording", "first")
+    return _short_pairs(sets, threshold).select("longer", "shorter").union(pairs).union(followers)

@@ -11,7 +11,9 @@ from stockwright.session import shuffle_partitions
 TILE_ROWS = 256
 
 
-def tiled_join(left: DataFrame, right: DataFrame, key: str, tile_rows: int = TILE_ROWS) -> DataFrame:
+def tiled_join(
+    left: DataFrame, right: DataFrame, key: str, tile_rows: int = TILE_ROWS
+) -> DataFrame:
     """The whole inner join on ``key``, with the matches of a large key spread over many tasks.
 
     Such a join can be small going in and large coming out, which adaptive execution cannot

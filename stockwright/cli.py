@@ -14,6 +14,7 @@ from stockwright.plans.daily_run import run_purchasing
 from stockwright.plans.site_runs import run_sites
 from stockwright.session import build_session
 from stockwright.settings import CellRules, RunSettings
+from stockwright.sinks.run_log import read_run_log
 from stockwright.sources.deliveries import scan_deliveries
 from stockwright.storage.versions import DatedOutputs
 
@@ -27,7 +28,10 @@ def _settings(arguments: argparse.Namespace) -> RunSettings:
         default_plant=arguments.default_plant,
         purchasing_org=arguments.purchasing_org,
         delivery_location=arguments.delivery_location,
-        cells=CellRules(stock_decimal_comma=arguments.stock_decimal_comma),
+        cells=CellRules(
+            stock_decimal_comma=arguments.stock_decimal_comma,
+            line_breaks_in_cells=not arguments.split_csv,
+        ),
     )
 
 
@@ -59,6 +63,13 @@ def _list(_: argparse.Namespace) -> None:
         print(f"{name:32}{inspect.getdoc(query).splitlines()[0]}")
 
 
+def _log(arguments: argparse.Namespace) -> None:
+    entries = read_run_log(build_session(), arguments.output)
+    of_day = entries.where(entries.run_date == arguments.run_date).drop("run_id", "run_date")
+    for entry in of_day.orderBy("logged_at", "event", "subject").toLocalIterator():
+        print(*[value for value in entry if value is not None])
+
+
 def _outputs(arguments: argparse.Namespace) -> None:
     outputs = DatedOutputs(build_session(), arguments.output)
     for folder in outputs.obsolete() if arguments.obsolete else outputs.current().values():
@@ -75,6 +86,7 @@ def _parser() -> argparse.ArgumentParser:
     settings.add_argument("--purchasing-org", default=defaults.purchasing_org)
     settings.add_argument("--delivery-location", default=defaults.delivery_location)
     settings.add_argument("--stock-decimal-comma", action="store_true", help="read 3,5 as 3.5")
+    settings.add_argument("--split-csv", action="store_true", help="no CSV cell has a line break")
 
     parser = argparse.ArgumentParser(prog="stockwright", description=__doc__)
     commands = parser.add_subparsers(required=True)
@@ -95,6 +107,11 @@ def _parser() -> argparse.ArgumentParser:
 
     commands.add_parser("list", help="list the named queries").set_defaults(command=_list)
 
+    log = commands.add_parser("log", help="print the run log of one date")
+    log.add_argument("output", help="the output folder of earlier runs")
+    log.add_argument("--run-date", type=date.fromisoformat, default=defaults.run_date)
+    log.set_defaults(command=_log)
+
     outputs = commands.add_parser("outputs", help="print the current output folder of each date")
     outputs.add_argument("output", help="the output folder of earlier runs")
     outputs.add_argument("--obsolete", action="store_true", help="print the replaced ones instead")

@@ -1,44 +1,42 @@
-"""Find materials that are requested together, as candidates for kits or joint contracts."""
+"""Find materials that are requested together, as candidates for kits or joint contracts.
+
+A basket is the set of materials on one requisition. The result is exact, yet a huge basket is not
+expanded into pairs. To be in three baskets together, two materials must meet in one that is not
+among the two largest of either. So each material sets its two largest baskets aside, only the
+meetings in the rest are listed, and the baskets set aside are looked up for the pairs that met.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockwright.algorithms.lookups import lookup
 from stockwright.algorithms.tiles import tiled_join
 from stockwright.storage.workspace import checkpoint, staged_with
 
-_PAIR = ("material_a", "material_b")
-
+MIN_BASKETS = 3
 
-def requested_together(requisitions: DataFrame, min_baskets: int = 3) -> DataFrame:
-    """The pairs of materials that share at least ``min_baskets`` requisitions, with their lift.
+_PAIR = ("material_a", "material_b")
 
-    The result is exact, yet a huge requisition is never expanded into pairs. Each material sets
-    aside its ``min_baskets - 1`` largest baskets. A pair that qualifies must still meet in a
-    basket that neither has set aside, so only those meetings are listed, and the baskets set aside
-    are afterwards looked up for the pairs that met.
-    """
-    members = requisitions.select(F.col("req_number").alias("basket"), "material").dropna()
-    members = checkpoint(members.distinct())
-    sizes, n_baskets = staged_with(members.groupBy("basket").count(), "baskets", F.count("*"))
-    shared = lookup(members, sizes.where(F.col("count") > 1), "basket", "inner")
-    shared = checkpoint(shared.select("material", F.struct("count", "basket").alias("place")))
 
+def _largest_baskets(placed: DataFrame) -> DataFrame:
+    """Per material, the baskets it sets ``aside``, and ``cut``, the place of the smallest."""
     # Spark applies the limit inside each task, so a hot material is never sorted in one place.
     largest_first = Window.partitionBy("material").orderBy(F.desc("place"))
-    set_aside = (
-        shared.withColumn("rank", F.row_number().over(largest_first))
-        .where(F.col("rank") < min_baskets)
+    return (
+        placed.withColumn("rank", F.row_number().over(largest_first))
+        .where(F.col("rank") < MIN_BASKETS)
         .groupBy("material")
         .agg(F.min("place").alias("cut"), F.collect_list("place.basket").alias("aside"))
     )
-    counts = members.groupBy("material").agg(F.count("*").alias("n"))
-    materials = checkpoint(counts.where(F.col("n") >= min_baskets).join(set_aside, "material"))
 
-    kept = lookup(shared, materials.select("material", "cut"), "material", "inner")
-    kept = checkpoint(kept.where(F.col("place") < F.col("cut")).select("place.basket", "material"))
+
+def _meetings(placed: DataFrame, materials: DataFrame) -> DataFrame:
+    """The pairs that meet below both their cuts, with ``n_met`` and the columns of each side."""
+    with_cuts = lookup(placed, materials.select("material", "cut"), "material", "inner")
+    below_cut = with_cuts.where(F.col("place") < F.col("cut"))
+    kept = checkpoint(below_cut.select("place.basket", "material"))
     met = (
         tiled_join(kept.toDF("basket", "material_a"), kept.toDF("basket", "material_b"), "basket")
         .where(F.col("material_a") < F.col("material_b"))
@@ -48,23 +46,40 @@ def requested_together(requisitions: DataFrame, min_baskets: int = 3) -> DataFra
     for side in "ab":
         names = [f"{name}_{side}" for name in materials.columns]
         met = lookup(met, materials.toDF(*names), f"material_{side}")
+    return met
+
+
+def _count_shared(met: DataFrame, members: DataFrame) -> DataFrame:
+    """Add the shared baskets not yet counted, all set aside by the side with the lower cut."""
+
+    def if_a_cuts_first(then: str, otherwise: str) -> Column:
+        return F.when(F.col("cut_a") < F.col("cut_b"), F.col(then)).otherwise(F.col(otherwise))
 
-    # Shared baskets that were not counted all lie among those of the material with the lower cut.
-    a_cuts_first = F.col("cut_a") < F.col("cut_b")
     probes = met.select(
-        *_PAIR,
-        "n_met",
-        "n_a",
-        "n_b",
-        F.when(a_cuts_first, F.col("material_b")).otherwise(F.col("material_a")).alias("material"),
-        F.explode(F.when(a_cuts_first, F.col("aside_a")).otherwise(F.col("aside_b"))).alias("basket"),
+        "*",
+        if_a_cuts_first("material_b", "material_a").alias("material"),
+        F.explode(if_a_cuts_first("aside_a", "aside_b")).alias("basket"),
     )
-    n_both = F.col("n_met") + F.count("found")
-    lift = F.col("n_both") * float(n_baskets) / (F.col("n_a").cast("double") * F.col("n_b"))
     return (
         lookup(probes, members.withColumn("found", F.lit(True)), ["basket", "material"])
         .groupBy(*_PAIR, "n_met", "n_a", "n_b")
-        .agg(n_both.alias("n_both"))
-        .where(F.col("n_both") >= min_baskets)
+        .agg((F.col("n_met") + F.count("found")).alias("n_both"))
+    )
+
+
+def requested_together(requisitions: DataFrame) -> DataFrame:
+    """The pairs of materials that share at least three requisitions, with their lift."""
+    members = requisitions.select(F.col("req_number").alias("basket"), "material").dropna()
+    members = checkpoint(members.distinct())
+    sizes, n_baskets = staged_with(members.groupBy("basket").count(), "baskets", F.count("*"))
+    placed = lookup(members, sizes.where(F.col("count") > 1), "basket", "inner")
+    placed = checkpoint(placed.select("material", F.struct("count", "basket").alias("place")))
+    counts = members.groupBy("material").agg(F.count("*").alias("n"))
+    frequent = counts.where(F.col("n") >= MIN_BASKETS)
+    materials = checkpoint(frequent.join(_largest_baskets(placed), "material"))
+    lift = F.col("n_both") * float(n_baskets) / (F.col("n_a").cast("double") * F.col("n_b"))
+    return (
+        _count_shared(_meetings(placed, materials), members)
+        .where(F.col("n_both") >= MIN_BASKETS)
         .select(*_PAIR, "n_both", "n_a", "n_b", lift.alias("lift"))
     )

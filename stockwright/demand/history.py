@@ -78,12 +78,12 @@ def by_month(series: DataFrame, run_date: date, window: int = 3) -> DataFrame:
 
 def propose_safety_stock(series: DataFrame, master: DataFrame) -> DataFrame:
     """A safety stock and reorder point that cover demand during the lead time 95% of the time."""
-    parameters = first_row_per_material(master.select("material", "row_seq", "lead_time", "safety_stock"))
+    parameters = master.select("material", "row_seq", "lead_time", "safety_stock")
     lead_months = F.greatest("lead_time", F.lit(0.0)) / DAYS_PER_MONTH
     safety = SERVICE_FACTOR * F.col("sd_demand") * F.sqrt(lead_months)
     return (
         with_statistics(series)
-        .join(parameters, "material")
+        .join(first_row_per_material(parameters), "material")
         .select(
             "material",
             "mean_demand",
@@ -101,7 +101,8 @@ def classify_abc_xyz(requisitions: DataFrame, series: DataFrame) -> DataFrame:
     A holds the first 80% of a currency's value and B the next 15%. X varies by up to half its mean
     and Y by up to its mean.
     """
-    quantity, price, value = F.col("requested_qty"), F.col("valuation_price"), F.col("requested_value")
+    quantity, price = F.col("requested_qty"), F.col("valuation_price")
+    value = F.col("requested_value")
     values = (
         requisitions.where(F.col("currency").isNotNull() & (quantity > 0) & (price > 0))
         .groupBy("currency", "material")

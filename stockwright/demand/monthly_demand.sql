@@ -8,7 +8,8 @@ WITH counted AS (
     GROUP BY ALL
 ), calendar AS (
     SELECT material,
-           unnest(range(DATE '2023-06-01', DATE '2025-06-01', INTERVAL 1 MONTH))::DATE AS month_start
+           unnest(range(DATE '2023-06-01', DATE '2025-06-01', INTERVAL 1 MONTH))::DATE
+               AS month_start
     FROM (SELECT DISTINCT material FROM counted)
 )
 SELECT material, month_start, coalesce(quantity, 0) AS demand_qty,

@@ -16,7 +16,8 @@ def monthly_demand(
 ) -> DataFrame:
     """Each material's reserved quantity in each of the past 24 months, with a moving average."""
     reservations = InputFolder(spark, data_dir, settings.cells).reservations
-    return history.by_month(history.demand_series(reservations, settings.run_date), settings.run_date)
+    series = history.demand_series(reservations, settings.run_date)
+    return history.by_month(series, settings.run_date)
 
 
 def safety_stock_proposal(

@@ -27,6 +27,12 @@ def select_existing(rows: DataFrame, *names: str) -> DataFrame:
     return rows.select(existing(rows, names))
 
 
+def with_null_columns(rows: DataFrame, names: Iterable[str]) -> DataFrame:
+    """Add those of ``names`` that ``rows`` lacks as null text, for reports with a fixed layout."""
+    absent = {name: F.lit(None).cast("string") for name in names if name not in rows.columns}
+    return rows.withColumns(absent) if absent else rows
+
+
 def has_column(rows: DataFrame, name: str) -> Column:
     """Whether a row's source has column ``name``."""
     if name in rows.columns and ABSENT_COLUMNS in rows.columns:

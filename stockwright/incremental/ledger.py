@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockwright.algorithms.lookups import last_rows, lookup
+from stockwright.errors import MissingColumnsError
 from stockwright.operators.records import ITEM_KEY, for_export
 from stockwright.settings import RunSettings
 from stockwright.sinks.load_file import load_file_path, write_load_file
@@ -38,10 +39,15 @@ class ExportLedger:
 
         A date whose file is out already keeps it. Items without a requisition or item number cannot
         be tracked, so they are not sent but written to ``without_key`` beside the file.
+
+        Raises:
+            MissingColumnsError: The requisitions have no column for one of the two numbers.
         """
+        if lacking := [name for name in _ITEM if name not in buys.columns]:
+            raise MissingColumnsError("requisitions", lacking)
         self._enter_published_runs()
         if settings.run_date not in self._runs.current():
-            self._publish(staged(for_export(buys, *self._table.schema.names), "buys"), settings)
+            self._publish(buys, settings)
             self._enter_published_runs()
         return load_file_path(self._runs.current()[settings.run_date], settings.run_date)
 
@@ -50,14 +56,16 @@ class ExportLedger:
         return self._table.read()
 
     def _publish(self, buys: DataFrame, settings: RunSettings) -> None:
+        columns = self._table.schema.names
+        dated = for_export(buys.withColumn("sent_on", F.lit(settings.run_date)), *columns)
+        unsent = staged(lookup(dated, self.entries().select(*_ITEM), _ITEM, "anti"), "unsent")
         keyed = F.col("req_number").isNotNull() & F.col("req_item").isNotNull()
-        candidates = buys.where(keyed).withColumn("sent_on", F.lit(settings.run_date))
         latest_export = F.struct("row_seq", F.bitwise_not("master_seq"))
-        chosen = last_rows(candidates.select(self._table.schema.names), _ITEM, latest_export)
+        chosen = last_rows(unsent.where(keyed).select(columns), _ITEM, latest_export)
         with self._runs.replace(settings.run_date) as run:
-            sent = write_table(lookup(chosen, self.entries().select(*_ITEM), _ITEM, "anti"), f"{run.path}/sent")
-            write_load_file(lookup(buys, sent.select(*ITEM_KEY), ITEM_KEY, "semi"), run.path, settings)
-            buys.where(~keyed).write.parquet(f"{run.path}/without_key")
+            sent = write_table(chosen, f"{run.path}/sent").select(*ITEM_KEY)
+            write_load_file(lookup(unsent, sent, ITEM_KEY, "semi"), run.path, settings)
+            unsent.where(~keyed).write.parquet(f"{run.path}/without_key")
 
     def _enter_published_runs(self) -> None:
         entered = set(self._table.batches())

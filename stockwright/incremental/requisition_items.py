@@ -31,9 +31,11 @@ class RequisitionItems:
     def merge(self, requisitions: DataFrame, batch: str) -> None:
         """Insert, update and cancel items. Batches may come in any order, and more than once."""
         unkeyed = F.col("req_number").isNull() | F.col("req_item").isNull()
-        arrivals = requisitions.withColumns(
-            {"unkeyed_seq": F.when(unkeyed, F.col("row_seq")), "first_loaded_at": F.col("loaded_at")}
-        ).select(self._table.schema.names)
+        arrivals = (
+            requisitions.withColumn("unkeyed_seq", F.when(unkeyed, F.col("row_seq")))
+            .withColumn("first_loaded_at", F.col("loaded_at"))
+            .select(self._table.schema.names)
+        )
         winner = F.max_by(F.struct(*_VALUES), F.struct("loaded_at", "row_seq"))
         merged = (
             arrivals.union(self._table.read(matching=arrivals.select(*_KEY)))

@@ -21,7 +21,8 @@ _SCHEMA = (
     " requirement_date date, po_delivery_date date, final_requirement_date date,"
     " available_coverage double, demand double, should_purchase string,"
     " theoretical_suggestion double, purchase_suggestion double,"
-    " before struct<should_purchase string, purchase_suggestion double, final_requirement_date date>"
+    " before struct<should_purchase string, purchase_suggestion double,"
+    " final_requirement_date date>"
 )
 
 
@@ -42,14 +43,15 @@ class StoredPlan:
         ones are written. Repeating a batch writes nothing and returns the same report.
         """
         if batch not in self._table.batches():
-            materials = staged(arrivals.select("material").dropna().distinct(), "replanned-materials")
+            materials = staged(arrivals.select("material").dropna().distinct(), "materials")
             figures = F.struct(*DECISION_COLUMNS)
             stored = self._table.read(matching=materials).select(
                 *ITEM_KEY, figures.alias("stored"), F.struct(*_WATCHED).alias("before")
             )
             compared = lookup(consolidate(inputs.for_materials(materials)), stored, ITEM_KEY)
             self._table.write(compared.where(~figures.eqNullSafe(F.col("stored"))), batch)
-        changed = self._table.read_batch(batch).where(~F.struct(*_WATCHED).eqNullSafe(F.col("before")))
+        written = self._table.read_batch(batch)
+        changed = written.where(~F.struct(*_WATCHED).eqNullSafe(F.col("before")))
         change_type = F.when(F.col("before").isNull(), "new").otherwise("changed")
         old_and_new = [c for n in _WATCHED for c in (F.col(f"before.{n}").alias(f"old_{n}"), n)]
         return changed.select(*ITEM_KEY, "material", change_type.alias("change_type"), *old_and_new)

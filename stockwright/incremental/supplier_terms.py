@@ -14,7 +14,8 @@ _PAIR = ("material", "vendor_number")
 _TERMS = ("contract_name", "catalog_item_number", "uom_target")
 _SCHEMA = (
     "material string, vendor_number string, version_no int, contract_name string,"
-    " catalog_item_number string, uom_target string, valid_from timestamp_ntz, valid_to timestamp_ntz"
+    " catalog_item_number string, uom_target string,"
+    " valid_from timestamp_ntz, valid_to timestamp_ntz"
 )
 
 
@@ -25,7 +26,8 @@ def _as_versions(sightings: DataFrame) -> DataFrame:
     """
     order = GroupOrder(_PAIR, ["valid_from"])
     terms = F.struct(*_TERMS)
-    seen = order.max_before(order.sliced(sightings), previous=F.struct("valid_from", terms.alias("terms")))
+    sighting = F.struct("valid_from", terms.alias("terms"))
+    seen = order.max_before(order.sliced(sightings), previous=sighting)
     changes = checkpoint(seen.where(~terms.eqNullSafe(F.col("previous.terms"))).drop("previous"))
     versions = order.min_after(
         order.total_before(changes, earlier=F.col("versions")), valid_to=F.col("valid_from")
@@ -45,14 +47,15 @@ class SupplierTermsHistory:
         Merge updates in the order in which they landed: a row that is not newer than its pair's
         open version counts as merged already.
         """
+        columns = [*_PAIR, "valid_from", *_TERMS]
         rows = supplier_items.dropna(subset=_PAIR).withColumnRenamed("loaded_at", "valid_from")
-        rows = first_rows(rows.select(*_PAIR, "valid_from", "row_seq", *_TERMS), [*_PAIR, "valid_from"])
+        sightings = first_rows(rows.select(*columns, "row_seq"), [*_PAIR, "valid_from"])
         in_force = self._table.read(matching=rows.select(*_PAIR)).where(F.col("valid_to").isNull())
         since = in_force.select(*_PAIR, F.col("valid_from").alias("since"))
         is_news = F.col("since").isNull() | (F.col("valid_from") > F.col("since"))
-        columns = [*_PAIR, "valid_from", *_TERMS]
-        news = lookup(rows, since, _PAIR).where(is_news).select(*columns, F.lit(1).alias("versions"))
-        self._table.write(_as_versions(news.union(in_force.select(*columns, "version_no"))), batch)
+        news = lookup(sightings, since, _PAIR).where(is_news).select(*columns, F.lit(1))
+        standing = in_force.select(*columns, F.col("version_no").alias("versions"))
+        self._table.write(_as_versions(standing.union(news)), batch)
 
     def versions(self) -> DataFrame:
         """All versions. Those of a pair follow each other without gap or overlap."""

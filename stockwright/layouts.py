@@ -40,6 +40,11 @@ class Extract:
         """The standard column names, in report order."""
         return [field.name for field in self.fields]
 
+    @property
+    def headers(self) -> list[str]:
+        """The ERP headers, in report order."""
+        return [field.header for field in self.fields]
+
     @property
     def required(self) -> list[Field]:
         """The columns that the plan cannot do without."""

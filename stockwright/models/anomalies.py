@@ -49,7 +49,8 @@ def _features(requisitions: DataFrame, master: DataFrame) -> DataFrame:
 
 
 def _usual(aspect: str) -> Column:
-    return F.when(F.count(aspect) >= MIN_PEERS, log_quartiles(F.col(aspect))).alias(f"usual_{aspect}")
+    has_peers = F.count(aspect) >= MIN_PEERS
+    return F.when(has_peers, log_quartiles(F.col(aspect))).alias(f"usual_{aspect}")
 
 
 def _distance_surprise(aspect: str) -> Column:
@@ -79,7 +80,8 @@ def score_requisitions(requisitions: DataFrame, master: DataFrame) -> DataFrame:
     rows = features
     for aspect, keys in peers.items():
         usual = features.groupBy(*keys).agg(_usual(aspect)).dropna(subset=f"usual_{aspect}")
-        rows = lookup(rows, usual, keys).withColumn(f"{aspect}_surprise", _distance_surprise(aspect))
+        surprise = _distance_surprise(aspect)
+        rows = lookup(rows, usual, keys).withColumn(f"{aspect}_surprise", surprise)
     for aspect in ("plant", "supplier"):
         rows = lookup(rows, _rarities(features, aspect), ["material", aspect])
     surprises = {aspect: f"{aspect}_surprise" for aspect in ASPECTS}

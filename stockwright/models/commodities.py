@@ -60,7 +60,7 @@ def label_materials(master: DataFrame, items: DataFrame) -> DataFrame:
 def train_commodity_model(examples: DataFrame) -> CommodityModel:
     """Let each word vote for its commonest commodity, by the square of how reliably it tells it.
 
-    Squaring lets one telling noun outweigh several words for colour or size, which occur everywhere.
+    Squaring lets one telling noun outweigh several common words for color or size.
     """
     counts = examples.select("known_commodity", F.explode("words").alias("word"))
     reliability = F.max("count") / (F.sum("count") + _DOUBT)

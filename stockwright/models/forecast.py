@@ -62,14 +62,15 @@ def forecast_demand(series: DataFrame, run_date: date) -> tuple[DataFrame, DataF
         back-test's summed squared ``error`` by ``method``, beside repeating the last month and
         forecasting 0. Errors are those of regular materials, relative to each one's mean.
     """
-    months = _next_months(series, TRAINING_MONTHS, "test") + _next_months(series, HISTORY_MONTHS, "future")
+    held_out = _next_months(series, TRAINING_MONTHS, "test")
+    ahead = _next_months(series, HISTORY_MONTHS, "future")
     training = F.slice("series", 1, TRAINING_MONTHS)
     rows = series.select(
         "material",
         (series_sum(training) / TRAINING_MONTHS).alias("mean"),
         F.get("series", TRAINING_MONTHS - 1).alias("last"),
         (F.size(F.array_remove(training, 0.0)) >= REGULAR_MONTHS).alias("regular"),
-        F.array(*months).alias("months"),
+        F.array(*held_out, *ahead).alias("months"),
     ).select("*", F.inline("months"))
     forecasts = rows.select(
         "material",

@@ -85,4 +85,5 @@ def estimate_prices(examples: DataFrame, model: PriceModel) -> DataFrame:
     level = F.coalesce("level", "currency_level", F.lit(model.overall_level))
     log_price = level + F.coalesce("premium", "kind_premium", F.lit(0.0))
     bounded = F.when(F.abs(log_price) > _LOG_LIMIT, F.signum(log_price) * _LOG_LIMIT)
-    return rows.select(*examples.columns, F.exp(bounded.otherwise(log_price)).alias("estimated_price"))
+    estimate = F.exp(bounded.otherwise(log_price))
+    return rows.select(*examples.columns, estimate.alias("estimated_price"))

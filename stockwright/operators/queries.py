@@ -40,7 +40,7 @@ def clean_material_master(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _readings(spark: SparkSession, data_dir: str, cell: Cell) -> DataFrame:
     raw = InputFolder(spark, data_dir).raw(layouts.REQUISITIONS)
-    fields = [f for f in layouts.REQUISITIONS.fields if f.cell is cell and f.name in raw.columns]
+    fields = [field for field in layouts.REQUISITIONS.fields if field.cell is cell]
     texts = [F.col(field.name).alias(f"{field.name}_text") for field in fields]
     return raw.select("row_seq", *texts, *[cell_value(field).alias(field.name) for field in fields])
 

@@ -7,11 +7,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import partial, reduce
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockwright.algorithms.lookups import describe_keys
+from stockwright.functions.optional import with_null_columns
+from stockwright.layouts import LIST_ROLES, REQUISITIONS, Cell
 from stockwright.operators import profiles
 from stockwright.operators.decisions import decide, is_purchase, to_buy
 from stockwright.operators.justification import add_justification
@@ -99,6 +102,12 @@ def buy_lines(inputs: PlanInputs, settings: RunSettings) -> DataFrame:
     )
 
 
+def with_all_text_columns(plan: DataFrame) -> DataFrame:
+    """Add the absent text columns of the requisitions and lists as nulls, for reports."""
+    names = [field.name for field in REQUISITIONS.fields if field.cell is Cell.TEXT]
+    return with_null_columns(plan, chain(names, *LIST_ROLES.values()))
+
+
 def stage_counts(inputs: PlanInputs, consolidated: DataFrame) -> DataFrame:
     """Nine rows of ``metric`` and ``n_rows`` with which to reconcile inputs and outputs."""
     rows = F.count("*")

@@ -9,12 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockwright.algorithms.ordering import number_runs
-from stockwright.functions.optional import select_existing
 from stockwright.layouts import SUPPLIER_ITEM_LIST, list_columns
 from stockwright.operators import records
 from stockwright.operators.justification import add_justification
 from stockwright.operators.records import ITEM_KEY
-from stockwright.operators.validation import count_warnings, flag_rules
+from stockwright.operators.validation import FLAGS, count_warnings, drop_nonpositive, flag_rules
 from stockwright.plans import daily_run
 from stockwright.plans.purchase_plan import (
     DECISION_COLUMNS,
@@ -23,6 +22,7 @@ from stockwright.plans.purchase_plan import (
     enrich,
     stage_counts,
     validate,
+    with_all_text_columns,
 )
 from stockwright.plans.site_runs import run_sites
 from stockwright.settings import REPORT_SETTINGS, RunSettings
@@ -33,7 +33,6 @@ from stockwright.sources.inputs import InputFolder
 from stockwright.storage.workspace import checkpoint, new_work_folder
 
 _LIST_COLUMNS = (*list_columns(SUPPLIER_ITEM_LIST), "commodity_name")
-_FLAGS = ("past_date", "spot_lead_time", "uom_review", "no_supplier")
 
 
 def consolidated_plan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,8 +49,8 @@ def purchase_justifications(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enriched_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each item's supplier, contract, catalog entry and commodity, and whether its units agree."""
-    return select_existing(
-        enrich(InputFolder(spark, data_dir).plan_inputs()),
+    plan = enrich(InputFolder(spark, data_dir).plan_inputs())
+    return with_all_text_columns(plan).select(
         *ITEM_KEY,
         "material",
         "vendor_number",
@@ -70,18 +69,21 @@ def enriched_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 def validated_plan(
     spark: SparkSession, data_dir: str, settings: RunSettings = REPORT_SETTINGS
 ) -> DataFrame:
-    """The items that pass the pre-export rules, with corrected dates and flags."""
-    return validate(InputFolder(spark, data_dir, settings.cells).plan_inputs(), settings).select(
-        *ITEM_KEY, "material", "should_purchase", "converted_qty", "final_requirement_date", *_FLAGS
-    )
+    """The items that pass the pre-export rules, with their flags. The rules' counts are logged."""
+    plan = enrich(InputFolder(spark, data_dir, settings.cells).plan_inputs())
+    columns = ("material", "should_purchase", "converted_qty", "final_requirement_date")
+    flagged = checkpoint(flag_rules(plan, settings).select(*ITEM_KEY, *columns, *FLAGS))
+    with RunLog(spark, new_work_folder(spark, "warnings"), settings.run_date) as log:
+        log.add_warnings(count_warnings(flagged, settings))
+    return drop_nonpositive(flagged).drop("nonpositive_qty")
 
 
 def buy_list(
     spark: SparkSession, data_dir: str, settings: RunSettings = REPORT_SETTINGS
 ) -> DataFrame:
     """The items to buy, with supplier, date, quantity and value."""
-    return select_existing(
-        buy_lines(InputFolder(spark, data_dir, settings.cells).plan_inputs(), settings),
+    items = buy_lines(InputFolder(spark, data_dir, settings.cells).plan_inputs(), settings)
+    return with_all_text_columns(items).select(
         *ITEM_KEY,
         "req_number",
         "req_item",
@@ -180,8 +182,7 @@ def daily_purchase_run(
 ) -> DataFrame:
     """Run the daily job, and return its audit rows with their places in the load file."""
     outputs = daily_run.run_purchasing(spark, data_dir, new_work_folder(spark, "run"), settings)
-    decisions = select_existing(
-        spark.read.parquet(outputs.audit),
+    decisions = with_all_text_columns(spark.read.parquet(outputs.audit)).select(
         *ITEM_KEY,
         "req_number",
         "material",
@@ -260,8 +261,8 @@ def folder_purchase_runs(
         "final_requirement_date",
         "vendor_number",
         "commodity_name",
-        *_FLAGS,
-    )
+        *FLAGS,
+    ).drop("nonpositive_qty")
 
 
 def site_validation_warnings(

@@ -15,7 +15,7 @@ from stockwright import layouts
 from stockwright.algorithms.lookups import describe_keys, lookup
 from stockwright.functions.optional import ABSENT_COLUMNS
 from stockwright.operators.decisions import to_buy
-from stockwright.operators.normalize import clear_missing, normalize, with_material
+from stockwright.operators.normalize import clear_missing, normalize
 from stockwright.operators.profiles import PLANNING_PARAMETERS
 from stockwright.operators.records import ITEM_KEY, for_export
 from stockwright.operators.validation import FLAGS, count_warnings, drop_nonpositive, flag_rules
@@ -58,22 +58,27 @@ class SiteRuns:
     sites: DataFrame
 
 
+def _unplaced(names: list[str], positions: Column) -> Column:
+    return F.filter(F.lit(names), lambda _, index: F.get(positions, index).isNull())
+
+
 def _absent_columns() -> Column:
     """The plan columns that a file should supply but has no header for."""
-    master = header_positions(layouts.MATERIALS)
-    supplied = {
-        layouts.REQUISITIONS.kind: header_positions(layouts.REQUISITIONS),
-        layouts.MATERIALS.kind: {name: master[name] for name in PLANNING_PARAMETERS},
+    parameters = [field for field in layouts.MATERIALS.fields if field.name in PLANNING_PARAMETERS]
+    erp = {
+        layouts.REQUISITIONS.kind: layouts.REQUISITIONS.fields,
+        layouts.MATERIALS.kind: parameters,
+    }
+    by_kind = {
+        kind: _unplaced([f.name for f in fields], header_positions([f.header for f in fields]))
+        for kind, fields in erp.items()
     }
     for kind in layouts.LIST_ROLES:
         roles = role_positions(kind)
         keyed = roles.pop("material").isNotNull()
-        supplied[kind] = {role: F.when(keyed, position) for role, position in roles.items()}
-    by_kind = [
-        F.when(F.col("kind") == kind, F.array(*[F.when(p.isNull(), n) for n, p in columns.items()]))
-        for kind, columns in supplied.items()
-    ]
-    return F.coalesce(*by_kind)
+        unplaced = _unplaced(list(roles), F.array(*roles.values()))
+        by_kind[kind] = F.when(keyed, unplaced).otherwise(F.lit(list(roles)))
+    return F.coalesce(*[F.when(F.col("kind") == kind, names) for kind, names in by_kind.items()])
 
 
 def describe_sites(deliveries: DataFrame, decoded: DecodedFiles) -> DataFrame:
@@ -86,17 +91,20 @@ def describe_sites(deliveries: DataFrame, decoded: DecodedFiles) -> DataFrame:
 
 
 def _site_inputs(decoded: DecodedFiles, rules: CellRules) -> PlanInputs:
-    def table(kind: str, positions: dict[str, Column]) -> DataFrame:
-        return decoded.table(kind, positions).drop("file_id").withColumnRenamed("row_no", "row_seq")
+    def table(kind: str, names: list[str], positions: Column) -> DataFrame:
+        rows = decoded.table(kind, names, positions)
+        return rows.selectExpr("folder", "row_no AS row_seq", *names)
 
     def typed(extract: layouts.Extract) -> DataFrame:
-        return normalize(table(extract.kind, header_positions(extract)), extract, rules)
+        text = table(extract.kind, extract.names, header_positions(extract.headers))
+        return normalize(text, extract, rules, need_material=True)
 
     def listed(kind: str) -> DataFrame:
-        return clear_missing(table(kind, role_positions(kind)), rules, layouts.LIST_ROLES[kind])
+        roles = role_positions(kind)
+        return clear_missing(table(kind, list(roles), F.array(*roles.values())), rules, roles)
 
     return PlanInputs(
-        requisitions=with_material(typed(layouts.REQUISITIONS)),
+        requisitions=typed(layouts.REQUISITIONS),
         reservations=typed(layouts.RESERVATIONS),
         stock=typed(layouts.STOCK),
         orders=typed(layouts.ORDERS),

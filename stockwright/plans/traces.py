@@ -23,7 +23,9 @@ from stockwright.settings import REPORT_SETTINGS, RunSettings
 from stockwright.sources.inputs import InputFolder
 
 
-def _items_with(folder: InputFolder, join: Callable[..., DataFrame], *arguments: object) -> DataFrame:
+def _items_with(
+    folder: InputFolder, join: Callable[..., DataFrame], *arguments: object
+) -> DataFrame:
     items = folder.requisitions.select("row_seq", "material")
     return describe_keys(items, "material", lambda materials: join(materials, *arguments))
 

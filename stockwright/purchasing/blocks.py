@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stockwright.algorithms.lookups import lookup
 from stockwright.algorithms.ordering import GroupOrder
+from stockwright.functions.optional import with_null_columns
 from stockwright.operators.records import ITEM_KEY, request_line_fields, requisition_fields
 from stockwright.settings import RunSettings
 from stockwright.sinks.load_file import HEADER_RECORDS, load_file_path, write_records
@@ -20,11 +21,16 @@ def arrange_blocks(buys: DataFrame) -> DataFrame:
     block alone. All numbers come from running totals over the whole file, so a requisition of any
     size is numbered in parallel.
     """
+    buys = with_null_columns(buys, ["req_number"])
     lines = buys.select("req_number", "need_by_date", F.struct(*ITEM_KEY).alias("line"))
     blocks = (
         lines.dropna(subset="req_number")
         .groupBy("req_number")
-        .agg(F.min("line").alias("first"), F.count("*").alias("size"), F.min("need_by_date").alias("due"))
+        .agg(
+            F.min("line").alias("first"),
+            F.count("*").alias("size"),
+            F.min("need_by_date").alias("due"),
+        )
     )
     placed = lookup(lines, blocks, "req_number").select(
         "line",

@@ -83,7 +83,7 @@ def route_to_buyers(buys: DataFrame, commodity_groups: DataFrame) -> DataFrame:
 
 
 def check_lead_times(buys: DataFrame, settings: RunSettings) -> DataFrame:
-    """When each item must be ordered, and how late it would be if it were ordered on the run date."""
+    """When each item must be ordered, and how late it would be if ordered on the run date."""
     least = F.when(is_blank(F.col("contract_name")), settings.spot_lead_time_days).otherwise(0)
     own = F.ceil(F.least(or_zero(column_or(buys, "lead_time")), F.lit(MAX_LEAD_DAYS)))
     lead_days = F.greatest(own, least).cast("int")

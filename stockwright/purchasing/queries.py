@@ -6,16 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stockwright.layouts import UNIT_CONVERSION
 from stockwright.operators.records import for_export
-from stockwright.plans.purchase_plan import buy_lines
+from stockwright.plans.purchase_plan import buy_lines, with_all_text_columns
 from stockwright.purchasing import blocks, line_checks, spend, units
 from stockwright.settings import REPORT_SETTINGS, RunSettings
 from stockwright.sources.inputs import InputFolder
 from stockwright.storage.workspace import checkpoint, new_work_folder, staged
 
 
-def _open(spark: SparkSession, data_dir: str, settings: RunSettings) -> tuple[DataFrame, InputFolder]:
+def _open(
+    spark: SparkSession, data_dir: str, settings: RunSettings
+) -> tuple[DataFrame, InputFolder]:
     folder = InputFolder(spark, data_dir, settings.cells)
-    return buy_lines(folder.plan_inputs(), settings), folder
+    return with_all_text_columns(buy_lines(folder.plan_inputs(), settings)), folder
 
 
 def unit_converted_buys(
@@ -67,7 +69,7 @@ def requisition_blocks(
     spark: SparkSession, data_dir: str, settings: RunSettings = REPORT_SETTINGS
 ) -> DataFrame:
     """Write a load file with one block per requisition, and return each item's place in it."""
-    buys, _ = _open(spark, data_dir, settings)
+    buys = buy_lines(InputFolder(spark, data_dir, settings.cells).plan_inputs(), settings)
     buys = staged(for_export(buys, "need_by_date"), "buys")
     arranged = checkpoint(blocks.arrange_blocks(buys))
     blocks.publish_grouped_load_file(buys, arranged, new_work_folder(spark, "blocks"), settings)

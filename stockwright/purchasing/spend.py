@@ -35,7 +35,9 @@ def by_material_class(buys: DataFrame, material_classes: DataFrame) -> DataFrame
     return (
         lookup(materials, first_row_per_material(material_classes), "material")
         .groupBy("class_name", "criticality", "currency")
-        .agg(_sum("n_lines"), F.count("*").alias("n_materials"), _sum("n_no_supplier"), _sum("spend"))
+        .agg(
+            _sum("n_lines"), F.count("*").alias("n_materials"), _sum("n_no_supplier"), _sum("spend")
+        )
     )
 
 
@@ -89,7 +91,8 @@ def largest_suppliers(buys: DataFrame, places: int = 5) -> DataFrame:
     )
     # Spark applies the limit inside each task, so a large market is never sorted in one place.
     ranking = Window.partitionBy(*_MARKET).orderBy(F.round(spend, 6).desc(), "vendor_number")
-    leaders = suppliers.withColumn("place", F.row_number().over(ranking)).where(F.col("place") <= places)
+    ranked = suppliers.withColumn("place", F.row_number().over(ranking))
+    leaders = ranked.where(F.col("place") <= places)
     return lookup(leaders, markets, _MARKET).select(
         *_MARKET,
         "place",

@@ -34,7 +34,8 @@ def convert_to_target_unit(buys: DataFrame, conversions: DataFrame) -> DataFrame
     )
     factors = first_rows(both_ways, ["material", *_UNITS])
     own = with_material(factors).select("material", *_UNITS, F.col("factor").alias("own"))
-    general = factors.where(F.col("material").isNull()).select(*_UNITS, F.col("factor").alias("general"))
+    for_all = factors.where(F.col("material").isNull())
+    general = for_all.select(*_UNITS, F.col("factor").alias("general"))
     same = F.col("uom_erp").eqNullSafe(F.col("uom_target"))
     factor = F.coalesce(F.when(same, 1.0), "own", "general")
     status = F.when(same, "same").when(factor.isNotNull(), "converted").otherwise("unresolved")

@@ -19,8 +19,8 @@ _MISSING = ""
 
 def _unreadable_cells(raw: DataFrame, extract: Extract, rules: CellRules) -> DataFrame:
     """A row for each unreadable cell, with its ``text``, and one per column with its ``n_rows``."""
-    fields = [f for f in extract.fields if f.cell is not Cell.TEXT and f.name in raw.columns]
-    names = F.lit([field.name for field in fields]).cast("array<string>")
+    fields = [field for field in extract.fields if field.cell is not Cell.TEXT]
+    names = F.lit([field.name for field in fields])
     texts = [
         F.when(
             cell_value(field, rules).isNull(),

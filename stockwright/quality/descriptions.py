@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from stockwright.algorithms.graphs import with_components
 from stockwright.algorithms.lookups import first_rows, lookup
-from stockwright.algorithms.similarity import similar_between, similar_within
+from stockwright.algorithms.similarity import connecting_links, similar_between, similar_within
 from stockwright.algorithms.tiles import tiled_join
 from stockwright.functions.numbers import quantity_total
 from stockwright.functions.text import words
@@ -71,7 +71,7 @@ def similar_material_pairs(master: DataFrame) -> DataFrame:
 def duplicate_groups(master: DataFrame, stock: DataFrame) -> DataFrame:
     """Group the materials that similar descriptions connect, and total the stock of each group."""
     members = _material_wordings(master)
-    links = similar_within(members.select("wording").distinct()).select("left", "right")
+    links = connecting_links(members.select("wording").distinct())
     grouped = with_components(members, "wording", links).drop("wording")
     grouped = checkpoint(join_stock(grouped, stock))
     groups = grouped.groupBy("component").agg(

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockwright.algorithms.lookups import lookup
-from stockwright.functions.optional import column_or
 from stockwright.functions.text import fold_code
 from stockwright.layouts import MATERIALS, Cell
 from stockwright.operators.decisions import BY_REORDER_POINT, has_type
@@ -18,29 +17,26 @@ from stockwright.operators.normalize import with_material
 
 def master_findings(master: DataFrame, requisitions: DataFrame) -> DataFrame:
     """Master records that multiply or distort decisions, with the requisitions each affects."""
-    numbers = {
-        field.name: column_or(master, field.name, 0.0)
-        for field in MATERIALS.fields
-        if field.cell is Cell.NUMBER_OR_ZERO
-    }
-    types = [F.upper(column_or(master, name, "")) for name in ("material_type", "mrp_type")]
-    parameters = F.struct(*types, *numbers.values())
-    safety, ceiling = numbers["safety_stock"], numbers["max_stock"]
+    numbers = [field.name for field in MATERIALS.fields if field.cell is Cell.NUMBER_OR_ZERO]
+    parameters = F.struct(F.upper("material_type"), F.upper("mrp_type"), *numbers)
+    safety, ceiling = F.col("safety_stock"), F.col("max_stock")
+    by_reorder_point = has_type(master, "mrp_type", BY_REORDER_POINT)
     findings = {
         "repeated": F.count("*") > 1,
         "conflicting": F.min(parameters) != F.max(parameters),
-        "negative_parameter": F.bool_or(F.least(*numbers.values()) < 0),
+        "negative_parameter": F.bool_or(F.least(*numbers) < 0),
         "safety_above_max": F.bool_or((ceiling > 0) & (ceiling < safety)),
-        "vb_without_safety": F.bool_or(has_type(master, "mrp_type", BY_REORDER_POINT) & (safety <= 0)),
+        "vb_without_safety": F.bool_or(by_reorder_point & (safety <= 0)),
     }
     found = F.array(*[F.when(applies, name) for name, applies in findings.items()])
+    requested = requisitions.groupBy("material").agg(F.count("*").alias("n_requisitions"))
     return (
         with_material(master)
         .groupBy("material")
         .agg(found.alias("findings"), F.count("*").alias("n_master_rows"))
         .select("material", F.explode("findings").alias("finding"), "n_master_rows")
         .where(F.col("finding").isNotNull())
-        .join(requisitions.groupBy("material").agg(F.count("*").alias("n_requisitions")), "material", "left")
+        .join(requested, "material", "left")
         .fillna({"n_requisitions": 0})
     )
 
@@ -50,7 +46,9 @@ def unmatched_codes(sources: Mapping[str, DataFrame], master: DataFrame) -> Data
 
     Codes match exactly in the plan, so a lower-cased, padded or zero-stripped one matches nothing.
     """
-    codes = [rows.select(F.lit(name).alias("table_name"), "material") for name, rows in sources.items()]
+    codes = [
+        rows.select(F.lit(name).alias("table_name"), "material") for name, rows in sources.items()
+    ]
     counts = (
         with_material(reduce(DataFrame.union, codes))
         .groupBy("table_name", "material")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stockwright.layouts import ERP_EXTRACTS, REQUISITIONS
+from stockwright.operators.normalize import normalize
 from stockwright.quality import cells, descriptions, master_data, requisitions, supplier_names
 from stockwright.sources.inputs import InputFolder
 from stockwright.storage.workspace import new_work_folder
@@ -61,7 +62,8 @@ def supplier_name_match(spark: SparkSession, data_dir: str) -> DataFrame:
 def free_text_material_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """A proposed material for each free-text requisition."""
     folder = InputFolder(spark, data_dir)
-    return descriptions.match_free_text(folder.typed(REQUISITIONS), folder.master)
+    all_rows = normalize(folder.raw(REQUISITIONS), REQUISITIONS)
+    return descriptions.match_free_text(all_rows, folder.master)
 
 
 def similar_materials(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from stockwright.algorithms.medians import exact_medians
 from stockwright.algorithms.ordering import GroupOrder
 from stockwright.functions.cells import text_cell
 from stockwright.layouts import REQUISITIONS, Cell
-from stockwright.operators.normalize import cell_value
+from stockwright.operators.normalize import cell_value, clear_missing
 from stockwright.settings import DEFAULT_CELLS, CellRules
 from stockwright.storage.workspace import write_table
 
@@ -23,14 +23,12 @@ _PEERS = ("material", "currency", "uom_erp")
 
 def faulty_rows(raw: DataFrame, rules: CellRules = DEFAULT_CELLS) -> DataFrame:
     """One row per raw requisition row and ``reason`` that applies, with its cells untouched."""
-    absent = {n: F.lit(None).cast("string") for n in REQUISITIONS.names if n not in raw.columns}
-    raw = raw.withColumns(absent)
     values = {
         f"_{field.name}": cell_value(field, rules)
         for field in REQUISITIONS.fields
         if field.cell is not Cell.TEXT
     }
-    quantity, price, stated = F.col("_requested_qty"), F.col("_valuation_price"), F.col("_total_value")
+    quantity, price, stated = map(F.col, ("_requested_qty", "_valuation_price", "_total_value"))
     is_bad = {
         name: F.col(f"_{name}").isNull() & text_cell(name, rules.missing_markers).isNotNull()
         for name in ("valuation_price", "delivery_date", "request_date")
@@ -53,8 +51,8 @@ def faulty_rows(raw: DataFrame, rules: CellRules = DEFAULT_CELLS) -> DataFrame:
 def quarantine(raw: DataFrame, path: str, rules: CellRules = DEFAULT_CELLS) -> DataFrame:
     """Write the faulty rows to a new table for correction in the ERP, and list what is in it."""
     stored = write_table(faulty_rows(raw, rules), path)
-    item = [text_cell(name, rules.missing_markers).alias(name) for name in ("req_number", "req_item")]
-    return stored.select("row_seq", "reason", *item)
+    item = ["req_number", "req_item"]
+    return clear_missing(stored.select("row_seq", "reason", *item), rules, item)
 
 
 def suspected_doubles(requisitions: DataFrame, within_days: int = 7) -> DataFrame:

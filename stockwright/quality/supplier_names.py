@@ -21,7 +21,7 @@ def _with_signatures(names: DataFrame, name: str) -> DataFrame:
 
 
 def match_supplier_names(requisitions: DataFrame, suppliers: DataFrame) -> DataFrame:
-    """Each typed name with the supplier at most one typing error away, ignoring case and legal form.
+    """Each typed name with the supplier at most one typo away, ignoring case and legal form.
 
     The fewest ``edits`` win, then the supplier listed first. Only names that share a signature are
     ever compared.
@@ -35,10 +35,12 @@ def match_supplier_names(requisitions: DataFrame, suppliers: DataFrame) -> DataF
     )
     listed = suppliers.select("row_seq", "vendor_number", folded.alias("listed")).dropna()
     listed = first_rows(listed.where(F.col("listed") != ""), "listed")
-    spellings = typed.select("typed").distinct()
-    candidates = lookup(
-        _with_signatures(spellings, "typed"), _with_signatures(listed, "listed"), "signature", "inner"
-    ).withColumn("edits", F.when(F.col("typed") != "", F.levenshtein("typed", "listed", 1)))
-    near = candidates.where(F.col("edits") >= 0).select("typed", "edits", "row_seq", "vendor_number")
+    spellings = _with_signatures(typed.select("typed").distinct(), "typed")
+    edits = F.when(F.col("typed") != "", F.levenshtein("typed", "listed", threshold=1))
+    near = (
+        lookup(spellings, _with_signatures(listed, "listed"), "signature", "inner")
+        .select("typed", edits.alias("edits"), "row_seq", "vendor_number")
+        .where(F.col("edits") >= 0)
+    )
     best = first_rows(near, "typed", F.struct("edits", "row_seq"))
     return lookup(typed, best, "typed").select("vendor_name", "n_rows", "vendor_number", "edits")

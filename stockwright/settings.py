@@ -39,11 +39,14 @@ class CellRules:
         stock_decimal_comma: Whether stock takes a decimal comma like every other number. By
             default it does not, and ``3,5`` counts as no stock.
         extra_date_formats: Spark date patterns to try when a cell is neither ISO nor day first.
+        line_breaks_in_cells: Whether the cells of a CSV extract may hold line breaks. If they
+            don't, Spark can split a large file over many tasks.
     """
 
     missing_markers: tuple[str, ...] = MISSING_MARKERS
     stock_decimal_comma: bool = False
     extra_date_formats: tuple[str, ...] = ()
+    line_breaks_in_cells: bool = True
 
 
 DEFAULT_CELLS = CellRules()

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import islice
 
@@ -29,6 +29,11 @@ _HEADERS = "headers"
 _BATCH_ROWS = 8192
 
 
+def cell_at(index: int) -> Column:
+    """The one of a row's ``cells`` that entry ``index`` of its file's ``positions`` points to."""
+    return F.expr(f"try_element_at(cells, get(positions, {index}))")
+
+
 @dataclass(frozen=True)
 class DecodedFiles:
     """The content of many files, decoded once.
@@ -57,16 +62,15 @@ class DecodedFiles:
         cells = self.cells.where(F.col("part").isin(*kinds)).drop("part")
         return lookup(cells, files, "file_id", "inner")
 
-    def table(self, kind: str, positions: dict[str, Column]) -> DataFrame:
-        """One kind's rows with a text column for each entry of ``positions``.
+    def table(self, kind: str, names: Sequence[str], positions: Column) -> DataFrame:
+        """One kind's rows with a text column for each of ``names``.
 
-        A position counts from 1 and is computed from a file's ``headers``; null gives null cells.
+        ``positions`` is an array, computed from a file's ``headers``, that tells where each stands.
+        A position counts from 1, and null gives null cells.
         """
-        numbers = {f"position_{n}": at.cast("int") for n, at in enumerate(positions.values())}
-        rows = self.rows(kind, **numbers)
-        cells = [f"try_element_at(cells, {number})" for number in numbers]
-        source = ["file_id", "folder", "row_no"]
-        return rows.selectExpr(*source, *cells).toDF(*source, *positions)
+        rows = self.rows(kind, positions=positions.cast("array<int>"))
+        cells = [cell_at(index).alias(name) for index, name in enumerate(names)]
+        return rows.select("file_id", "folder", "row_no", *cells)
 
 
 def decode_files(files: DataFrame, with_rows: bool = True) -> DecodedFiles:

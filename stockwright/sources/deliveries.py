@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stockwright.layouts import FILE_KINDS, LIST_ROLES, Extract
+from stockwright.layouts import FILE_KINDS, LIST_ROLES
 
 DELIVERY_SCHEMA = (
     "file_id bigint, folder string, file_name string, received_at timestamp_ntz, file_bytes binary"
@@ -73,9 +73,13 @@ def current_files(deliveries: DataFrame, kinds: Sequence[str] = FILE_KINDS) -> D
     )
 
 
-def header_positions(extract: Extract) -> dict[str, Column]:
-    """For each standard column, where in ``headers`` its exact ERP header first stands."""
-    return {f.name: F.nullifzero(F.array_position("headers", f.header)) for f in extract.fields}
+def header_positions(wanted: Sequence[str]) -> Column:
+    """An array that tells where in ``headers`` each ``wanted`` one first stands, or null."""
+
+    def position(header: Column) -> Column:
+        return F.when(F.array_contains("headers", header), F.array_position("headers", header))
+
+    return F.transform(F.lit(list(wanted)), position).cast("array<int>")
 
 
 def keyword_position(keywords: Sequence[str]) -> Column:

@@ -74,7 +74,7 @@ def _rich_text(holder: ElementTree.Element, space: str) -> str:
     """The text of a shared or inline string, over all its runs but without phonetic hints."""
     runs = [holder, *holder.findall(f"{space}r")]
     text = "".join([run.findtext(f"{space}t", "") for run in runs])
-    return _ESCAPED_CHARACTER.sub(lambda code: chr(int(code[1], 16)), text) if "_x" in text else text
+    return _ESCAPED_CHARACTER.sub(lambda code: chr(int(code[1], 16)), text)
 
 
 def _date_styles(styles: ElementTree.Element) -> set[str]:
@@ -123,7 +123,8 @@ def _sheet_rows(content: bytes) -> Iterator[Row]:
     from_1904 = any(p.get("date1904") in ("1", "true") for p in workbook.iterfind("{*}workbookPr"))
     shared, date_styles = [], set()
     if "sharedStrings" in parts:
-        shared = [_rich_text(s, space) for s in _elements(book, parts["sharedStrings"], f"{space}si")]
+        strings = _elements(book, parts["sharedStrings"], f"{space}si")
+        shared = [_rich_text(string, space) for string in strings]
     if "styles" in parts:
         date_styles = _date_styles(ElementTree.fromstring(book.read(parts["styles"])))
 
@@ -134,7 +135,8 @@ def _sheet_rows(content: bytes) -> Iterator[Row]:
             return None if inline is None else _rich_text(inline, space)
         if kind == "s":
             return shared[int(stored)]
-        return _day(stored, from_1904) if kind == "n" and cell.get("s", "0") in date_styles else stored
+        is_date = kind == "n" and cell.get("s", "0") in date_styles
+        return _day(stored, from_1904) if is_date else stored
 
     row_no = 0
     for row in _elements(book, parts[link], f"{space}row"):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import date
 from functools import cached_property
@@ -12,12 +13,12 @@ from pyspark.sql import functions as F
 from stockwright import layouts
 from stockwright.algorithms.lookups import lookup
 from stockwright.errors import MissingExtractsError
-from stockwright.functions.optional import select_existing
+from stockwright.functions.optional import select_existing, with_null_columns
 from stockwright.layouts import Extract
 from stockwright.operators.normalize import clear_missing, map_headers, normalize, resolve_headers
 from stockwright.session import concurrently
 from stockwright.settings import DEFAULT_CELLS, CellRules
-from stockwright.sources.scans import SCANS
+from stockwright.sources.scans import scan_csv, scan_parquet, scan_workbooks
 from stockwright.storage.files import entry_names
 
 
@@ -58,15 +59,19 @@ class PlanInputs:
 
     def as_of(self, day: date) -> PlanInputs:
         """The inputs as a run on ``day`` saw them. Tables without ``loaded_at`` stay whole."""
-        dated = {name: rows for name, rows in self.tables.items() if "loaded_at" in rows.columns}
-        return replace(self, **{name: rows.where(landed_before(day)) for name, rows in dated.items()})
+        earlier = {
+            name: rows.where(landed_before(day))
+            for name, rows in self.tables.items()
+            if "loaded_at" in rows.columns
+        }
+        return replace(self, **earlier)
 
     def for_materials(self, materials: DataFrame) -> PlanInputs:
         """The inputs cut down to the rows of the given distinct materials."""
-        return replace(
-            self,
-            **{name: lookup(rows, materials, "material", "semi") for name, rows in self.tables.items()},
-        )
+        theirs = {
+            name: lookup(rows, materials, "material", "semi") for name, rows in self.tables.items()
+        }
+        return replace(self, **theirs)
 
 
 class InputFolder:
@@ -75,6 +80,9 @@ class InputFolder:
     Each entry is a file or a folder of files. An ERP extract goes by its table name or its kind:
     ``warehouse_stock.parquet`` or ``stock.xlsx``. Tables are opened when first used.
 
+    The single tables have a fixed layout, with nulls for absent optional columns. In ``PlanInputs``
+    such columns stay absent, because the plan treats the two cases differently.
+
     Args:
         lists_path: A second folder to look in, for lists that are kept apart from the extracts.
     """
@@ -89,11 +97,14 @@ class InputFolder:
         self.spark = spark
         self.path = path
         self.rules = rules
-        folders = [lists_path, path] if lists_path else [path]
-        self._entries = {n: f"{folder}/{n}" for folder in folders for n in entry_names(spark, folder)}
+        self._entries = {
+            name: f"{folder}/{name}"
+            for folder in filter(None, [lists_path, path])
+            for name in entry_names(spark, folder)
+        }
 
     def _find(self, *names: str) -> str | None:
-        candidates = [f"{name}.{suffix}" for name in names for suffix in SCANS]
+        candidates = [f"{name}.{suffix}" for name in names for suffix in ("parquet", "csv", "xlsx")]
         return next((entry for entry in candidates if entry in self._entries), None)
 
     def scan(self, *names: str) -> DataFrame:
@@ -101,16 +112,22 @@ class InputFolder:
         entry = self._find(*names)
         if entry is None:
             raise MissingExtractsError(self.path, names[-1:])
-        return SCANS[entry.rpartition(".")[2]](self.spark, self._entries[entry])
+        if entry.endswith(".csv"):
+            return scan_csv(self.spark, self._entries[entry], self.rules.line_breaks_in_cells)
+        scan = scan_workbooks if entry.endswith(".xlsx") else scan_parquet
+        return scan(self.spark, self._entries[entry])
 
-    def raw(self, extract: Extract) -> DataFrame:
+    def raw(self, extract: Extract, fill_absent: bool = True) -> DataFrame:
         """An ERP extract with standard column names and untouched cells."""
         named = map_headers(self.scan(extract.table, extract.kind), extract)
+        if fill_absent:
+            named = with_null_columns(named, [f.name for f in extract.fields if not f.required])
         return select_existing(named, "row_seq", *extract.names, "loaded_at")
 
-    def typed(self, extract: Extract) -> DataFrame:
-        """All rows of an ERP extract, typed."""
-        return normalize(self.raw(extract), extract, self.rules)
+    def typed(self, extract: Extract, fill_absent: bool = True) -> DataFrame:
+        """An ERP extract, typed. Of the requisitions, only the rows with a material are kept."""
+        need_material = extract is layouts.REQUISITIONS
+        return normalize(self.raw(extract, fill_absent), extract, self.rules, need_material)
 
     def text(self, name: str) -> DataFrame:
         """A list of text columns, with null for its missing cells."""
@@ -121,8 +138,7 @@ class InputFolder:
     @cached_property
     def requisitions(self) -> DataFrame:
         """The requisition items that name a material."""
-        extract = layouts.REQUISITIONS
-        return normalize(self.raw(extract), extract, self.rules, need_material=True)
+        return self.typed(layouts.REQUISITIONS)
 
     @cached_property
     def reservations(self) -> DataFrame:
@@ -164,24 +180,29 @@ class InputFolder:
         """The commodity tree, and the buyer group of each commodity."""
         return self.text("commodity_groups")
 
-    def erp_inputs(self) -> PlanInputs:
-        """The five mandatory extracts alone.
+    def erp_inputs(self, fill_absent: bool = False) -> PlanInputs:
+        """The five mandatory extracts alone; with ``fill_absent``, in their fixed layout.
 
         Raises:
             MissingExtractsError: Some were not delivered; all of them are named.
         """
-        return self._open_with(lists=[])
+        return PlanInputs(*self._open_for_plan(layouts.ERP_EXTRACTS, fill_absent))
 
     def plan_inputs(self) -> PlanInputs:
         """The mandatory extracts, and whichever optional lists the folder holds."""
-        optional = {"supplier_items": layouts.SUPPLIER_ITEM_LIST, "items": layouts.ITEM_LIST}
-        inputs = self._open_with([name for name, kind in optional.items() if self._find(kind)])
-        return replace(inputs, check_units=self._find(layouts.UNIT_CONVERSION) is not None)
+        tables = self._open_for_plan([*layouts.ERP_EXTRACTS, *layouts.LIST_ROLES])
+        return PlanInputs(*tables, check_units=self._find(layouts.UNIT_CONVERSION) is not None)
 
-    def _open_with(self, lists: list[str]) -> PlanInputs:
+    def _open_for_plan(
+        self, sources: Sequence[Extract | str], fill_absent: bool = False
+    ) -> list[DataFrame | None]:
         missing = [e.kind for e in layouts.ERP_EXTRACTS if not self._find(e.table, e.kind)]
         if missing:
             raise MissingExtractsError(self.path, missing)
-        names = ["requisitions", "reservations", "stock", "orders", "master", *lists]
-        tables = concurrently(self.spark, lambda name: getattr(self, name), names)
-        return PlanInputs(**dict(zip(names, tables)))
+
+        def open_one(source: Extract | str) -> DataFrame | None:
+            if isinstance(source, Extract):
+                return self.typed(source, fill_absent)
+            return self.text(source) if self._find(source) else None
+
+        return concurrently(self.spark, open_one, sources)

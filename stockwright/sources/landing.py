@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from stockwright.functions.cells import text_cell
 from stockwright.layouts import ERP_EXTRACTS, ERP_KINDS, Extract
-from stockwright.operators.normalize import normalize
+from stockwright.operators.normalize import clear_missing, normalize
 from stockwright.session import concurrently
 from stockwright.settings import DEFAULT_CELLS, CellRules
-from stockwright.sources.decoding import DecodedFiles, decode_files
+from stockwright.sources.decoding import DecodedFiles, cell_at, decode_files
 from stockwright.sources.deliveries import current_files, header_positions
 from stockwright.storage.workspace import write_table
 
@@ -36,14 +36,13 @@ def land_workbooks(
     left out, and a header that a file lacks gives nulls. ``output_dir`` must be new.
     """
     decoded = _decode_current(deliveries, (extract.kind,), ".xlsx", output_dir)
-    text = decoded.table(extract.kind, header_positions(extract))
+    text = decoded.table(extract.kind, extract.names, header_positions(extract.headers))
     typed = normalize(text, extract, rules, need_material=True)
     return write_table(typed, f"{output_dir}/{extract.kind}")
 
 
-def _filled_records(decoded: DecodedFiles, kinds: tuple[str, ...], rules: CellRules) -> DataFrame:
-    """The records that have a value under at least one header, with their file's ``headers``."""
-    rows = decoded.rows(*kinds, headers=F.col("headers"))
+def _filled(rows: DataFrame, rules: CellRules) -> DataFrame:
+    """The records that have a value under at least one of their file's ``headers``."""
     rows = rows.withColumn("cells", F.slice("cells", 1, F.size("headers")))
     values = F.array_except(F.array_compact("cells"), F.lit(["", *rules.missing_markers]))
     return rows.where(F.size(values) > 0)
@@ -54,7 +53,7 @@ def _standard_name(header: Column, position: Column) -> Column:
     names = [
         F.when(
             F.col("kind") == extract.kind,
-            F.map_from_arrays(F.lit([f.header for f in extract.fields]), F.lit(extract.names)),
+            F.map_from_arrays(F.lit(extract.headers), F.lit(extract.names)),
         )
         for extract in ERP_EXTRACTS
     ]
@@ -64,7 +63,7 @@ def _standard_name(header: Column, position: Column) -> Column:
 
 def list_cells(decoded: DecodedFiles, rules: CellRules = DEFAULT_CELLS) -> DataFrame:
     """The ERP files as one row per record and header position, with missing cells as null."""
-    records = _filled_records(decoded, ERP_KINDS, rules)
+    records = _filled(decoded.rows(*ERP_KINDS, headers=F.col("headers")), rules)
     column_no = F.col("index") + 1
     return (
         records.select("*", F.posexplode("headers").alias("index", "header"))
@@ -88,24 +87,24 @@ def text_table(
 
     Columns that the layout does not know go to ``other_columns``, as pairs of header and cell.
     """
-    positions = header_positions(extract)
-    known = F.array(*positions.values())
     markers = F.lit(["", *rules.missing_markers])
 
     def other_column(header: Column, index: Column) -> Column:
         cell = F.get("cells", index)
         value = F.when(~F.array_contains(markers, cell), cell)
-        unknown = F.array_position(known, index + 1) == 0
+        unknown = F.array_position("positions", index + 1) == 0
         return F.when(unknown, F.struct(header.alias("header"), value.alias("cell")))
 
-    named = _filled_records(decoded, (extract.kind,), rules).select(
+    positions = header_positions(extract.headers)
+    rows = decoded.rows(extract.kind, headers=F.col("headers"), positions=positions)
+    named = _filled(rows, rules).select(
         "file_id",
         "folder",
         "row_no",
-        *[F.try_element_at("cells", at.cast("int")).alias(name) for name, at in positions.items()],
+        *[cell_at(index).alias(name) for index, name in enumerate(extract.names)],
         F.array_compact(F.transform("headers", other_column)).alias("other_columns"),
     )
-    return named.withColumns({name: text_cell(name, rules.missing_markers) for name in positions})
+    return clear_missing(named, rules, extract.names)
 
 
 def land_csv_files(

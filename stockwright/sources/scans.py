@@ -14,20 +14,23 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from stockwright.algorithms.ordering import number_runs
 from stockwright.errors import InputError
+from stockwright.functions.cells import is_present
 from stockwright.sources.decoding import decode_files
-from stockwright.sources.deliveries import scan_deliveries
+from stockwright.sources.deliveries import header_positions, scan_deliveries
 
 # Semicolons between fields, doubled quotes inside quotes, and spaces that belong to the value.
 CSV_DIALECT = {
     "sep": ";",
     "quote": '"',
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "encoding": "UTF-8",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
 
 _WORKBOOK = "workbook"
+_MISFIT = "_misfit"
 
 
 def _in_source_order(scan: DataFrame) -> DataFrame:
@@ -54,21 +57,36 @@ def scan_parquet(spark: SparkSession, path: str) -> DataFrame:
     return scan if "row_seq" in scan.columns else _in_source_order(scan)
 
 
+def _record_end(spark: SparkSession, path: str) -> str:
+    """How the header row ends. Left to detect this, Spark would turn a cell's CRLF into LF."""
+    first_line = spark.read.text(path, lineSep="\n").first()
+    if first_line is None:
+        raise InputError(f"no header row in {path}")
+    return "\r\n" if first_line.value.endswith("\r") else "\n"
+
+
 def scan_csv(spark: SparkSession, path: str, line_breaks_in_cells: bool = True) -> DataFrame:
     """CSV files that share one header row, as text, in the order of their names.
 
-    Spark cannot split a file whose cells may hold line breaks. Deliver a large extract as many
-    files, or pass ``line_breaks_in_cells=False``.
+    If cells may hold line breaks, all records must end as the header row does, in LF or CRLF, and
+    Spark cannot split a file. Deliver a large extract as many files then, or pass
+    ``line_breaks_in_cells=False``.
+
+    Raises:
+        InputError: There is no header row, or a record is longer than it.
     """
-    dialect = {**CSV_DIALECT, "multiLine": line_breaks_in_cells}
+    multi_line = {"multiLine": "true", "lineSep": _record_end(spark, path)}
+    dialect = CSV_DIALECT | multi_line if line_breaks_in_cells else CSV_DIALECT
     headers = list(spark.read.options(**dialect).csv(path).first() or ())
-    if not headers:
-        raise InputError(f"no header row in {path}")
     names = _column_names(headers)
-    schema = StructType([StructField(name, StringType()) for name in names])
+    schema = StructType([StructField(name, StringType()) for name in [*names, _MISFIT]])
     # Unless headers had to be renamed, Spark checks that every file has them in the same order.
     reader = spark.read.options(**dialect, header=True, enforceSchema=names != headers)
-    return _in_source_order(reader.schema(schema).csv(path))
+    records = _in_source_order(reader.csv(path, schema, columnNameOfCorruptRecord=_MISFIT))
+    # A short record just ends in nulls. A long one is shifted, or has run into the next.
+    if too_long := records.where(F.isnotnull(_MISFIT) & is_present(names[-1], ())).first():
+        raise InputError(f"record {too_long.row_seq} of {path} has more fields than the header")
+    return records.drop(_MISFIT)
 
 
 def scan_workbooks(spark: SparkSession, path: str) -> DataFrame:
@@ -79,20 +97,14 @@ def scan_workbooks(spark: SparkSession, path: str) -> DataFrame:
     Raises:
         InputError: There is no workbook, or one is damaged, which would leave the extract partial.
     """
-    decoded = decode_files(scan_deliveries(spark, path, "*.xlsx").withColumn("kind", F.lit(_WORKBOOK)))
+    files = scan_deliveries(spark, path, "*.xlsx").withColumn("kind", F.lit(_WORKBOOK))
+    decoded = decode_files(files)
     first = decoded.files.orderBy(F.isnull("damage"), "file_id").first()
     if first is None:
         raise InputError(f"no workbook in {path}")
     if first.damage:
         raise InputError(f"damaged workbook {first.file_name} in {path}: {first.damage}")
-    positions = {
-        name: F.nullifzero(F.array_position("headers", header))
-        for index, (header, name) in enumerate(zip(first.headers, _column_names(first.headers)))
-        if header and header not in first.headers[:index]
-    }
+    headers = [header for header in dict.fromkeys(first.headers) if header]
+    table = decoded.table(_WORKBOOK, _column_names(headers), header_positions(headers))
     row_seq = F.shiftleft("file_id", 32) + F.col("row_no")
-    table = decoded.table(_WORKBOOK, positions)
     return table.withColumn("row_seq", row_seq).drop("file_id", "folder", "row_no")
-
-
-SCANS = {"parquet": scan_parquet, "csv": scan_csv, "xlsx": scan_workbooks}

@@ -31,9 +31,8 @@ def _offers_of_favourites(offers: DataFrame, step: int) -> DataFrame:
     Wider ranges are preferred, by powers of two. Within such a class the order is shuffled anew at
     each step, so that a long chain of like suppliers thins out everywhere at once.
     """
-    merit = F.struct(
-        F.floor(F.log2("range")), F.xxhash64(F.lit(f"step {step}"), "vendor_number"), "vendor_number"
-    )
+    luck = F.xxhash64(F.lit(f"step {step}"), "vendor_number")
+    merit = F.struct(F.floor(F.log2("range")), luck, "vendor_number")
     choices = _with_range(offers).groupBy("material").agg(F.max(merit).alias("best"))
     return lookup(offers, choices.select("best.vendor_number").distinct(), "vendor_number", "semi")
 

@@ -61,7 +61,7 @@ class StoredTable:
         live = self._live()
         if not live:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
-            return self.spark.range(1).select(*nulls).limit(0)
+            return self.spark.range(1).select(*nulls).where(F.lit(False))
         stored = StructType([*self.schema, StructField(_VERSION, LongType())])
         rows = self.spark.read.schema(stored).parquet(*[version.path for version in live])
         if matching is not None:

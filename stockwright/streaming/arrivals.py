@@ -30,7 +30,10 @@ def _revise(arrivals: DataFrame, history: StoredTable, _: StoredTable) -> DataFr
     return (
         lookup(deliveries, sites, "folder")
         .groupBy(*sites.columns)
-        .agg(F.count("*").alias("n_deliveries"), F.count_if(calls_for_rerun).alias("n_after_complete"))
+        .agg(
+            F.count("*").alias("n_deliveries"),
+            F.count_if(calls_for_rerun).alias("n_after_complete"),
+        )
     )
 
 

@@ -39,7 +39,8 @@ def extract_feed(
 ) -> DataFrame:
     """Stream the rows of a landed ERP extract that name a material, typed."""
     cells = ", ".join(f"{name} string" for name in extract.names)
-    raw = read_feed(spark, path, f"row_seq bigint, {cells}, loaded_at timestamp_ntz", files_per_batch)
+    schema = f"row_seq bigint, {cells}, loaded_at timestamp_ntz"
+    raw = read_feed(spark, path, schema, files_per_batch)
     return normalize(raw, extract, rules, need_material=True)
 
 
@@ -69,7 +70,8 @@ def appending(rows: DataFrame, location: str) -> StreamJob:
     """Append a stream's rows to a Parquet table, whose commit log makes each batch count once."""
     path = f"{location}/table"
     writer = rows.writeStream.format("parquet").option("path", path)
-    return StreamJob(writer, location, lambda: rows.sparkSession.read.schema(rows.schema).parquet(path))
+    reader = rows.sparkSession.read.schema(rows.schema)
+    return StreamJob(writer, location, lambda: reader.parquet(path))
 
 
 def upserting(aggregates: DataFrame, keys: Sequence[str], location: str) -> StreamJob:

@@ -16,7 +16,8 @@ from stockwright.streaming.feeds import extract_feed, read_feed
 
 
 def _feed(folder: InputFolder, extract: Extract) -> DataFrame:
-    return extract_feed(folder.spark, f"{folder.path}/{extract.table}.parquet", extract, folder.rules)
+    path = f"{folder.path}/{extract.table}.parquet"
+    return extract_feed(folder.spark, path, extract, folder.rules)
 
 
 def stream_purchase_decisions(

@@ -61,11 +61,10 @@ def drop_re_exports(requisitions: DataFrame, location: str) -> StreamJob:
     The state holds a 32-byte digest per row and not the row. Copies are first removed within salted
     groups, so a row that is exported over and over does not send all its copies to one task.
     """
-    values = [
-        (F.col(field.name) + 0.0 if field.cell is Cell.NUMBER else F.col(field.name)).alias(field.name)
-        for field in REQUISITIONS.fields
-    ]
-    digest = F.unhex(F.sha2(F.to_json(F.struct(*values)), 256))
+    # Adding 0 turns -0 into 0, which is the same value but would be printed differently.
+    numbers = {f.name: F.col(f.name) + 0.0 for f in REQUISITIONS.fields if f.cell is Cell.NUMBER}
+    requisitions = requisitions.withColumns(numbers)
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*REQUISITIONS.names)), 256))
     salt = F.pmod(F.xxhash64("row_seq"), F.lit(_COPY_SALTS))
     keyed = requisitions.select(*REQUISITIONS.names, digest.alias("digest"), salt.alias("salt"))
     distinct = keyed.dropDuplicates(["digest", "salt"]).dropDuplicates(["digest"])
@@ -73,7 +72,7 @@ def drop_re_exports(requisitions: DataFrame, location: str) -> StreamJob:
 
 
 def weekly_totals(requisitions: DataFrame, location: str) -> StreamJob:
-    """Keep the items and value requested per week, plant and currency. Late rows amend their week."""
+    """Keep items and value requested per week, plant and currency. Late rows amend their week."""
     quantity, price = F.col("requested_qty"), F.col("valuation_price")
     delay = F.datediff(F.col("loaded_at").cast("date"), "request_date")
     keys = ["week_start", "plant", "currency"]

@@ -57,13 +57,14 @@ def shortage_alerts(
     supplies = staged(with_material(supply_rows).groupBy("material").agg(supply), "supplies")
 
     def revise(arrivals: DataFrame, history: StoredTable, stored: StoredTable) -> DataFrame:
-        news = arrivals.groupBy("material").agg(
-            F.sum("quantity").alias("added"), F.min(F.struct("loaded_at", "row_seq")).alias("earliest")
-        )
+        earliest = F.min(F.struct("loaded_at", "row_seq")).alias("earliest")
+        news = arrivals.groupBy("material").agg(F.sum("quantity").alias("added"), earliest)
+        before = stored.read(matching=arrivals.select("material")).drop("supply")
         balances = (
-            news.join(stored.read(matching=news.select("material")).drop("supply"), "material", "left")
+            news.join(before, "material", "left")
             .join(supplies, "material", "left")
-            .withColumns({"supply": or_zero("supply"), "reserved": or_zero("reserved") + F.col("added")})
+            .withColumn("supply", or_zero("supply"))
+            .withColumn("reserved", or_zero("reserved") + F.col("added"))
         )
         balances = staged(balances, "balances")
         unsettled = F.col("alert").isNull() | (F.col("earliest") < F.col("alert"))
@@ -82,7 +83,8 @@ def shortage_alerts(
     job = revising(counted, revise, _BALANCES, ["material"], location)
 
     def alerts() -> DataFrame:
-        return job.result().where(F.col("alert").isNotNull()).select(
+        alerted = job.result().where(F.col("alert").isNotNull())
+        return alerted.select(
             "material",
             "alert.row_seq",
             "alert.loaded_at",

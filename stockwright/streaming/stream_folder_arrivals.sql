@@ -1,8 +1,8 @@
 WITH deliveries AS (
     SELECT DISTINCT file_id, folder, received_at,
            nullif(regexp_extract(
-               file_name, '^(requisitions|reservations|stock|orders|materials)\.(xlsx|csv)$', 1), '')
-               AS kind
+               file_name, '^(requisitions|reservations|stock|orders|materials)\.(xlsx|csv)$', 1
+           ), '') AS kind
     FROM export_files
 ), complete AS (
     SELECT folder, max(first_at) AS complete_at

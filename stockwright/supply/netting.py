@@ -33,12 +33,12 @@ def material_positions(
 
 
 def _with_requests(positions: DataFrame, requisitions: DataFrame) -> DataFrame:
-    requests = (
-        requisitions.where(F.col("requested_qty") > 0)
-        .groupBy("material")
-        .agg(quantity_total("requested_qty").alias("requested_qty"), F.count("*").alias("n_requisitions"))
+    positive = requisitions.where(F.col("requested_qty") > 0)
+    requests = positive.groupBy("material").agg(
+        quantity_total("requested_qty").alias("requested_qty"), F.count("*").alias("n_requisitions")
     )
-    return positions.join(requests, "material", "left").fillna(0, ["requested_qty", "n_requisitions"])
+    requested = positions.join(requests, "material", "left")
+    return requested.fillna(0, ["requested_qty", "n_requisitions"])
 
 
 def net_requirements(positions: DataFrame, requisitions: DataFrame) -> DataFrame:

@@ -12,7 +12,9 @@ from stockwright.supply import netting, plants, risks, time_phasing, what_if
 
 
 def _positions(folder: InputFolder) -> DataFrame:
-    return netting.material_positions(folder.master, folder.stock, folder.reservations, folder.orders)
+    return netting.material_positions(
+        folder.master, folder.stock, folder.reservations, folder.orders
+    )
 
 
 def material_net_requirements(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +39,7 @@ def excess_supply(
 
 def plant_level_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each item decided on its own plant's figures, beside the decision for all plants pooled."""
-    inputs = InputFolder(spark, data_dir).erp_inputs()
+    inputs = InputFolder(spark, data_dir).erp_inputs(fill_absent=True)
     positions = plants.plant_positions(inputs.stock, inputs.reservations)
     return plants.decide_by_plant(consolidate(inputs), positions)
 
@@ -93,14 +95,17 @@ def days_of_supply(
 def rule_variant_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many decisions each change to a doubtful planning rule would flip."""
     stock_with_commas = InputFolder(spark, data_dir, CellRules(stock_decimal_comma=True)).stock
-    return what_if.compare_rule_variants(InputFolder(spark, data_dir).erp_inputs(), stock_with_commas)
+    inputs = InputFolder(spark, data_dir).erp_inputs(fill_absent=True)
+    return what_if.compare_rule_variants(inputs, stock_with_commas)
 
 
 def safety_stock_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number and value of items to buy at lower and higher safety stocks."""
-    return what_if.compare_safety_levels(consolidate(InputFolder(spark, data_dir).erp_inputs()))
+    inputs = InputFolder(spark, data_dir).erp_inputs(fill_absent=True)
+    return what_if.compare_safety_levels(consolidate(inputs))
 
 
 def lot_sizing_review(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ordered quantities against lot-sized suggestions, by material group and lot rule."""
-    return what_if.compare_lot_sizes(consolidate(InputFolder(spark, data_dir).erp_inputs()))
+    inputs = InputFolder(spark, data_dir).erp_inputs(fill_absent=True)
+    return what_if.compare_lot_sizes(consolidate(inputs))

@@ -30,13 +30,14 @@ def project_stock(
         plan_date = F.coalesce(day, F.lit(run_date)).alias("plan_date")
         return with_material(rows).select("material", plan_date, quantity)
 
-    days = (
-        movements(orders, "delivery_date", "open_qty")
-        .unionByName(movements(reservations, "requirement_date", "required_qty"), allowMissingColumns=True)
-        .groupBy("material", "plan_date")
-        .agg(quantity_total("open_qty").alias("receipts"), quantity_total("required_qty").alias("issues"))
+    receipts = movements(orders, "delivery_date", "open_qty")
+    issues = movements(reservations, "requirement_date", "required_qty")
+    both = receipts.unionByName(issues, allowMissingColumns=True)
+    days = both.groupBy("material", "plan_date").agg(
+        quantity_total("open_qty").alias("receipts"), quantity_total("required_qty").alias("issues")
     )
-    so_far = Window.partitionBy("material").orderBy("plan_date").rowsBetween(Window.unboundedPreceding, 0)
+    by_day = Window.partitionBy("material").orderBy("plan_date")
+    so_far = by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     change = in_millionths(F.col("receipts")) - in_millionths(F.col("issues"))
     projected = (in_millionths(F.col("stock_qty")) + F.sum(change).over(so_far)) / MILLION
     is_short = F.col("projected_qty") < 0
@@ -85,7 +86,9 @@ def reschedule_orders(orders: DataFrame, pegging: DataFrame, run_date: date) ->
     needs = (
         pegging.where(F.col("order_seq").isNotNull())
         .groupBy("order_seq")
-        .agg(quantity_total("pegged_qty").alias("pegged"), F.min("requirement_date").alias("needed"))
+        .agg(
+            quantity_total("pegged_qty").alias("pegged"), F.min("requirement_date").alias("needed")
+        )
     )
     lines = with_material(orders).where(F.col("open_qty") > 0)
     due = F.col("delivery_date")

@@ -38,8 +38,9 @@ def compare_rule_variants(inputs: PlanInputs, stock_with_commas: DataFrame) -> D
 
     def with_other_figures(materials: DataFrame) -> DataFrame:
         others = join_reservations(join_stock(materials, stock_with_commas), net_reservations)
-        renamed = [F.col("stock_qty").alias("comma_stock"), F.col("reserved_qty").alias("net_reserved")]
-        return erp_profiles(inputs, others.select(*materials.columns, *renamed))
+        names = {"stock_qty": "comma_stock", "reserved_qty": "net_reserved"}
+        figures = others.select(*materials.columns, *names).withColumnsRenamed(names)
+        return erp_profiles(inputs, figures)
 
     ordered = F.col("open_qty") + F.col("requested_qty")
     plan = describe_keys(inputs.requisitions, "material", with_other_figures).withColumns(

@@ -122,7 +122,10 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
         ),
         "item_list": table(80, material=material, commodity_name=commodity),
         "supplier_list": table(
-            70, vendor_number=one_of(VENDORS), vendor_name=one_of(NAMES[::2]), parent_number=one_of(VENDORS)
+            70,
+            vendor_number=one_of(VENDORS),
+            vendor_name=one_of(NAMES[::2]),
+            parent_number=one_of(VENDORS),
         ),
         "unit_conversion": table(
             200,

@@ -6,11 +6,15 @@ import csv
 import io
 import zipfile
 from collections.abc import Sequence
+from itertools import product
 from pathlib import Path
 from xml.sax.saxutils import escape
 
 from stockwright.layouts import ERP_EXTRACTS
 
+# Made-up cells: every sequence of three characters that CSV readers tend to mishandle.
+ODD_TEXTS = ["".join(three) for three in product('a ";\\\r\n\0\ufeff\u2028😀', repeat=3)]
+
 _MAIN = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
 _LINKS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 _PACKAGE = 'xmlns="http://schemas.openxmlformats.org/package/2006/relationships"'
@@ -31,7 +35,9 @@ def _links(*targets: tuple[str, str]) -> str:
     return f"<Relationships {_PACKAGE}>{''.join(links)}</Relationships>"
 
 
-def raw_workbook(rows_xml: str, strings_xml: str = "", properties: str = "", lacking: str = "") -> bytes:
+def raw_workbook(
+    rows_xml: str, strings_xml: str = "", properties: str = "", lacking: str = ""
+) -> bytes:
     """A workbook whose first tab is stored as its second sheet."""
     parts = {
         "_rels/.rels": _links(("officeDocument", "xl/workbook.xml")),
@@ -46,7 +52,9 @@ def raw_workbook(rows_xml: str, strings_xml: str = "", properties: str = "", lac
             ("sharedStrings", "sharedStrings.xml"),
         ),
         "xl/worksheets/sheet1.xml": f"<worksheet {_MAIN}><sheetData/></worksheet>",
-        "xl/worksheets/sheet2.xml": f"<worksheet {_MAIN}><sheetData>{rows_xml}</sheetData></worksheet>",
+        "xl/worksheets/sheet2.xml": (
+            f"<worksheet {_MAIN}><sheetData>{rows_xml}</sheetData></worksheet>"
+        ),
         "xl/styles.xml": _STYLES,
         "xl/sharedStrings.xml": f"<sst {_MAIN}>{strings_xml}</sst>",
     }

@@ -12,12 +12,12 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
-from stockwright.algorithms import lookups
 from stockwright.algorithms.allocation import allocate
 from stockwright.algorithms.graphs import follow_to_roots, shortest_chains, with_components
+from stockwright.algorithms.lookups import describe_keys
 from stockwright.algorithms.medians import exact_medians
 from stockwright.algorithms.ordering import SLICE, GroupOrder, number_rows
-from stockwright.algorithms.similarity import similar_between, similar_within
+from stockwright.algorithms.similarity import connecting_links, similar_between, similar_within
 from stockwright.algorithms.tiles import tiled_join
 from stockwright.demand.baskets import requested_together
 from stockwright.sourcing.consolidation import consolidate_suppliers
@@ -32,7 +32,9 @@ def rng():
 
 
 def test_scans_carry_across_slices(spread, rng):
-    rows = [(rng.choice(SKEWED_KEYS), n, rng.choice([None, rng.randint(-9, 99)])) for n in range(300)]
+    rows = [
+        (rng.choice(SKEWED_KEYS), n, rng.choice([None, rng.randint(-9, 99)])) for n in range(300)
+    ]
     order, amount = GroupOrder(["key"], ["n"]), F.col("amount")
     sliced = order.sliced(frame(spread, "key n amount", rows))
     scanned = order.total_before(sliced, total=amount)
@@ -55,7 +57,7 @@ def test_rows_are_numbered_in_order(spread, rng):
 def test_salting_spreads_a_hot_key_and_loses_no_row(spread):
     keys = ["hot"] * 600 + ["warm"] * 30 + ["cold"]
     rows = frame(spread, "row_seq key", enumerate(keys))
-    joined = lookups.describe_keys(rows, "key", lambda keys: keys.withColumn("loud", F.upper("key")))
+    joined = describe_keys(rows, "key", lambda keys: keys.withColumn("loud", F.upper("key")))
     assert values(joined) == [(n, key, key.upper()) for n, key in enumerate(keys)]
     assert max(values(joined.groupBy(F.spark_partition_id()).count(), "count")) < 300
 
@@ -75,7 +77,8 @@ def test_exact_medians(spread, rng):
 
 def test_allocation_serves_demands_in_turn_without_float_slivers(spread, rng):
     demands, supplies = [
-        [(rng.choice(SKEWED_KEYS), n, rng.randint(1, 6)) for n in range(size)] for size in (200, 170)
+        [(rng.choice(SKEWED_KEYS), n, rng.randint(1, 6)) for n in range(size)]
+        for size in (200, 170)
     ]
     left = {place: tenths for _, place, tenths in supplies}
     expected = set()
@@ -122,7 +125,8 @@ def test_roots_of_chains_and_circles(spread, rng):
 
 def test_shortest_chains(spread, rng):
     steps = {(n, n + 1): 2.0 for n in range(20)}
-    steps |= {(rng.randrange(15, 30), rng.randrange(15, 30)): rng.choice([0.5, 3.0]) for _ in range(40)}
+    for _ in range(40):
+        steps[rng.randrange(15, 30), rng.randrange(15, 30)] = rng.choice([0.5, 3.0])
     expected = []
     for source in range(30):
         seen, frontier, hops = {source}, {source: 1.0}, 0
@@ -164,8 +168,32 @@ def test_no_similar_pair_is_missed_between_two_tables(spread, rng):
     assert values(found) == similar(itertools.product(left, right), Fraction(4, 5))
 
 
+def groups_of(links):
+    group = {}
+    for a, b, *_ in links:
+        merged = group.get(a, frozenset([a])) | group.get(b, frozenset([b]))
+        group |= dict.fromkeys(merged, merged)
+    return set(group.values())
+
+
+def test_template_families_are_connected_without_listing_their_pairs(spread, rng):
+    # The first family hangs together, the second only through its bare template, the third not.
+    templates = [
+        "a b c d e f g h i #{0}",
+        "j k l m n o p q #{0}x #{0}y",
+        "r s t u v w x y #{0}p #{0}q",
+    ]
+    sets = {" ".join(sorted(text.format(n).split())) for text in templates for n in range(100)}
+    sets |= {"j k l m n o p q"} | word_sets(rng, 60)
+    links = values(connecting_links(frame(spread, "wording", zip(sets))))
+    pairs = similar(itertools.combinations(sets, 2), Fraction(4, 5))
+    assert groups_of(links) == groups_of(pairs)
+    assert len(links) < len(pairs) / 10
+
+
 def test_two_huge_baskets_are_not_expanded_into_pairs(spark):
-    huge = spark.range(100_000).selectExpr("string(id % 2) AS req_number", "string(id div 2) AS material")
+    columns = ["string(id % 2) AS req_number", "string(id div 2) AS material"]
+    huge = spark.range(100_000).selectExpr(*columns)
     small = frame(spark, "req_number material", [("x", "1"), ("x", "2"), ("y", "3")])
     assert values(requested_together(huge.union(small))) == [("1", "2", 3, 3, 3, 3 * 4 / 9)]
 

@@ -32,7 +32,8 @@ def test_markers_can_be_chosen(spark):
 
 def test_numbers(spark):
     good = {"1,5": 1.5, "1,234": 1.234, "1e3": 1000, "\t-2.\r\n": -2, "+,5": 0.5, "1E+01": 10}
-    bad = ["1.234,56", "5-", "10d", "1_000", "inf", "NaN", "1e999", "9" * 400, ".", "0x1p3", "٣", " "]
+    bad = ["1.234,56", "5-", "10d", "1_000", "inf", "NaN", "1e999", "9" * 400]
+    bad += [".", "0x1p3", "٣", " "]
     check(spark, number_cell("cell"), {**good, **dict.fromkeys(bad)})
 
 
@@ -89,5 +90,6 @@ def test_quantity_totals_are_exact_and_lose_nothing(spread):
 def test_folding(spark):
     cell = F.col("cell")
     check(spark, fold_code(cell), {" 00mt01\t": "MT01", "000": "", "é": "é"})
-    check(spark, fold_company_name(cell), {"Açme  S.A.": "açme", "A Ltd Inc": "a ltd", "Lisa": "lisa"})
+    companies = {"Açme  S.A.": "açme", "A Ltd Inc": "a ltd", "Lisa": "lisa"}
+    check(spark, fold_company_name(cell), companies)
     check(spark, words(cell), {"Nut  bolt\nNUT;": ["bolt", "nut", "nut;"], " ": []})

@@ -32,6 +32,8 @@ def test_run_applies_the_settings(sites_dir, tmp_path, capsys):
     assert (requisition[3], requisition[13]) == ("20300106", "ORG9")
     assert main(["outputs", f"{tmp_path}/out"]) == 0
     assert load_file == capsys.readouterr().out.strip() + "/procurement_load_20300101"
+    assert main(["log", f"{tmp_path}/out", "--run-date", "2030-01-01"]) == 0
+    assert "metric exported_items 1" in capsys.readouterr().out
 
 
 def test_sites_plans_each_subfolder(sites_dir, tmp_path, capsys):

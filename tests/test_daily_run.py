@@ -14,12 +14,12 @@ from stockwright.errors import MissingColumnsError, MissingExtractsError
 from stockwright.plans.daily_run import control_totals, reconcile_runs
 from stockwright.settings import REPORT_SETTINGS
 from stockwright.sinks.audit import publish_audit, read_audit
-from stockwright.sinks.load_file import publish_load_file
+from stockwright.sinks.load_file import publish_load_file, read_load_file
 from stockwright.sinks.run_log import read_run_log
 from stockwright.sql_statements import statement
 from stockwright.storage.versions import DatedOutputs
 from tests.comparison import run_sql
-from tests.export_files import joined_pieces
+from tests.export_files import ODD_TEXTS, joined_pieces
 from tests.tables import values, write_tables
 
 MONDAY = RunSettings(run_date=date(2025, 6, 2))
@@ -41,7 +41,8 @@ def test_the_pieces_form_the_expected_bytes(spread, awkward_dir, tmp_path):
     items = buy_lines(InputFolder(spread, awkward_dir).plan_inputs(), REPORT_SETTINGS)
     path = publish_load_file(items, str(tmp_path), REPORT_SETTINGS)
     lines = []
-    for record in run_sql(statement("load_file_export"), awkward_dir).sort_by("record_no").to_pylist():
+    expected = run_sql(statement("load_file_export"), awkward_dir).sort_by("record_no")
+    for record in expected.to_pylist():
         line = io.StringIO()
         csv.writer(line, delimiter=";").writerow(list(record.values())[1:])
         lines.append(line.getvalue().removesuffix("\r\n") + "\n")
@@ -61,6 +62,15 @@ def test_fields_are_quoted_only_where_needed(folder_of, tmp_path, description, w
     assert f"\nRequisition;{written};Yes;".encode() in content
 
 
+def test_any_text_survives_the_load_file(spark, folder_of, tmp_path):
+    tables = needed(*["1"] * len(ODD_TEXTS))
+    for row, text in zip(tables["requisitions"], ODD_TEXTS):
+        row["description"] = text
+    items = buy_lines(folder_of(**tables).plan_inputs(), MONDAY)
+    records = read_load_file(spark, publish_load_file(items, str(tmp_path), MONDAY))
+    assert values(records.where("c01 = '1'"), "c04") == sorted(ODD_TEXTS)
+
+
 def test_nothing_to_buy_gives_the_headers_and_a_warning(folder_of, tmp_path, caplog):
     items = buy_lines(folder_of(**needed("500")).plan_inputs(), MONDAY)
     path = publish_load_file(items, str(tmp_path), MONDAY)

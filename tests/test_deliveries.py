@@ -28,7 +28,11 @@ def data_dir(tmp_path_factory):
         ["many", None, " "],
     )
     ragged = csv_file(
-        ["Material", "Note", "Material"], ["M", "a;\nb", "M2", "beyond"], [], ["NA", "", "", "x"], ["N"]
+        ["Material", "Note", "Material"],
+        ["M", "a;\nb", "M2", "beyond"],
+        [],
+        ["NA", "", "", "x"],
+        ["N"],
     )
     files = [
         *site("sound", requisitions=shuffled, stock=ragged, unit_conversion=b""),

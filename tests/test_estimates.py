@@ -30,14 +30,15 @@ def test_distinct_materials_are_close_to_exact(spark, folder):
     exact = values(exact.agg(F.count("*"), F.count_distinct("material")))
     estimated = values(demand.approx_distinct_materials(spark, folder.path))
     assert [row[:3] for row in estimated] == [row[:3] for row in exact]
-    assert [row[3] for row in estimated] == pytest.approx([row[3] for row in exact], rel=0.03, abs=1)
+    counts = [row[3] for row in exact]
+    assert [row[3] for row in estimated] == pytest.approx(counts, rel=0.03, abs=1)
 
 
 def test_a_large_estimate_ignores_repeats_and_order(spark):
     columns = ["string(id) AS material", "'B' AS buyer_group", "date'2025-01-01' AS request_date"]
     once = spark.range(50_000, numPartitions=1).selectExpr(*columns)
     estimates = [
-        workload.estimate_materials(workload.monthly_material_sketches(rows)).first().approx_materials
+        workload.estimate_materials(workload.monthly_material_sketches(rows)).first()[-1]
         for rows in (once, once.sortWithinPartitions("material"), once.union(once).repartition(5))
     ]
     assert len(set(estimates)) == 1
@@ -71,12 +72,14 @@ def test_commodities_are_learned(spark, folder):
 
 
 def test_commodity_predictions_see_only_training_labels(spark, folder_of):
-    texts = {"A1": "hex bolt", "A2": "red BOLT", "A3": "red paint", "T0": "Paint", "U1": " ", "U2": None}
+    texts = {"A1": "hex bolt", "A2": "red BOLT", "A3": "red paint"}
+    texts |= {"T0": "Paint", "U1": " ", "U2": None}
     master = [{"material": code, "description": text} for code, text in texts.items()]
 
     def predictions(**labels):
         items = [{"material": code, "commodity_name": label} for code, label in labels.items()]
-        result = queries.commodity_classifier(spark, folder_of(material_master=master, item_list=items).path)
+        folder = folder_of(material_master=master, item_list=items)
+        result = queries.commodity_classifier(spark, folder.path)
         return values(result, "material", "predicted_commodity", "confidence")
 
     trained = predictions(A1="Bolts", A2="Bolts", A3="Coatings", T0="Coatings")
@@ -96,7 +99,8 @@ def test_the_forecast_beats_both_baselines(folder):
         relative = (guess - history[:, 21:])[regular] / history[regular, :21].mean(axis=1)[:, None]
         return (relative**2).sum()
 
-    expected = {"forecast": error(guesses[:, :3]), "last_month": error(history[:, [20]]), "zero": error(0)}
+    methods = {"forecast": guesses[:, :3], "last_month": history[:, [20]], "zero": 0}
+    expected = {method: error(guess) for method, guess in methods.items()}
     assert regular.sum() >= 40 and (guesses >= 0).all()
     assert dict(values(errors, "method", "error")) == pytest.approx(expected)
     assert expected["forecast"] < 0.75 * min(expected["last_month"], expected["zero"])
@@ -104,7 +108,8 @@ def test_the_forecast_beats_both_baselines(folder):
 
 def test_the_back_test_does_not_see_its_own_months(folder):
     series = demand_series(folder.reservations, RUN_DATE)
-    scaled = series.withColumn("series", F.expr("transform(series, (q, i) -> if(i < 21, q, 9 * q))"))
+    ninefold_later = F.expr("transform(series, (q, i) -> if(i < 21, q, 9 * q))")
+    scaled = series.withColumn("series", ninefold_later)
     tested = [
         forecast.forecast_demand(rows, RUN_DATE)[0].where("split = 'test'").drop("actual_qty")
         for rows in (series, scaled)
@@ -116,7 +121,8 @@ def test_prices_are_learned(spark, folder):
     rows = queries.price_estimates(spark, folder.path).fillna({"currency": "none"}).toPandas()
     train, test = rows[rows.split == "train"], rows[rows.split == "test"]
     plain = test.currency.map(train.groupby("currency").valuation_price.median())
-    errors = [np.log(guess / test.valuation_price).abs().median() for guess in (test.estimated_price, plain)]
+    guesses = test.estimated_price, plain
+    errors = [np.log(guess / test.valuation_price).abs().median() for guess in guesses]
     assert len(rows) == folder.requisitions.count()
     assert (rows.estimated_price > 0).all() and np.isfinite(rows.estimated_price).all()
     assert errors[0] < 0.05 * errors[1]
@@ -153,7 +159,8 @@ def test_segment_features(spark):
 @pytest.mark.parametrize("distinct", [1, 3, 6])
 def test_few_distinct_materials_each_get_a_segment(spark, distinct):
     rows = [(n, [1.0 + min(n, distinct - 1)] + [0.0] * 23) for n in range(200)]
-    result = segments.segment_materials(segments.demand_features(frame(spark, "material series", rows)))
+    features = segments.demand_features(frame(spark, "material series", rows))
+    result = segments.segment_materials(features)
     assert len(set(values(result, "segment"))) == distinct
     assert len(set(values(result, "segment", "log_demand"))) == distinct
 
@@ -183,6 +190,7 @@ def test_planted_oddities_get_the_highest_scores(spark, folder_of):
         requisitions=[*usual, *planted, {"material": "blank"}],
         material_master=[{"material": "M", "lead_time": "14"}],
     )
-    scores = queries.unusual_requisition_scores(spark, folder.path).orderBy(F.desc("score")).collect()
+    scored = queries.unusual_requisition_scores(spark, folder.path)
+    scores = scored.orderBy(F.desc("score")).collect()
     assert len(scores) == 206 and all(row.score >= 0 for row in scores)
     assert {(row.req_number, row.main_reason) for row in scores[:5]} == {(a, a) for a in oddities}

@@ -51,7 +51,7 @@ def test_a_replanned_plan_equals_a_fresh_one(spark, awkward_dir, tmp_path):
     assert_same_table(plan.rows(), run_sql(statement("consolidated_plan"), awkward_dir))
 
 
-def test_a_stop_between_file_and_ledger_sends_nothing_twice(spark, folder_of, tmp_path, monkeypatch):
+def test_a_stop_between_file_and_ledger_doubles_nothing(spark, folder_of, tmp_path, monkeypatch):
     ledger = ExportLedger(spark, str(tmp_path))
 
     def send(day, *items):
@@ -60,7 +60,8 @@ def test_a_stop_between_file_and_ledger_sends_nothing_twice(spark, folder_of, tm
             {"req_number": number, "req_item": "10", "material": "M", "requested_qty": quantity}
             for number, quantity in items
         ]
-        folder = folder_of(requisitions=rows, material_master=[{"material": "M", "safety_stock": "99"}])
+        master = [{"material": "M", "safety_stock": "99"}]
+        folder = folder_of(requisitions=rows, material_master=master)
         return ledger.send(buy_lines(folder.plan_inputs(), settings), settings)
 
     def lines(path):

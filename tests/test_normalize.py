@@ -70,7 +70,11 @@ def test_only_rows_without_a_material_are_dropped(folder_of):
 
 def test_reservation_values_come_from_different_rows(folder_of):
     names = ("reservation_number", "required_qty", "requirement_date", "cost_center")
-    rows = [("R9", "5", "01/06/2025", "CC1"), ("R2", "x", "01/04/2025", None), (None, "2,5", "", "")]
+    rows = [
+        ("R9", "5", "01/06/2025", "CC1"),
+        ("R2", "x", "01/04/2025", None),
+        (None, "2,5", "", ""),
+    ]
     folder = folder_of(reservations=[{"material": "M", **dict(zip(names, row))} for row in rows])
     summary = summaries.summarize_reservations(folder.reservations)
     assert values(summary) == [("M", 7.5, "R2", date(2025, 6, 1), "CC1")]

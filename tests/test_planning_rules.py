@@ -8,6 +8,7 @@ from datetime import date
 import pytest
 
 from stockwright import InputFolder, RunSettings, buy_lines, consolidate, enrich, validate
+from stockwright.catalog import named_queries
 from stockwright.layouts import ERP_EXTRACTS
 from stockwright.operators import records
 from stockwright.operators.decisions import decide
@@ -41,6 +42,7 @@ CASES = {
     "no quantity": (("ROH", "PD", 0, 0, None, 100, 5, 0, 0, 0), (None, 105, "NO", 0, 0)),
 }
 
+OPTIONAL = [f"{e.table}.{f.name}" for e in ERP_EXTRACTS for f in e.fields if not f.required]
 ITEM = {
     "material": "M",
     "requested_qty": "1",
@@ -75,7 +77,10 @@ def test_decimal_quantities_that_balance_do_not_buy(folder_of):
 
 def test_justifications(spark):
     columns = "doc_type reservation_number material description final_requirement_date stock_qty"
-    rows = [("ZMRP", "77", "M1", "Bolt", date(2025, 2, 28), 2.5), ("z", " nan ", "M1", None, None, 3.5)]
+    rows = [
+        ("ZMRP", "77", "M1", "Bolt", date(2025, 2, 28), 2.5),
+        ("z", " nan ", "M1", None, None, 3.5),
+    ]
     assert values(add_justification(frame(spark, columns, rows)), "justification") == [
         "Manual purchase requisition | Material M1 | Current stock: 4",
         "Requisition auto-generated by planning engine (MRP) | Reservation: 77"
@@ -85,7 +90,8 @@ def test_justifications(spark):
 
 def test_units_compare_exactly(spark):
     pairs = [("EA", "EA"), ("EA", "ea"), ("EA", None), (None, None)]
-    plan = frame(spark, "row_seq uom_erp uom_target requested_qty", [(n, *p, 1) for n, p in enumerate(pairs)])
+    rows = [(n, *pair, 1) for n, pair in enumerate(pairs)]
+    plan = frame(spark, "row_seq uom_erp uom_target requested_qty", rows)
     checked = in_source_order(add_order_terms(plan, True), "uom_conversion_status")
     assert checked == ["ok", "Review Conversion", "Review Conversion", "ok"]
     assert values(add_order_terms(plan, False), "uom_conversion_status") == ["ok"] * 4
@@ -132,7 +138,8 @@ def test_dates_count_before_removal_and_flags_after(spark):
 def test_states_of_the_supplier_list(spark, tmp_path, listed, without, flags, exported):
     terms = {"vendor_number": "V", "vendor_name_platform": "Listed", "contract_name": "K"}
     entry = {"material": listed, "uom_target": "EA", **terms}
-    folder = InputFolder(spark, write_tables(tmp_path, without, supplier_item_list=[entry], **NEEDED))
+    data_dir = write_tables(tmp_path, without, supplier_item_list=[entry], **NEEDED)
+    folder = InputFolder(spark, data_dir)
     items = buy_lines(folder.plan_inputs(), SETTINGS)
     assert values(items, "spot_lead_time", "no_supplier", "uom_review") == [flags]
     assert values(records.request_line_records(items, SETTINGS), "c09", "c11") == [exported]
@@ -144,7 +151,6 @@ def test_absent_columns_bring_defaults_and_null_cells_do_not(spark, tmp_path):
         "reservations": [{"material": "M", "required_qty": "5"}],
         "material_master": [{"material": "M"}],
     }
-    optional = [f"{e.table}.{f.name}" for e in ERP_EXTRACTS for f in e.fields if not f.required]
     settings = replace(SETTINGS, default_plant="HOME")
 
     def exported(name, without):
@@ -154,10 +160,16 @@ def test_absent_columns_bring_defaults_and_null_cells_do_not(spark, tmp_path):
         (kind,) = values(records.requisition_records(items, settings), "c08")
         return *line, kind, "plant" in audit_rows(items, settings.run_date).columns
 
-    assert exported("bare", optional) == ("0.0", "USD", "HOME", "K", "STANDARD", False)
+    assert exported("bare", OPTIONAL) == ("0.0", "USD", "HOME", "K", "STANDARD", False)
     assert exported("full", []) == ("", "", "", "", "", True)
 
 
+@pytest.mark.parametrize("name", ["clean_requisitions", "clean_material_master", "buy_list"])
+def test_reports_keep_their_layout_without_optional_columns(spark, awkward_dir, tmp_path, name):
+    query = named_queries()[name]
+    assert query(spark, write_tables(tmp_path, OPTIONAL)).dtypes == query(spark, awkward_dir).dtypes
+
+
 def test_validating_again_changes_nothing(spark, awkward_dir):
     once = validate(InputFolder(spark, awkward_dir).plan_inputs(), SETTINGS)
     twice = drop_nonpositive(flag_rules(once, SETTINGS))
@@ -167,5 +179,6 @@ def test_validating_again_changes_nothing(spark, awkward_dir):
 
 def test_the_plan_does_not_depend_on_partitioning(spark, awkward_dir):
     inputs = InputFolder(spark, awkward_dir).plan_inputs()
-    shuffled = replace(inputs, **{name: rows.repartition(7) for name, rows in inputs.tables.items()})
+    tables = {name: rows.repartition(7) for name, rows in inputs.tables.items()}
+    shuffled = replace(inputs, **tables)
     assert_same_table(enrich(shuffled), enrich(inputs))

@@ -59,7 +59,8 @@ def test_a_hot_key_is_split_in_consecutive_lookups_of_aggregates(spark, explain)
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
-    rows = session.range(200_000, numPartitions=8).selectExpr("id", "if(id % 2 = 0, 0, id % 999) AS key")
+    key = "if(id % 2 = 0, 0, id % 999) AS key"
+    rows = session.range(200_000, numPartitions=8).selectExpr("id", key)
     counts, tops = [rows.groupBy("key").agg(measure) for measure in (F.count("*"), F.max("id"))]
     joined = lookup(lookup(rows, counts, "key"), tops, "key")
     assert joined.toArrow().num_rows == 200_000

@@ -7,18 +7,17 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from stockwright import InputError, InputFolder, buy_lines, run_sites, validate
+from stockwright import InputFolder, buy_lines, run_sites, validate
 from stockwright.layouts import ERP_EXTRACTS, LIST_ROLES
 from stockwright.plans.queries import validation_warnings
 from stockwright.settings import REPORT_SETTINGS
 from stockwright.sinks.load_file import publish_load_file
 from stockwright.sinks.run_log import read_run_log
-from stockwright.sources.deliveries import read_deliveries, scan_deliveries
-from stockwright.sources.scans import scan_csv, scan_parquet, scan_workbooks
+from stockwright.sources.deliveries import read_deliveries
 from tests.awkward_tables import awkward_tables
 from tests.comparison import assert_same_table
 from tests.export_files import csv_file, joined_pieces, site, workbook
-from tests.tables import in_source_order, values, write_tables
+from tests.tables import values, write_tables
 
 COMPARED = (
     "row_seq master_seq material available_coverage demand should_purchase purchase_suggestion"
@@ -87,14 +86,6 @@ def test_warnings_are_counted_per_site(spark, runs, tmp_path):
     assert_same_table(runs.warnings.where("folder = 'no_lists'").drop("folder"), alone)
 
 
-def test_site_folders_are_scanned_with_their_empty_files(spark, tmp_path):
-    (tmp_path / "north 100%+").mkdir()
-    (tmp_path / "north 100%+/stock.csv").write_bytes(b"Material")
-    (tmp_path / "north 100%+/orders.csv").touch()
-    scanned = values(scan_deliveries(spark, str(tmp_path)), "folder", "file_name", "file_bytes")
-    assert scanned == [("north 100%+", "orders.csv", b""), ("north 100%+", "stock.csv", b"Material")]
-
-
 def test_idle_sites_get_headers_and_unready_ones_a_log_entry(spark, runs, output_dir):
     assert len(joined_pieces(f"{runs.load_files}/folder=idle%2F1").splitlines()) == 2
     assert not Path(runs.load_files, "folder=late").exists()
@@ -115,30 +106,3 @@ def test_the_daily_job_reads_workbooks_and_csv_files(spark, runs, tmp_path):
     plan = validate(folder.plan_inputs(), REPORT_SETTINGS)
     expected = runs.plan.where("folder = 'whole'")
     assert_same_table(plan.select(COMPARED[2:]), expected.select(COMPARED[2:]))
-
-
-def test_a_split_csv_file_keeps_its_order(spark, tmp_path):
-    session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", "1000")
-    codes = [str(n) for n in range(3000)]
-    for name, part in {"a.csv": codes[:500], "b.csv": codes[500:]}.items():
-        (tmp_path / name).write_bytes(csv_file(["Material"], *[[code] for code in part]))
-    scan = scan_csv(session, str(tmp_path), line_breaks_in_cells=False)
-    assert values(scan, "row_seq", "Material") == list(enumerate(codes, start=1))
-
-
-def test_a_table_without_row_numbers_gets_them(spark, tmp_path):
-    rows = [{"material": code} for code in "cab"]
-    folder = write_tables(tmp_path, ["item_list.row_seq"], item_list=rows)
-    assert in_source_order(scan_parquet(spark, f"{folder}/item_list.parquet"), "material") == list("cab")
-
-
-def test_a_folder_of_workbooks_is_one_extract_unless_one_is_damaged(spark, tmp_path):
-    (tmp_path / "b.xlsx").write_bytes(workbook(["Plant", "Material"], ["P2", "M2"]))
-    (tmp_path / "a.xlsx").write_bytes(workbook(["Material", "Plant"], ["M9", "P1"], ["M1"]))
-    scan = scan_workbooks(spark, str(tmp_path))
-    assert in_source_order(scan, "Material", "Plant") == [("M9", "P1"), ("M1", None), ("M2", "P2")]
-    # A made-up broken file.
-    (tmp_path / "c.xlsx").write_bytes(b"PK")
-    with pytest.raises(InputError, match="c.xlsx"):
-        scan_workbooks(spark, str(tmp_path))

@@ -63,7 +63,8 @@ def land(tables, tmp_path):
     def land_third(third: int) -> None:
         for name in FEEDS:
             (tmp_path / name).mkdir(exist_ok=True)
-            pq.write_table(raw_table(name, tables[name][third::3]), tmp_path / name / f"{third}.parquet")
+            rows = raw_table(name, tables[name][third::3])
+            pq.write_table(rows, tmp_path / name / f"{third}.parquet")
 
     return land_third
 
@@ -78,12 +79,13 @@ def catch_up(spark, data_dir, tmp_path, name):
         reserved = extract_feed(spark, f"{tmp_path}/reservations", RESERVATIONS, files_per_batch=1)
         files = read_feed(spark, f"{tmp_path}/export_files", DELIVERY_SCHEMA, files_per_batch=1)
         inputs = replace(folder.plan_inputs(), requisitions=asked)
+        supply = folder.stock, folder.orders
         build, *arguments = {
             "stream_purchase_decisions": (requisitions.decide_on_arrival, inputs, REPORT_SETTINGS),
             "stream_requisition_dedup": (requisitions.drop_re_exports, asked),
             "stream_weekly_requests": (requisitions.weekly_totals, asked),
             "stream_reservation_summary": (reservations.running_summary, reserved),
-            "stream_shortage_alerts": (reservations.shortage_alerts, reserved, folder.stock, folder.orders),
+            "stream_shortage_alerts": (reservations.shortage_alerts, reserved, *supply),
             "stream_reservation_followup": (followups.follow_up_reservations, reserved, asked),
             "stream_folder_arrivals": (arrivals.track_site_deliveries, files),
         }[name]
@@ -127,4 +129,5 @@ def test_an_unknown_material_is_decided_as_in_a_batch_run(spark, folder_of, tmp_
     feed = extract_feed(spark, f"{folder.path}/requisitions.parquet", REQUISITIONS)
     inputs = replace(folder.erp_inputs(), requisitions=feed)
     streamed = requisitions.decide_on_arrival(inputs, REPORT_SETTINGS, f"{tmp_path}/job").catch_up()
-    assert_same_table(streamed, validate(folder.erp_inputs(), REPORT_SETTINGS).select(streamed.columns))
+    batch = validate(folder.erp_inputs(), REPORT_SETTINGS)
+    assert_same_table(streamed, batch.select(streamed.columns))
