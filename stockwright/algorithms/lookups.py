@@ -45,7 +45,9 @@ def describe_keys(
 ) -> DataFrame:
     """Work something out once per distinct key, and join it back to ``rows`` with hot keys salted.
 
-    ``describe`` gets a frame with one row per key and adds columns to it. Keys must not be null.
+    ``describe`` gets a frame with one row per key and adds columns to it. Keys must not be null;
+    put columns that can be into a struct.
+
     The rows of a hot key are dealt by their ``row_seq`` over as many salts as their share calls
     for, and only that key's description is copied. This keeps tasks even from the start, also where
     a partition is too small for adaptive execution to split and yet has much work to follow.

@@ -7,12 +7,13 @@ in a single way, and each part of the score can be explained.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockwright.algorithms.lookups import lookup
+from stockwright.algorithms.lookups import describe_keys, lookup
 from stockwright.algorithms.medians import log_quartiles
-from stockwright.functions.numbers import or_zero
 from stockwright.functions.text import fold_company_name
 from stockwright.operators.summaries import first_row_per_material
 from stockwright.storage.workspace import staged
@@ -25,26 +26,24 @@ MIN_PEERS = 5
 # The least spread assumed for each logarithm, so that identical peers don't make trifles stand out.
 _LEAST_SPREAD = {"quantity": 0.4, "price": 0.15, "notice": 0.3}
 
+# Half of all items are expected to give between half and twice their lead time as notice.
+_NOTICE_LEEWAY = 0.7
+
 # The interquartile range of a normal distribution, in standard deviations.
 _QUARTILE_RANGE = 1.349
 
 
-def _features(requisitions: DataFrame, master: DataFrame) -> DataFrame:
-    lead_times = first_row_per_material(master.select("material", "row_seq", "lead_time"))
-    weeks_given = F.datediff("delivery_date", "request_date") / 7
-    weeks_needed = F.greatest("lead_time", F.lit(0.0)) / 7
-    return lookup(requisitions, lead_times.drop("row_seq"), "material").select(
+def _features(requisitions: DataFrame) -> DataFrame:
+    """Each item's ``context``, which says what to compare it with, and its three logarithms."""
+    supplier = fold_company_name(F.col("vendor_name")).alias("supplier")
+    return requisitions.select(
         "row_seq",
         "req_number",
         "req_item",
-        "material",
-        "currency",
-        "plant",
-        fold_company_name(F.col("vendor_name")).alias("supplier"),
-        F.col("lead_time").isNotNull().alias("has_master"),
+        F.struct("material", "currency", "plant", supplier).alias("context"),
         F.asinh("requested_qty").alias("quantity"),
         F.log("valuation_price").alias("price"),
-        (F.asinh(weeks_given) - F.asinh(weeks_needed)).alias("notice"),
+        F.asinh(F.datediff("delivery_date", "request_date") / 7).alias("notice"),
     )
 
 
@@ -57,34 +56,51 @@ def _distance_surprise(aspect: str) -> Column:
     """By Student's t with four degrees of freedom, whose heavy tails suit business figures."""
     low, middle, high = [F.get(f"usual_{aspect}", index) for index in range(3)]
     spread = F.greatest((high - low) / _QUARTILE_RANGE, F.lit(_LEAST_SPREAD[aspect]))
-    return or_zero(2.5 * F.log1p(((F.col(aspect) - middle) / spread) ** 2 / 4))
+    return 2.5 * F.log1p(((F.col(aspect) - middle) / spread) ** 2 / 4)
 
 
-def _rarities(features: DataFrame, aspect: str) -> DataFrame:
+def _rarities(items: DataFrame, aspect: str) -> DataFrame:
     """How much rarer each value is for its material than the material's commonest one."""
-    counts = features.where(F.col(aspect).isNotNull()).groupBy("material", aspect).count()
+    counts = items.where(F.col(aspect).isNotNull()).groupBy("material", aspect).count()
     commonest = counts.groupBy("material").agg(F.max("count").alias("commonest"))
     surprise = F.log(F.col("commonest") / F.col("count")).alias(f"{aspect}_surprise")
     rarer = lookup(counts, commonest, "material").where(F.col("count") < F.col("commonest"))
     return rarer.select("material", aspect, surprise)
 
 
+def _norms(items: DataFrame, master: DataFrame, contexts: DataFrame) -> DataFrame:
+    """What is usual in each context. Without peers, notice is expected to be near the lead time."""
+    lead_times = first_row_per_material(master.select("material", "row_seq", "lead_time"))
+    lead = F.asinh(F.col("lead_time") / 7)
+    planned = F.when(lead > 0, F.array(lead - _NOTICE_LEEWAY, lead, lead + _NOTICE_LEEWAY))
+    materials = (
+        items.groupBy("material")
+        .agg(_usual("quantity"), _usual("notice"))
+        .join(lead_times, "material", "left")
+        .withColumn("usual_notice", F.coalesce("usual_notice", planned))
+        .drop("row_seq", "lead_time")
+    )
+    norms = lookup(contexts.select("*", "context.*"), materials, "material")
+    within_material = {
+        "currency": items.groupBy("material", "currency").agg(_usual("price")),
+        "plant": _rarities(items, "plant"),
+        "supplier": _rarities(items, "supplier"),
+    }
+    for column, table in within_material.items():
+        norms = lookup(norms, table, ["material", column])
+    return norms
+
+
 def score_requisitions(requisitions: DataFrame, master: DataFrame) -> DataFrame:
     """Each item's ``score``, its ``main_reason``, and the surprise of each aspect.
 
-    Quantity, plant and supplier are compared within the material, and price within material and
-    currency. Notice is set against the material's lead time and compared across all items.
+    An item is compared with the others of its material; for its price, only in the same currency.
     """
-    features = staged(_features(requisitions, master), "item-features")
-    peers = {"notice": ["has_master"], "quantity": ["material"], "price": ["material", "currency"]}
-    rows = features
-    for aspect, keys in peers.items():
-        usual = features.groupBy(*keys).agg(_usual(aspect)).dropna(subset=f"usual_{aspect}")
-        surprise = _distance_surprise(aspect)
-        rows = lookup(rows, usual, keys).withColumn(f"{aspect}_surprise", surprise)
-    for aspect in ("plant", "supplier"):
-        rows = lookup(rows, _rarities(features, aspect), ["material", aspect])
+    features = staged(_features(requisitions), "item-features")
+    norms = partial(_norms, features.select("*", "context.*"), master)
     surprises = {aspect: f"{aspect}_surprise" for aspect in ASPECTS}
+    distances = {surprises[aspect]: _distance_surprise(aspect) for aspect in _LEAST_SPREAD}
+    rows = describe_keys(features, "context", norms).withColumns(distances)
     largest = F.greatest(*surprises.values())
     reasons = [F.when((F.col(name) == largest) & (largest > 0), a) for a, name in surprises.items()]
     return rows.fillna(0, list(surprises.values())).select(

@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockwright.algorithms.allocation import allocate
-from stockwright.algorithms.lookups import lookup
-from stockwright.functions.numbers import quantity_total
+from stockwright.algorithms.lookups import describe_keys
+from stockwright.functions.numbers import or_zero, quantity_total
 from stockwright.operators.decisions import decide
 from stockwright.operators.normalize import with_material
 from stockwright.operators.records import ITEM_KEY
+from stockwright.plans.purchase_plan import erp_profiles
+from stockwright.sources.inputs import PlanInputs
 
 _MATERIAL_AT_PLANT = ("material", "plant")
 
@@ -30,14 +32,23 @@ def plant_positions(stock: DataFrame, reservations: DataFrame) -> DataFrame:
     )
 
 
-def decide_by_plant(consolidated: DataFrame, positions: DataFrame) -> DataFrame:
+def decide_by_plant(inputs: PlanInputs) -> DataFrame:
     """Decide each item again on its own plant's stock and reservations, beside the pooled decision.
 
     Open orders and master rows have no plant, so they apply in full everywhere.
     """
     figures = ["stock_qty", "reserved_qty"]
-    pooled = consolidated.withColumnRenamed("should_purchase", "pooled_decision").drop(*figures)
-    return decide(lookup(pooled, positions, _MATERIAL_AT_PLANT).fillna(0, figures)).select(
+    place = F.struct(*_MATERIAL_AT_PLANT).alias("place")
+    positions = plant_positions(inputs.stock, inputs.reservations)
+    own_figures = positions.select(place, F.struct(*figures).alias("own"))
+
+    def with_both_figures(places: DataFrame) -> DataFrame:
+        own = places.join(own_figures, "place", "left")
+        return erp_profiles(inputs, own.select("*", "place.material")).drop("material")
+
+    items = describe_keys(inputs.requisitions.select("*", place), "place", with_both_figures)
+    pooled = decide(items).withColumnRenamed("should_purchase", "pooled_decision")
+    return decide(pooled.withColumns({name: or_zero(f"own.{name}") for name in figures})).select(
         *ITEM_KEY,
         *_MATERIAL_AT_PLANT,
         *figures,

@@ -39,9 +39,7 @@ def excess_supply(
 
 def plant_level_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each item decided on its own plant's figures, beside the decision for all plants pooled."""
-    inputs = InputFolder(spark, data_dir).erp_inputs(fill_absent=True)
-    positions = plants.plant_positions(inputs.stock, inputs.reservations)
-    return plants.decide_by_plant(consolidate(inputs), positions)
+    return plants.decide_by_plant(InputFolder(spark, data_dir).erp_inputs(fill_absent=True))
 
 
 def stock_transfer_proposals(spark: SparkSession, data_dir: str) -> DataFrame:
