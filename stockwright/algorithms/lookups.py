@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from stockwright.session import shuffle_partitions
 
-# A salt of a hot key holds no more than the rows of an average task divided by this.
+# Hot keys are cut so finely that an average task takes at least this many of their salts.
 _SALTS_PER_TASK = 16
 
 
@@ -45,8 +45,8 @@ def describe_keys(
 ) -> DataFrame:
     """Work something out once per distinct key, and join it back to ``rows`` with hot keys salted.
 
-    ``describe`` gets a frame with one row per key and adds columns to it. Keys must not be null;
-    put columns that can be into a struct.
+    ``describe`` gets a frame with one row per key and adds columns to it. Keys must not be null,
+    so wrap nullable columns in a struct.
 
     The rows of a hot key are dealt by their ``row_seq`` over as many salts as their share calls
     for, and only that key's description is copied. This keeps tasks even from the start, also where

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stockwright.operators.validation import is_nonpositive
 from stockwright.storage.stored_table import StoredTable
-from stockwright.storage.workspace import staged_with
+from stockwright.storage.workspace import staged
 
 _KEY = ("req_number", "req_item", "unkeyed_seq")
 _VALUES = ("row_seq", "material", "requested_qty", "delivery_date", "plant", "loaded_at")
@@ -45,12 +45,15 @@ class RequisitionItems:
         self._table.write(merged.select(*_KEY, "winner.*", "first_loaded_at"), batch)
 
     def backfill(self, requisitions: DataFrame) -> None:
-        """Load a history in one batch per calendar quarter; run it again to resume after a stop."""
+        """Load a history in one batch per calendar quarter.
+
+        Run it again to resume after a stop. A quarter is skipped unless it has gained rows.
+        """
         quarter = F.concat_ws("-Q", F.year("loaded_at"), F.quarter("loaded_at"))
         rows = requisitions.select("req_number", "req_item", *_VALUES, quarter.alias("quarter"))
-        rows, quarters = staged_with(rows, "quarters", F.collect_set("quarter"), "quarter")
-        for name in sorted(quarters):
-            self.merge(rows.where(F.col("quarter") == name), name)
+        rows = staged(rows, "quarters", "quarter")
+        for name, size in sorted(rows.groupBy("quarter").count().collect()):
+            self.merge(rows.where(F.col("quarter") == name), f"{name}-{size}")
 
     def current(self) -> DataFrame:
         """One row per item that has not been cancelled by a quantity of 0 or less."""

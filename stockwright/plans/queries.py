@@ -14,7 +14,7 @@ from stockwright.operators import records
 from stockwright.operators.justification import add_justification
 from stockwright.operators.records import ITEM_KEY
 from stockwright.operators.validation import FLAGS, count_warnings, drop_nonpositive, flag_rules
-from stockwright.plans import daily_run
+from stockwright.plans import daily_run, reconciliation
 from stockwright.plans.purchase_plan import (
     DECISION_COLUMNS,
     buy_lines,
@@ -193,7 +193,7 @@ def daily_purchase_run(
         "vendor_number",
         "justification",
     )
-    return daily_run.with_record_numbers(decisions)
+    return reconciliation.with_record_numbers(decisions)
 
 
 def load_file_control_totals(
@@ -201,7 +201,7 @@ def load_file_control_totals(
 ) -> DataFrame:
     """Run the daily job, and check per currency that its load file orders what its audit says."""
     outputs = daily_run.run_purchasing(spark, data_dir, new_work_folder(spark, "run"), settings)
-    return daily_run.control_totals(spark, outputs)
+    return reconciliation.control_totals(spark, outputs)
 
 
 def run_without_lists(
@@ -240,7 +240,7 @@ def restart_drill(
         daily_run.deliver_plan(inputs.as_of(second), output_dir, settings.on(second), stop)
     for day in (second, third, third):
         daily_run.deliver_plan(inputs.as_of(day), output_dir, settings.on(day))
-    return daily_run.reconcile_runs(spark, output_dir)
+    return reconciliation.reconcile_runs(spark, output_dir)
 
 
 def folder_purchase_runs(

@@ -14,6 +14,7 @@ import zipfile
 import zlib
 from collections.abc import Iterator
 from datetime import date, timedelta
+from functools import cache, reduce
 from xml.etree import ElementTree
 
 Row = tuple[int, list[str | None]]
@@ -35,7 +36,6 @@ DAMAGE = (
 _BUILT_IN_DATE_FORMATS = {*range(14, 18), 22, *range(27, 32), *range(34, 37), *range(50, 59)}
 _FORMAT_LITERALS = re.compile(r'"[^"]*"|\[[^\]]*\]|[\\_*].')
 _ESCAPED_CHARACTER = re.compile(r"_x(00[0-9A-Fa-f]{2})_")
-_CELL_ADDRESS = re.compile(r"([A-Z]{1,3})\d+")
 
 
 def file_rows(name: str, content: bytes) -> Iterator[Row]:
@@ -99,14 +99,10 @@ def _day(serial: str, counts_from_1904: bool) -> str:
         return serial
 
 
-def _column_number(address: str) -> int:
-    match = _CELL_ADDRESS.fullmatch(address)
-    if not match:
-        raise ValueError(f"not a cell address: {address!r}")
-    number = 0
-    for letter in match[1]:
-        number = number * 26 + ord(letter) - ord("A") + 1
-    return number
+def _column_number(letters: str) -> int:
+    if not re.fullmatch("[A-Z]{1,3}", letters):
+        raise ValueError(f"not a column: {letters!r}")
+    return reduce(lambda number, letter: number * 26 + ord(letter) - ord("A") + 1, letters, 0)
 
 
 def _sheet_rows(content: bytes) -> Iterator[Row]:
@@ -138,12 +134,12 @@ def _sheet_rows(content: bytes) -> Iterator[Row]:
         is_date = kind == "n" and cell.get("s", "0") in date_styles
         return _day(stored, from_1904) if is_date else stored
 
-    row_no = 0
+    row_no, column_number = 0, cache(_column_number)
     for row in _elements(book, parts[link], f"{space}row"):
         row_no = int(row.get("r", row_no + 1))
         cells: list[str | None] = []
         for cell in row.findall(f"{space}c"):
             if address := cell.get("r"):
-                cells += [None] * (_column_number(address) - 1 - len(cells))
+                cells += [None] * (column_number(address.rstrip("0123456789")) - 1 - len(cells))
             cells.append(text_of(cell))
         yield row_no, cells

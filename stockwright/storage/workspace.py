@@ -7,8 +7,6 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -58,24 +56,11 @@ def staged(rows: DataFrame, purpose: str, *partition_by: str) -> DataFrame:
     return table
 
 
-def staged_with(
-    rows: DataFrame, purpose: str, measure: Column, *partition_by: str
-) -> tuple[DataFrame, Any]:
+def staged_with(rows: DataFrame, purpose: str, measure: Column) -> tuple[DataFrame, Any]:
     """Stage one step of a loop, and compute the aggregate that tells whether to go on.
 
     Loops use a table and not a checkpoint, because a checkpoint keeps the size estimate of its
     joins, which is squared by every step until planning takes longer than the work.
     """
     seen = Observation()
-    table = staged(rows.observe(seen, measure.alias("measure")), purpose, *partition_by)
-    return table, seen.get["measure"]
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` cached while several outputs are written. Lost blocks are recomputed."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
+    return staged(rows.observe(seen, measure.alias("measure")), purpose), seen.get["measure"]

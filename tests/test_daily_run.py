@@ -11,7 +11,7 @@ import pytest
 
 from stockwright import InputFolder, RunSettings, buy_lines, deliver_plan, run_purchasing, validate
 from stockwright.errors import MissingColumnsError, MissingExtractsError
-from stockwright.plans.daily_run import control_totals, reconcile_runs
+from stockwright.plans.reconciliation import control_totals, reconcile_runs
 from stockwright.settings import REPORT_SETTINGS
 from stockwright.sinks.audit import publish_audit, read_audit
 from stockwright.sinks.load_file import publish_load_file, read_load_file

@@ -34,6 +34,14 @@ def test_distinct_materials_are_close_to_exact(spark, folder):
     assert [row[3] for row in estimated] == pytest.approx(counts, rel=0.03, abs=1)
 
 
+def test_any_span_of_months_can_be_estimated_from_the_sketches(folder):
+    sketches = workload.monthly_material_sketches(folder.requisitions)
+    estimate = workload.estimate_materials(sketches.where("period LIKE '2024-%'")).first()
+    exact = values(folder.requisitions.where("year(request_date) = 2024"), "material")
+    assert estimate.n_rows == len(exact)
+    assert estimate.approx_materials == pytest.approx(len(set(exact)), rel=0.03)
+
+
 def test_a_large_estimate_ignores_repeats_and_order(spark):
     columns = ["string(id) AS material", "'B' AS buyer_group", "date'2025-01-01' AS request_date"]
     once = spark.range(50_000, numPartitions=1).selectExpr(*columns)

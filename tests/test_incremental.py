@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -30,6 +30,20 @@ def test_requisition_batches_can_be_cut_ordered_and_repeated_freely(spark, awkwa
     assert values(items.set_aside(), "row_seq") == values(unkeyed, "row_seq")
 
 
+def test_a_backfill_resumes_and_picks_up_a_grown_quarter(spark, folder_of, tmp_path):
+    def export(number, quantity, month):
+        item = {"req_number": number, "req_item": "10", "material": "M"}
+        return {**item, "requested_qty": quantity, "loaded_at": datetime(2025, month, 1)}
+
+    history = [export("A", "1", 1), export("B", "2", 1), export("A", "0", 4), export("A", "3", 5)]
+    items = RequisitionItems(spark, f"{tmp_path}/items")
+    items.backfill(folder_of(requisitions=history[:3]).requisitions)
+    assert values(items.current(), "req_number", "requested_qty") == [("B", 2)]
+    items.backfill(folder_of(requisitions=history).requisitions)
+    assert values(items.current(), "req_number", "requested_qty") == [("A", 3), ("B", 2)]
+    assert len(list(tmp_path.glob("items/*.published"))) == 3
+
+
 def test_supplier_updates_can_overlap_and_repeat(spark, awkward_dir, tmp_path):
     rows = InputFolder(spark, awkward_dir).supplier_items
     history = SupplierTermsHistory(spark, str(tmp_path))
