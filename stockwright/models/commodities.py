@@ -7,13 +7,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockwright.algorithms.lookups import lookup
+from stockwright.algorithms.lookups import first_rows, lookup
 from stockwright.functions.text import words
 from stockwright.layouts import ITEM_LIST
 from stockwright.operators.profiles import join_purchasing_list
 from stockwright.operators.summaries import first_row_per_material
 
-# Each word counts as if it had also been seen this often with other commodities.
+# Each word counts as if it had also been seen this often without telling anything.
 _DOUBT = 2
 
 # Votes are whole numbers up to this, so that their sums do not depend on the order of rows.
@@ -58,21 +58,29 @@ def label_materials(master: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def train_commodity_model(examples: DataFrame) -> CommodityModel:
-    """Let each word vote for its commonest commodity, by the square of how reliably it tells it.
+    """Let each word vote for the commodity whose probability it raises the most.
 
-    Squaring lets one telling noun outweigh several common words for color or size.
+    The vote weighs the square of that gain, so one telling noun outweighs several words for color
+    or size, even where a single commodity holds much of the catalog.
     """
-    counts = examples.select("known_commodity", F.explode("words").alias("word"))
-    reliability = F.max("count") / (F.sum("count") + _DOUBT)
-    commonest = F.min_by("known_commodity", F.struct(-F.col("count"), "known_commodity"))
-    votes = (
-        counts.groupBy("word", "known_commodity")
-        .count()
-        .groupBy("word")
-        .agg(commonest.alias("commodity"), F.ceil(reliability**2 * _FULL_VOTE).alias("weight"))
+    labels = examples.groupBy("known_commodity").agg(F.count("*").alias("n_labelled"))
+    size = F.col("n_labelled")
+    commonest = F.min_by("known_commodity", F.struct(-size, "known_commodity"))
+    fallback, largest, n_examples = labels.agg(commonest, F.max(size), F.sum(size)).first()
+
+    uses = examples.select("known_commodity", F.explode("words").alias("word"))
+    counts = uses.groupBy("word", "known_commodity").count()
+    per_word = counts.groupBy("word").agg(F.sum("count").alias("n_uses"))
+    expected = F.col("n_uses") * size / F.lit(n_examples)
+    gain = (F.col("count") - expected) / (F.col("n_uses") + _DOUBT)
+    weighted = lookup(lookup(counts, per_word, "word"), labels, "known_commodity").select(
+        "word",
+        F.col("known_commodity").alias("commodity"),
+        F.ceil(F.signum(gain) * gain**2 * _FULL_VOTE).alias("weight"),
     )
-    labels = examples.groupBy("known_commodity").count()
-    return CommodityModel(votes, *labels.agg(commonest, F.max("count") / F.sum("count")).first())
+    heaviest = F.struct(-F.col("weight"), "commodity")
+    votes = first_rows(weighted.where(F.col("weight") > 0), "word", heaviest)
+    return CommodityModel(votes, fallback, largest / n_examples if n_examples else None)
 
 
 def predict_commodities(materials: DataFrame, model: CommodityModel) -> DataFrame:

@@ -79,6 +79,19 @@ def test_commodities_are_learned(spark, folder):
     assert rows.confidence.between(0, 1).all()
 
 
+def test_a_dominant_commodity_does_not_swallow_the_others(spark, folder_of):
+    nouns = ["bolt"] * 90 + ["paint"] * 10
+    folder = folder_of(
+        material_master=[
+            {"material": str(n), "description": f"{noun} red large plain"}
+            for n, noun in enumerate(nouns)
+        ],
+        item_list=[{"material": str(n), "commodity_name": noun} for n, noun in enumerate(nouns)],
+    )
+    rows = queries.commodity_classifier(spark, folder.path)
+    assert rows.where("predicted_commodity <> known_commodity").isEmpty()
+
+
 def test_commodity_predictions_see_only_training_labels(spark, folder_of):
     texts = {"A1": "hex bolt", "A2": "red BOLT", "A3": "red paint"}
     texts |= {"T0": "Paint", "U1": " ", "U2": None}
