@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockwright.algorithms.ordering import GroupOrder
-from stockwright.functions.numbers import MILLION, in_millionths, total
+from stockwright.functions.numbers import as_decimal
 
 
 def allocate(demands: DataFrame, supplies: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -26,18 +26,22 @@ def allocate(demands: DataFrame, supplies: DataFrame, keys: Sequence[str]) -> Da
     queued = (
         demands.select(*keys, "place", "quantity", F.lit(False).alias("is_supply"))
         .union(supplies.select(*keys, "place", "quantity", F.lit(True)))
-        .withColumn("quantity", in_millionths(F.col("quantity")))
+        .withColumn("quantity", as_decimal("quantity"))
     )
     queues = GroupOrder([*keys, "is_supply"], ["place"])
     queued = queues.sliced(queued)
     stretches = queues.total_before(queued, start=F.col("quantity")).select(
         *keys, "is_supply", "place", "start", (F.col("start") + F.col("quantity")).alias("end")
     )
-    # An endless supply without a place follows the real ones, and takes whatever stays uncovered.
+    # A last supply without a place runs from the real ones to past the end of the demands.
     uncovered = (
         queued.groupBy(*keys)
-        .agg(total(F.when(is_supply, F.col("quantity"))).alias("start"))
-        .withColumns({"is_supply": F.lit(True), "end": F.lit(float("inf"))})
+        .agg(
+            F.sum(F.when(is_supply, F.col("quantity")).otherwise(0)).alias("start"),
+            F.sum(F.when(~is_supply, F.col("quantity"))).alias("end"),
+        )
+        .where(F.col("end") > F.col("start"))
+        .withColumns({"is_supply": F.lit(True), "end": F.col("end") + 1})
     )
 
     ends = GroupOrder(keys, ["end", "is_supply"])
@@ -56,6 +60,6 @@ def allocate(demands: DataFrame, supplies: DataFrame, keys: Sequence[str]) -> Da
             *keys,
             F.when(is_supply, F.col("other.place")).otherwise(F.col("place")).alias("demand"),
             F.when(is_supply, F.col("place")).otherwise(F.col("other.place")).alias("supply"),
-            (overlap / MILLION).alias("quantity"),
+            overlap.cast("double").alias("quantity"),
         )
     )

@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 
 MILLION = 1e6
 
+# Spark gives up one decimal with each addition at this precision, so there are some to spare.
+DECIMAL = "decimal(38,12)"
+_DECIMAL_LIMIT = 1e22
+
 # From this size on, every double is a whole number.
 _ALWAYS_WHOLE = 2.0**52
 
@@ -34,13 +38,13 @@ def quantity_total(quantity: Column | str) -> Column:
     return total(millionths) / MILLION + total(quantity - millionths / MILLION)
 
 
-def in_millionths(quantity: Column) -> Column:
-    """``quantity`` times a million, a whole number if it has at most six decimals.
+def as_decimal(quantity: Column | str) -> Column:
+    """``quantity`` as a decimal, for running sums: 0.1 and 0.2 use up 0.3 with nothing short.
 
-    Running sums on this scale are exact, so 0.1 and 0.2 use up a stock of 0.3 with nothing short.
+    Null counts as 0, and an absurd quantity as 10^22, so that one typing error stops no job.
     """
-    scaled = quantity * MILLION
-    return F.when(F.rint(scaled) / MILLION == quantity, F.rint(scaled)).otherwise(scaled)
+    bounded = F.greatest(F.least(or_zero(quantity), F.lit(_DECIMAL_LIMIT)), F.lit(-_DECIMAL_LIMIT))
+    return bounded.cast(DECIMAL)
 
 
 def round_up(value: Column) -> Column:

@@ -33,6 +33,11 @@ _NOTICE_LEEWAY = 0.7
 _QUARTILE_RANGE = 1.349
 
 
+def _signed_log(value: Column) -> Column:
+    """A logarithm that carries on through 0 into the negative numbers."""
+    return F.signum(value) * F.log1p(F.abs(value))
+
+
 def _features(requisitions: DataFrame) -> DataFrame:
     """Each item's ``context``, which says what to compare it with, and its three logarithms."""
     supplier = fold_company_name(F.col("vendor_name")).alias("supplier")
@@ -41,9 +46,9 @@ def _features(requisitions: DataFrame) -> DataFrame:
         "req_number",
         "req_item",
         F.struct("material", "currency", "plant", supplier).alias("context"),
-        F.asinh("requested_qty").alias("quantity"),
+        _signed_log(F.col("requested_qty")).alias("quantity"),
         F.log("valuation_price").alias("price"),
-        F.asinh(F.datediff("delivery_date", "request_date") / 7).alias("notice"),
+        _signed_log(F.datediff("delivery_date", "request_date")).alias("notice"),
     )
 
 
@@ -71,7 +76,7 @@ def _rarities(items: DataFrame, aspect: str) -> DataFrame:
 def _norms(items: DataFrame, master: DataFrame, contexts: DataFrame) -> DataFrame:
     """What is usual in each context. Without peers, notice is expected to be near the lead time."""
     lead_times = first_row_per_material(master.select("material", "row_seq", "lead_time"))
-    lead = F.asinh(F.col("lead_time") / 7)
+    lead = _signed_log(F.col("lead_time"))
     planned = F.when(lead > 0, F.array(lead - _NOTICE_LEEWAY, lead, lead + _NOTICE_LEEWAY))
     materials = (
         items.groupBy("material")

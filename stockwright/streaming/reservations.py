@@ -2,22 +2,25 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockwright.algorithms.lookups import first_rows, lookup
+from stockwright.algorithms.lookups import lookup
 from stockwright.algorithms.ordering import GroupOrder
-from stockwright.functions.numbers import MILLION, in_millionths, or_zero, quantity_total
+from stockwright.functions.numbers import DECIMAL, as_decimal
 from stockwright.operators.normalize import with_material
 from stockwright.operators.summaries import reservation_measures
 from stockwright.storage.stored_table import StoredTable
 from stockwright.storage.workspace import staged
 from stockwright.streaming.feeds import StreamJob, revising, upserting
 
-# Quantities are kept in millionths, so that sums do not depend on how the stream is cut.
+# Quantities are kept as decimals, so that sums do not depend on how the stream is cut.
 _BALANCES = (
-    "material string, supply double, reserved double,"
-    " alert struct<loaded_at timestamp_ntz, row_seq bigint>, reserved_at_alert double"
+    f"material string, supply {DECIMAL}, reserved {DECIMAL},"
+    f" alert struct<at struct<loaded_at timestamp_ntz, row_seq bigint>, so_far {DECIMAL}>"
 )
 
 
@@ -37,8 +40,40 @@ def _first_overdrafts(reservations: DataFrame, supplies: DataFrame) -> DataFrame
     rows = order.sliced(lookup(reservations, supplies, "material", "inner"))
     so_far = F.col("earlier") + F.col("quantity")
     over = order.total_before(rows, earlier=F.col("quantity")).where(so_far > F.col("supply"))
-    found = over.select("material", F.struct(*order.order).alias("found"), so_far.alias("so_far"))
-    return first_rows(found, "material", "found")
+    overdraft = F.struct(F.struct(*order.order).alias("at"), so_far.alias("so_far"))
+    return over.groupBy("material").agg(F.min(overdraft).alias("overdraft"))
+
+
+def _revise_balances(
+    supplies: DataFrame, arrivals: DataFrame, history: StoredTable, stored: StoredTable
+) -> DataFrame:
+    """Add a batch to its materials' sums, and place anew the alerts that it has unsettled."""
+    earliest = F.min(F.struct("loaded_at", "row_seq")).alias("earliest")
+    news = arrivals.groupBy("material").agg(F.sum("quantity").alias("added"), earliest)
+    before = stored.read(matching=arrivals.select("material")).withColumnRenamed("supply", "was")
+    still_holds = (F.col("alert.at") < F.col("earliest")) & (F.col("supply") == F.col("was"))
+    balances = (
+        news.join(before, "material", "left")
+        .join(supplies, "material", "left")
+        .withColumn("supply", F.zeroifnull("supply"))
+        .withColumn("reserved", F.zeroifnull("reserved") + F.col("added"))
+        .withColumn("alert", F.when(still_holds, F.col("alert")))
+    )
+    balances = staged(balances, "balances")
+    unplaced = balances.where((F.col("reserved") > F.col("supply")) & F.col("alert").isNull())
+    found = _first_overdrafts(history.read(), unplaced.select("material", "supply"))
+    placed = balances.join(found, "material", "left")
+    return placed.withColumn("alert", F.coalesce("alert", "overdraft"))
+
+
+def _alerts(balances: DataFrame) -> DataFrame:
+    return balances.where(F.col("alert").isNotNull()).select(
+        "material",
+        "alert.at.row_seq",
+        "alert.at.loaded_at",
+        F.col("supply").cast("double").alias("supply_qty"),
+        F.col("alert.so_far").cast("double").alias("reserved_so_far"),
+    )
 
 
 def shortage_alerts(
@@ -47,49 +82,15 @@ def shortage_alerts(
     """Keep one alert per material, at the reservation that takes its demand beyond its supply.
 
     A batch usually just adds to each material's stored sum. A material's reservations are gone
-    through in order only when that sum first exceeds the supply, or when a late row lands ahead of
-    its alert and may move it earlier.
+    through in order only when that sum first exceeds the supply, when a late row lands ahead of its
+    alert, or when a restart has brought another supply.
     """
-    supply_rows = stock.select("material", F.col("unrestricted_stock").alias("quantity")).union(
-        orders.select("material", "open_qty")
-    )
-    supply = in_millionths(quantity_total("quantity")).alias("supply")
-    supplies = staged(with_material(supply_rows).groupBy("material").agg(supply), "supplies")
-
-    def revise(arrivals: DataFrame, history: StoredTable, stored: StoredTable) -> DataFrame:
-        earliest = F.min(F.struct("loaded_at", "row_seq")).alias("earliest")
-        news = arrivals.groupBy("material").agg(F.sum("quantity").alias("added"), earliest)
-        before = stored.read(matching=arrivals.select("material")).drop("supply")
-        balances = (
-            news.join(before, "material", "left")
-            .join(supplies, "material", "left")
-            .withColumn("supply", or_zero("supply"))
-            .withColumn("reserved", or_zero("reserved") + F.col("added"))
-        )
-        balances = staged(balances, "balances")
-        unsettled = F.col("alert").isNull() | (F.col("earliest") < F.col("alert"))
-        overdrawn = balances.where((F.col("reserved") > F.col("supply")) & unsettled)
-        found = _first_overdrafts(history.read(), overdrawn.select("material", "supply"))
-        return balances.join(found, "material", "left").withColumns(
-            {
-                "alert": F.coalesce("found", "alert"),
-                "reserved_at_alert": F.coalesce("so_far", "reserved_at_alert"),
-            }
-        )
-
+    on_hand = stock.select("material", F.col("unrestricted_stock").alias("quantity"))
+    supply_rows = with_material(on_hand.union(orders.select("material", "open_qty")))
+    supply = F.sum(as_decimal("quantity")).alias("supply")
+    supplies = staged(supply_rows.groupBy("material").agg(supply), "supplies")
     counted = reservations.where(F.col("required_qty") > 0).select(
-        "material", "loaded_at", "row_seq", in_millionths(F.col("required_qty")).alias("quantity")
+        "material", "loaded_at", "row_seq", as_decimal("required_qty").alias("quantity")
     )
-    job = revising(counted, revise, _BALANCES, ["material"], location)
-
-    def alerts() -> DataFrame:
-        alerted = job.result().where(F.col("alert").isNotNull())
-        return alerted.select(
-            "material",
-            "alert.row_seq",
-            "alert.loaded_at",
-            (F.col("supply") / MILLION).alias("supply_qty"),
-            (F.col("reserved_at_alert") / MILLION).alias("reserved_so_far"),
-        )
-
-    return StreamJob(job.writer, location, alerts)
+    job = revising(counted, partial(_revise_balances, supplies), _BALANCES, ["material"], location)
+    return replace(job, result=lambda: _alerts(job.result()))

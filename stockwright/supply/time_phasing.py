@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockwright.algorithms.allocation import allocate
-from stockwright.functions.numbers import MILLION, in_millionths, or_zero, quantity_total
+from stockwright.functions.numbers import as_decimal, or_zero, quantity_total
 from stockwright.operators.normalize import with_material
 from stockwright.operators.profiles import join_stock
 from stockwright.operators.summaries import summarize_stock
@@ -38,8 +38,8 @@ def project_stock(
     )
     by_day = Window.partitionBy("material").orderBy("plan_date")
     so_far = by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    change = in_millionths(F.col("receipts")) - in_millionths(F.col("issues"))
-    projected = (in_millionths(F.col("stock_qty")) + F.sum(change).over(so_far)) / MILLION
+    change = as_decimal("receipts") - as_decimal("issues")
+    projected = (as_decimal("stock_qty") + F.sum(change).over(so_far)).cast("double")
     is_short = F.col("projected_qty") < 0
     return (
         join_stock(days, stock)

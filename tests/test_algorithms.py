@@ -97,6 +97,13 @@ def test_allocation_serves_demands_in_turn_without_float_slivers(spread, rng):
     assert len(allocated) == len(expected) and set(allocated) == expected
 
 
+def test_small_demands_stay_exact_behind_a_huge_one(spark):
+    demands = frame(spark, "key place quantity", [("M", 1, 1e15), ("M", 2, 0.1), ("M", 3, 1e-7)])
+    supplies = frame(spark, "key place quantity", [("M", 1, 1e15), ("M", 2, 0.1)])
+    allocated = values(allocate(demands, supplies, ["key"]).drop("key"))
+    assert allocated == [(1, 1, 1e15), (2, 2, 0.1), (3, None, 1e-7)]
+
+
 def test_components_of_a_long_chain_a_hub_and_a_circle(spread):
     links = [(n, n + 1) for n in range(400)] + [(999, n) for n in range(500, 800)]
     links += [(900, 901), (901, 902), (902, 900), (901, 900), (950, 950)]

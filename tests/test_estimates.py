@@ -208,7 +208,7 @@ def test_planted_oddities_get_the_highest_scores(spark, folder_of):
     }
     planted = [{**usual[0], **change, "req_number": aspect} for aspect, change in oddities.items()]
     folder = folder_of(
-        requisitions=[*usual, *planted, {"material": "blank"}],
+        requisitions=[*usual, *planted, {"material": "lone", "requested_qty": "-1e300"}],
         material_master=[{"material": "M", "lead_time": "14"}],
     )
     scored = queries.unusual_requisition_scores(spark, folder.path)

@@ -20,7 +20,7 @@ from stockwright.streaming import arrivals, followups, requisitions, reservation
 from stockwright.streaming.feeds import extract_feed, read_feed
 from tests.awkward_tables import awkward_tables
 from tests.comparison import assert_same_table, run_sql
-from tests.tables import raw_table, write_tables
+from tests.tables import raw_table, values, write_tables
 
 FEEDS = ("requisitions", "reservations", "export_files")
 APPENDING = ["stream_purchase_decisions", "stream_requisition_dedup"]
@@ -131,3 +131,19 @@ def test_an_unknown_material_is_decided_as_in_a_batch_run(spark, folder_of, tmp_
     streamed = requisitions.decide_on_arrival(inputs, REPORT_SETTINGS, f"{tmp_path}/job").catch_up()
     batch = validate(folder.erp_inputs(), REPORT_SETTINGS)
     assert_same_table(streamed, batch.select(streamed.columns))
+
+
+def test_an_alert_follows_the_supply_that_a_restart_brings(spark, folder_of, tmp_path):
+    (tmp_path / "feed").mkdir()
+
+    def alerts_after(row_seq, stock):
+        row = {"row_seq": row_seq, "material": "M", "required_qty": "0,1"}
+        pq.write_table(raw_table("reservations", [row]), tmp_path / f"feed/{row_seq}.parquet")
+        folder = folder_of(warehouse_stock=[{"material": "M", "unrestricted_stock": stock}])
+        feed = extract_feed(spark, f"{tmp_path}/feed", RESERVATIONS)
+        job = reservations.shortage_alerts(feed, folder.stock, folder.orders, f"{tmp_path}/job")
+        return values(job.catch_up(), "row_seq", "reserved_so_far")
+
+    assert alerts_after(1, stock="0") == [(1, 0.1)]
+    assert alerts_after(2, stock="0.2") == []
+    assert alerts_after(3, stock="0.2") == [(3, 0.3)]
