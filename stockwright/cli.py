@@ -49,9 +49,12 @@ def _sites(arguments: argparse.Namespace) -> None:
 
 def _query(arguments: argparse.Namespace) -> None:
     query = named_queries()[arguments.name]
-    takes_settings = "settings" in inspect.signature(query).parameters
-    settings = [_settings(arguments)] if takes_settings else []
-    result = query(build_session(), arguments.input, *settings)
+    accepted = inspect.signature(query).parameters
+    if arguments.location and "location" not in accepted:
+        raise InputError(f"{arguments.name} stores nothing; use --output to keep its result")
+    options = {"settings": _settings(arguments), "location": arguments.location}
+    options = {name: value for name, value in options.items() if name in accepted}
+    result = query(build_session(), arguments.input, **options)
     if arguments.output:
         result.write.parquet(arguments.output)
     else:
@@ -103,6 +106,7 @@ def _parser() -> argparse.ArgumentParser:
     query = commands.add_parser("query", parents=[settings], help="run a named query")
     query.add_argument("name", choices=named_queries(), metavar="name")
     query.add_argument("--output", help="write the result as a new Parquet table")
+    query.add_argument("--location", help="where a job keeps its files and state between runs")
     query.set_defaults(command=_query)
 
     commands.add_parser("list", help="list the named queries").set_defaults(command=_list)

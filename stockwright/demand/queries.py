@@ -46,10 +46,13 @@ def requisition_aging(
     return workload.backlog_by_age(requisitions, settings.run_date)
 
 
-def approx_distinct_materials(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_materials(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
     """Store monthly sketches, and estimate each buyer group's materials by month and overall."""
+    location = location or new_work_folder(spark, "material-sketches")
     sketches = workload.monthly_material_sketches(InputFolder(spark, data_dir).requisitions)
-    stored = write_table(sketches, new_work_folder(spark, "material-sketches"))
+    stored = write_table(sketches, location)
     spans = stored.withColumn("period", F.explode(F.array("period", F.lit("all"))))
     return workload.estimate_materials(spans, "buyer_group", "period")
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,6 +53,10 @@ class ExportLedger:
             self._enter_published_runs()
         return load_file_path(self._runs.current()[settings.run_date], settings.run_date)
 
+    def last_run(self) -> date:
+        """The latest date whose file is out; before any run, the earliest date there is."""
+        return max(self._runs.current(), default=date.min)
+
     def entries(self) -> DataFrame:
         """One row per item ever sent, as it was then."""
         return self._table.read()

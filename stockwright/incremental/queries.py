@@ -1,4 +1,7 @@
-"""Run each incremental job over the history in a folder of tables, and return what it stored."""
+"""Run each incremental job over the history in a folder of tables, and return what it stored.
+
+Given the ``location`` of an earlier call, a job goes on from what that one stored.
+"""
 
 from __future__ import annotations
 
@@ -13,47 +16,60 @@ from stockwright.incremental.stored_plan import StoredPlan
 from stockwright.incremental.supplier_terms import SupplierTermsHistory
 from stockwright.plans.purchase_plan import buy_lines
 from stockwright.settings import REPORT_SETTINGS, RunSettings
-from stockwright.sources.inputs import InputFolder, landed_before
+from stockwright.sources.inputs import InputFolder
 from stockwright.storage.workspace import new_work_folder
 
 
-def requisition_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def requisition_upsert(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
     """The current requisition items, after merging all exports quarter by quarter."""
-    items = RequisitionItems(spark, new_work_folder(spark, "requisition-items"))
+    location = location or new_work_folder(spark, "requisition-items")
+    items = RequisitionItems(spark, location)
     items.backfill(InputFolder(spark, data_dir).requisitions)
     return items.current()
 
 
-def supplier_item_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def supplier_item_history(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
     """The versions of each supplier's terms, after merging the latest update into the history."""
+    location = location or new_work_folder(spark, "supplier-terms")
     rows = InputFolder(spark, data_dir).supplier_items
     (latest,) = rows.agg(F.max("loaded_at").cast("string")).first()
     is_latest = F.col("loaded_at") == F.lit(latest).cast("timestamp_ntz")
-    history = SupplierTermsHistory(spark, new_work_folder(spark, "supplier-terms"))
-    history.merge(rows.where(~is_latest), "backfill")
-    history.merge(rows.where(is_latest), "latest")
+    history = SupplierTermsHistory(spark, location)
+    history.merge(rows.where(~is_latest), f"before {latest}")
+    history.merge(rows.where(is_latest), f"at {latest}")
     return history.versions()
 
 
 def incremental_replan(
-    spark: SparkSession, data_dir: str, settings: RunSettings = REPORT_SETTINGS
+    spark: SparkSession,
+    data_dir: str,
+    settings: RunSettings = REPORT_SETTINGS,
+    location: str | None = None,
 ) -> DataFrame:
     """The decisions that the last week's requisitions and reservations added or changed."""
+    location = location or new_work_folder(spark, "stored-plan")
     inputs = InputFolder(spark, data_dir, settings.cells).erp_inputs()
-    week_ago = settings.run_date - timedelta(weeks=1)
-    plan = StoredPlan(spark, new_work_folder(spark, "stored-plan"))
-    plan.create(inputs.as_of(week_ago))
-    landed = inputs.requisitions.unionByName(inputs.reservations, allowMissingColumns=True)
-    return plan.replan(inputs, landed.where(~landed_before(week_ago)), str(settings.run_date))
+    plan = StoredPlan(spark, location)
+    plan.create(inputs, settings.run_date - timedelta(weeks=1))
+    return plan.replan(inputs, settings.run_date)
 
 
 def export_ledger(
-    spark: SparkSession, data_dir: str, settings: RunSettings = REPORT_SETTINGS
+    spark: SparkSession,
+    data_dir: str,
+    settings: RunSettings = REPORT_SETTINGS,
+    location: str | None = None,
 ) -> DataFrame:
     """The ledger after three weekly runs, each of which sent only the items not sent before."""
+    location = location or new_work_folder(spark, "ledger")
     inputs = InputFolder(spark, data_dir, settings.cells).plan_inputs()
-    ledger = ExportLedger(spark, new_work_folder(spark, "ledger"))
+    ledger = ExportLedger(spark, location)
     for weeks in (2, 1, 0):
         run = settings.on(settings.run_date - timedelta(weeks=weeks))
-        ledger.send(buy_lines(inputs.as_of(run.run_date), run), run)
+        if run.run_date >= ledger.last_run():
+            ledger.send(buy_lines(inputs.as_of(run.run_date), run), run)
     return ledger.entries()

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockwright.algorithms.lookups import lookup
 from stockwright.operators.records import ITEM_KEY
 from stockwright.plans.purchase_plan import DECISION_COLUMNS, consolidate
-from stockwright.sources.inputs import PlanInputs
+from stockwright.sources.inputs import PlanInputs, landed_before
 from stockwright.storage.stored_table import StoredTable
 from stockwright.storage.workspace import staged
 
@@ -32,17 +34,21 @@ class StoredPlan:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._table = StoredTable(spark, path, _SCHEMA, ITEM_KEY)
 
-    def create(self, inputs: PlanInputs) -> None:
-        """Store the plan for all materials, unless that has been done."""
-        self._table.write(consolidate(inputs), "initial")
+    def create(self, inputs: PlanInputs, day: date) -> None:
+        """Store the plan as it stood at the start of ``day``, unless there is one already."""
+        if not self._table.batches():
+            self._table.write(consolidate(inputs.as_of(day)), str(day))
 
-    def replan(self, inputs: PlanInputs, arrivals: DataFrame, batch: str) -> DataFrame:
-        """Replan the materials named in ``arrivals``, and return the new and changed decisions.
+    def replan(self, inputs: PlanInputs, day: date) -> DataFrame:
+        """Take in the rows that landed since the last day stored; return the changed decisions.
 
-        ``inputs`` are the tables with the arrivals in them. Only rows that differ from the stored
-        ones are written. Repeating a batch writes nothing and returns the same report.
+        Only their materials are planned again, and only rows that differ from the stored ones are
+        written. Repeating a day writes nothing and returns the same report.
         """
-        if batch not in self._table.batches():
+        batch, done = str(day), self._table.batches()
+        if batch not in done:
+            landed = inputs.requisitions.unionByName(inputs.reservations, allowMissingColumns=True)
+            arrivals = landed.where(~landed_before(date.fromisoformat(done[-1])))
             materials = staged(arrivals.select("material").dropna().distinct(), "materials")
             figures = F.struct(*DECISION_COLUMNS)
             stored = self._table.read(matching=materials).select(

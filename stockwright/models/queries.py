@@ -26,14 +26,18 @@ def commodity_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def demand_forecast(
-    spark: SparkSession, data_dir: str, settings: RunSettings = REPORT_SETTINGS
+    spark: SparkSession,
+    data_dir: str,
+    settings: RunSettings = REPORT_SETTINGS,
+    location: str | None = None,
 ) -> DataFrame:
     """Each material's demand for the next three months. The back-test's errors go to the log."""
+    location = location or new_work_folder(spark, "forecast")
     reservations = InputFolder(spark, data_dir, settings.cells).reservations
     series = checkpoint(demand_series(reservations, settings.run_date))
     forecasts, errors = forecast.forecast_demand(series, settings.run_date)
     message = F.format_string("Summed squared relative error: %s", F.round("error", 1))
-    with RunLog(spark, new_work_folder(spark, "forecast"), settings.run_date) as log:
+    with RunLog(spark, location, settings.run_date) as log:
         log.add_rows(errors, INFO, "back_test", F.col("method"), message, F.col("n_months"))
     return forecasts
 

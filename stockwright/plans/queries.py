@@ -67,13 +67,17 @@ def enriched_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validated_plan(
-    spark: SparkSession, data_dir: str, settings: RunSettings = REPORT_SETTINGS
+    spark: SparkSession,
+    data_dir: str,
+    settings: RunSettings = REPORT_SETTINGS,
+    location: str | None = None,
 ) -> DataFrame:
     """The items that pass the pre-export rules, with their flags. The rules' counts are logged."""
+    location = location or new_work_folder(spark, "warnings")
     plan = enrich(InputFolder(spark, data_dir, settings.cells).plan_inputs())
     columns = ("material", "should_purchase", "converted_qty", "final_requirement_date")
     flagged = checkpoint(flag_rules(plan, settings).select(*ITEM_KEY, *columns, *FLAGS))
-    with RunLog(spark, new_work_folder(spark, "warnings"), settings.run_date) as log:
+    with RunLog(spark, location, settings.run_date) as log:
         log.add_warnings(count_warnings(flagged, settings))
     return drop_nonpositive(flagged).drop("nonpositive_qty")
 
@@ -129,11 +133,15 @@ def load_file_preview(
 
 
 def load_file_export(
-    spark: SparkSession, data_dir: str, settings: RunSettings = REPORT_SETTINGS
+    spark: SparkSession,
+    data_dir: str,
+    settings: RunSettings = REPORT_SETTINGS,
+    location: str | None = None,
 ) -> DataFrame:
     """Write the load file, and return its records as read back."""
+    location = location or new_work_folder(spark, "load-file")
     items = buy_lines(InputFolder(spark, data_dir, settings.cells).plan_inputs(), settings)
-    path = load_file.publish_load_file(items, new_work_folder(spark, "load-file"), settings)
+    path = load_file.publish_load_file(items, location, settings)
     return load_file.read_load_file(spark, path)
 
 
@@ -146,42 +154,57 @@ def audit_preview(
 
 
 def audit_table_write(
-    spark: SparkSession, data_dir: str, settings: RunSettings = REPORT_SETTINGS
+    spark: SparkSession,
+    data_dir: str,
+    settings: RunSettings = REPORT_SETTINGS,
+    location: str | None = None,
 ) -> DataFrame:
     """Write the run date's audit rows, and return them as read back."""
+    location = location or new_work_folder(spark, "audit")
     plan = validate(InputFolder(spark, data_dir, settings.cells).plan_inputs(), settings)
-    output_dir = new_work_folder(spark, "audit")
-    audit.publish_audit(plan, output_dir, settings.run_date)
-    return audit.read_audit(spark, output_dir)
+    audit.publish_audit(plan, location, settings.run_date)
+    return audit.read_audit(spark, location).where(F.col("run_date") == settings.run_date)
 
 
 def validation_warnings(
-    spark: SparkSession, data_dir: str, settings: RunSettings = REPORT_SETTINGS
+    spark: SparkSession,
+    data_dir: str,
+    settings: RunSettings = REPORT_SETTINGS,
+    location: str | None = None,
 ) -> DataFrame:
     """Log and return how many items each pre-export rule corrected, removed or flagged."""
+    location = location or new_work_folder(spark, "warnings")
     plan = enrich(InputFolder(spark, data_dir, settings.cells).plan_inputs())
     warnings = checkpoint(count_warnings(flag_rules(plan, settings), settings))
-    with RunLog(spark, new_work_folder(spark, "warnings"), settings.run_date) as log:
+    with RunLog(spark, location, settings.run_date) as log:
         log.add_warnings(warnings)
     return warnings
 
 
 def run_metrics(
-    spark: SparkSession, data_dir: str, settings: RunSettings = REPORT_SETTINGS
+    spark: SparkSession,
+    data_dir: str,
+    settings: RunSettings = REPORT_SETTINGS,
+    location: str | None = None,
 ) -> DataFrame:
     """Log and return the row counts of each stage of a run."""
+    location = location or new_work_folder(spark, "metrics")
     inputs = InputFolder(spark, data_dir, settings.cells).erp_inputs()
     metrics = checkpoint(stage_counts(inputs, consolidate(inputs)))
-    with RunLog(spark, new_work_folder(spark, "metrics"), settings.run_date) as log:
+    with RunLog(spark, location, settings.run_date) as log:
         log.add_metrics(metrics)
     return metrics
 
 
 def daily_purchase_run(
-    spark: SparkSession, data_dir: str, settings: RunSettings = REPORT_SETTINGS
+    spark: SparkSession,
+    data_dir: str,
+    settings: RunSettings = REPORT_SETTINGS,
+    location: str | None = None,
 ) -> DataFrame:
     """Run the daily job, and return its audit rows with their places in the load file."""
-    outputs = daily_run.run_purchasing(spark, data_dir, new_work_folder(spark, "run"), settings)
+    location = location or new_work_folder(spark, "run")
+    outputs = daily_run.run_purchasing(spark, data_dir, location, settings)
     decisions = with_all_text_columns(spark.read.parquet(outputs.audit)).select(
         *ITEM_KEY,
         "req_number",
@@ -197,19 +220,27 @@ def daily_purchase_run(
 
 
 def load_file_control_totals(
-    spark: SparkSession, data_dir: str, settings: RunSettings = REPORT_SETTINGS
+    spark: SparkSession,
+    data_dir: str,
+    settings: RunSettings = REPORT_SETTINGS,
+    location: str | None = None,
 ) -> DataFrame:
     """Run the daily job, and check per currency that its load file orders what its audit says."""
-    outputs = daily_run.run_purchasing(spark, data_dir, new_work_folder(spark, "run"), settings)
+    location = location or new_work_folder(spark, "run")
+    outputs = daily_run.run_purchasing(spark, data_dir, location, settings)
     return reconciliation.control_totals(spark, outputs)
 
 
 def run_without_lists(
-    spark: SparkSession, data_dir: str, settings: RunSettings = REPORT_SETTINGS
+    spark: SparkSession,
+    data_dir: str,
+    settings: RunSettings = REPORT_SETTINGS,
+    location: str | None = None,
 ) -> DataFrame:
     """Run the daily job on the five ERP extracts alone, and return the plan it delivered."""
+    location = location or new_work_folder(spark, "run")
     inputs = InputFolder(spark, data_dir, settings.cells).erp_inputs()
-    daily_run.deliver_plan(inputs, new_work_folder(spark, "run"), settings)
+    daily_run.deliver_plan(inputs, location, settings)
     return validate(inputs, settings).select(
         *ITEM_KEY,
         "material",
@@ -244,10 +275,14 @@ def restart_drill(
 
 
 def folder_purchase_runs(
-    spark: SparkSession, data_dir: str, settings: RunSettings = REPORT_SETTINGS
+    spark: SparkSession,
+    data_dir: str,
+    settings: RunSettings = REPORT_SETTINGS,
+    location: str | None = None,
 ) -> DataFrame:
     """Run the job for every ready site from its own files, and return the validated rows."""
-    runs = run_sites(read_deliveries(spark, data_dir), new_work_folder(spark, "sites"), settings)
+    location = location or new_work_folder(spark, "sites")
+    runs = run_sites(read_deliveries(spark, data_dir), location, settings)
     return runs.plan.select(
         "folder",
         F.col("row_seq").alias("row_no"),
@@ -266,8 +301,12 @@ def folder_purchase_runs(
 
 
 def site_validation_warnings(
-    spark: SparkSession, data_dir: str, settings: RunSettings = REPORT_SETTINGS
+    spark: SparkSession,
+    data_dir: str,
+    settings: RunSettings = REPORT_SETTINGS,
+    location: str | None = None,
 ) -> DataFrame:
     """Run the job for every ready site, and return how many items each rule hit at each site."""
+    location = location or new_work_folder(spark, "sites")
     deliveries = read_deliveries(spark, data_dir)
-    return run_sites(deliveries, new_work_folder(spark, "sites"), settings).warnings
+    return run_sites(deliveries, location, settings).warnings

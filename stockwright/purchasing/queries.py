@@ -66,13 +66,17 @@ def lead_time_feasibility(
 
 
 def requisition_blocks(
-    spark: SparkSession, data_dir: str, settings: RunSettings = REPORT_SETTINGS
+    spark: SparkSession,
+    data_dir: str,
+    settings: RunSettings = REPORT_SETTINGS,
+    location: str | None = None,
 ) -> DataFrame:
     """Write a load file with one block per requisition, and return each item's place in it."""
+    location = location or new_work_folder(spark, "blocks")
     buys = buy_lines(InputFolder(spark, data_dir, settings.cells).plan_inputs(), settings)
     buys = staged(for_export(buys, "need_by_date"), "buys")
     arranged = checkpoint(blocks.arrange_blocks(buys))
-    blocks.publish_grouped_load_file(buys, arranged, new_work_folder(spark, "blocks"), settings)
+    blocks.publish_grouped_load_file(buys, arranged, location, settings)
     return arranged
 
 

@@ -17,10 +17,13 @@ def cell_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return cells.profile_cells({extract: folder.raw(extract) for extract in ERP_EXTRACTS})
 
 
-def requisition_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def requisition_quarantine(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
     """Write faulty requisition rows to a quarantine table, and return each with its reasons."""
+    location = location or new_work_folder(spark, "quarantine")
     raw = InputFolder(spark, data_dir).raw(REQUISITIONS)
-    return requisitions.quarantine(raw, new_work_folder(spark, "quarantine"))
+    return requisitions.quarantine(raw, location)
 
 
 def suspected_double_requisitions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,26 +28,34 @@ def header_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lookup_header_roles(
-    spark: SparkSession, data_dir: str, settings: RunSettings = REPORT_SETTINGS
+    spark: SparkSession,
+    data_dir: str,
+    settings: RunSettings = REPORT_SETTINGS,
+    location: str | None = None,
 ) -> DataFrame:
     """Which column of each supplier or catalog list plays which role."""
+    location = location or new_work_folder(spark, "header-roles")
     files = current_files(read_deliveries(spark, data_dir), list(LIST_ROLES))
     decoded = decode_files(files, with_rows=False)
-    with RunLog(spark, new_work_folder(spark, "header-roles"), settings.run_date) as log:
+    with RunLog(spark, location, settings.run_date) as log:
         inspection.report_lost_keys(decoded, log)
     return inspection.header_roles(decoded)
 
 
-def ingest_requisition_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_requisition_workbooks(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
     """All sites' requisition workbooks, landed as one typed table."""
-    output_dir = new_work_folder(spark, "landed-workbooks")
-    return landing.land_workbooks(read_deliveries(spark, data_dir), REQUISITIONS, output_dir)
+    location = location or new_work_folder(spark, "landed-workbooks")
+    return landing.land_workbooks(read_deliveries(spark, data_dir), REQUISITIONS, location)
 
 
-def ingest_csv_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_csv_extracts(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
     """The cells of all sites' CSV extracts, after landing them as one text table per kind."""
-    output_dir = new_work_folder(spark, "landed-csv")
-    return landing.land_csv_files(read_deliveries(spark, data_dir), output_dir)
+    location = location or new_work_folder(spark, "landed-csv")
+    return landing.land_csv_files(read_deliveries(spark, data_dir), location)
 
 
 def workbook_cells(spark: SparkSession, data_dir: str) -> DataFrame:

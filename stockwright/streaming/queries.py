@@ -1,4 +1,7 @@
-"""Run each stream over all that has landed in a folder of tables, and return what it stored."""
+"""Run each stream over all that has landed in a folder of tables, and return what it stored.
+
+Given the ``location`` of an earlier call, a stream reads only what has landed since.
+"""
 
 from __future__ import annotations
 
@@ -21,48 +24,69 @@ def _feed(folder: InputFolder, extract: Extract) -> DataFrame:
 
 
 def stream_purchase_decisions(
-    spark: SparkSession, data_dir: str, settings: RunSettings = REPORT_SETTINGS
+    spark: SparkSession,
+    data_dir: str,
+    settings: RunSettings = REPORT_SETTINGS,
+    location: str | None = None,
 ) -> DataFrame:
     """The validated decision on each requisition item, made as it arrives."""
+    location = location or new_work_folder(spark, "decisions")
     folder = InputFolder(spark, data_dir, settings.cells)
     inputs = replace(folder.plan_inputs(), requisitions=_feed(folder, REQUISITIONS))
-    location = new_work_folder(spark, "decisions")
     return requisitions.decide_on_arrival(inputs, settings, location).catch_up()
 
 
-def stream_requisition_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_requisition_dedup(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
     """The requisition feed without its unchanged re-exports."""
+    location = location or new_work_folder(spark, "distinct-items")
     feed = _feed(InputFolder(spark, data_dir), REQUISITIONS)
-    return requisitions.drop_re_exports(feed, new_work_folder(spark, "distinct-items")).catch_up()
+    return requisitions.drop_re_exports(feed, location).catch_up()
 
 
-def stream_weekly_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_weekly_requests(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
     """Weekly totals of requested items and value per plant and currency."""
+    location = location or new_work_folder(spark, "weekly-requests")
     feed = _feed(InputFolder(spark, data_dir), REQUISITIONS)
-    return requisitions.weekly_totals(feed, new_work_folder(spark, "weekly-requests")).catch_up()
+    return requisitions.weekly_totals(feed, location).catch_up()
 
 
-def stream_reservation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_reservation_summary(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
     """Each material's reserved demand, kept current as reservations arrive."""
+    location = location or new_work_folder(spark, "reserved")
     feed = _feed(InputFolder(spark, data_dir), RESERVATIONS)
-    return reservations.running_summary(feed, new_work_folder(spark, "reserved")).catch_up()
+    return reservations.running_summary(feed, location).catch_up()
 
 
-def stream_shortage_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_shortage_alerts(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
     """The reservation that first takes each material beyond its stock and open orders."""
+    location = location or new_work_folder(spark, "shortages")
     folder = InputFolder(spark, data_dir)
-    feed, location = _feed(folder, RESERVATIONS), new_work_folder(spark, "shortages")
+    feed = _feed(folder, RESERVATIONS)
     return reservations.shortage_alerts(feed, folder.stock, folder.orders, location).catch_up()
 
 
-def stream_reservation_followup(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_reservation_followup(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
     """Each reservation with the requisition that followed it, if any did."""
+    location = location or new_work_folder(spark, "follow-ups")
     folder = InputFolder(spark, data_dir)
     feeds = _feed(folder, RESERVATIONS), _feed(folder, REQUISITIONS)
-    return followups.follow_up_reservations(*feeds, new_work_folder(spark, "follow-ups")).catch_up()
+    return followups.follow_up_reservations(*feeds, location).catch_up()
 
 
-def stream_folder_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_folder_arrivals(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
     """When each site had delivered all five mandatory extracts."""
+    location = location or new_work_folder(spark, "arrivals")
     feed = read_feed(spark, f"{data_dir}/export_files.parquet", DELIVERY_SCHEMA)
-    return arrivals.track_site_deliveries(feed, new_work_folder(spark, "arrivals")).catch_up()
+    return arrivals.track_site_deliveries(feed, location).catch_up()

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import pyarrow.parquet as pq
 import pytest
 
 from stockwright.cli import main
 from tests.export_files import csv_file, joined_pieces, site, workbook
-from tests.tables import values
+from tests.tables import raw_table, values
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -51,3 +52,15 @@ def test_queries_can_be_listed_and_written(spark, sites_dir, tmp_path, capsys):
     assert "buy_list" in capsys.readouterr().out
     assert main(["query", f"{sites_dir}/north", "buy_list", "--output", f"{tmp_path}/buys"]) == 0
     assert values(spark.read.parquet(f"{tmp_path}/buys"), "quantity") == [2.0]
+
+
+def test_a_stream_goes_on_from_its_location(spark, tmp_path):
+    feed = tmp_path / "reservations.parquet"
+    feed.mkdir()
+    command = ["query", str(tmp_path), "stream_reservation_summary", f"--location={tmp_path}/state"]
+    for day in (1, 2):
+        rows = raw_table("reservations", [{"row_seq": day, "material": "M", "required_qty": "4"}])
+        pq.write_table(rows, feed / f"{day}.parquet")
+        assert main([*command, f"--output={tmp_path}/day{day}"]) == 0
+    assert values(spark.read.parquet(f"{tmp_path}/day2"), "reserved_qty", "n_rows") == [(8, 2)]
+    assert len(list(tmp_path.glob("state/table/*.published"))) == 2

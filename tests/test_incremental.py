@@ -54,14 +54,13 @@ def test_supplier_updates_can_overlap_and_repeat(spark, awkward_dir, tmp_path):
 
 
 def test_a_replanned_plan_equals_a_fresh_one(spark, awkward_dir, tmp_path):
-    inputs, cutoff = InputFolder(spark, awkward_dir).erp_inputs(), date(2025, 5, 26)
-    landed = inputs.requisitions.unionByName(inputs.reservations, allowMissingColumns=True)
-    arrivals = landed.where(~landed_before(cutoff))
+    inputs = InputFolder(spark, awkward_dir).erp_inputs()
     plan = StoredPlan(spark, str(tmp_path))
-    plan.create(inputs.as_of(cutoff))
-    report = plan.replan(inputs, arrivals, "week")
-    assert_same_table(plan.replan(inputs, arrivals, "week"), report)
-    assert plan.replan(inputs, arrivals, "same arrivals").isEmpty()
+    plan.create(inputs, date(2025, 5, 1))
+    plan.replan(inputs.as_of(date(2025, 5, 15)), date(2025, 5, 15))
+    report = plan.replan(inputs, date(2025, 6, 2))
+    assert_same_table(plan.replan(inputs, date(2025, 6, 2)), report)
+    assert plan.replan(inputs, date(2025, 6, 3)).isEmpty()
     assert_same_table(plan.rows(), run_sql(statement("consolidated_plan"), awkward_dir))
 
 
