@@ -24,6 +24,18 @@ def _add(left: Column, right: Column) -> Column:
     return F.coalesce(left, F.lit(0)) + F.coalesce(right, F.lit(0))
 
 
+def in_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Partition ``rows`` into consecutive ranges of ``order``, with similar numbers of rows.
+
+    Spark merges ranges by their bytes, and so tends to put a hot group, which compresses well, back
+    together. Merging is therefore allowed only where there are more ranges than cores.
+    """
+    ranges = shuffle_partitions(rows)
+    if ranges > rows.sparkSession.sparkContext.defaultParallelism:
+        return rows.repartitionByRange(*order)
+    return rows.repartitionByRange(ranges, *order)
+
+
 @dataclass(frozen=True)
 class GroupOrder:
     """The ascending order of rows within groups.
@@ -41,7 +53,7 @@ class GroupOrder:
 
     def sliced(self, rows: DataFrame) -> DataFrame:
         """Label each row with its slice. The cuts are sampled, so a checkpoint pins them."""
-        ranged = rows.repartitionByRange(*self.keys, *self.order)
+        ranged = in_ranges(rows, [*self.keys, *self.order])
         return checkpoint(ranged.withColumn(SLICE, F.spark_partition_id()))
 
     def total_before(self, rows: DataFrame, **amounts: Column) -> DataFrame:
@@ -123,5 +135,5 @@ def number_runs(rows: DataFrame, run: Column, name: str) -> DataFrame:
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Number all rows from 1 in the given order, with a parallel range sort."""
-    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    ordered = in_ranges(rows, order).sortWithinPartitions(*order)
     return number_runs(ordered, F.spark_partition_id(), name)

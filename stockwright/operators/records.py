@@ -218,7 +218,10 @@ def item_records(items: DataFrame, settings: RunSettings) -> Column:
 
 
 def spread_records(rows: DataFrame, records: Column, keep: Sequence[str] = ()) -> DataFrame:
-    """One row of 34 fields for each non-null record in ``records``, keeping the row order."""
+    """One row of 34 fields for each non-null record in ``records``, keeping the row order.
+
+    ``keep`` may name columns of ``rows``, and ``position``, the record's place in its array.
+    """
     fields = [f"coalesce(get(record, {i}), '') AS {name}" for i, name in enumerate(FIELD_NAMES)]
-    exploded = rows.select(*keep, F.explode(records).alias("record"))
+    exploded = rows.select("*", F.posexplode(records).alias("position", "record"))
     return exploded.where(F.col("record").isNotNull()).selectExpr(*keep, *fields)

@@ -14,7 +14,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from stockwright.algorithms.ordering import number_runs
+from stockwright.algorithms.ordering import in_ranges, number_runs
 from stockwright.operators.records import (
     FIELD_NAMES,
     ITEM_KEY,
@@ -42,11 +42,10 @@ def load_file_path(folder: str, run_date: date) -> str:
     return f"{folder}/procurement_load_{run_date:%Y%m%d}"
 
 
-def _in_pieces(rows: DataFrame, order: Sequence[str], merge_small: bool = True) -> DataFrame:
-    pieces = min(shuffle_partitions(rows), _MAX_PIECES)
-    if merge_small and pieces < _MAX_PIECES:
-        return rows.orderBy(*order)
-    return rows.repartitionByRange(pieces, *order).sortWithinPartitions(*order)
+def _in_pieces(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    too_many = shuffle_partitions(rows) > _MAX_PIECES
+    ranged = rows.repartitionByRange(_MAX_PIECES, *order) if too_many else in_ranges(rows, order)
+    return ranged.sortWithinPartitions(*order)
 
 
 def load_records(
@@ -97,11 +96,15 @@ def write_site_load_files(
     body = items.select("folder", *ITEM_KEY, item_records(items, settings).alias("records"))
     # The header rows get a null key, which sorts first within their site.
     both = body.unionByName(headers, allowMissingColumns=True)
+    order = ["folder", *ITEM_KEY]
     # Creating a file per site takes time however few bytes it gets, so all tasks are used.
-    ordered = _in_pieces(both, ["folder", *ITEM_KEY], merge_small=False)
+    ranged = both.repartitionByRange(min(shuffle_partitions(both), _MAX_PIECES), *order)
+    rows = spread_records(ranged, F.col("records"), keep=[*order, "position"])
+    # This sort must come last. Otherwise the writer adds its own, by site alone, and that one
+    # mixes up a site's records as soon as it spills.
+    ordered = rows.sortWithinPartitions(*order, "position").select("folder", *FIELD_NAMES)
     path = load_file_path(folder, settings.run_date)
-    rows = spread_records(ordered, F.col("records"), keep=["folder"])
-    rows.write.partitionBy("folder").options(**_DIALECT).csv(path)
+    ordered.write.partitionBy("folder").options(**_DIALECT).csv(path)
     return path
 
 

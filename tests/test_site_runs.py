@@ -65,7 +65,17 @@ def output_dir(tmp_path_factory):
 
 
 @pytest.fixture(scope="module")
-def runs(spread, tmp_path_factory, output_dir):
+def spilling(spark):
+    """Make every sort spill like a large one, after which it no longer keeps ties in order."""
+    executor_config = spark._jvm.org.apache.spark.SparkEnv.get().conf()
+    threshold = "spark.shuffle.spill.numElementsForceSpillThreshold"
+    executor_config.set(threshold, "50")
+    yield
+    executor_config.remove(threshold)
+
+
+@pytest.fixture(scope="module")
+def runs(spread, spilling, tmp_path_factory, output_dir):
     files = [file for name, lacks in SITES.items() for file in site(name, **exported_files(lacks))]
     files += site("idle/1") + site("late", stock=None)
     data_dir = write_tables(tmp_path_factory.mktemp("sites"), export_files=files)
