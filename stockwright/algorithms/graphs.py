@@ -11,12 +11,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockwright.algorithms.lookups import lookup
-from stockwright.storage.workspace import staged_with
+from stockwright.storage.workspace import staged
 
 
-def _distinct_links(links: DataFrame) -> tuple[DataFrame, int]:
+def _distinct_links(links: DataFrame) -> DataFrame:
     ordered = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return staged_with(ordered.where(F.col("a") != F.col("b")).distinct(), "links", F.count("*"))
+    return staged(ordered.where(F.col("a") != F.col("b")).distinct(), "links")
 
 
 def _leaders(links: DataFrame, step: int) -> DataFrame:
@@ -45,12 +45,12 @@ def with_components(rows: DataFrame, node: str, links: DataFrame) -> DataFrame:
     only the links between different leaders, so the graph shrinks geometrically and a hub absorbs
     all its leaves at once. The label is some node of the component; an unlinked node is its own.
     """
-    links, remaining = _distinct_links(links.toDF("a", "b"))
+    links = _distinct_links(links.toDF("a", "b"))
     steps: list[DataFrame] = []
-    while remaining:
+    while not links.isEmpty():
         leaders = _leaders(links, len(steps))
         steps.append(leaders)
-        links, remaining = _distinct_links(_relabel(_relabel(links, "a", leaders), "b", leaders))
+        links = _distinct_links(_relabel(_relabel(links, "a", leaders), "b", leaders))
     labelled = rows.withColumn("component", F.col(node))
     if not steps:
         return labelled
@@ -71,8 +71,8 @@ def follow_to_roots(parents: DataFrame) -> DataFrame:
         {"lowest": F.col("ahead"), "root": F.when(F.lit(False), F.col("ahead"))}
     )
     is_open = F.col("root").isNull()
-    walks, remaining = staged_with(walks, "walks", F.count_if(is_open))
-    while remaining:
+    walks = staged(walks, "walks")
+    while not walks.where(is_open).isEmpty():
         onward = walks.toDF("ahead", "next_ahead", "next_lowest", "next_root")
         root = F.coalesce(
             F.col("next_root"),
@@ -82,9 +82,7 @@ def follow_to_roots(parents: DataFrame) -> DataFrame:
         longer = lookup(walks.where(is_open), onward, "ahead").select(
             "node", "next_ahead", F.least("lowest", "next_lowest"), root
         )
-        walks, remaining = staged_with(
-            walks.where(~is_open).union(longer), "walks", F.count_if(is_open)
-        )
+        walks = staged(walks.where(~is_open).union(longer), "walks")
     return walks.select("node", "root")
 
 
@@ -97,10 +95,10 @@ def shortest_chains(steps: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     ends = [*keys, "source", "target"]
     leads_elsewhere = F.col("source") != F.col("target")
     chains = steps.where(leads_elsewhere).select(*ends, F.lit(1).alias("hops"), "factor")
-    chains, longest = staged_with(chains, "chains", F.max("hops"))
+    chains = heads = staged(chains, "chains")
     covered = 1
-    while longest == covered:
-        heads = chains.where(F.col("hops") == covered).withColumnRenamed("target", "via")
+    while not heads.isEmpty():
+        heads = heads.withColumnRenamed("target", "via")
         tails = chains.toDF(*keys, "via", "target", "tail_hops", "tail_factor")
         joined = lookup(heads, tails, [*keys, "via"], "inner").select(
             *ends, F.col("hops") + F.col("tail_hops"), F.col("factor") * F.col("tail_factor")
@@ -110,6 +108,7 @@ def shortest_chains(steps: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
             .groupBy(*ends)
             .agg(F.min(F.struct("hops", "factor")).alias("best"))
         )
-        chains, longest = staged_with(best.select(*ends, "best.*"), "chains", F.max("hops"))
+        chains = staged(best.select(*ends, "best.*"), "chains")
         covered *= 2
+        heads = chains.where(F.col("hops") == covered)
     return chains

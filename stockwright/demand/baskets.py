@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from stockwright.algorithms.lookups import lookup
 from stockwright.algorithms.tiles import tiled_join
-from stockwright.storage.workspace import checkpoint, staged_with
+from stockwright.storage.workspace import checkpoint, staged
 
 MIN_BASKETS = 3
 
@@ -71,13 +71,13 @@ def requested_together(requisitions: DataFrame) -> DataFrame:
     """The pairs of materials that share at least three requisitions, with their lift."""
     members = requisitions.select(F.col("req_number").alias("basket"), "material").dropna()
     members = checkpoint(members.distinct())
-    sizes, n_baskets = staged_with(members.groupBy("basket").count(), "baskets", F.count("*"))
+    sizes = staged(members.groupBy("basket").count(), "baskets")
     placed = lookup(members, sizes.where(F.col("count") > 1), "basket", "inner")
     placed = checkpoint(placed.select("material", F.struct("count", "basket").alias("place")))
     counts = members.groupBy("material").agg(F.count("*").alias("n"))
     frequent = counts.where(F.col("n") >= MIN_BASKETS)
     materials = checkpoint(frequent.join(_largest_baskets(placed), "material"))
-    lift = F.col("n_both") * float(n_baskets) / (F.col("n_a").cast("double") * F.col("n_b"))
+    lift = F.col("n_both") * float(sizes.count()) / (F.col("n_a").cast("double") * F.col("n_b"))
     return (
         _count_shared(_meetings(placed, materials), members)
         .where(F.col("n_both") >= MIN_BASKETS)

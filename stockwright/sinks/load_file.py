@@ -11,7 +11,7 @@ import logging
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockwright.algorithms.ordering import in_ranges, number_runs
@@ -62,14 +62,11 @@ def load_records(
 
 def write_records(
     items: DataFrame, records: Column, path: str, order: Sequence[str] = ITEM_KEY
-) -> int:
-    """Write a load file at a new ``path``, and return its number of records."""
-    written = Observation()
-    rows = load_records(items, records, order, BYTE_ORDER_MARK)
-    rows.observe(written, F.count("*").alias("records")).write.options(**_DIALECT).csv(path)
-    if written.get["records"] == HEADER_RECORDS:
+) -> None:
+    """Write a load file at a new ``path``, and warn if it has no items."""
+    load_records(items, records, order, BYTE_ORDER_MARK).write.options(**_DIALECT).csv(path)
+    if len(scan_load_file(items.sparkSession, path).take(HEADER_RECORDS + 1)) == HEADER_RECORDS:
         _console.warning("There is nothing to buy, so %s holds only its headers.", path)
-    return written.get["records"]
 
 
 def write_load_file(items: DataFrame, folder: str, settings: RunSettings) -> str:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from stockwright.algorithms.lookups import lookup
 from stockwright.purchasing.line_checks import approved_numbers
 from stockwright.sourcing.clusters import distinct_offers
-from stockwright.storage.workspace import staged, staged_with
+from stockwright.storage.workspace import staged
 
 
 def _with_range(offers: DataFrame) -> DataFrame:
@@ -49,8 +49,8 @@ def minimal_cover(offers: DataFrame) -> DataFrame:
         kept.append(indispensable)
         covered = lookup(offers, indispensable, "vendor_number", "semi").select("material")
         uncovered = lookup(offers, covered.distinct(), "material", "anti")
-        offers, remaining = staged_with(uncovered, "open-offers", F.count("*"))
-        if not remaining:
+        offers = staged(uncovered, "open-offers")
+        if offers.isEmpty():
             return reduce(DataFrame.union, kept)
         offers = staged(_offers_of_favourites(offers, len(kept)), "open-offers")
 

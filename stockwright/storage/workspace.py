@@ -7,9 +7,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from stockwright.storage.files import locate
 
@@ -47,6 +46,9 @@ def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
 def staged(rows: DataFrame, purpose: str, *partition_by: str) -> DataFrame:
     """Like ``checkpoint``, but as a table, for readers that each need only a part of it.
 
+    Loops need it too. A checkpoint keeps the size estimate of its joins, which every further step
+    squares, until planning takes longer than the work.
+
     The table gets a new folder of its own, which is removed when the application ends.
     """
     folder = new_work_folder(rows.sparkSession, purpose)
@@ -54,13 +56,3 @@ def staged(rows: DataFrame, purpose: str, *partition_by: str) -> DataFrame:
     file_system, own_folder = locate(rows.sparkSession, folder)
     file_system.deleteOnExit(own_folder)
     return table
-
-
-def staged_with(rows: DataFrame, purpose: str, measure: Column) -> tuple[DataFrame, Any]:
-    """Stage one step of a loop, and compute the aggregate that tells whether to go on.
-
-    Loops use a table and not a checkpoint, because a checkpoint keeps the size estimate of its
-    joins, which is squared by every step until planning takes longer than the work.
-    """
-    seen = Observation()
-    return staged(rows.observe(seen, measure.alias("measure")), purpose), seen.get["measure"]

@@ -6,11 +6,8 @@ from datetime import date, datetime
 
 import pytest
 
-from stockwright.layouts import REQUISITIONS
-from stockwright.sinks.run_log import RunLog, read_run_log
+from stockwright.sinks.run_log import read_run_log
 from stockwright.sources import inspection, landing, queries
-from stockwright.sources.decoding import decode_files
-from stockwright.sources.deliveries import current_files, read_deliveries
 from tests.export_files import csv_file, raw_workbook, sheet_rows, site, workbook
 from tests.tables import values, write_tables
 
@@ -89,15 +86,13 @@ def test_header_roles(spark, data_dir):
 
 
 def test_a_list_that_lost_its_key_is_logged_as_an_error(spark, data_dir, tmp_path):
-    decoded = decode_files(current_files(read_deliveries(spark, data_dir)), with_rows=False)
-    with RunLog(spark, str(tmp_path), date(2025, 6, 2)) as log:
-        inspection.report_lost_keys(decoded, log)
+    queries.lookup_header_roles(spark, data_dir, location=str(tmp_path))
     errors = read_run_log(spark, str(tmp_path)).where("level = 'ERROR'")
     assert values(errors, "event", "subject") == [("list_without_key", "lists")]
 
 
 def test_workbooks_land_typed_and_damaged_ones_are_set_aside(spark, data_dir, tmp_path):
-    landed = landing.land_workbooks(read_deliveries(spark, data_dir), REQUISITIONS, str(tmp_path))
+    landed = queries.ingest_requisition_workbooks(spark, data_dir, str(tmp_path))
     assert values(landed, "row_no", "material", "requested_qty", "currency", "delivery_date") == [
         (2, "007", 2.5, None, date(2025, 4, 3)),
         (5, " ", None, None, None),
@@ -107,7 +102,7 @@ def test_workbooks_land_typed_and_damaged_ones_are_set_aside(spark, data_dir, tm
 
 
 def test_csv_files_land_as_text_with_their_unknown_columns(spark, data_dir, tmp_path):
-    cells = landing.land_csv_files(read_deliveries(spark, data_dir), str(tmp_path))
+    cells = queries.ingest_csv_extracts(spark, data_dir, str(tmp_path))
     assert values(cells.drop("file_id", "kind")) == [
         (2, 1, "Material", "material", "M"),
         (2, 2, "Note", None, "a;\nb"),
@@ -123,3 +118,12 @@ def test_csv_files_land_as_text_with_their_unknown_columns(spark, data_dir, tmp_
     ]
     damaged = spark.read.parquet(f"{tmp_path}/{landing.DAMAGED_FILES}")
     assert values(damaged, "file_name") == ["materials.csv"]
+
+
+def test_a_workbook_and_a_csv_file_give_the_same_cells(spark, folder_of):
+    rows = ["Plant", "Material", "Note"], [" 01", "NA", 'a;"\r\n😀'], ["", "n/a"], [None, "M"]
+    files = site("a", stock=workbook(*rows)) + site("b", stock=csv_file(*rows))
+    folder = folder_of(export_files=files)
+    in_workbook = values(queries.workbook_cells(spark, folder.path).drop("file_id"))
+    assert [cell[-1] for cell in in_workbook] == [" 01", None, 'a;"\r\n😀', None, "M", None]
+    assert values(queries.ingest_csv_extracts(spark, folder.path).drop("file_id")) == in_workbook

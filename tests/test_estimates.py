@@ -12,6 +12,7 @@ from stockwright.demand import workload
 from stockwright.demand.history import demand_series
 from stockwright.models import forecast, queries, segments
 from stockwright.settings import REPORT_SETTINGS
+from stockwright.sinks.run_log import read_run_log
 from tests.comparison import assert_same_table
 from tests.tables import frame, in_source_order, values
 
@@ -127,6 +128,20 @@ def test_the_forecast_beats_both_baselines(folder):
     assert expected["forecast"] < 0.75 * min(expected["last_month"], expected["zero"])
 
 
+def test_the_forecast_covers_six_months_and_logs_its_back_test(spark, folder_of, tmp_path):
+    used = [{"material": "M", "required_qty": "48", "requirement_date": "15/04/2025"}]
+    folder = folder_of(reservations=used)
+    result = queries.demand_forecast(spark, folder.path, location=str(tmp_path))
+    assert [(day.month, *rest) for _, day, *rest in values(result)] == [
+        (3, "test", 0, 0),
+        (4, "test", 48, 0),
+        (5, "test", 0, 0),
+        *[(month, "future", None, 2) for month in (6, 7, 8)],
+    ]
+    logged = read_run_log(spark, str(tmp_path)).where("event = 'back_test'")
+    assert values(logged, "subject") == ["forecast", "last_month", "zero"]
+
+
 def test_the_back_test_does_not_see_its_own_months(folder):
     series = demand_series(folder.reservations, RUN_DATE)
     ninefold_later = F.expr("transform(series, (q, i) -> if(i < 21, q, 9 * q))")

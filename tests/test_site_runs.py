@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stockwright import InputFolder, buy_lines, run_sites, validate
 from stockwright.layouts import ERP_EXTRACTS, LIST_ROLES
-from stockwright.plans.queries import validation_warnings
+from stockwright.plans.queries import folder_purchase_runs, validation_warnings
 from stockwright.settings import REPORT_SETTINGS
 from stockwright.sinks.load_file import publish_load_file
 from stockwright.sinks.run_log import read_run_log
@@ -116,3 +116,19 @@ def test_the_daily_job_reads_workbooks_and_csv_files(spark, runs, tmp_path):
     plan = validate(folder.plan_inputs(), REPORT_SETTINGS)
     expected = runs.plan.where("folder = 'whole'")
     assert_same_table(plan.select(COMPARED[2:]), expected.select(COMPARED[2:]))
+
+
+def test_absent_master_numbers_are_zero_even_without_a_master_row(spark, folder_of):
+    files = site(
+        "bare",
+        requisitions=workbook(["Material", "Quantity"], [], ["M", "1"], ["M", "0"], ["NA", "1"]),
+        reservations=csv_file(
+            ["Material", "Required Quantity", "Requirement Date", "Reservation", "Cost Center"],
+            ["M", "5", "03/06/2025"],
+        ),
+        materials=csv_file(["Material", "Max Stock"]),
+    )
+    (row,) = folder_purchase_runs(spark, folder_of(export_files=files).path).collect()
+    assert (row.row_no, row.master_row_no, row.demand) == (3, None, None)
+    assert (row.should_purchase, row.purchase_suggestion, row.vendor_number) == ("YES", 0, "")
+    assert (row.spot_lead_time, row.no_supplier, row.uom_review) == (True, True, False)
