@@ -7,7 +7,7 @@ from datetime import date, datetime
 import pytest
 
 from stockwright.sinks.run_log import read_run_log
-from stockwright.sources import inspection, landing, queries
+from stockwright.sources import landing, queries
 from tests.export_files import csv_file, raw_workbook, sheet_rows, site, workbook
 from tests.tables import values, write_tables
 
