@@ -1,7 +1,9 @@
-"""A join for the few places where both sides can have many rows of one key."""
+"""Joins for the few places where both sides can have many rows of one key."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,22 +13,51 @@ from stockwright.session import shuffle_partitions
 TILE_ROWS = 256
 
 
+def _tile_counts(rows: DataFrame, keys: list[str], tile_rows: int) -> DataFrame:
+    return rows.groupBy(*keys).agg(F.ceil(F.count("*") / tile_rows).alias("_tiles"))
+
+
+def _dealt(rows: DataFrame, tiles: DataFrame, keys: list[str]) -> DataFrame:
+    tile = F.pmod(F.xxhash64(*rows.columns), F.col("_tiles"))
+    return lookup(rows, tiles, keys, "inner").withColumn("_tile", tile)
+
+
+def _meet(left: DataFrame, right: DataFrame, place: list[str]) -> DataFrame:
+    tasks = shuffle_partitions(left)
+    return left.repartition(tasks, *place).join(right.repartition(tasks, *place), place)
+
+
 def tiled_join(
-    left: DataFrame, right: DataFrame, key: str, tile_rows: int = TILE_ROWS
+    left: DataFrame, right: DataFrame, keys: str | Sequence[str], tile_rows: int = TILE_ROWS
 ) -> DataFrame:
-    """The whole inner join on ``key``, with the matches of a large key spread over many tasks.
+    """The whole inner join on ``keys``, with the matches of a large key spread over many tasks.
 
     Such a join can be small going in and large coming out, which adaptive execution cannot
     foresee. Each key's right rows are dealt into tiles of about ``tile_rows``, and each left row
     visits every tile of its key.
     """
-    tiles = right.groupBy(key).agg(F.ceil(F.count("*") / tile_rows).alias("_tiles"))
-    dealt = lookup(right, tiles, key, "inner").withColumn(
-        "_tile", F.pmod(F.xxhash64(*right.columns), F.col("_tiles"))
-    )
-    visiting = lookup(left, tiles, key, "inner").withColumn(
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    tiles = _tile_counts(right, keys, tile_rows)
+    visiting = lookup(left, tiles, keys, "inner").withColumn(
         "_tile", F.explode(F.sequence(F.lit(0), F.col("_tiles") - 1))
     )
-    tasks = shuffle_partitions(left)
-    visiting, dealt = [s.drop("_tiles").repartition(tasks, key, "_tile") for s in (visiting, dealt)]
-    return visiting.join(dealt, [key, "_tile"]).drop("_tile")
+    dealt = _dealt(right, tiles, keys)
+    return _meet(visiting.drop("_tiles"), dealt.drop("_tiles"), [*keys, "_tile"]).drop("_tile")
+
+
+def tiled_pairs(rows: DataFrame, key: str, member: str, tile_rows: int = TILE_ROWS) -> DataFrame:
+    """Each two members of one ``key`` once, as ``low`` and ``high``, spread as in ``tiled_join``.
+
+    A member must not be listed twice under a key. Only tiles ``i <= j`` meet, so no pair of tiles
+    is joined in both orders.
+    """
+    rows = rows.select(key, member)
+    dealt = _dealt(rows, _tile_counts(rows, [key], tile_rows), [key])
+    left = dealt.selectExpr(
+        key, f"{member} AS _a", "_tile AS _i", "explode(sequence(_tile, _tiles - 1)) AS _j"
+    )
+    right = dealt.selectExpr(
+        key, f"{member} AS _b", "explode(sequence(0, _tile)) AS _i", "_tile AS _j"
+    )
+    pairs = _meet(left, right, [key, "_i", "_j"]).where("_i < _j OR _a < _b")
+    return pairs.selectExpr(key, "least(_a, _b) AS low", "greatest(_a, _b) AS high")

@@ -31,6 +31,15 @@ def new_work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def temporary_folder(spark: SparkSession, purpose: str) -> str:
+    """A new, empty shared folder, which is removed when the application ends."""
+    folder = new_work_folder(spark, purpose)
+    file_system, own_folder = locate(spark, folder)
+    file_system.mkdirs(own_folder)
+    file_system.deleteOnExit(own_folder)
+    return folder
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and keep them, partitions included, in the shared folder."""
     shared_folder(rows.sparkSession)
@@ -51,8 +60,4 @@ def staged(rows: DataFrame, purpose: str, *partition_by: str) -> DataFrame:
 
     The table gets a new folder of its own, which is removed when the application ends.
     """
-    folder = new_work_folder(rows.sparkSession, purpose)
-    table = write_table(rows, folder, *partition_by)
-    file_system, own_folder = locate(rows.sparkSession, folder)
-    file_system.deleteOnExit(own_folder)
-    return table
+    return write_table(rows, f"{temporary_folder(rows.sparkSession, purpose)}/rows", *partition_by)
