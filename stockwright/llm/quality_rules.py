@@ -32,6 +32,7 @@ class QualityLimits:
         min_words: The fewest words.
         mean_word_length: The lowest and highest mean number of characters in a word.
         repeat_words: Words in five-word windows that occur more than once, of all words.
+        stutter: Words that equal the word before them, of all words.
         symbols: Characters of ``#*$%&|<>``, of the number of words.
         duplicate_line_chars: Characters in lines that repeat an earlier one, of all characters.
         capitals: Upper-case letters, of the characters in words.
@@ -41,6 +42,7 @@ class QualityLimits:
     min_words: int = 10
     mean_word_length: tuple[int, int] = (2, 20)
     repeat_words: int = 20
+    stutter: int = 30
     symbols: int = 10
     duplicate_line_chars: int = 30
     capitals: int = 35
@@ -126,7 +128,9 @@ def _prose_rules(
     )
     capitals = F.regexp_count(text, F.lit(r"\p{Lu}"))
     letterless = F.size(F.filter(words, lambda word: ~word.rlike(r"\p{L}")))
+    echoes = F.size(F.filter(words, lambda word, i: word == F.get(words, i - 1)))
     return {
+        "stutter": exceeds(echoes, limits.stutter, n_words),
         "symbols": exceeds(measures["n_symbols"], limits.symbols, n_words),
         "word_length": ~word_chars.between(shortest * n_words, longest * n_words),
         "duplicate_lines": exceeds(repeated_chars, limits.duplicate_line_chars, F.length(text)),
