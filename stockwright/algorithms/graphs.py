@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockwright.algorithms.lookups import lookup
+from stockwright.algorithms.tiles import tiled_join
 from stockwright.storage.workspace import staged
 
 
@@ -92,21 +93,22 @@ def shortest_chains(steps: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     ``hops`` is the length of the shortest chain, and ``factor`` the smallest product of the steps'
     positive factors among the chains that short. Each pass doubles the length that is covered.
     """
-    ends = [*keys, "source", "target"]
+    ends, figures = [*keys, "source", "target"], ["hops", "factor"]
     leads_elsewhere = F.col("source") != F.col("target")
     chains = steps.where(leads_elsewhere).select(*ends, F.lit(1).alias("hops"), "factor")
     chains = heads = staged(chains, "chains")
     covered = 1
     while not heads.isEmpty():
-        heads = heads.withColumnRenamed("target", "via")
-        tails = chains.toDF(*keys, "via", "target", "tail_hops", "tail_factor")
-        joined = lookup(heads, tails, [*keys, "via"], "inner").select(
+        heads = heads.withColumn("via", F.struct(*keys, F.col("target").alias("node")))
+        tails = chains.select(F.struct(*keys, F.col("source").alias("node")), "target", *figures)
+        tails = tails.toDF("via", "target", "tail_hops", "tail_factor")
+        joined = tiled_join(heads.drop("target"), tails, "via").select(
             *ends, F.col("hops") + F.col("tail_hops"), F.col("factor") * F.col("tail_factor")
         )
         best = (
             chains.union(joined.where(leads_elsewhere))
             .groupBy(*ends)
-            .agg(F.min(F.struct("hops", "factor")).alias("best"))
+            .agg(F.min(F.struct(*figures)).alias("best"))
         )
         chains = staged(best.select(*ends, "best.*"), "chains")
         covered *= 2

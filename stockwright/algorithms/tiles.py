@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,13 +11,14 @@ from stockwright.session import shuffle_partitions
 TILE_ROWS = 256
 
 
-def _tile_counts(rows: DataFrame, keys: list[str], tile_rows: int) -> DataFrame:
-    return rows.groupBy(*keys).agg(F.ceil(F.count("*") / tile_rows).alias("_tiles"))
+def _tile_counts(rows: DataFrame, key: str, tile_rows: int, min_rows: int = 1) -> DataFrame:
+    counts = rows.groupBy(key).agg(F.count("*").alias("_rows")).where(F.col("_rows") >= min_rows)
+    return counts.select(key, F.ceil(F.col("_rows") / tile_rows).alias("_tiles"))
 
 
-def _dealt(rows: DataFrame, tiles: DataFrame, keys: list[str]) -> DataFrame:
+def _dealt(rows: DataFrame, tiles: DataFrame, key: str) -> DataFrame:
     tile = F.pmod(F.xxhash64(*rows.columns), F.col("_tiles"))
-    return lookup(rows, tiles, keys, "inner").withColumn("_tile", tile)
+    return lookup(rows, tiles, key, "inner").withColumn("_tile", tile)
 
 
 def _meet(left: DataFrame, right: DataFrame, place: list[str]) -> DataFrame:
@@ -28,21 +27,20 @@ def _meet(left: DataFrame, right: DataFrame, place: list[str]) -> DataFrame:
 
 
 def tiled_join(
-    left: DataFrame, right: DataFrame, keys: str | Sequence[str], tile_rows: int = TILE_ROWS
+    left: DataFrame, right: DataFrame, key: str, tile_rows: int = TILE_ROWS
 ) -> DataFrame:
-    """The whole inner join on ``keys``, with the matches of a large key spread over many tasks.
+    """The whole inner join on ``key``, with the matches of a large key spread over many tasks.
 
     Such a join can be small going in and large coming out, which adaptive execution cannot
     foresee. Each key's right rows are dealt into tiles of about ``tile_rows``, and each left row
     visits every tile of its key.
     """
-    keys = [keys] if isinstance(keys, str) else list(keys)
-    tiles = _tile_counts(right, keys, tile_rows)
-    visiting = lookup(left, tiles, keys, "inner").withColumn(
+    tiles = _tile_counts(right, key, tile_rows)
+    visiting = lookup(left, tiles, key, "inner").withColumn(
         "_tile", F.explode(F.sequence(F.lit(0), F.col("_tiles") - 1))
     )
-    dealt = _dealt(right, tiles, keys)
-    return _meet(visiting.drop("_tiles"), dealt.drop("_tiles"), [*keys, "_tile"]).drop("_tile")
+    dealt = _dealt(right, tiles, key)
+    return _meet(visiting.drop("_tiles"), dealt.drop("_tiles"), [key, "_tile"]).drop("_tile")
 
 
 def tiled_pairs(rows: DataFrame, key: str, member: str, tile_rows: int = TILE_ROWS) -> DataFrame:
@@ -52,7 +50,7 @@ def tiled_pairs(rows: DataFrame, key: str, member: str, tile_rows: int = TILE_RO
     is joined in both orders.
     """
     rows = rows.select(key, member)
-    dealt = _dealt(rows, _tile_counts(rows, [key], tile_rows), [key])
+    dealt = _dealt(rows, _tile_counts(rows, key, tile_rows, min_rows=2), key)
     left = dealt.selectExpr(
         key, f"{member} AS _a", "_tile AS _i", "explode(sequence(_tile, _tiles - 1)) AS _j"
     )

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockwright.algorithms.lookups import lookup
-from stockwright.algorithms.tiles import tiled_join
+from stockwright.algorithms.tiles import tiled_pairs
 from stockwright.storage.workspace import checkpoint, staged
 
 MIN_BASKETS = 3
@@ -37,12 +37,8 @@ def _meetings(placed: DataFrame, materials: DataFrame) -> DataFrame:
     with_cuts = lookup(placed, materials.select("material", "cut"), "material", "inner")
     below_cut = with_cuts.where(F.col("place") < F.col("cut"))
     kept = checkpoint(below_cut.select("place.basket", "material"))
-    met = (
-        tiled_join(kept.toDF("basket", "material_a"), kept.toDF("basket", "material_b"), "basket")
-        .where(F.col("material_a") < F.col("material_b"))
-        .groupBy(*_PAIR)
-        .agg(F.count("*").alias("n_met"))
-    )
+    pairs = tiled_pairs(kept, "basket", "material").toDF("basket", *_PAIR)
+    met = pairs.groupBy(*_PAIR).agg(F.count("*").alias("n_met"))
     for side in "ab":
         names = [f"{name}_{side}" for name in materials.columns]
         met = lookup(met, materials.toDF(*names), f"material_{side}")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from stockwright.algorithms.graphs import with_components
 from stockwright.algorithms.lookups import first_rows, lookup
 from stockwright.algorithms.similarity import connecting_links, similar_between, similar_within
-from stockwright.algorithms.tiles import tiled_join
+from stockwright.algorithms.tiles import tiled_join, tiled_pairs
 from stockwright.functions.numbers import quantity_total
 from stockwright.functions.text import words
 from stockwright.operators.profiles import join_stock
@@ -53,19 +53,15 @@ def similar_material_pairs(master: DataFrame) -> DataFrame:
     codes share a description, ``duplicate_groups`` gives the same finding in one row per code.
     """
     members = _material_wordings(master)
-    sets = members.groupBy("wording").count()
-    repeated = sets.where(F.col("count") > 1).select("wording", "wording", F.lit(1.0))
-    links = similar_within(sets).union(repeated)
-    one_end = lookup(members.toDF("one", "left"), links, "left", "inner")
-    return (
-        tiled_join(one_end, members.toDF("other", "right"), "right")
-        .where((F.col("left") != F.col("right")) | (F.col("one") < F.col("other")))
-        .select(
-            F.least("one", "other").alias("material_a"),
-            F.greatest("one", "other").alias("material_b"),
-            "similarity",
-        )
+    links = checkpoint(similar_within(members.select("wording").distinct()))
+    one_end = tiled_join(links, members.toDF("one", "left"), "left")
+    alike = tiled_join(one_end, members.toDF("other", "right"), "right").select(
+        F.least("one", "other").alias("material_a"),
+        F.greatest("one", "other").alias("material_b"),
+        "similarity",
     )
+    equal = tiled_pairs(members, "wording", "material")
+    return alike.union(equal.select("low", "high", F.lit(1.0)))
 
 
 def duplicate_groups(master: DataFrame, stock: DataFrame) -> DataFrame:

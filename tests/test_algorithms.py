@@ -6,7 +6,7 @@ import itertools
 import math
 import random
 import statistics
-from collections import defaultdict
+from collections import Counter, defaultdict
 from fractions import Fraction
 
 import pytest
@@ -18,7 +18,7 @@ from stockwright.algorithms.lookups import describe_keys
 from stockwright.algorithms.medians import exact_medians
 from stockwright.algorithms.ordering import SLICE, GroupOrder, number_rows
 from stockwright.algorithms.similarity import connecting_links, similar_between, similar_within
-from stockwright.algorithms.tiles import tiled_join
+from stockwright.algorithms.tiles import tiled_join, tiled_pairs
 from stockwright.demand.baskets import requested_together
 from stockwright.sourcing.consolidation import consolidate_suppliers
 from tests.tables import frame, values
@@ -68,6 +68,17 @@ def test_a_tiled_join_is_the_whole_join(spread, rng):
     assert values(joined, "a", "b") == [(a, b) for k, a in left for j, b in right if k and k == j]
 
 
+def test_the_pairs_of_a_hub_come_once_each_from_even_tasks(spread):
+    members = spread.range(330).selectExpr("if(id < 300, 0, id div 3) AS key", "id")
+    pairs = tiled_pairs(members, "key", "id", 16).withColumn("task", F.spark_partition_id())
+    found = values(pairs, "low", "high", "task")
+    groups = [range(300), *[range(first, first + 3) for first in range(300, 330, 3)]]
+    assert [row[:2] for row in found] == [
+        pair for own in groups for pair in itertools.combinations(own, 2)
+    ]
+    assert max(Counter(task for *_, task in found).values()) < 0.3 * len(found)
+
+
 def test_exact_medians(spread, rng):
     rows = [(rng.choice(SKEWED_KEYS), float(rng.randint(1, 40))) for _ in range(301)]
     groups = {key: [value for k, value in rows if k == key] for key, _ in rows}
