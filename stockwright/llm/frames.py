@@ -60,6 +60,14 @@ def with_findings(docs: DataFrame, findings: DataFrame) -> DataFrame:
     return lookup(keyed, findings, key).drop(key)
 
 
+def broadcast_if_few(keys: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
+    """Mark a staged table of fixed-width ``keys`` for broadcast, if it has at most ``max_rows``.
+
+    That spares the texts a shuffle. More keys than that are joined in the ordinary way.
+    """
+    return F.broadcast(keys) if keys.count() <= max_rows else keys
+
+
 def bounded_sample(rows: DataFrame, max_rows: int, by: Sequence[str]) -> DataFrame:
     """At most ``max_rows`` rows, chosen by a hash of the columns ``by`` and not by partitioning."""
     draw = F.pmod(F.xxhash64(*by), F.lit(1 << 52)) / (1 << 52)

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -34,6 +34,7 @@ from stockwright.algorithms.tiles import tiled_pairs
 from stockwright.llm import text_arrays as arrays
 from stockwright.llm.frames import (
     KEY_FIELD,
+    broadcast_if_few,
     document_key,
     keyed_texts,
     settled,
@@ -175,46 +176,53 @@ def _with_prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
-def _prefix_entries(sets: DataFrame, *columns: str) -> DataFrame:
-    return sets.select(*columns, F.expr("explode(slice(shingles, 1, prefix_length)) AS shingle"))
+def _hubs(sets: DataFrame) -> DataFrame:
+    """Each set's ``prefix``, and as its ``hub`` the shingle in it that most prefixes have."""
+    prefixes = sets.selectExpr("set_id", "size", "matches", "slice(shingles, 1, prefix_length) prefix")
+    entries = prefixes.select("set_id", F.explode("prefix").alias("shingle"))
+    popularity = entries.groupBy("shingle").count().where("count > 1")
+    hub = F.max(F.struct("count", "shingle"))["shingle"].alias("hub")
+    hubs = lookup(entries, popularity, "shingle", "inner").groupBy("set_id").agg(hub)
+    return prefixes.join(hubs, "set_id")
 
 
-def _with_hubs(sets: DataFrame) -> DataFrame:
-    """Give each set the prefix shingle that most prefixes have. Near copies pick the same one."""
-    entries = _prefix_entries(sets, "set_id")
-    popularity = entries.groupBy("shingle").count().where("count > 1")
-    hubs = lookup(entries, popularity, "shingle", "inner").groupBy("set_id")
-    return sets.join(hubs.agg(F.max(F.struct("count", "shingle"))["shingle"].alias("hub")), "set_id")
+def _in_cells(hubs: DataFrame, component: Column) -> DataFrame:
+    """A ``cell`` holds the sets of one hub that are in the same known component, or in none."""
+    return hubs.withColumn("cell", F.struct("hub", component.cast("bigint").alias("component")))
 
 
-def _tiles(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Deal the sets of each ``cell`` into tiles of bounded size, one row per tile."""
-    load = F.greatest(
-        F.count("*") / similarity.tile_sets, F.sum("size") / similarity.tile_shingles
-    )
-    cells = sets.groupBy("cell").agg(F.ceil(load).alias("tiles"))
+def _seats(cells: DataFrame, similarity: Similarity) -> DataFrame:
+    """Deal the sets of each cell over enough ``tiles`` to bound the size of each ``tile``."""
+    load = F.greatest(F.count("*") / similarity.tile_sets, F.sum("size") / similarity.tile_shingles)
+    sizes = cells.groupBy("cell").agg(F.ceil(load).alias("tiles"))
+    seats = lookup(cells.select("set_id", "cell"), sizes, "cell", "inner")
+    return seats.withColumn("tile", F.pmod(F.xxhash64("set_id"), F.col("tiles")))
+
+
+def _tiles(sets: DataFrame, seats: DataFrame) -> DataFrame:
+    """One row per tile, with its sets as ``members``."""
     member = F.struct("set_id", "copies", "size", "matches", "prefix_length", "shingles")
-    return (
-        lookup(sets, cells, "cell", "inner")
-        .groupBy("cell", "tiles", F.pmod(F.xxhash64("set_id"), F.col("tiles")).alias("tile"))
-        .agg(F.collect_list(member).alias("members"))
-    )
+    seated = sets.join(seats, "set_id").groupBy("cell", "tile")
+    return settled(seated.agg(F.collect_list(member).alias("members")), "tiles")
 
 
-def _cell_pairs(sets: DataFrame) -> DataFrame:
-    """The ``low`` and ``high`` cells that may hold a candidate pair that is not yet connected."""
-    entries = _prefix_entries(sets, "cell", "matches").groupBy("shingle", "cell")
+def _meetings(cells: DataFrame, tiles: DataFrame) -> DataFrame:
+    """The pairs of different tiles that may hold a candidate pair that is not yet connected."""
+    entries = cells.withColumn("shingle", F.explode("prefix")).groupBy("shingle", "cell")
     entries = entries.agg(F.struct("cell", F.min("matches").alias("matches")).alias("entry"))
     neighbours = (
-        tiled_pairs(entries, "shingle", "entry")
+        tiled_pairs(settled(entries, "cell-prefixes"), "shingle", "entry")
         .selectExpr("low.cell low", "high.cell high", "least(low.matches, high.matches) matches")
         .groupBy("low", "high")
         .agg((F.count("*") >= F.min("matches")).alias("enough"))
         .where("enough")
     )
-    themselves = sets.selectExpr("cell AS low", "cell AS high").distinct()
-    pairs = neighbours.select("low", "high").union(themselves)
-    return pairs.where("nvl(low.component != high.component, true)")
+    themselves = tiles.where("tile > 0").selectExpr("cell AS low", "cell AS high").distinct()
+    pairs = neighbours.drop("enough").union(themselves)
+    pairs = pairs.where("nvl(low.component != high.component, true)")
+    for side in ("low", "high"):
+        pairs = lookup(pairs, tiles["cell", "tile"].toDF(side, f"{side}_tile"), side, "inner")
+    return pairs.where("low != high OR low_tile < high_tile")
 
 
 class _Tile(NamedTuple):
@@ -258,14 +266,14 @@ def _overlaps(left: _Tile, in_left: np.ndarray, right: _Tile, in_right: np.ndarr
     return shared
 
 
-def _linked(left: _Tile, right: _Tile, same_tile: bool, percent: int) -> tuple[np.ndarray, ...]:
+def _linked(left: _Tile, right: _Tile, percent: int) -> tuple[np.ndarray, ...]:
     """The places in their tiles of the pairs that pass the filters and then the verification."""
     smaller = np.minimum.outer(left.sizes, right.sizes)
     larger = np.maximum.outer(left.sizes, right.sizes)
     in_prefixes = _overlaps(left, left.in_prefix, right, right.in_prefix)
     candidates = in_prefixes >= np.minimum.outer(left.matches, right.matches)
     candidates &= 100 * smaller >= percent * larger
-    if same_tile:
+    if left is right:
         candidates &= np.less.outer(left.ids, right.ids)
     in_left, in_right = candidates.any(axis=1)[left.owners], candidates.any(axis=0)[right.owners]
     shared = _overlaps(left, in_left, right, in_right)
@@ -285,9 +293,10 @@ def _roots(count: int, ends: np.ndarray, other_ends: np.ndarray) -> np.ndarray:
 def _verify(percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         forests = []
-        for ours, theirs, same_tile in zip(*batch.columns):
-            left, right = _Tile.of(ours.values), _Tile.of(theirs.values)
-            rows, columns = _linked(left, right, same_tile.as_py(), percent)
+        for ours, theirs in zip(*batch.columns):
+            left = _Tile.of(ours.values)
+            right = _Tile.of(theirs.values) if theirs.is_valid else left
+            rows, columns = _linked(left, right, percent)
             ids, ends = np.unique(np.r_[left.ids[rows], right.ids[columns]], return_inverse=True)
             links = np.bincount(ends, np.r_[right.copies[columns], left.copies[rows]])
             roots = _roots(len(ids), ends, np.roll(ends, len(rows)))
@@ -296,43 +305,38 @@ def _verify(percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
 
 
 def _forests(meetings: DataFrame, tiles: DataFrame, similarity: Similarity) -> DataFrame:
-    """Per meeting of two tiles and linked set: a ``root`` that it reaches, and its ``links``."""
-    tiles = tiles.select("cell", "tile", "members")
+    """Verify each tile against itself and those that it meets.
+
+    Each time, a linked set gets a row with a ``root`` that it reaches and its number of ``links``.
+    """
+    meetings = settled(meetings.repartition(shuffle_partitions(meetings)), "meetings")
     for side in ("low", "high"):
         named = tiles.toDF(side, f"{side}_tile", f"{side}_members")
         meetings = lookup(meetings, named, [side, f"{side}_tile"], "inner")
-    loaded = meetings.selectExpr("low_members", "high_members", "low = high AND low_tile = high_tile")
+    alone = tiles.where("cell.component IS NULL").selectExpr("members", "NULL AS others")
+    loaded = alone.union(meetings.select("low_members", "high_members"))
     verify = partial(_verify, similarity.percent)
     return settled(loaded.mapInArrow(verify, "set_id bigint, root bigint, links bigint"), "forests")
 
 
-def _in_cells(sets: DataFrame, component: Column) -> DataFrame:
-    return sets.withColumn("cell", F.struct("hub", component.cast("bigint").alias("component")))
-
-
-def _connect_crowds(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Some links within hubs of several tiles, from one meeting per tile, as in a binary tree."""
-    tiles = _tiles(_in_cells(sets, F.lit(None)), similarity).where("tiles > 1")
-    meetings = tiles.selectExpr("cell low", "tile div 2 low_tile", "cell high", "tile high_tile")
-    return _forests(meetings.repartition(shuffle_partitions(sets)), tiles, similarity)
-
-
 def _link_sets(sets: DataFrame, similarity: Similarity, count_links: bool) -> DataFrame:
-    """The forests of all meetings. Without ``count_links``, sets known to be connected skip theirs."""
-    known = None if count_links else _connect_crowds(sets, similarity)
-    if known is None or known.isEmpty():
-        sets = _in_cells(sets, F.lit(None))
-    else:
-        connected = known.select("set_id").distinct()
-        labels = with_components(connected, "set_id", known.select("set_id", "root"))
-        sets = settled(_in_cells(lookup(sets, labels, "set_id"), F.col("component")), "cells")
-    tiles = settled(_tiles(sets, similarity), "tiles")
-    meetings = _cell_pairs(sets)
-    for side in ("low", "high"):
-        numbers = tiles.select("cell", "tile").toDF(side, f"{side}_tile")
-        meetings = lookup(meetings, numbers, side, "inner")
-    found = _forests(meetings.repartition(shuffle_partitions(sets)), tiles, similarity)
-    return found if known is None else found.union(known)
+    """The forests of all tiles and meetings.
+
+    Without ``count_links``, the tiles of a crowded hub first meet as in a binary tree. The sets that
+    this connects need not meet again, so a large group of near copies costs about linear work.
+    """
+    hubs = settled(_hubs(sets), "hubs")
+    cells, forests = _in_cells(hubs, F.lit(None)), []
+    crowded = _seats(cells, similarity).where("tiles > 2")
+    if not count_links and not crowded.isEmpty():
+        tiles = _tiles(sets, crowded)
+        tree = tiles.selectExpr("cell low", "tile div 2 low_tile", "cell high", "tile high_tile")
+        forests.append(_forests(tree.where("high_tile > 0"), tiles, similarity))
+        links = forests[0].select("set_id", "root")
+        known = settled(with_components(links.select("set_id").distinct(), "set_id", links), "known")
+        cells = _in_cells(hubs.join(known, "set_id", "left"), F.col("component"))
+    tiles = _tiles(sets, _seats(cells, similarity))
+    return reduce(DataFrame.union, forests, _forests(_meetings(cells, tiles), tiles, similarity))
 
 
 def _groups(docs: DataFrame, similarity: Similarity, count_links: bool) -> DataFrame:
@@ -345,7 +349,7 @@ def _groups(docs: DataFrame, similarity: Similarity, count_links: bool) -> DataF
     classes = members.groupBy("digest").agg(F.count("*").alias("copies"), F.min(rank).alias("rank"))
     classes = settled(classes, "classes")
 
-    passed = settled(_screened(profiles), "screened")
+    passed = broadcast_if_few(settled(_screened(profiles), "screened"))
     texts = lookup(texts.select("key.doc_id", "text"), passed, "doc_id", "semi")
     schema = "digest binary, shingles array<bigint>, size bigint, least_overlap bigint"
     sets = arrays.map_slices(texts, partial(_whole_sets, similarity), schema)
@@ -353,7 +357,7 @@ def _groups(docs: DataFrame, similarity: Similarity, count_links: bool) -> DataF
     sets = settled(sets.withColumn("set_id", F.monotonically_increasing_id()), "sets")
 
     prefixed = settled(_with_prefixes(sets, similarity), "prefixes")
-    forests = _link_sets(settled(_with_hubs(prefixed), "hubs"), similarity, count_links)
+    forests = _link_sets(prefixed, similarity, count_links)
 
     linked = forests.groupBy("set_id").agg(F.sum("links").alias("links"))
     linked = with_components(linked, "set_id", forests.select("set_id", "root"))
