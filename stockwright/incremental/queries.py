@@ -39,8 +39,8 @@ def supplier_item_history(
     (latest,) = rows.agg(F.max("loaded_at").cast("string")).first()
     is_latest = F.col("loaded_at") == F.lit(latest).cast("timestamp_ntz")
     history = SupplierTermsHistory(spark, location)
-    history.merge(rows.where(~is_latest), f"before {latest}")
-    history.merge(rows.where(is_latest), f"at {latest}")
+    history.merge(rows.where(~is_latest), "history")
+    history.merge(rows.where(is_latest), "update")
     return history.versions()
 
 

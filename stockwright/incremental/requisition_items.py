@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockwright.operators.validation import is_nonpositive
-from stockwright.storage.stored_table import StoredTable
+from stockwright.storage.stored_table import StoredTable, content_digest
 from stockwright.storage.workspace import staged
 
 _KEY = ("req_number", "req_item", "unkeyed_seq")
@@ -29,16 +29,23 @@ class RequisitionItems:
         self._table = StoredTable(spark, path, _SCHEMA, _KEY)
 
     def merge(self, requisitions: DataFrame, batch: str) -> None:
-        """Insert, update and cancel items. Batches may come in any order, and more than once."""
+        """Insert, update and cancel items. Batches may come in any order, and more than once.
+
+        A row with the time and the ``row_seq`` of the stored one is a correction, and replaces it.
+        """
+        if batch in self._table.batches():
+            return
         unkeyed = F.col("req_number").isNull() | F.col("req_item").isNull()
         arrivals = (
             requisitions.withColumn("unkeyed_seq", F.when(unkeyed, F.col("row_seq")))
             .withColumn("first_loaded_at", F.col("loaded_at"))
             .select(self._table.schema.names)
         )
-        winner = F.max_by(F.struct(*_VALUES), F.struct("loaded_at", "row_seq"))
+        stored = self._table.read(matching=arrivals.select(*_KEY))
+        winner = F.max_by(F.struct(*_VALUES), F.struct("loaded_at", "row_seq", "is_new"))
         merged = (
-            arrivals.union(self._table.read(matching=arrivals.select(*_KEY)))
+            arrivals.withColumn("is_new", F.lit(True))
+            .union(stored.withColumn("is_new", F.lit(False)))
             .groupBy(*_KEY)
             .agg(winner.alias("winner"), F.min("first_loaded_at").alias("first_loaded_at"))
         )
@@ -47,13 +54,14 @@ class RequisitionItems:
     def backfill(self, requisitions: DataFrame) -> None:
         """Load a history in one batch per calendar quarter.
 
-        Run it again to resume after a stop. A quarter is skipped unless it has gained rows.
+        Run it again to resume after a stop. A quarter is skipped only if none of its rows changed.
         """
         quarter = F.concat_ws("-Q", F.year("loaded_at"), F.quarter("loaded_at"))
         rows = requisitions.select("req_number", "req_item", *_VALUES, quarter.alias("quarter"))
         rows = staged(rows, "quarters", "quarter")
-        for name, size in sorted(rows.groupBy("quarter").count().collect()):
-            self.merge(rows.where(F.col("quarter") == name), f"{name}-{size}")
+        digests = rows.groupBy("quarter").agg(content_digest(*rows.columns))
+        for name, digest in sorted(digests.collect()):
+            self.merge(rows.where(F.col("quarter") == name), self._table.batch_for(name, digest))
 
     def current(self) -> DataFrame:
         """One row per item that has not been cancelled by a quantity of 0 or less."""

@@ -32,7 +32,7 @@ class StoredPlan:
     """The consolidated plan as a stored table. Each row also remembers what it replaced."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = StoredTable(spark, path, _SCHEMA, ITEM_KEY)
+        self._table = StoredTable(spark, path, _SCHEMA, ITEM_KEY, partition_by=["material"])
 
     def create(self, inputs: PlanInputs, day: date) -> None:
         """Store the plan as it stood at the start of ``day``, unless there is one already."""

@@ -5,58 +5,67 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockwright.algorithms.lookups import first_rows, lookup
+from stockwright.algorithms.lookups import first_rows
 from stockwright.algorithms.ordering import GroupOrder
-from stockwright.storage.stored_table import StoredTable
+from stockwright.storage.stored_table import StoredTable, content_digest
 from stockwright.storage.workspace import checkpoint
 
 _PAIR = ("material", "vendor_number")
+_SIGHTING = (*_PAIR, "valid_from")
 _TERMS = ("contract_name", "catalog_item_number", "uom_target")
 _SCHEMA = (
     "material string, vendor_number string, version_no int, contract_name string,"
     " catalog_item_number string, uom_target string,"
-    " valid_from timestamp_ntz, valid_to timestamp_ntz"
+    " valid_from timestamp_ntz, valid_to timestamp_ntz, row_seq bigint"
 )
 
 
-def _as_versions(sightings: DataFrame) -> DataFrame:
-    """Keep the sightings that change the terms, and give each its number and its end.
-
-    ``versions`` is the number of versions that a sighting stands for, itself included.
-    """
+def _with_versions(sightings: DataFrame) -> DataFrame:
+    """Give each sighting that changes the terms its ``version_no`` and its ``valid_to``."""
     order = GroupOrder(_PAIR, ["valid_from"])
     terms = F.struct(*_TERMS)
     sighting = F.struct("valid_from", terms.alias("terms"))
     seen = order.max_before(order.sliced(sightings), previous=sighting)
-    changes = checkpoint(seen.where(~terms.eqNullSafe(F.col("previous.terms"))).drop("previous"))
-    versions = order.min_after(
-        order.total_before(changes, earlier=F.col("versions")), valid_to=F.col("valid_from")
+    seen = seen.withColumn("opens", ~terms.eqNullSafe(F.col("previous.terms"))).drop("previous")
+    opens = F.col("opens")
+    counted = order.total_before(checkpoint(seen), earlier=opens.cast("int"))
+    return order.min_after(counted, next_opening=F.when(opens, F.col("valid_from"))).withColumns(
+        {
+            "version_no": F.when(opens, F.col("earlier") + 1).cast("int"),
+            "valid_to": F.when(opens, F.col("next_opening")),
+        }
     )
-    return versions.withColumn("version_no", (F.col("earlier") + F.col("versions")).cast("int"))
 
 
 class SupplierTermsHistory:
-    """A stored table with one row per version of a pair's contract, catalog item and unit."""
+    """The versions of each pair's contract, catalog item and unit, in a stored table.
+
+    The table also keeps the sightings that changed nothing, because a late row can turn one of them
+    into a version.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = StoredTable(spark, path, _SCHEMA, [*_PAIR, "version_no"])
+        self._table = StoredTable(spark, path, _SCHEMA, _SIGHTING, partition_by=_PAIR)
 
-    def merge(self, supplier_items: DataFrame, batch: str) -> None:
-        """Close and open versions by one or more updates of the list. Absence ends nothing.
+    def merge(self, supplier_items: DataFrame, topic: str) -> None:
+        """Take in rows of the list, in any order and as often as they come. Absence ends nothing.
 
-        Merge updates in the order in which they landed: a row that is not newer than its pair's
-        open version counts as merged already.
+        The pairs that they name are rebuilt, and only rows that differ are written. The work is
+        skipped if the rows are the same as in the latest merge under this ``topic``.
         """
-        columns = [*_PAIR, "valid_from", *_TERMS]
         rows = supplier_items.dropna(subset=_PAIR).withColumnRenamed("loaded_at", "valid_from")
-        sightings = first_rows(rows.select(*columns, "row_seq"), [*_PAIR, "valid_from"])
-        in_force = self._table.read(matching=rows.select(*_PAIR)).where(F.col("valid_to").isNull())
-        since = in_force.select(*_PAIR, F.col("valid_from").alias("since"))
-        is_news = F.col("since").isNull() | (F.col("valid_from") > F.col("since"))
-        news = lookup(sightings, since, _PAIR).where(is_news).select(*columns, F.lit(1))
-        standing = in_force.select(*columns, F.col("version_no").alias("versions"))
-        self._table.write(_as_versions(standing.union(news)), batch)
+        rows = rows.select(*_SIGHTING, *_TERMS, "row_seq")
+        batch = self._table.batch_for(topic, rows.agg(content_digest(*rows.columns)).first()[0])
+        if batch in self._table.batches():
+            return
+        columns = self._table.schema.names
+        stored = self._table.read(matching=rows.select(*_PAIR))
+        both = rows.withColumn("is_stored", F.lit(False)).union(
+            stored.select(*rows.columns, F.lit(True))
+        )
+        sightings = first_rows(both, _SIGHTING, F.struct("row_seq", "is_stored"))
+        self._table.write(_with_versions(sightings).select(columns).subtract(stored), batch)
 
     def versions(self) -> DataFrame:
         """All versions. Those of a pair follow each other without gap or overlap."""
-        return self._table.read()
+        return self._table.read().where(F.col("version_no").isNotNull()).drop("row_seq")

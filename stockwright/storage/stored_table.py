@@ -1,27 +1,50 @@
-"""A Parquet table that takes each named batch exactly once."""
+"""A partitioned Parquet table that takes each named batch exactly once."""
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
+from functools import cache, cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from stockwright.algorithms.lookups import last_rows, lookup
+from stockwright.storage.files import create_marker, entry_names
 from stockwright.storage.versions import Version, Versions
 
 _VERSION = "_version"
-_COMPACTED = "compacted"
+_PART = "part"
+_BUCKETS = "buckets="
+_COMPACTED = "compacted-"
+_MICROSECONDS = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+
+
+def content_digest(*columns: str) -> Column:
+    """An aggregate that changes with any value in ``columns``, but not with the order of rows."""
+    hashes = F.xxhash64(F.to_json(F.struct(*columns), {"timestampNTZFormat": _MICROSECONDS}))
+    return F.concat_ws("_", F.count("*"), F.sum(hashes.cast("decimal(20,0)")))
+
+
+def _level(version: Version) -> int:
+    """How often the rows of a version have been compacted."""
+    is_compacted = version.label.startswith(_COMPACTED)
+    return int(version.label.removeprefix(_COMPACTED)) if is_compacted else 0
 
 
 class StoredTable:
     """Rows kept between the runs of an incremental job.
 
-    A batch is published as a new version that holds only its own rows, so a write costs as much as
-    the batch and not as the table. With ``keys``, a row replaces the stored row of the same key;
-    without, rows are only added. After ``compact_after`` batches the table is rewritten as one
-    version, which bounds the small files and replaced rows that readers have to go through.
+    A batch is published as a new version that holds only its own rows, and a read opens only the
+    partitions that it asks about. With ``keys``, a row replaces the stored row of the same key;
+    without, rows are only added. Once a partition has more than ``compact_after`` versions of one
+    age, just those become one, so a row is rewritten only a logarithmic number of times.
+
+    Args:
+        partition_by: An integer expression, or columns to hash into buckets; by default the keys.
+            It must never change for a key. The table keeps the number of buckets that it starts
+            with, which is the number of tasks that its first session runs at once.
     """
 
     def __init__(
@@ -30,62 +53,105 @@ class StoredTable:
         path: str,
         schema: StructType | str,
         keys: Sequence[str] = (),
+        partition_by: Column | Sequence[str] | None = None,
         compact_after: int = 32,
     ) -> None:
         self.spark = spark
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.keys = list(keys)
+        self._partition_by = self.keys if partition_by is None else partition_by
         self._compact_after = compact_after
         self._versions = Versions(spark, path)
+        # A published version never changes, so its folder is listed once.
+        self._entries_of = cache(lambda folder: entry_names(spark, folder))
 
     def batches(self) -> list[str]:
         """The names of the batches that have been written completely, oldest first."""
-        return [v.label for v in self._versions.published() if v.label != _COMPACTED]
+        return [version.label for version in self._versions.published() if not _level(version)]
+
+    def batch_for(self, topic: str, digest: str) -> str:
+        """A batch name that is new, unless the latest batch on ``topic`` had this ``digest``."""
+        earlier = [batch for batch in self.batches() if batch.startswith(f"{topic}.")]
+        unchanged = f"{topic}.{len(earlier)}.{digest}"
+        return unchanged if unchanged in earlier else f"{topic}.{len(earlier) + 1}.{digest}"
 
     def write(self, rows: DataFrame, batch: str) -> None:
         """Upsert ``rows``, at most one per key, unless the table holds ``batch`` already."""
-        if batch == _COMPACTED:
-            raise ValueError(f"the batch name {_COMPACTED!r} is reserved")
-        if batch in self.batches():
-            return
-        self._publish(rows, batch)
-        if len(self._live()) > self._compact_after:
-            self._publish(self.read(), _COMPACTED)
-
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
+        if batch.startswith(_COMPACTED):
+            raise ValueError(f"batch names that start with {_COMPACTED!r} are reserved")
+        if batch not in self.batches():
+            self._publish(rows, batch)
+            self._compact()
+
+    def read(self, matching: DataFrame | None = None, near: DataFrame | None = None) -> DataFrame:
         """The rows as of now; later writes do not change the frame.
 
-        ``matching`` keeps only the rows that agree with one of its rows in all of its columns.
-        They must be columns that never change for a key.
+        ``near`` keeps the whole partitions that its rows would fall into. ``matching`` keeps only
+        the rows that agree with one of its rows in all of its columns, which must include those
+        that the table is partitioned by and must never change for a key.
         """
-        live = self._live()
+        live, asking = self._live(), matching if near is None else near
+        if live and asking is not None:
+            asked = {part for (part,) in asking.select(self._part).distinct().collect()}
+            live = {part: versions for part, versions in live.items() if part in asked}
+        return self._scan(live, matching)
+
+    def read_batch(self, batch: str) -> DataFrame:
+        """The rows that one batch wrote, whether or not later batches have replaced them."""
+        paths = {version.label: version.path for version in self._versions.published()}
+        return self.spark.read.schema(self.schema).parquet(paths[batch]).drop(_PART)
+
+    def obsolete(self) -> list[str]:
+        """Compacted and unfinished folders, which a retention job may clear between runs."""
+        needed = {version.path for versions in self._live().values() for version in versions}
+        # A restart may read the latest batch again.
+        needed.update([v.path for v in self._versions.published() if not _level(v)][-1:])
+        return [folder for folder in self._versions.folders() if folder not in needed]
+
+    @cached_property
+    def _part(self) -> Column:
+        if isinstance(self._partition_by, Column):
+            return F.zeroifnull(self._partition_by)
+        root = self._versions.root
+        noted = [name for name in entry_names(self.spark, root) if name.startswith(_BUCKETS)]
+        if not noted:
+            noted = [f"{_BUCKETS}{self.spark.sparkContext.defaultParallelism}"]
+            create_marker(self.spark, f"{root}/{noted[0]}")
+        buckets = int(noted[0].removeprefix(_BUCKETS))
+        return F.pmod(F.xxhash64(F.lit(0), *self._partition_by), F.lit(buckets))
+
+    def _live(self) -> dict[int, list[Version]]:
+        """The versions that make up each partition, oldest first."""
+        live: dict[int, list[Version]] = defaultdict(list)
+        for version in self._versions.published():
+            for entry in self._entries_of(version.path):
+                if entry.startswith(f"{_PART}="):
+                    part = int(entry.partition("=")[2])
+                    live[part] = [v for v in live[part] if _level(v) >= _level(version)] + [version]
+        return live
+
+    def _scan(self, live: dict[int, list[Version]], matching: DataFrame | None = None) -> DataFrame:
         if not live:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
             return self.spark.range(1).select(*nulls).where(F.lit(False))
         stored = StructType([*self.schema, StructField(_VERSION, LongType())])
-        rows = self.spark.read.schema(stored).parquet(*[version.path for version in live])
+        folders = [f"{v.path}/{_PART}={part}" for part, versions in live.items() for v in versions]
+        rows = self.spark.read.schema(stored).parquet(*folders)
         if matching is not None:
             rows = lookup(rows, matching.distinct(), matching.columns, "semi")
-        if self.keys and len(live) > 1:
+        if self.keys and len(folders) > len(live):
             rows = last_rows(rows, self.keys, _VERSION)
         return rows.select(*self.schema.names)
 
-    def read_batch(self, batch: str) -> DataFrame:
-        """The rows that one batch wrote, whether or not later batches have replaced them."""
-        paths = {version.label: version.path for version in self._versions.published()}
-        return self.spark.read.schema(self.schema).parquet(paths[batch])
-
-    def obsolete(self) -> list[str]:
-        """Compacted and unfinished folders, which a retention job may clear between runs."""
-        live = {version.path for version in self._live()}
-        return [folder for folder in self._versions.folders() if folder not in live]
-
-    def _live(self) -> list[Version]:
-        versions = self._versions.published()
-        start = max((i for i, v in enumerate(versions) if v.label == _COMPACTED), default=0)
-        return versions[start:]
+    def _compact(self, level: int = 0) -> None:
+        young = {part: [v for v in own if _level(v) <= level] for part, own in self._live().items()}
+        crowded = {part: own for part, own in young.items() if len(own) > self._compact_after}
+        if crowded:
+            self._publish(self._scan(crowded), f"{_COMPACTED}{level + 1}")
+            self._compact(level + 1)
 
     def _publish(self, rows: DataFrame, label: str) -> None:
         with self._versions.publish(label) as version:
-            number = F.lit(version.number).cast("long").alias(_VERSION)
-            rows.to(self.schema.toNullable()).select("*", number).write.parquet(version.path)
+            added = {_VERSION: F.lit(version.number).cast("long"), _PART: self._part}
+            rows = rows.to(self.schema.toNullable()).withColumns(added)
+            rows.hint("rebalance", _PART).write.partitionBy(_PART).parquet(version.path)

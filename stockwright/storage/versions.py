@@ -59,7 +59,7 @@ class Versions:
 
     def folders(self) -> list[str]:
         """Every version folder, published or not."""
-        names = entry_names(self.spark, self.root)
+        names = [name for name in entry_names(self.spark, self.root) if name[0].isdigit()]
         return [f"{self.root}/{name}" for name in names if not name.endswith(_MARKER)]
 
 

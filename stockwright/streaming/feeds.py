@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from stockwright.layouts import Extract
@@ -94,15 +94,18 @@ def revising(
     schema: str,
     keys: Sequence[str],
     location: str,
+    partition_events_by: Column | None = None,
 ) -> StreamJob:
     """Keep a result that a late event can change in hindsight.
 
     Such a result needs the past events of a key, and a hot key has too many for one entry of
     Spark's state store. They are appended to a table instead. For each batch, ``revise`` gets the
     new events, the table of all events and the result so far, and returns the rows to upsert.
+    Unless told otherwise, the events are partitioned by the ``keys`` of the result.
     """
     spark = events.sparkSession
-    history = StoredTable(spark, f"{location}/events", events.schema)
+    partition_by = keys if partition_events_by is None else partition_events_by
+    history = StoredTable(spark, f"{location}/events", events.schema, partition_by=partition_by)
     table = StoredTable(spark, f"{location}/table", schema, keys)
 
     def store(arrivals: DataFrame, batch_id: int) -> None:

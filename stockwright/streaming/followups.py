@@ -37,7 +37,9 @@ def _revise(arrivals: DataFrame, history: StoredTable, _: StoredTable) -> DataFr
         (F.min(time) - FOLLOW_UP_TIME).alias("since"), F.max(time).alias("until")
     )
     until = F.when(is_requisition, F.col("until") + FOLLOW_UP_TIME).otherwise(F.col("until"))
-    events = lookup(history.read(), spans, "material", "inner")
+    steps = F.sequence("since", F.col("until") + 2 * FOLLOW_UP_TIME, F.lit(FOLLOW_UP_TIME))
+    reached = history.read(near=spans.select(F.explode(steps).alias("loaded_at")))
+    events = lookup(reached, spans, "material", "inner")
     events = events.where(time.between(F.col("since"), until))
     timeline = GroupOrder(["material", "plant"], ["loaded_at", "is_requisition", "row_seq"])
     matched = timeline.min_after(
@@ -61,7 +63,9 @@ def follow_up_reservations(
     """Keep, for each reservation, the first requisition of its material and plant within 14 days.
 
     A reservation that nobody has followed up is stored at once with nulls, and amended later.
+    Past events lie in partitions of 14 days, and a batch reads only those within its reach.
     """
     at_a_plant = requisitions.where(F.col("plant").isNotNull())
     events = _events(reservations, False).union(_events(at_a_plant, True))
-    return revising(events, _revise, _SCHEMA, ["reservation_seq"], location)
+    period = F.floor(F.unix_date(F.to_date("loaded_at")) / FOLLOW_UP_TIME.days)
+    return revising(events, _revise, _SCHEMA, ["reservation_seq"], location, period)

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stockwright import InputFolder, RunSettings, buy_lines
+from stockwright.incremental import queries
 from stockwright.incremental.ledger import ExportLedger
 from stockwright.incremental.requisition_items import RequisitionItems
 from stockwright.incremental.stored_plan import StoredPlan
@@ -44,6 +45,28 @@ def test_a_backfill_resumes_and_picks_up_a_grown_quarter(spark, folder_of, tmp_p
     assert len(list(tmp_path.glob("items/*.published"))) == 3
 
 
+def test_a_corrected_delivery_of_equal_size_is_merged(spark, folder_of, tmp_path):
+    item = {"req_number": "A", "req_item": "10", "material": "M"}
+    for quantity in (1, 7, 1):
+        folder = folder_of(requisitions=[{**item, "requested_qty": str(quantity)}]).path
+        stored = queries.requisition_upsert(spark, folder, f"{tmp_path}/items")
+        assert values(stored, "requested_qty") == [quantity]
+
+
+def test_late_rows_and_new_pairs_give_the_history_of_a_fresh_run(spark, folder_of, tmp_path):
+    def sighting(material, contract, day):
+        pair = {"material": material, "vendor_number": "V"}
+        return {**pair, "contract_name": contract, "loaded_at": datetime(2025, 1, day)}
+
+    known = [sighting(*row) for row in [("M", "K", 1), ("M", "K", 9), ("N", "K", 1), ("N", "L", 9)]]
+    late = [sighting(*row) for row in [("M", "L", 5), ("N", "L", 5), ("O", "K", 9)]]
+    queries.supplier_item_history(spark, folder_of(supplier_item_list=known).path, f"{tmp_path}/h")
+    folder = folder_of(supplier_item_list=known + late).path
+    history = queries.supplier_item_history(spark, folder, f"{tmp_path}/h")
+    assert_same_table(history, run_sql(statement("supplier_item_history"), folder))
+    assert values(history, "material") == list("MMMNNO")
+
+
 def test_supplier_updates_can_overlap_and_repeat(spark, awkward_dir, tmp_path):
     rows = InputFolder(spark, awkward_dir).supplier_items
     history = SupplierTermsHistory(spark, str(tmp_path))

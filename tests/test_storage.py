@@ -16,7 +16,7 @@ SCHEMA = "key string, amount bigint"
 
 
 def test_upserts_replace_by_key_and_count_each_batch_once(spark, tmp_path):
-    table = StoredTable(spark, str(tmp_path), SCHEMA, ["key"], compact_after=2)
+    table = StoredTable(spark, str(tmp_path), SCHEMA, ["key"], F.lit(0), compact_after=2)
     assert values(table.read()) == []
     table.write(frame(spark, "key amount", [("a", 1), ("b", 1), (None, 1)]), "week 1/2025")
     before = table.read()
@@ -39,6 +39,31 @@ def test_a_failed_write_leaves_no_trace_in_the_table(spark, tmp_path):
     assert values(table.read(), "amount") == [0, 1, 2, 3]
 
 
+def partitions_read(rows) -> set[str]:
+    return {file.split("/")[-2] for file in rows.inputFiles()}
+
+
+def test_a_one_key_batch_reads_and_compacts_only_its_own_bucket(spark, tmp_path):
+    (tmp_path / "buckets=5").touch()
+    table = StoredTable(spark, str(tmp_path), SCHEMA, ["key"], compact_after=2)
+    table.write(spark.range(100).selectExpr("string(id) AS key", "0L AS amount"), "all")
+    for amount in (1, 2):
+        table.write(frame(spark, "key amount", [("7", amount)]), f"update {amount}")
+    one = table.read(matching=frame(spark, "key", ["7"]))
+    assert values(one) == [("7", 2)]
+    assert partitions_read(one) == {path.name for path in tmp_path.glob("*compacted*/part=*")}
+    assert (len(partitions_read(one)), len(partitions_read(table.read()))) == (1, 5)
+    assert values(table.read(), "amount") == [0] * 99 + [2]
+
+
+def test_compaction_leaves_older_rows_alone(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), SCHEMA, partition_by=F.lit(0), compact_after=1)
+    for amount in range(6):
+        table.write(frame(spark, "key amount", [("a", amount)]), str(amount))
+    assert values(table.read(), "amount") == list(range(6))
+    assert sorted(spark.read.parquet(file).count() for file in table.read().inputFiles()) == [2, 4]
+
+
 def session_like(master: str, config: dict):
     context = SimpleNamespace(master=master, getCheckpointDir=str, setCheckpointDir=str)
     return SimpleNamespace(conf=config, sparkContext=context)
