@@ -2,13 +2,22 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockwright.algorithms.ordering import GroupOrder
-from stockwright.functions.numbers import as_decimal
+from stockwright.functions.numbers import Amount
+
+
+def with_stretches(rows: DataFrame, order: GroupOrder) -> DataFrame:
+    """Lay each packed ``amount`` of the sliced ``rows`` end to end, and add its two ends."""
+    amount, start = Amount.unpack("amount"), Amount(F.col("_trillionths"), F.col("_rest"))
+    totals = order.total_before(rows, _trillionths=amount.trillionths, _rest=amount.rest)
+    ends = {"start": start.packed, "end": (start + amount).packed}
+    return totals.withColumns(ends).drop("_trillionths", "_rest")
 
 
 def allocate(demands: DataFrame, supplies: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -26,22 +35,19 @@ def allocate(demands: DataFrame, supplies: DataFrame, keys: Sequence[str]) -> Da
     queued = (
         demands.select(*keys, "place", "quantity", F.lit(False).alias("is_supply"))
         .union(supplies.select(*keys, "place", "quantity", F.lit(True)))
-        .withColumn("quantity", as_decimal("quantity"))
+        .withColumn("amount", Amount.of("quantity").packed)
     )
     queues = GroupOrder([*keys, "is_supply"], ["place"])
     queued = queues.sliced(queued)
-    stretches = queues.total_before(queued, start=F.col("quantity")).select(
-        *keys, "is_supply", "place", "start", (F.col("start") + F.col("quantity")).alias("end")
+    stretches = with_stretches(queued, queues).select(
+        *keys, "is_supply", "place", "quantity", "start", "end"
     )
-    # A last supply without a place runs from the real ones to past the end of the demands.
+    # A last supply without a place runs from the end of the real ones to infinity.
     uncovered = (
-        queued.groupBy(*keys)
-        .agg(
-            F.sum(F.when(is_supply, F.col("quantity")).otherwise(0)).alias("start"),
-            F.sum(F.when(~is_supply, F.col("quantity"))).alias("end"),
-        )
-        .where(F.col("end") > F.col("start"))
-        .withColumns({"is_supply": F.lit(True), "end": F.col("end") + 1})
+        queued.withColumn("supplied", F.when(is_supply, F.col("amount")))
+        .groupBy(*keys)
+        .agg(Amount.unpack("supplied").total().packed.alias("start"))
+        .withColumns({"is_supply": F.lit(True), "end": Amount.of(F.lit(math.inf)).packed})
     )
 
     ends = GroupOrder(keys, ["end", "is_supply"])
@@ -52,7 +58,8 @@ def allocate(demands: DataFrame, supplies: DataFrame, keys: Sequence[str]) -> Da
         next_supply=F.when(is_supply, stretch),
     )
     other = F.when(is_supply, F.col("next_demand")).otherwise(F.col("next_supply"))
-    overlap = F.col("end") - F.greatest("start", "other.start")
+    partly = (Amount.unpack("end") - Amount.unpack("other.start")).value
+    overlap = F.when(F.col("start") >= F.col("other.start"), F.col("quantity")).otherwise(partly)
     return (
         merged.withColumn("other", other)
         .where(F.col("other").isNotNull() & (overlap > 0))
@@ -60,6 +67,6 @@ def allocate(demands: DataFrame, supplies: DataFrame, keys: Sequence[str]) -> Da
             *keys,
             F.when(is_supply, F.col("other.place")).otherwise(F.col("place")).alias("demand"),
             F.when(is_supply, F.col("place")).otherwise(F.col("other.place")).alias("supply"),
-            overlap.cast("double").alias("quantity"),
+            overlap.alias("quantity"),
         )
     )

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from dataclasses import dataclass
+
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 MILLION = 1e6
 
-# Spark gives up one decimal with each addition at this precision, so there are some to spare.
-DECIMAL = "decimal(38,12)"
-_DECIMAL_LIMIT = 1e22
+# The type of a packed ``Amount``.
+AMOUNT = "struct<value: double, trillionths: decimal(38,0), rest: double>"
 
 # From this size on, every double is a whole number.
 _ALWAYS_WHOLE = 2.0**52
@@ -38,13 +39,51 @@ def quantity_total(quantity: Column | str) -> Column:
     return total(millionths) / MILLION + total(quantity - millionths / MILLION)
 
 
-def as_decimal(quantity: Column | str) -> Column:
-    """``quantity`` as a decimal, for running sums: 0.1 and 0.2 use up 0.3 with nothing short.
+@dataclass(frozen=True, eq=False)
+class Amount:
+    """A quantity in two terms, for running sums in which 0.1 and 0.2 use up 0.3 with nothing short.
 
-    Null counts as 0, and an absurd quantity as 10^22, so that one typing error stops no job.
+    Attributes:
+        trillionths: Its first twelve decimals as a whole number, which adds up exactly.
+        rest: What that number cannot hold, as a double: the further decimals, or all of a quantity
+            of 10^15 or more. So no quantity is cut or capped.
     """
-    bounded = F.greatest(F.least(or_zero(quantity), F.lit(_DECIMAL_LIMIT)), F.lit(-_DECIMAL_LIMIT))
-    return bounded.cast(DECIMAL)
+
+    trillionths: Column
+    rest: Column
+
+    @classmethod
+    def of(cls, quantity: Column | str) -> Amount:
+        """Split a double. Null counts as 0."""
+        held = F.zeroifnull(or_zero(quantity).try_cast("decimal(27,12)"))
+        scale = F.lit(10**12).cast("decimal(13,0)")
+        return cls((held * scale).cast("decimal(38,0)"), or_zero(quantity) - held.cast("double"))
+
+    @classmethod
+    def unpack(cls, name: str) -> Amount:
+        """Read a column that holds a ``packed`` amount. Null counts as 0."""
+        return cls(F.zeroifnull(f"{name}.trillionths"), or_zero(f"{name}.rest"))
+
+    @property
+    def value(self) -> Column:
+        """The nearest double. Reading it from text rounds once, where dividing rounds twice."""
+        return F.concat(self.trillionths.cast("string"), F.lit("e-12")).cast("double") + self.rest
+
+    @property
+    def packed(self) -> Column:
+        """One column that keeps both terms, and that sorts and compares by size."""
+        return F.struct(self.value, self.trillionths, self.rest).cast(AMOUNT)
+
+    def total(self, window: WindowSpec | None = None) -> Amount:
+        """The sum over a group, or over ``window``."""
+        sums = F.sum(self.trillionths), F.sum(self.rest)
+        return Amount(*[term.over(window) if window else term for term in sums])
+
+    def __add__(self, other: Amount) -> Amount:
+        return Amount(self.trillionths + other.trillionths, self.rest + other.rest)
+
+    def __sub__(self, other: Amount) -> Amount:
+        return Amount(self.trillionths - other.trillionths, self.rest - other.rest)
 
 
 def round_up(value: Column) -> Column:

@@ -8,19 +8,20 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockwright.algorithms.allocation import with_stretches
 from stockwright.algorithms.lookups import lookup
 from stockwright.algorithms.ordering import GroupOrder
-from stockwright.functions.numbers import DECIMAL, as_decimal
+from stockwright.functions.numbers import AMOUNT, Amount
 from stockwright.operators.normalize import with_material
 from stockwright.operators.summaries import reservation_measures
 from stockwright.storage.stored_table import StoredTable
 from stockwright.storage.workspace import staged
 from stockwright.streaming.feeds import StreamJob, revising, upserting
 
-# Quantities are kept as decimals, so that sums do not depend on how the stream is cut.
+# Quantities are kept exact, so that sums do not depend on how the stream is cut.
 _BALANCES = (
-    f"material string, supply {DECIMAL}, reserved {DECIMAL},"
-    f" alert struct<at struct<loaded_at timestamp_ntz, row_seq bigint>, so_far {DECIMAL}>"
+    f"material string, supply {AMOUNT}, reserved {AMOUNT},"
+    f" alert struct<at struct<loaded_at timestamp_ntz, row_seq bigint>, so_far {AMOUNT}>"
 )
 
 
@@ -38,9 +39,8 @@ def _first_overdrafts(reservations: DataFrame, supplies: DataFrame) -> DataFrame
     """Per material, the first reservation at which the running sum exceeds the supply."""
     order = GroupOrder(["material"], ["loaded_at", "row_seq"])
     rows = order.sliced(lookup(reservations, supplies, "material", "inner"))
-    so_far = F.col("earlier") + F.col("quantity")
-    over = order.total_before(rows, earlier=F.col("quantity")).where(so_far > F.col("supply"))
-    overdraft = F.struct(F.struct(*order.order).alias("at"), so_far.alias("so_far"))
+    over = with_stretches(rows, order).where(F.col("end") > F.col("supply"))
+    overdraft = F.struct(F.struct(*order.order).alias("at"), F.col("end").alias("so_far"))
     return over.groupBy("material").agg(F.min(overdraft).alias("overdraft"))
 
 
@@ -49,19 +49,20 @@ def _revise_balances(
 ) -> DataFrame:
     """Add a batch to its materials' sums, and place anew the alerts that it has unsettled."""
     earliest = F.min(F.struct("loaded_at", "row_seq")).alias("earliest")
-    news = arrivals.groupBy("material").agg(F.sum("quantity").alias("added"), earliest)
+    added = Amount.unpack("amount").total().packed.alias("added")
+    news = arrivals.groupBy("material").agg(added, earliest)
     before = stored.read(matching=arrivals.select("material")).withColumnRenamed("supply", "was")
     still_holds = (F.col("alert.at") < F.col("earliest")) & (F.col("supply") == F.col("was"))
     balances = (
         news.join(before, "material", "left")
         .join(supplies, "material", "left")
-        .withColumn("supply", F.zeroifnull("supply"))
-        .withColumn("reserved", F.zeroifnull("reserved") + F.col("added"))
+        .withColumn("supply", Amount.unpack("supply").packed)
+        .withColumn("reserved", (Amount.unpack("reserved") + Amount.unpack("added")).packed)
         .withColumn("alert", F.when(still_holds, F.col("alert")))
     )
     balances = staged(balances, "balances")
     unplaced = balances.where((F.col("reserved") > F.col("supply")) & F.col("alert").isNull())
-    found = _first_overdrafts(history.read(), unplaced.select("material", "supply"))
+    found = _first_overdrafts(history.read(near=unplaced), unplaced.select("material", "supply"))
     placed = balances.join(found, "material", "left")
     return placed.withColumn("alert", F.coalesce("alert", "overdraft"))
 
@@ -71,8 +72,8 @@ def _alerts(balances: DataFrame) -> DataFrame:
         "material",
         "alert.at.row_seq",
         "alert.at.loaded_at",
-        F.col("supply").cast("double").alias("supply_qty"),
-        F.col("alert.so_far").cast("double").alias("reserved_so_far"),
+        F.col("supply.value").alias("supply_qty"),
+        F.col("alert.so_far.value").alias("reserved_so_far"),
     )
 
 
@@ -87,10 +88,10 @@ def shortage_alerts(
     """
     on_hand = stock.select("material", F.col("unrestricted_stock").alias("quantity"))
     supply_rows = with_material(on_hand.union(orders.select("material", "open_qty")))
-    supply = F.sum(as_decimal("quantity")).alias("supply")
+    supply = Amount.of("quantity").total().packed.alias("supply")
     supplies = staged(supply_rows.groupBy("material").agg(supply), "supplies")
     counted = reservations.where(F.col("required_qty") > 0).select(
-        "material", "loaded_at", "row_seq", as_decimal("required_qty").alias("quantity")
+        "material", "loaded_at", "row_seq", Amount.of("required_qty").packed.alias("amount")
     )
     job = revising(counted, partial(_revise_balances, supplies), _BALANCES, ["material"], location)
     return replace(job, result=lambda: _alerts(job.result()))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stockwright.algorithms.allocation import allocate
 from stockwright.algorithms.lookups import describe_keys
-from stockwright.functions.numbers import or_zero, quantity_total
+from stockwright.functions.numbers import Amount, or_zero, quantity_total
 from stockwright.operators.decisions import decide
 from stockwright.operators.normalize import with_material
 from stockwright.operators.records import ITEM_KEY
@@ -62,7 +62,7 @@ def decide_by_plant(inputs: PlanInputs) -> DataFrame:
 
 def propose_transfers(positions: DataFrame) -> DataFrame:
     """Cover the largest deficits from the largest surpluses of the same material."""
-    balance = F.col("stock_qty") - F.col("reserved_qty")
+    balance = (Amount.of("stock_qty") - Amount.of("reserved_qty")).value
     largest_first = F.struct((-F.abs(balance)).alias("rank"), "plant")
     plants = positions.where(F.col("plant").isNotNull()).withColumns(
         {"place": largest_first, "quantity": F.abs(balance)}

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockwright.algorithms.allocation import allocate
-from stockwright.functions.numbers import as_decimal, or_zero, quantity_total
+from stockwright.functions.numbers import Amount, or_zero, quantity_total
 from stockwright.operators.normalize import with_material
 from stockwright.operators.profiles import join_stock
 from stockwright.operators.summaries import summarize_stock
@@ -17,29 +18,35 @@ from stockwright.operators.summaries import summarize_stock
 _ON_HAND, _DATED, _UNDATED = range(3)
 
 
-def project_stock(
-    stock: DataFrame, reservations: DataFrame, orders: DataFrame, run_date: date
+def daily_movements(
+    reservations: DataFrame, orders: DataFrame, day_of: Callable[[str], Column]
 ) -> DataFrame:
-    """Each material's stock after every day with a receipt or an issue, and its first shortage.
-
-    A movement without a date counts on the run date. Days are summed before the running total, so
-    the calendar bounds a material's rows however many movements it has.
-    """
+    """Each material's ``receipts`` and ``issues`` per ``plan_date``, as ``day_of`` sets it."""
 
     def movements(rows: DataFrame, day: str, quantity: str) -> DataFrame:
-        plan_date = F.coalesce(day, F.lit(run_date)).alias("plan_date")
-        return with_material(rows).select("material", plan_date, quantity)
+        return with_material(rows).select("material", day_of(day).alias("plan_date"), quantity)
 
     receipts = movements(orders, "delivery_date", "open_qty")
     issues = movements(reservations, "requirement_date", "required_qty")
     both = receipts.unionByName(issues, allowMissingColumns=True)
-    days = both.groupBy("material", "plan_date").agg(
+    return both.groupBy("material", "plan_date").agg(
         quantity_total("open_qty").alias("receipts"), quantity_total("required_qty").alias("issues")
     )
+
+
+def project_stock(
+    stock: DataFrame, reservations: DataFrame, orders: DataFrame, run_date: date
+) -> DataFrame:
+    """Each material's stock after every day with a receipt or an issue, and its first shortage.
+
+    A movement without a date counts on the run date. Days are summed before the running total, so
+    the calendar bounds a material's rows however many movements it has.
+    """
+    days = daily_movements(reservations, orders, lambda day: F.coalesce(day, F.lit(run_date)))
     by_day = Window.partitionBy("material").orderBy("plan_date")
     so_far = by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    change = as_decimal("receipts") - as_decimal("issues")
-    projected = (as_decimal("stock_qty") + F.sum(change).over(so_far)).cast("double")
+    change = Amount.of("receipts") - Amount.of("issues")
+    projected = (Amount.of("stock_qty") + change.total(so_far)).value
     is_short = F.col("projected_qty") < 0
     return (
         join_stock(days, stock)
