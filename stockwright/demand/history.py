@@ -25,6 +25,11 @@ def month_start(run_date: date, index: Column) -> Column:
     return F.add_months(F.lit(run_date.replace(day=1)), index - HISTORY_MONTHS)
 
 
+def month_index(run_date: date, day: str) -> Column:
+    """The month of the date column ``day``, counted from 0 at the start of the history."""
+    return (F.year(day) - run_date.year) * 12 + F.month(day) - run_date.month + HISTORY_MONTHS
+
+
 def series_sum(series: Column) -> Column:
     """The sum of an array of quantities."""
     return F.aggregate(series, F.lit(0.0), lambda so_far, quantity: so_far + quantity)
@@ -35,14 +40,12 @@ def demand_series(reservations: DataFrame, run_date: date) -> DataFrame:
 
     Only positive reservations count, and months without any are 0.
     """
-    first_month = run_date.year * 12 + run_date.month - HISTORY_MONTHS
-    index = F.year("requirement_date") * 12 + F.month("requirement_date") - first_month
     quantity = F.col("required_qty")
     counted = F.when(F.col("index").between(0, HISTORY_MONTHS - 1) & (quantity > 0), quantity)
     # A filter on the rows would be pushed below the cell readers, and read each date many times.
     months = (
         with_material(reservations)
-        .withColumn("index", index)
+        .withColumn("index", month_index(run_date, "requirement_date"))
         .groupBy("material", "index")
         .agg(quantity_total(counted).alias("quantity"))
         .where(F.col("quantity") > 0)
@@ -56,10 +59,13 @@ def demand_series(reservations: DataFrame, run_date: date) -> DataFrame:
 def with_statistics(series: DataFrame) -> DataFrame:
     """Add ``mean_demand``, the sample deviation ``sd_demand``, and ``variation``, their ratio."""
     mean = F.col("mean_demand")
-    squares = F.transform("series", lambda quantity: (quantity - mean) * (quantity - mean))
+    # Dividing by a power of two near the mean changes no digit, and keeps the squares in range.
+    scale = F.pow(2, F.floor(or_zero(F.log2(mean))))
+    deviations = F.transform("series", lambda quantity: (quantity - mean) / scale)
+    squares = F.transform(deviations, lambda deviation: deviation * deviation)
     return (
         series.withColumn("mean_demand", series_sum(F.col("series")) / HISTORY_MONTHS)
-        .withColumn("sd_demand", F.sqrt(series_sum(squares) / (HISTORY_MONTHS - 1)))
+        .withColumn("sd_demand", scale * F.sqrt(series_sum(squares) / (HISTORY_MONTHS - 1)))
         .withColumn("variation", F.try_divide("sd_demand", mean))
     )
 

@@ -1,13 +1,17 @@
 """Group materials by how they are demanded, so that planning policies can be set per segment.
 
 This is k-means. MLlib's version draws its start from each partition, so its segments change with
-the layout of the input; a planning policy needs them to stay put. Here the start comes from a
-sample of fixed size chosen by hash, and the passes over all materials add up whole numbers.
+the layout of the input; a planning policy needs them to stay put. Here the starts are drawn by
+hash, and the passes add up whole numbers. Every step is an aggregate over all materials that serves
+several starts at once, and only centres leave the executors.
 """
 
 from __future__ import annotations
 
-import numpy as np
+import json
+import logging
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,13 +22,15 @@ from stockwright.storage.workspace import checkpoint
 FEATURES = ("log_demand", "active_share", "variation")
 
 _SCALED = tuple(f"scaled_{name}" for name in FEATURES)
-_START_SAMPLE = 1000
-_STARTS = 20
-_MAX_PASSES = 20
+_STARTS = 12
 
 # Passes end when no centre moves by more than this many standard deviations.
 _SETTLED = 0.05
 
+Centres = list[list[float]]
+
+_console = logging.getLogger(__name__)
+
 
 def demand_features(series: DataFrame) -> DataFrame:
     """How much, how often and how steadily each material is demanded."""
@@ -46,60 +52,70 @@ def _standardized(features: DataFrame) -> DataFrame:
     return features.withColumns(dict(zip(_SCALED, scaled)))
 
 
-def _starting_centres(points: np.ndarray, weights: np.ndarray, k: int) -> np.ndarray:
-    """The best of several k-means++ runs on a sample. Each centre is the nearest of some point."""
-    random = np.random.default_rng(0)
-
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return ((points[:, None] - centres) ** 2).sum(axis=2)
-
-    def one_run() -> np.ndarray:
-        centres, odds = points[:0], weights
-        while len(centres) < k and odds.any():
-            centres = np.vstack([centres, random.choice(points, p=odds / odds.sum())])
-            odds = weights * distances(centres).min(axis=1)
-        for _ in range(_MAX_PASSES):
-            members = np.eye(len(centres))[distances(centres).argmin(axis=1)].T * weights
-            moved = members @ points / members.sum(axis=1, keepdims=True)
-            if len(np.unique(distances(moved).argmin(axis=1))) < len(centres):
-                break
-            centres = moved
-        return centres
-
-    runs = [one_run() for _ in range(_STARTS)]
-    best = min(runs, key=lambda centres: weights @ distances(centres).min(axis=1))
-    return best[np.argsort(best[:, 0], kind="stable")]
-
-
-def _nearest(centres: np.ndarray) -> Column:
-    distances = [
-        " + ".join(f"pow({name} - {value!r}D, 2)" for name, value in zip(_SCALED, centre))
-        for centre in centres.tolist()
-    ]
-    options = F.array(*map(F.expr, distances))
-    return (F.array_position(options, F.array_min(options)) - 1).cast("int").alias("segment")
+def _assigned(points: DataFrame, starts: dict[int, Centres], k: int) -> DataFrame:
+    """Each point once per ``start``, with its nearest ``segment`` and the squared ``distance``."""
+    options = json.dumps([{"start": start, "centres": own} for start, own in starts.items()])
+    options = F.from_json(F.lit(options), "array<struct<start int, centres array<array<double>>>>")
+    # The centres are data and not code, so all passes share one compiled expression.
+    distances = ", ".join(
+        " + ".join(f"pow({name} - get(centres, {i})[{j}], 2)" for j, name in enumerate(_SCALED))
+        for i in range(k)
+    )
+    return (
+        points.select("*", F.inline(options))
+        .withColumn("distances", F.expr(f"array({distances})"))
+        .withColumn("distance", F.array_min("distances"))
+        .withColumn("segment", F.expr("int(array_position(distances, distance)) - 1"))
+    )
 
 
-def _refined(points: DataFrame, centres: np.ndarray) -> np.ndarray:
-    """Move the centres to the means of their materials, as long as none is left without any."""
-    means = [F.avg(F.rint(F.col(name) * MILLION)) / MILLION for name in _SCALED]
-    proposed = centres
-    for _ in range(_MAX_PASSES):
-        segments = sorted(points.groupBy(_nearest(proposed)).agg(*means).collect())
-        if len(segments) < len(centres):
-            break
-        centres, proposed = proposed, np.array(segments)[:, 1:]
-        if np.abs(proposed - centres).max() < _SETTLED:
+def _draw_starts(points: DataFrame, k: int) -> dict[int, Centres]:
+    """k-means++: draw each centre with odds by its squared distance from the centres before it."""
+    starts: dict[int, Centres] = {start: [] for start in range(_STARTS)}
+    for step in range(k):
+        odds = F.col("count") * F.coalesce("distance", F.lit(1.0))
+        luck = (F.pmod(F.xxhash64(F.lit(step), "start", *_SCALED), F.lit(2**52)) + 1) / 2**52
+        draw = F.min(F.struct(-F.log(luck) / odds, F.array(*_SCALED).alias("point")))["point"]
+        drawn = _assigned(points, starts, k).where(odds > 0).groupBy("start").agg(draw)
+        for start, point in drawn.collect():
+            starts[start].append(point)
+    return starts
+
+
+def _best_centres(points: DataFrame, k: int, max_passes: int) -> Centres:
+    """Move each start's centres to the means of their materials, and take the tightest outcome.
+
+    A start ends with its last complete grouping if a move would leave one of its segments empty.
+    """
+
+    def weighted(name: str) -> Column:
+        return F.sum(F.col("count") * F.rint(F.col(name) * MILLION)) / MILLION
+
+    means = F.array(*[weighted(name) / F.sum("count") for name in _SCALED])
+    moving, outcomes = _draw_starts(points, k), []
+    for _ in range(max_passes):
+        segments = _assigned(points, moving, k).groupBy("start", "segment")
+        segments = sorted(segments.agg(means.alias("mean"), weighted("distance")).collect())
+        for start, centres in list(moving.items()):
+            own = [segment for segment in segments if segment.start == start]
+            moving[start] = [segment.mean for segment in own]
+            if len(own) == len(centres):
+                outcomes.append((sum(segment[-1] for segment in own), sorted(centres)))
+            shift = max(map(math.dist, centres, moving[start]), default=0)
+            if len(own) < len(centres) or shift < _SETTLED:
+                del moving[start]
+        if not moving:
             break
-    return centres
+    else:
+        _console.warning("%d starts had not settled after %d passes.", len(moving), max_passes)
+    return min(outcomes)[1]
+
 
+def segment_materials(features: DataFrame, k: int = 6, max_passes: int = 30) -> DataFrame:
+    """Add ``segment``, from 0 to ``k - 1``, numbered from low demand to high.
 
-def segment_materials(features: DataFrame, k: int = 6) -> DataFrame:
-    """Add ``segment``, from 0 to ``k - 1``, numbered from low demand to high."""
+    A warning is logged if the centres still move after ``max_passes``.
+    """
     points = _standardized(checkpoint(features))
-    distinct = points.groupBy(*_SCALED).count()
-    sample = np.array(distinct.orderBy(F.xxhash64(*_SCALED), *_SCALED).take(_START_SAMPLE))
-    if not len(sample):
-        return features.withColumn("segment", F.lit(0))
-    centres = _refined(points, _starting_centres(sample[:, :-1], sample[:, -1], k))
-    return points.select(*features.columns, _nearest(centres))
+    centres = _best_centres(checkpoint(points.groupBy(*_SCALED).count()), k, max_passes)
+    return _assigned(points, {0: centres}, k).select(*features.columns, "segment")

@@ -186,6 +186,14 @@ def test_segments_are_tight_and_repeatable(spark, folder):
     assert_same_table(segments.segment_materials(result.drop("segment").repartition(7)), result)
 
 
+def test_a_small_distant_group_gets_a_segment_and_a_pass_limit_is_reported(spark, caplog):
+    spread_out = [f"if(id < 60, 90, hash(id, '{name}') / 2e9) {name}" for name in segments.FEATURES]
+    features = spark.range(20_000).selectExpr("id", *spread_out)
+    result = segments.segment_materials(features, max_passes=1)
+    assert values(result.where("segment = 5"), "id") == list(range(60))
+    assert "not settled after 1 passes" in caplog.text
+
+
 def test_segment_features(spark):
     months = [4.0, 0.0, 0.0] * 8
     (row,) = values(segments.demand_features(frame(spark, "material series", [("M", months)])))
