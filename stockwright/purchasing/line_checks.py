@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stockwright.algorithms.lookups import first_rows, last_rows, lookup
 from stockwright.functions.numbers import or_zero
-from stockwright.functions.optional import column_or
+from stockwright.functions.optional import column_or, existing
 from stockwright.functions.text import is_blank
 from stockwright.operators.normalize import with_material
 from stockwright.operators.records import ITEM_KEY
@@ -38,9 +38,12 @@ def without_approved_supplier(
 
 
 def spot_buys_with_contracts(buys: DataFrame, supplier_items: DataFrame) -> DataFrame:
-    """Spot buys whose material has a contract on a later list row, with the newest such offer."""
+    """Spot buys whose material has a contract on a later list row, with the newest such offer.
+
+    Of offers that landed together, as all rows of a delivered file do, the first counts.
+    """
     offers = with_material(supplier_items).where(F.col("contract_name").isNotNull())
-    newest = F.struct("loaded_at", F.bitwise_not("row_seq"))
+    newest = F.struct(*existing(offers, ["loaded_at"]), F.bitwise_not("row_seq"))
     offer = F.struct(
         F.col("contract_name").alias("offered_contract"),
         F.col("vendor_number").alias("offered_vendor"),

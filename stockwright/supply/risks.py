@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from stockwright.algorithms.lookups import lookup
 from stockwright.demand.history import DAYS_PER_MONTH, with_statistics
+from stockwright.functions.numbers import or_zero
 from stockwright.operators.decisions import NO, should_purchase, to_buy
 from stockwright.operators.records import ITEM_KEY
 from stockwright.operators.summaries import summarize_open_orders
@@ -42,20 +43,22 @@ def stock_reach(positions: DataFrame, series: DataFrame) -> DataFrame:
     """How many days each material's supply lasts at its past rate of use, against its lead time.
 
     ``risk`` is ``order_now`` if even stock and open orders run out before a new order could arrive,
-    ``awaiting_orders`` if the stock alone does, and otherwise ``covered``.
+    ``awaiting_orders`` if the stock alone does, and otherwise ``covered``. A material that was not
+    demanded in the past has ``no_demand``, and null for its days.
     """
     daily = F.col("mean_demand") / DAYS_PER_MONTH
     stock_days, supply_days = [
         F.greatest(quantity, F.lit(0.0)) / daily for quantity in ("stock_qty", "supply_qty")
     ]
     risk = (
-        F.when(supply_days < F.col("lead_time"), "order_now")
+        F.when(daily.isNull(), "no_demand")
+        .when(supply_days < F.col("lead_time"), "order_now")
         .when(stock_days < F.col("lead_time"), "awaiting_orders")
         .otherwise("covered")
     )
-    return positions.join(with_statistics(series), "material").select(
+    return positions.join(with_statistics(series), "material", "left").select(
         "material",
-        daily.alias("daily_demand"),
+        or_zero(daily).alias("daily_demand"),
         stock_days.alias("stock_days"),
         supply_days.alias("supply_days"),
         "lead_time",
