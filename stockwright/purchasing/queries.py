@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockwright.layouts import UNIT_CONVERSION
+from stockwright.layouts import ITEM_LIST, UNIT_CONVERSION
 from stockwright.operators.records import for_export
 from stockwright.plans.purchase_plan import buy_lines, with_all_text_columns
-from stockwright.purchasing import blocks, line_checks, spend, units
+from stockwright.purchasing import blocks, currencies, line_checks, price_index, spend, units
 from stockwright.settings import REPORT_SETTINGS, RunSettings
 from stockwright.sources.inputs import InputFolder
 from stockwright.storage.workspace import checkpoint, new_work_folder, staged
@@ -126,3 +126,21 @@ def supplier_group_spend(
     """Planned spend by the ultimate owner of each supplier."""
     buys, folder = _open(spark, data_dir, settings)
     return spend.by_ultimate_owner(buys, folder.suppliers)
+
+
+def spend_in_dollars(
+    spark: SparkSession, data_dir: str, settings: RunSettings = REPORT_SETTINGS
+) -> DataFrame:
+    """Planned spend per commodity and supplier in dollars, as requested and as of the run date."""
+    buys, folder = _open(spark, data_dir, settings)
+    rates = currencies.daily_rates(folder.text("exchange_rates"))
+    return currencies.dollar_spend(buys, rates, settings.run_date)
+
+
+def commodity_price_index(
+    spark: SparkSession, data_dir: str, settings: RunSettings = REPORT_SETTINGS
+) -> DataFrame:
+    """Each commodity's like-for-like price index over the past 24 months."""
+    folder = InputFolder(spark, data_dir, settings.cells)
+    items = folder.optional_list(ITEM_LIST)
+    return price_index.chained_price_index(folder.requisitions, items, settings.run_date)

@@ -8,7 +8,7 @@ from stockwright.demand.history import demand_series
 from stockwright.plans.purchase_plan import consolidate
 from stockwright.settings import REPORT_SETTINGS, CellRules, RunSettings
 from stockwright.sources.inputs import InputFolder
-from stockwright.supply import netting, plants, risks, time_phasing, what_if
+from stockwright.supply import netting, plants, replenishment, risks, time_phasing, what_if
 
 
 def _positions(folder: InputFolder) -> DataFrame:
@@ -73,6 +73,24 @@ def order_reschedule(
     return time_phasing.reschedule_orders(folder.orders, pegging, settings.run_date)
 
 
+def planned_order_schedule(
+    spark: SparkSession, data_dir: str, settings: RunSettings = REPORT_SETTINGS
+) -> DataFrame:
+    """The dated orders that keep each material at its safety stock, and when to release them."""
+    folder = InputFolder(spark, data_dir, settings.cells)
+    return replenishment.schedule_orders(
+        folder.master, folder.stock, folder.reservations, folder.orders, settings.run_date
+    )
+
+
+def reorder_policy_backtest(
+    spark: SparkSession, data_dir: str, settings: RunSettings = REPORT_SETTINGS
+) -> DataFrame:
+    """Service and stock over the past two years, under current and proposed safety stocks."""
+    folder = InputFolder(spark, data_dir, settings.cells)
+    return replenishment.backtest_policies(folder.reservations, folder.master, settings.run_date)
+
+
 def overdue_order_exposure(
     spark: SparkSession, data_dir: str, settings: RunSettings = REPORT_SETTINGS
 ) -> DataFrame:

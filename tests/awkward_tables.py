@@ -138,4 +138,7 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
         "commodity_groups": table(
             16, commodity_name=commodity, parent_commodity=commodity, buyer_group=buyer
         ),
+        "exchange_rates": table(
+            60, currency=one_of(["USD", "EUR", "eur"]), rate_date=day, units_per_usd=quantity
+        ),
     }

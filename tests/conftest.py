@@ -11,8 +11,9 @@ import pytest
 from pyspark.sql import SparkSession
 
 from stockwright import InputFolder, build_session
+from stockwright.catalog import named_queries
 from tests.awkward_tables import awkward_tables
-from tests.tables import write_tables
+from tests.tables import values, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -40,13 +41,20 @@ def spread(spark: SparkSession) -> SparkSession:
 
 
 @pytest.fixture(scope="session")
-def small_dir() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+def samples_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def medium_dir() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+def small_dir(samples_dir: str) -> str:
+    return f"{samples_dir}/sf0.001"
+
+
+@pytest.fixture(scope="session")
+def medium_dir(samples_dir: str) -> str:
+    return f"{samples_dir}/sf0.01"
 
 
 @pytest.fixture(scope="session")
@@ -61,3 +69,14 @@ def folder_of(spark: SparkSession, tmp_path: Path) -> Callable[..., InputFolder]
     return lambda **tables: InputFolder(
         spark, write_tables(tmp_path / f"input-{next(numbers)}", **tables)
     )
+
+
+@pytest.fixture
+def report(folder_of: Callable[..., InputFolder]) -> Callable[..., list]:
+    """Run a named query on rows by table name, and give the sorted values of some columns."""
+
+    def run(name: str, columns: str = "", **tables: list[dict]) -> list:
+        folder = folder_of(**tables)
+        return values(named_queries()[name](folder.spark, folder.path), *columns.split())
+
+    return run

@@ -19,6 +19,7 @@ TEXT_COLUMNS = {
     "unit_conversion": ["material", "from_uom", "to_uom", "factor"],
     "material_class": ["material", "class_name", "criticality"],
     "commodity_groups": ["commodity_name", "parent_commodity", "buyer_group"],
+    "exchange_rates": ["currency", "rate_date", "units_per_usd"],
 }
 DELIVERIES = pa.schema(
     {
@@ -32,6 +33,13 @@ DELIVERIES = pa.schema(
 LANDED = datetime(2025, 1, 1)
 
 
+def rows_of(text: str, **shared: object) -> list[dict]:
+    """Rows from lines of cells under a line of column names. A lone ``-`` is a missing cell."""
+    names, *lines = [line.split() for line in text.strip().splitlines()]
+    cells = [{name: cell for name, cell in zip(names, line) if cell != "-"} for line in lines]
+    return [{**shared, **row} for row in cells]
+
+
 def raw_table(name: str, rows: Iterable[Mapping]) -> pa.Table:
     """A raw table. Cells left out are null, and ``row_seq`` follows the list unless it is given."""
     if name == "export_files":
