@@ -53,9 +53,12 @@ def describe_keys(
     a partition is too small for adaptive execution to split and yet has much work to follow.
     """
     keys = _names(keys)
-    share = F.count("*") / max(rows.count(), 1)
+    # The joins below imply this filter. With it, the total shares their scan and their shuffle.
+    keyed = rows.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
+    counts = keyed.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    share = F.col("_rows") / counts.agg(F.sum("_rows")).scalar()
     salts = F.ceil(share * (_SALTS_PER_TASK * shuffle_partitions(rows)))
-    distinct = rows.groupBy(*keys).agg(salts.alias("_salts"))
+    distinct = counts.select(*keys, salts.alias("_salts"))
     # Shares add up to 1, so the number of tasks bounds the number of keys with several salts.
     hot = F.broadcast(distinct.where("_salts > 1"))
     salt = "pmod(xxhash64(row_seq), coalesce(_salts, 1)) AS _salt"

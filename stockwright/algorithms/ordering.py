@@ -111,21 +111,26 @@ class GroupOrder:
         return carried.withColumns(results).drop(*carry.values())
 
 
-def number_runs(rows: DataFrame, run: Column, name: str) -> DataFrame:
+def run_starts(sizes: DataFrame) -> DataFrame:
+    """Add ``_start``, the first row number of each ``_run``, given its ``_size``.
+
+    There is one row per partition or file split, which is what Spark itself keeps to plan a scan.
+    """
+    earlier_runs = Window.orderBy("_run").rowsBetween(Window.unboundedPreceding, -1)
+    return sizes.withColumn("_start", _add(F.sum("_size").over(earlier_runs), F.lit(1)))
+
+
+def number_runs(
+    rows: DataFrame, run: Column, name: str, pin: Callable[[DataFrame], DataFrame] = checkpoint
+) -> DataFrame:
     """Number rows from 1 that already lie in order, without shuffling them.
 
     ``run`` names an unbroken stretch of one partition, such as the partition itself or a split of
-    a file. The stretches are counted in the order of their names.
+    a file. The stretches are counted in the order of their names. ``pin`` stores the placed rows.
     """
-    placed = checkpoint(rows.withColumns({"_run": run, "_place": F.monotonically_increasing_id()}))
-    earlier_runs = Window.orderBy("_run").rowsBetween(Window.unboundedPreceding, -1)
-    first_number = _add(F.sum("_size").over(earlier_runs), F.lit(1))
-    # One row per partition or file split, which is what Spark itself keeps to plan the scan.
-    shifts = (
-        placed.groupBy("_run")
-        .agg(F.count("*").alias("_size"), F.min("_place").alias("_first"))
-        .select("_run", (first_number - F.col("_first")).alias("_shift"))
-    )
+    placed = pin(rows.withColumns({"_run": run, "_place": F.monotonically_increasing_id()}))
+    sizes = placed.groupBy("_run").agg(F.count("*").alias("_size"), F.min("_place").alias("_first"))
+    shifts = run_starts(sizes).selectExpr("_run", "_start - _first AS _shift")
     return (
         placed.join(F.broadcast(shifts), "_run")
         .withColumn(name, F.col("_place") + F.col("_shift"))

@@ -16,6 +16,7 @@ from stockwright.session import build_session
 from stockwright.settings import CellRules, RunSettings
 from stockwright.sinks.run_log import read_run_log
 from stockwright.sources.deliveries import scan_deliveries
+from stockwright.sources.inputs import PathWithLists
 from stockwright.storage.versions import DatedOutputs
 
 _console = logging.getLogger("stockwright")
@@ -54,7 +55,8 @@ def _query(arguments: argparse.Namespace) -> None:
         raise InputError(f"{arguments.name} stores nothing; use --output to keep its result")
     options = {"settings": _settings(arguments), "location": arguments.location}
     options = {name: value for name, value in options.items() if name in accepted}
-    result = query(build_session(), arguments.input, **options)
+    tables = PathWithLists(arguments.input, arguments.lists) if arguments.lists else arguments.input
+    result = query(build_session(), tables, **options)
     if arguments.output:
         result.write.parquet(arguments.output)
     else:
@@ -96,7 +98,6 @@ def _parser() -> argparse.ArgumentParser:
 
     run = commands.add_parser("run", parents=[settings], help="plan one set of extracts")
     run.add_argument("output", help="the folder for load files, audit rows and the run log")
-    run.add_argument("--lists", help="the folder of the purchasing lists, if they are kept apart")
     run.set_defaults(command=_run)
 
     sites = commands.add_parser("sites", parents=[settings], help="plan each subfolder on its own")
@@ -108,6 +109,8 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--output", help="write the result as a new Parquet table")
     query.add_argument("--location", help="where a job keeps its files and state between runs")
     query.set_defaults(command=_query)
+    for command in (run, query):
+        command.add_argument("--lists", help="the folder of the purchasing lists, if kept apart")
 
     commands.add_parser("list", help="list the named queries").set_defaults(command=_list)
 

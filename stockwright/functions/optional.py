@@ -1,8 +1,8 @@
 """Columns that an extract may lack.
 
 An absent column is not the same as a null cell: it switches a rule off or brings in a default,
-while a null stays null. Usually the schema tells which columns are absent. When many sites are
-planned in one frame, each row lists those that its own site lacks in ``ABSENT_COLUMNS``, with
+while a null stays null. Usually the schema tells which columns are absent. When many files are
+planned in one frame, each row lists those that its own files lack in ``ABSENT_COLUMNS``, with
 commas between them.
 """
 
@@ -15,6 +15,11 @@ from pyspark.sql import functions as F
 
 ABSENT_COLUMNS = "absent_columns"
 
+# The requisition columns that a site adds travel as pairs of header and cell, so that no header can
+# clash with a column of the plan. One of them is known to the load file.
+OWN_COLUMNS = "own_columns"
+CATALOG_ITEM_NAME = "catalog_item_name"
+
 
 def existing(rows: DataFrame, names: Iterable[str]) -> list[str]:
     """Those of ``names`` that are columns of ``rows``, in the given order."""

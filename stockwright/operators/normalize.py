@@ -14,32 +14,40 @@ from stockwright.layouts import LIST_ROLES, Cell, Extract, Field
 from stockwright.settings import DEFAULT_CELLS, CellRules
 
 
-def _renamed(raw: DataFrame, names: dict[int, str]) -> DataFrame:
-    """Rename columns by position. Another header that would clash gets its position appended."""
+def _renamed(headers: Sequence[str], names: dict[int, str]) -> list[str]:
+    """Rename headers by position. Another header that would clash gets its position appended."""
     taken = {name.lower() for name in names.values()}
     result = []
-    for position, header in enumerate(raw.columns):
+    for position, header in enumerate(headers):
         name = names.get(position, header)
         while position not in names and name.lower() in taken:
             name = f"{name}_{position + 1}"
         taken.add(name.lower())
         result.append(name)
-    return raw if result == raw.columns else raw.toDF(*result)
+    return result
 
 
-def map_headers(raw: DataFrame, extract: Extract) -> DataFrame:
-    """Give the ERP headers their standard names, and keep unknown columns.
+def _with_names(raw: DataFrame, names: list[str]) -> DataFrame:
+    return raw if names == raw.columns else raw.toDF(*names)
+
+
+def standard_names(headers: Sequence[str], extract: Extract) -> list[str]:
+    """The ERP headers under their standard names, and the unknown ones as they are.
 
     Headers match exactly, and of equal headers the leftmost counts. A column that already has its
     standard name is accepted too.
     """
-    headers = raw.columns
     names = {}
     for field in extract.fields:
         found = field.header if field.header in headers else field.name
         if found in headers:
             names[headers.index(found)] = field.name
-    return _renamed(raw, names)
+    return _renamed(headers, names)
+
+
+def map_headers(raw: DataFrame, extract: Extract) -> DataFrame:
+    """Give the columns their ``standard_names``."""
+    return _with_names(raw, standard_names(raw.columns, extract))
 
 
 def _role_positions(headers: Sequence[str], kind: str) -> dict[str, int]:
@@ -51,7 +59,7 @@ def _role_positions(headers: Sequence[str], kind: str) -> dict[str, int]:
     return positions
 
 
-def resolve_headers(raw: DataFrame, kind: str) -> DataFrame:
+def role_names(headers: Sequence[str], kind: str) -> list[str]:
     """Name the columns of a purchasing list after the roles that their headers suggest.
 
     A role takes the leftmost header that contains all its keywords, or that is the role's own
@@ -60,14 +68,19 @@ def resolve_headers(raw: DataFrame, kind: str) -> DataFrame:
     Raises:
         InputError: The material header went to another role, so the list has lost its key.
     """
-    positions = _role_positions(raw.columns, kind)
+    positions = _role_positions(headers, kind)
     names = {position: role for role, position in positions.items()}
     if "material" in positions and "material" not in names.values():
         lost = positions["material"]
         raise InputError(
-            f"the material header {raw.columns[lost]!r} of the {kind} also reads as {names[lost]}"
+            f"the material header {headers[lost]!r} of the {kind} also reads as {names[lost]}"
         )
-    return _renamed(raw, names)
+    return _renamed(headers, names)
+
+
+def resolve_headers(raw: DataFrame, kind: str) -> DataFrame:
+    """Give the columns of a purchasing list their ``role_names``."""
+    return _with_names(raw, role_names(raw.columns, kind))
 
 
 def cell_value(field: Field, rules: CellRules = DEFAULT_CELLS) -> Column:

@@ -19,7 +19,7 @@ def add_order_terms(plan: DataFrame, check_units: Column | bool) -> DataFrame:
     ``check_units``, an item whose unit differs between the ERP and the purchasing system is marked
     for a person to convert.
     """
-    erp_unit = F.col("uom_erp") if "uom_erp" in plan.columns else F.lit("")
+    erp_unit = column_or(plan, "uom_erp", "")
     differs = has_column(plan, "uom_target") & ~erp_unit.eqNullSafe(column_or(plan, "uom_target"))
     status = F.when(F.lit(check_units) & differs, UNITS_TO_REVIEW).otherwise(UNITS_OK)
     return plan.withColumns(

@@ -13,7 +13,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockwright.functions.numbers import decimal_text
-from stockwright.functions.optional import ABSENT_COLUMNS, column_or, select_existing
+from stockwright.functions.optional import (
+    ABSENT_COLUMNS,
+    CATALOG_ITEM_NAME,
+    column_or,
+    select_existing,
+)
 from stockwright.settings import RunSettings
 
 # The two header records of the import format, in field order.
@@ -93,6 +98,7 @@ EXPORTED_COLUMNS = (
     "vendor_name",
     "contract_name",
     "catalog_item_number",
+    CATALOG_ITEM_NAME,
     "commodity_name",
     "buyer_group",
     "plant",
@@ -160,6 +166,7 @@ def request_line_fields(
         {
             "Line Number": line_number,
             "Catalog Item Number": column_or(items, "catalog_item_number"),
+            "Catalog Item Name": column_or(items, CATALOG_ITEM_NAME),
             "Non-Catalog Item Description": column_or(items, "description"),
             "Quantity": decimal_text(F.col("converted_qty")),
             "Price": decimal_text(F.col("converted_price")),

@@ -8,9 +8,11 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockwright.algorithms.ordering import number_runs
+from stockwright.algorithms.ordering import number_rows, number_runs
+from stockwright.functions.optional import OWN_COLUMNS
 from stockwright.layouts import SUPPLIER_ITEM_LIST, list_columns
 from stockwright.operators import records
+from stockwright.operators.decisions import to_buy
 from stockwright.operators.justification import add_justification
 from stockwright.operators.records import ITEM_KEY
 from stockwright.operators.validation import FLAGS, count_warnings, drop_nonpositive, flag_rules
@@ -30,9 +32,24 @@ from stockwright.sinks import audit, load_file
 from stockwright.sinks.run_log import RunLog
 from stockwright.sources.deliveries import read_deliveries
 from stockwright.sources.inputs import InputFolder
-from stockwright.storage.workspace import checkpoint, new_work_folder
+from stockwright.sources.site_requisitions import pool_requisitions
+from stockwright.storage.workspace import checkpoint, new_work_folder, staged
 
 _LIST_COLUMNS = (*list_columns(SUPPLIER_ITEM_LIST), "commodity_name")
+# The fields of a request line that the pooled run reports, by their titles in the load file.
+_LINE_FIELDS = {
+    "req_number": "Original ERP PR Number",
+    "quantity": "Quantity",
+    "price": "Price",
+    "need_by_date": "Need By Date",
+    "vendor_number": "Supplier Number",
+    "commodity_name": "Commodity Name",
+    "contract_name": "Contract Name",
+    "currency": "Currency Code",
+    "plant": "Account Segment 1",
+    "account_category": "Valuation Class",
+    "buyer_group": "Buyer Group",
+}
 
 
 def consolidated_plan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,6 +144,7 @@ def load_file_preview(
 ) -> DataFrame:
     """The numbered records that the load file would hold, without writing it."""
     items = buy_lines(InputFolder(spark, data_dir, settings.cells).plan_inputs(), settings)
+    items = staged(records.for_export(items), "buys")
     ordered = load_file.load_records(items, records.item_records(items, settings))
     numbered = number_runs(ordered, F.spark_partition_id(), "record_no")
     return numbered.select("record_no", *records.FIELD_NAMES)
@@ -141,6 +159,8 @@ def load_file_export(
     """Write the load file, and return its records as read back."""
     location = location or new_work_folder(spark, "load-file")
     items = buy_lines(InputFolder(spark, data_dir, settings.cells).plan_inputs(), settings)
+    # Sorting samples its input first, which would otherwise run the last join twice.
+    items = staged(records.for_export(items), "buys")
     path = load_file.publish_load_file(items, location, settings)
     return load_file.read_load_file(spark, path)
 
@@ -240,8 +260,7 @@ def run_without_lists(
     """Run the daily job on the five ERP extracts alone, and return the plan it delivered."""
     location = location or new_work_folder(spark, "run")
     inputs = InputFolder(spark, data_dir, settings.cells).erp_inputs()
-    daily_run.deliver_plan(inputs, location, settings)
-    return validate(inputs, settings).select(
+    return daily_run.deliver_plan(inputs, location, settings).plan.select(
         *ITEM_KEY,
         "material",
         "should_purchase",
@@ -300,6 +319,49 @@ def folder_purchase_runs(
     ).drop("nonpositive_qty")
 
 
+def site_columns_in_plan(
+    spark: SparkSession,
+    data_dir: str,
+    settings: RunSettings = REPORT_SETTINGS,
+    location: str | None = None,
+) -> DataFrame:
+    """Run the job for every ready site, and return each decision with the site's own columns."""
+    location = location or new_work_folder(spark, "sites")
+    return run_sites(read_deliveries(spark, data_dir), location, settings).plan.select(
+        "folder",
+        F.col("row_seq").alias("row_no"),
+        F.col("master_seq").alias("master_row_no"),
+        F.inline_outer(OWN_COLUMNS),
+        "material",
+        "should_purchase",
+        "purchase_suggestion",
+        "final_requirement_date",
+    )
+
+
+def pooled_requisition_run(
+    spark: SparkSession,
+    data_dir: str,
+    settings: RunSettings = REPORT_SETTINGS,
+    location: str | None = None,
+) -> DataFrame:
+    """Run the daily job on all sites' requisition files as one, and return its request lines."""
+    location = location or new_work_folder(spark, "pooled-run")
+    pooled, set_aside = pool_requisitions(read_deliveries(spark, data_dir), settings.cells)
+    inputs = InputFolder(spark, data_dir, settings.cells).plan_inputs(pooled)
+    origin = ["folder", "row_no"]
+    run = daily_run.deliver_plan(inputs, location, settings, keep=origin, set_aside=set_aside)
+    buys = number_rows(to_buy(run.plan), ITEM_KEY, "item_no")
+    fields = dict(zip(records.REQUEST_LINE_HEADER, records.request_line_fields(buys, settings)))
+    return buys.select(
+        *origin,
+        "master_seq",
+        "material",
+        (load_file.HEADER_RECORDS + 2 * F.col("item_no")).alias("record_no"),
+        *[F.coalesce(fields[title], F.lit("")).alias(name) for name, title in _LINE_FIELDS.items()],
+    )
+
+
 def site_validation_warnings(
     spark: SparkSession,
     data_dir: str,

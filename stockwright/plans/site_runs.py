@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from stockwright import layouts
 from stockwright.algorithms.lookups import describe_keys, lookup
-from stockwright.functions.optional import ABSENT_COLUMNS
+from stockwright.functions.optional import ABSENT_COLUMNS, OWN_COLUMNS
 from stockwright.operators.decisions import to_buy
 from stockwright.operators.normalize import clear_missing, normalize
 from stockwright.operators.profiles import PLANNING_PARAMETERS
@@ -29,10 +29,12 @@ from stockwright.sources.deliveries import (
     current_files,
     header_positions,
     role_positions,
+    unplaced,
     with_kind,
 )
 from stockwright.sources.inputs import PlanInputs
 from stockwright.sources.inspection import READ_KINDS, preflight, report_lost_keys
+from stockwright.sources.site_requisitions import site_requisitions
 from stockwright.storage.versions import DatedOutputs
 from stockwright.storage.workspace import checkpoint, staged
 
@@ -58,10 +60,6 @@ class SiteRuns:
     sites: DataFrame
 
 
-def _unplaced(names: list[str], positions: Column) -> Column:
-    return F.filter(F.lit(names), lambda _, index: F.get(positions, index).isNull())
-
-
 def _absent_columns() -> Column:
     """The plan columns that a file should supply but has no header for."""
     parameters = [field for field in layouts.MATERIALS.fields if field.name in PLANNING_PARAMETERS]
@@ -70,14 +68,14 @@ def _absent_columns() -> Column:
         layouts.MATERIALS.kind: parameters,
     }
     by_kind = {
-        kind: _unplaced([f.name for f in fields], header_positions([f.header for f in fields]))
+        kind: unplaced([f.name for f in fields], header_positions([f.header for f in fields]))
         for kind, fields in erp.items()
     }
     for kind in layouts.LIST_ROLES:
         roles = role_positions(kind)
         keyed = roles.pop("material").isNotNull()
-        unplaced = _unplaced(list(roles), F.array(*roles.values()))
-        by_kind[kind] = F.when(keyed, unplaced).otherwise(F.lit(list(roles)))
+        lacking = unplaced(list(roles), F.array(*roles.values()))
+        by_kind[kind] = F.when(keyed, lacking).otherwise(F.lit(list(roles)))
     return F.coalesce(*[F.when(F.col("kind") == kind, names) for kind, names in by_kind.items()])
 
 
@@ -104,7 +102,7 @@ def _site_inputs(decoded: DecodedFiles, rules: CellRules) -> PlanInputs:
         return clear_missing(table(kind, list(roles), F.array(*roles.values())), rules, roles)
 
     return PlanInputs(
-        requisitions=typed(layouts.REQUISITIONS),
+        requisitions=site_requisitions(decoded, rules).withColumnRenamed("row_no", "row_seq"),
         reservations=typed(layouts.RESERVATIONS),
         stock=typed(layouts.STOCK),
         orders=typed(layouts.ORDERS),
@@ -156,7 +154,8 @@ def run_sites(deliveries: DataFrame, output_dir: str, settings: RunSettings) ->
         decoded = decode_files(current_files(deliveries, READ_KINDS))
         sites = checkpoint(describe_sites(deliveries, decoded))
         ready = sites.where("ready")
-        plan = for_export(plan_sites(decoded, ready, settings), "folder", *AUDIT_COLUMNS, *FLAGS)
+        plan = plan_sites(decoded, ready, settings)
+        plan = for_export(plan, "folder", *AUDIT_COLUMNS, *FLAGS, OWN_COLUMNS)
         flagged = staged(plan, "site-plans")
         validated = drop_nonpositive(flagged)
         with DatedOutputs(spark, output_dir).replace(settings.run_date) as version:

@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockwright.algorithms.lookups import lookup
-from stockwright.session import shuffle_partitions
 from stockwright.sources import file_formats
+from stockwright.sources.deliveries import spread_files
 from stockwright.sources.file_formats import DAMAGE, file_rows
 from stockwright.storage.workspace import staged
 
@@ -62,15 +62,19 @@ class DecodedFiles:
         cells = self.cells.where(F.col("part").isin(*kinds)).drop("part")
         return lookup(cells, files, "file_id", "inner")
 
-    def table(self, kind: str, names: Sequence[str], positions: Column) -> DataFrame:
+    def table(
+        self, kind: str, names: Sequence[str], positions: Column, **of_file: Column
+    ) -> DataFrame:
         """One kind's rows with a text column for each of ``names``.
 
         ``positions`` is an array, computed from a file's ``headers``, that tells where each stands.
-        A position counts from 1, and null gives null cells.
+        A position counts from 1, and null gives null cells. With ``of_file`` values, as for
+        ``rows``, all ``cells`` stay too.
         """
-        rows = self.rows(kind, positions=positions.cast("array<int>"))
+        rows = self.rows(kind, positions=positions.cast("array<int>"), **of_file)
         cells = [cell_at(index).alias(name) for index, name in enumerate(names)]
-        return rows.select("file_id", "folder", "row_no", *cells)
+        kept = ["cells", *of_file] if of_file else []
+        return rows.select("file_id", "folder", "row_no", *cells, *kept)
 
 
 def decode_files(files: DataFrame, with_rows: bool = True) -> DecodedFiles:
@@ -103,9 +107,7 @@ def decode_files(files: DataFrame, with_rows: bool = True) -> DecodedFiles:
         while chunk := list(islice(rows, _BATCH_ROWS)):
             yield pa.record_batch([list(column) for column in zip(*chunk)], schema=schema)
 
-    # Compressed files are small for the work they cause, so their size must not set the task count.
-    tasks = shuffle_partitions(files)
-    spread = files.select(*_FILE_COLUMNS, "file_bytes").repartition(tasks, "file_id")
+    spread = spread_files(files.select(*_FILE_COLUMNS, "file_bytes"))
     part = F.when(F.col("row_no") == 1, _HEADERS).otherwise(F.col("kind"))
     decoded = staged(spread.mapInArrow(decode, _DECODED).withColumn("part", part), "cells", "part")
     header_rows = decoded.where(F.col("part") == _HEADERS)

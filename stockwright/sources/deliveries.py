@@ -7,15 +7,17 @@ A delivery is a row of ``file_id``, ``folder`` (the site), ``file_name``, ``rece
 from __future__ import annotations
 
 import operator
+import posixpath
 from collections.abc import Sequence
 from functools import reduce
-from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockwright.layouts import FILE_KINDS, LIST_ROLES
+from stockwright.session import shuffle_partitions
+from stockwright.storage.files import locate, plain_path
 
 DELIVERY_SCHEMA = (
     "file_id bigint, folder string, file_name string, received_at timestamp_ntz, file_bytes binary"
@@ -28,22 +30,28 @@ def read_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_deliveries(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:
-    """The files under ``path`` as deliveries; each one's folder is the site it came from.
+    """The files under ``path`` as deliveries. A site is a file's folder, as seen from ``path``.
 
     ``file_id`` counts the files in path order.
     """
     options = {"recursiveFileLookup": "true", "pathGlobFilter": pattern}
     files = spark.read.format("binaryFile").options(**options).load(path)
-    # The scan skips files of length 0. They are damaged deliveries, so they come from its listing.
-    paths = sorted(unquote(urlsplit(address).path) for address in files.inputFiles())
-    listing = pa.table({"file_id": range(len(paths)), "path": paths})
-    without_host = F.regexp_replace("path", r"\A[^/]*:(//[^/]*)?", "")
+    file_system, location = locate(spark, path)
+    root = file_system.makeQualified(location).toUri().getPath()
+    # Spark holds this listing already. Joined to the files as a broadcast, it moves no content.
+    paths = sorted(map(plain_path, files.inputFiles()))
+    folders = [posixpath.relpath(posixpath.dirname(file), root) for file in paths]
+    listing = pa.table({"file_id": range(len(paths)), "path": paths, "folder": folders})
+    listing = spark.createDataFrame(listing, "file_id bigint, path string, folder string")
+    files = files.withColumn("path", F.regexp_replace("path", r"\A[^/]*:(//[^/]*)?", ""))
+    # The scan skips files of length 0, but they count as damaged deliveries.
+    skipped = listing.join(files, "path", "anti")
     return (
-        spark.createDataFrame(listing, "file_id bigint, path string")
-        .join(files.withColumn("path", without_host), "path", "left")
+        files.join(F.broadcast(listing), "path")
+        .unionByName(skipped, allowMissingColumns=True)
         .select(
             "file_id",
-            F.regexp_extract("path", r"([^/]*)/[^/]*\z", 1).alias("folder"),
+            "folder",
             F.substring_index("path", "/", -1).alias("file_name"),
             F.col("modificationTime").cast("timestamp_ntz").alias("received_at"),
             F.coalesce("content", F.lit(b"")).alias("file_bytes"),
@@ -51,6 +59,14 @@ def scan_deliveries(spark: SparkSession, path: str, pattern: str = "*") -> DataF
     )
 
 
+def spread_files(files: DataFrame) -> DataFrame:
+    """Deal files over all tasks. Spark moves none again that have been dealt so already.
+
+    Compressed files are small for the work they cause, so their size must not set the task count.
+    """
+    return files.repartition(shuffle_partitions(files), "file_id")
+
+
 def with_kind(deliveries: DataFrame) -> DataFrame:
     """Add ``kind``, the report that a file's name announces, or null for any other file."""
     pattern = rf"\A({'|'.join(FILE_KINDS)})\.(?:xlsx|csv)\z"
@@ -61,16 +77,14 @@ def with_kind(deliveries: DataFrame) -> DataFrame:
 def current_files(deliveries: DataFrame, kinds: Sequence[str] = FILE_KINDS) -> DataFrame:
     """Each site's latest delivery of each of ``kinds``, once even if it is listed twice.
 
-    Spark applies the limit of one row inside each task, so superseded files are not shuffled.
+    The files are chosen by their metadata, so their content moves only to where it is decoded.
     """
-    latest = Window.partitionBy("folder", "kind").orderBy(F.desc("received_at"), F.desc("file_id"))
-    return (
-        with_kind(deliveries)
-        .where(F.col("kind").isin(*kinds))
-        .withColumn("_age", F.row_number().over(latest))
-        .where(F.col("_age") == 1)
-        .drop("_age")
-    )
+    wanted = with_kind(deliveries).where(F.col("kind").isin(*kinds))
+    latest = F.max(F.struct("received_at", "file_id"))["file_id"].alias("file_id")
+    chosen = wanted.groupBy("folder", "kind").agg(latest)
+    current = spread_files(wanted).join(chosen, "file_id", "semi")
+    copy = F.row_number().over(Window.partitionBy("file_id").orderBy("received_at"))
+    return current.withColumn("_copy", copy).where(F.col("_copy") == 1).drop("_copy")
 
 
 def header_positions(wanted: Sequence[str]) -> Column:
@@ -82,6 +96,11 @@ def header_positions(wanted: Sequence[str]) -> Column:
     return F.transform(F.lit(list(wanted)), position).cast("array<int>")
 
 
+def unplaced(names: list[str], positions: Column) -> Column:
+    """Those of ``names`` whose entry in ``positions`` is null."""
+    return F.filter(F.lit(names), lambda _, index: F.get(positions, index).isNull())
+
+
 def keyword_position(keywords: Sequence[str]) -> Column:
     """The leftmost of ``headers`` that contains all ``keywords`` in any case; 0 if none does."""
 

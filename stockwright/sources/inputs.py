@@ -2,25 +2,75 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import date
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockwright import layouts
 from stockwright.algorithms.lookups import lookup
-from stockwright.errors import MissingExtractsError
-from stockwright.functions.optional import select_existing, with_null_columns
+from stockwright.errors import MissingColumnsError, MissingExtractsError
+from stockwright.functions.optional import (
+    ABSENT_COLUMNS,
+    CATALOG_ITEM_NAME,
+    OWN_COLUMNS,
+    select_existing,
+    with_null_columns,
+)
 from stockwright.layouts import Extract
-from stockwright.operators.normalize import clear_missing, map_headers, normalize, resolve_headers
+from stockwright.operators.normalize import (
+    clear_missing,
+    map_headers,
+    normalize,
+    resolve_headers,
+    role_names,
+    standard_names,
+)
 from stockwright.session import concurrently
 from stockwright.settings import DEFAULT_CELLS, CellRules
-from stockwright.sources.scans import scan_csv, scan_parquet, scan_workbooks
+from stockwright.sources.scans import Naming, scan_csv, scan_parquet, scan_workbooks
 from stockwright.storage.files import entry_names
 
+_console = logging.getLogger(__name__)
+
+
+class PathWithLists(str):
+    """The path of a folder of extracts whose purchasing lists are kept in the folder ``lists``.
+
+    Every query and job takes it wherever it takes the plain path.
+    """
+
+    lists: str
+
+    def __new__(cls, path: str, lists: str) -> PathWithLists:
+        self = super().__new__(cls, path)
+        self.lists = lists
+        return self
+
+
+def _complete_names(extract: Extract, headers: list[str]) -> list[str]:
+    names = standard_names(headers, extract)
+    if lacking := [field.header for field in extract.required if field.name not in names]:
+        raise MissingColumnsError(extract.kind, lacking)
+    return names
+
+
+def _with_own_columns(named: DataFrame, known: Sequence[str], rules: CellRules) -> DataFrame:
+    """Keep the ``known`` columns, and gather any others as ``OWN_COLUMNS``."""
+    names = [name if name in known else f"_own_{i}" for i, name in enumerate(named.columns)]
+    own = {name: header for name, header in zip(names, named.columns) if name not in known}
+    if not own:
+        return named
+    rows = named.toDF(*names)
+    rows = clear_missing(rows.withColumns({n: F.col(n).cast("string") for n in own}), rules, own)
+    pairs = [F.struct(F.lit(own[name]).alias("header"), F.col(name).alias("cell")) for name in own]
+    exported = {header: F.col(name) for name, header in own.items() if header == CATALOG_ITEM_NAME}
+    return rows.withColumns({OWN_COLUMNS: F.array(*pairs), **exported}).drop(*own)
+
 
 def landed_before(day: date) -> Column:
     """Whether a row was loaded before the start of ``day``."""
@@ -95,11 +145,12 @@ class InputFolder:
         lists_path: str | None = None,
     ) -> None:
         self.spark = spark
-        self.path = path
+        self.path = str(path)
+        lists_path = lists_path or (path.lists if isinstance(path, PathWithLists) else None)
         self.rules = rules
         self._entries = {
             name: f"{folder}/{name}"
-            for folder in filter(None, [lists_path, path])
+            for folder in filter(None, [lists_path, self.path])
             for name in entry_names(spark, folder)
         }
 
@@ -107,22 +158,30 @@ class InputFolder:
         candidates = [f"{name}.{suffix}" for name in names for suffix in ("parquet", "csv", "xlsx")]
         return next((entry for entry in candidates if entry in self._entries), None)
 
-    def scan(self, *names: str) -> DataFrame:
-        """The first table that exists under one of ``names``, as it was delivered."""
+    def scan(self, *names: str, naming: Naming = list) -> DataFrame:
+        """The first table under one of ``names``. ``naming`` reads the headers of files."""
         entry = self._find(*names)
         if entry is None:
             raise MissingExtractsError(self.path, names[-1:])
+        path = self._entries[entry]
         if entry.endswith(".csv"):
-            return scan_csv(self.spark, self._entries[entry], self.rules.line_breaks_in_cells)
-        scan = scan_workbooks if entry.endswith(".xlsx") else scan_parquet
-        return scan(self.spark, self._entries[entry])
+            return scan_csv(self.spark, path, self.rules.line_breaks_in_cells, naming)
+        if entry.endswith(".xlsx"):
+            return scan_workbooks(self.spark, path, naming)
+        return scan_parquet(self.spark, path)
 
     def raw(self, extract: Extract, fill_absent: bool = True) -> DataFrame:
-        """An ERP extract with standard column names and untouched cells."""
-        named = map_headers(self.scan(extract.table, extract.kind), extract)
+        """An ERP extract with standard column names and untouched cells.
+
+        Without ``fill_absent``, requisitions also tell which columns their file lacks or adds.
+        """
+        scan = self.scan(extract.table, extract.kind, naming=partial(_complete_names, extract))
+        named, known = map_headers(scan, extract), ["row_seq", *extract.names, "loaded_at"]
         if fill_absent:
             named = with_null_columns(named, [f.name for f in extract.fields if not f.required])
-        return select_existing(named, "row_seq", *extract.names, "loaded_at")
+        elif extract is layouts.REQUISITIONS:
+            return _with_own_columns(named, [*known, ABSENT_COLUMNS], self.rules)
+        return select_existing(named, *known)
 
     def typed(self, extract: Extract, fill_absent: bool = True) -> DataFrame:
         """An ERP extract, typed. Of the requisitions, only the rows with a material are kept."""
@@ -131,9 +190,10 @@ class InputFolder:
 
     def text(self, name: str) -> DataFrame:
         """A list of text columns, with null for its missing cells."""
-        rows = self.scan(name)
-        named = resolve_headers(rows, name) if name in layouts.LIST_ROLES else rows
-        return clear_missing(named, self.rules)
+        if name not in layouts.LIST_ROLES:
+            return clear_missing(self.scan(name).drop(ABSENT_COLUMNS), self.rules)
+        rows = self.scan(name, naming=partial(role_names, kind=name)).drop(ABSENT_COLUMNS)
+        return clear_missing(resolve_headers(rows, name), self.rules)
 
     @cached_property
     def requisitions(self) -> DataFrame:
@@ -188,21 +248,34 @@ class InputFolder:
         """
         return PlanInputs(*self._open_for_plan(layouts.ERP_EXTRACTS, fill_absent))
 
-    def plan_inputs(self) -> PlanInputs:
-        """The mandatory extracts, and whichever optional lists the folder holds."""
-        tables = self._open_for_plan([*layouts.ERP_EXTRACTS, *layouts.LIST_ROLES])
-        return PlanInputs(*tables, check_units=self._find(layouts.UNIT_CONVERSION) is not None)
+    def plan_inputs(self, requisitions: DataFrame | None = None) -> PlanInputs:
+        """The mandatory extracts and the optional lists. An absent list is warned of.
+
+        Typed ``requisitions`` from elsewhere take the place of the folder's own.
+        """
+        given = [] if requisitions is None else [requisitions]
+        tables = self._open_for_plan([*layouts.ERP_EXTRACTS[len(given) :], *layouts.LIST_ROLES])
+        check_units = self._find(layouts.UNIT_CONVERSION) is not None
+        return PlanInputs(*given, *tables, check_units=check_units)
+
+    def optional_list(self, kind: str) -> DataFrame | None:
+        """A purchasing list, or None with a warning if it was not supplied."""
+        if self._find(kind):
+            return self.text(kind)
+        _console.warning("No %s found for %s.", kind, self.path)
+        return None
 
     def _open_for_plan(
         self, sources: Sequence[Extract | str], fill_absent: bool = False
     ) -> list[DataFrame | None]:
-        missing = [e.kind for e in layouts.ERP_EXTRACTS if not self._find(e.table, e.kind)]
+        extracts = [source for source in sources if isinstance(source, Extract)]
+        missing = [e.kind for e in extracts if not self._find(e.table, e.kind)]
         if missing:
             raise MissingExtractsError(self.path, missing)
 
         def open_one(source: Extract | str) -> DataFrame | None:
             if isinstance(source, Extract):
                 return self.typed(source, fill_absent)
-            return self.text(source) if self._find(source) else None
+            return self.optional_list(source)
 
         return concurrently(self.spark, open_one, sources)

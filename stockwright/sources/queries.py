@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockwright.functions.optional import ABSENT_COLUMNS, with_null_columns
 from stockwright.layouts import ERP_KINDS, LIST_ROLES, REQUISITIONS
+from stockwright.operators.normalize import standard_names
 from stockwright.settings import REPORT_SETTINGS, RunSettings
 from stockwright.sinks.run_log import RunLog
 from stockwright.sources import inspection, landing
 from stockwright.sources.decoding import decode_files
 from stockwright.sources.deliveries import current_files, read_deliveries
+from stockwright.sources.scans import workbook_extract
 from stockwright.storage.workspace import new_work_folder
 
 
@@ -62,3 +67,13 @@ def workbook_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells of all sites' ERP workbooks, as text and in source order."""
     files = current_files(read_deliveries(spark, data_dir), ERP_KINDS)
     return landing.list_cells(decode_files(files.where(F.col("file_name").endswith(".xlsx"))))
+
+
+def requisition_workbook_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All sites' requisition workbooks as one text extract, read like a folder of workbooks."""
+    files = current_files(read_deliveries(spark, data_dir), [REQUISITIONS.kind])
+    decoded = decode_files(files.where(F.col("file_name").endswith(".xlsx")))
+    naming, columns = partial(standard_names, extract=REQUISITIONS), REQUISITIONS.names
+    extract = workbook_extract(decoded, REQUISITIONS.kind, naming)
+    extract = with_null_columns(extract, [*columns, ABSENT_COLUMNS])
+    return extract.select("row_seq", *columns, ABSENT_COLUMNS)

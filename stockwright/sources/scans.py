@@ -2,21 +2,35 @@
 
 Every scan gives the columns under their own headers, and ``row_seq``, a number that grows with the
 row's place in the source. The plan needs it wherever the first or last row of a material decides.
+
+The files of a folder need not share a layout: each is read by its own header row. Where some lack
+a column, their rows hold null and list it in ``ABSENT_COLUMNS``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import csv
+from collections import defaultdict
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import replace
+from functools import partial, reduce
+from itertools import chain
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
-from stockwright.algorithms.ordering import number_runs
+from stockwright.algorithms.ordering import number_rows, number_runs, run_starts
 from stockwright.errors import InputError
-from stockwright.functions.cells import is_present
-from stockwright.sources.decoding import decode_files
-from stockwright.sources.deliveries import header_positions, scan_deliveries
+from stockwright.functions.optional import ABSENT_COLUMNS
+from stockwright.sources.decoding import DecodedFiles, cell_at, decode_files
+from stockwright.sources.deliveries import scan_deliveries
+from stockwright.storage.files import literal_path, plain_path
+from stockwright.storage.workspace import staged
+
+Headers = tuple[str | None, ...]
+# Turns one file's headers into column names, or raises an ``InputError`` if they will not do.
+Naming = Callable[[list[str]], list[str]]
 
 # Semicolons between fields, doubled quotes inside quotes, and spaces that belong to the value.
 CSV_DIALECT = {
@@ -30,18 +44,18 @@ CSV_DIALECT = {
 }
 
 _WORKBOOK = "workbook"
-_MISFIT = "_misfit"
-
-
-def _in_source_order(scan: DataFrame) -> DataFrame:
-    split = F.struct("_metadata.file_path", "_metadata.file_block_start")
-    return number_runs(scan, split, "row_seq")
+_LAYOUTS = pa.schema(
+    {"file": pa.string(), "positions": pa.list_(pa.int32()), ABSENT_COLUMNS: pa.string()}
+)
+_MAX_HEADER_LINES = 1000
+_FIELD = r'(?:"(?:[^"\r]++|"")*+"|[^";\r][^;\r]*+)?+'
+_WHOLE_RECORD = rf"\A{_FIELD}(?:;{_FIELD})*+\r?\z"
 
 
 def _column_names(headers: Sequence[str | None]) -> list[str]:
     """Usable names: an empty header, or one that repeats an earlier one, gets its position."""
     names: list[str] = []
-    taken = {"", "row_seq", "file_id", "folder", "row_no"}
+    taken = {"", "row_seq", ABSENT_COLUMNS}
     for position, header in enumerate(headers, start=1):
         name = header or ""
         while name.lower() in taken:
@@ -51,51 +65,128 @@ def _column_names(headers: Sequence[str | None]) -> list[str]:
     return names
 
 
-def scan_parquet(spark: SparkSession, path: str) -> DataFrame:
-    """A landed table. If it has no ``row_seq`` of its own, the order of its files stands in."""
-    scan = spark.read.parquet(path)
-    return scan if "row_seq" in scan.columns else _in_source_order(scan)
-
-
-def _record_end(spark: SparkSession, path: str) -> str:
-    """How the header row ends. Left to detect this, Spark would turn a cell's CRLF into LF."""
-    first_line = spark.read.text(path, lineSep="\n").first()
-    if first_line is None:
-        raise InputError(f"no header row in {path}")
-    return "\r\n" if first_line.value.endswith("\r") else "\n"
+def _by_headers(rows: DataFrame, files: Mapping[str, Headers], naming: Naming) -> DataFrame:
+    """Spread the ``cells`` of each row over the columns that its ``file`` has headers for.
 
+    ``files`` gives each file's header row. Like Spark's own listing it has one entry per file,
+    which bounds the broadcast.
+    """
+    names, faults = {}, []
+    for file, headers in files.items():
+        try:
+            names[file] = naming(_column_names(headers))
+        except InputError as error:
+            faults.append(f"{file}: {error}")
+    if faults:
+        raise InputError("; ".join(faults))
+    columns = list(dict.fromkeys(chain.from_iterable(names.values())))
+    places = [{name: place for place, name in enumerate(own, 1)} for own in names.values()]
+    positions = [list(map(own.get, columns)) for own in places]
+    absent = [",".join(c for c in columns if c not in own and "," not in c) for own in places]
+    layouts = pa.table([list(names), positions, absent], schema=_LAYOUTS)
+    cells = [cell_at(index).alias(name) for index, name in enumerate(_column_names(columns))]
+    placed = rows.join(F.broadcast(rows.sparkSession.createDataFrame(layouts)), "file")
+    return placed.select(*cells, "row_seq", *[ABSENT_COLUMNS] if any(absent) else [])
 
-def scan_csv(spark: SparkSession, path: str, line_breaks_in_cells: bool = True) -> DataFrame:
-    """CSV files that share one header row, as text, in the order of their names.
 
-    If cells may hold line breaks, all records must end as the header row does, in LF or CRLF, and
-    Spark cannot split a file. Deliver a large extract as many files then, or pass
-    ``line_breaks_in_cells=False``.
+def scan_parquet(spark: SparkSession, path: str) -> DataFrame:
+    """A landed table. If it has no ``row_seq`` of its own, the order of its files stands in."""
+    scan = spark.read.parquet(path)
+    if "row_seq" in scan.columns:
+        return scan
+    placed = scan.selectExpr("*", "_metadata.file_path AS _run", "_metadata.row_index AS row_seq")
+    starts = run_starts(placed.groupBy("_run").agg(F.count("*").alias("_size")))
+    numbered = placed.join(F.broadcast(starts), "_run")
+    return numbered.withColumn("row_seq", F.col("_start") + F.col("row_seq")).drop(*starts.columns)
+
+
+def _survey_csv(
+    spark: SparkSession, path: str, line_breaks_in_cells: bool
+) -> dict[str, tuple[Headers, str | None]]:
+    """Each file's headers, and its record end unless every line of it is a whole record."""
+    lines = spark.read.text(path, lineSep="\n")
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
+    is_whole = F.col("value").rlike(_WHOLE_RECORD) if line_breaks_in_cells else F.lit(True)
+    surveyed = (
+        lines.select("_metadata.file_path", "value", place.alias("place"), is_whole.alias("whole"))
+        .groupBy("file_path")
+        .agg(F.min_by(F.struct("value", "whole"), "place"), F.bool_and("whole"))
+    )
+    files = {}
+    for file, (first_line, header_is_whole), splittable in sorted(surveyed.collect()):
+        head = [first_line]
+        if not header_is_whole:
+            of_file = spark.read.text(literal_path(file), lineSep="\n")
+            head = [line for (line,) in of_file.take(_MAX_HEADER_LINES)]
+        records = csv.reader([f"{line}\n" for line in head], delimiter=CSV_DIALECT["sep"])
+        try:
+            headers = tuple(next(records))
+        except csv.Error as error:
+            raise InputError(f"unreadable header row in {file}: {error}") from error
+        # Left to detect the record end, Spark would turn a cell's CRLF into LF.
+        record_end = "\r\n" if head[records.line_num - 1].endswith("\r") else "\n"
+        if headers:
+            files[file] = headers, None if splittable else record_end
+    empty = sorted(set(map(plain_path, lines.inputFiles())) - set(map(plain_path, files)))
+    if empty or not files:
+        raise InputError(f"no header row in {', '.join(empty) or path}")
+    return files
+
+
+def _csv_records(spark: SparkSession, files: list[str], width: int, end: str | None) -> DataFrame:
+    """The records of files with ``width`` headers, and whether each has fields beyond them."""
+    fields = [f"c{position}" for position in range(width)]
+    schema = ", ".join(f"{name} string" for name in [*fields, "misfit"])
+    reader = spark.read.options(**CSV_DIALECT, header=True, multiLine=end is not None)
+    paths = [literal_path(file) for file in files]
+    return reader.csv(paths, schema, lineSep=end, columnNameOfCorruptRecord="misfit").select(
+        F.col("_metadata.file_path").alias("file"),
+        "_metadata.file_block_start",
+        F.array(*fields).alias("cells"),
+        # A short record just ends in nulls. A long one is shifted, or has run into the next.
+        (F.isnotnull("misfit") & F.isnotnull(fields[-1])).alias("too_long"),
+    )
+
+
+def scan_csv(
+    spark: SparkSession, path: str, line_breaks_in_cells: bool = True, naming: Naming = list
+) -> DataFrame:
+    """CSV files as text, in the order of their names. They are parsed once, into a staged table.
+
+    A parallel pass finds the files in which a cell holds a line break. Such a file is read by one
+    task, and all its records must end as its header row does. Every other file is split over tasks,
+    and may mix LF and CRLF. ``line_breaks_in_cells=False`` promises that there is no such file.
 
     Raises:
-        InputError: There is no header row, or a record is longer than it.
+        InputError: A file has no header row or one that ``naming`` refuses, or a record is longer.
     """
-    multi_line = {"multiLine": "true", "lineSep": _record_end(spark, path)}
-    dialect = CSV_DIALECT | multi_line if line_breaks_in_cells else CSV_DIALECT
-    headers = list(spark.read.options(**dialect).csv(path).first() or ())
-    names = _column_names(headers)
-    schema = StructType([StructField(name, StringType()) for name in [*names, _MISFIT]])
-    # Unless headers had to be renamed, Spark checks that every file has them in the same order.
-    reader = spark.read.options(**dialect, header=True, enforceSchema=names != headers)
-    records = _in_source_order(reader.csv(path, schema, columnNameOfCorruptRecord=_MISFIT))
-    # A short record just ends in nulls. A long one is shifted, or has run into the next.
-    if too_long := records.where(F.isnotnull(_MISFIT) & is_present(names[-1], ())).first():
-        raise InputError(f"record {too_long.row_seq} of {path} has more fields than the header")
-    return records.drop(_MISFIT)
-
-
-def scan_workbooks(spark: SparkSession, path: str) -> DataFrame:
+    files, alike = _survey_csv(spark, path, line_breaks_in_cells), defaultdict(list)
+    for file, (headers, record_end) in files.items():
+        alike[len(headers), record_end].append(file)
+    records = reduce(DataFrame.union, [_csv_records(spark, alike[form], *form) for form in alike])
+    split = F.struct("file", "file_block_start")
+    records = number_runs(records, split, "row_seq", pin=partial(staged, purpose="csv"))
+    if too_long := records.where("too_long").select("file", "cells").first():
+        start = ";".join(cell or "" for cell in too_long.cells[:3])
+        raise InputError(f"record {start!r} of {too_long.file} has more fields than the header")
+    return _by_headers(records, {file: headers for file, (headers, _) in files.items()}, naming)
+
+
+def workbook_extract(decoded: DecodedFiles, kind: str, naming: Naming = list) -> DataFrame:
+    """The sound files of one ``kind`` as a single text table, in the order of their ids."""
+    files = decoded.sound(kind).withColumn("file", F.concat_ws("/", "folder", "file_name"))
+    files = number_rows(files, ["file_id"], "file_no")
+    rows = replace(decoded, files=files).rows(kind, file=F.col("file"), file_no=F.col("file_no"))
+    rows = rows.withColumn("row_seq", F.shiftleft("file_no", 32) + F.col("row_no"))
+    return _by_headers(rows, dict(files.orderBy("file_no")["file", "headers"].collect()), naming)
+
+
+def scan_workbooks(spark: SparkSession, path: str, naming: Naming = list) -> DataFrame:
     """The first sheets of ``.xlsx`` files, as text, in the order of their names.
 
-    The first file sets the columns; the others may have them in any order.
-
     Raises:
-        InputError: There is no workbook, or one is damaged, which would leave the extract partial.
+        InputError: There is no workbook, ``naming`` refuses the headers of one, or one is damaged,
+            which would leave the extract partial.
     """
     files = scan_deliveries(spark, path, "*.xlsx").withColumn("kind", F.lit(_WORKBOOK))
     decoded = decode_files(files)
@@ -104,7 +195,4 @@ def scan_workbooks(spark: SparkSession, path: str) -> DataFrame:
         raise InputError(f"no workbook in {path}")
     if first.damage:
         raise InputError(f"damaged workbook {first.file_name} in {path}: {first.damage}")
-    headers = [header for header in dict.fromkeys(first.headers) if header]
-    table = decoded.table(_WORKBOOK, _column_names(headers), header_positions(headers))
-    row_seq = F.shiftleft("file_id", 32) + F.col("row_no")
-    return table.withColumn("row_seq", row_seq).drop("file_id", "folder", "row_no")
+    return workbook_extract(decoded, _WORKBOOK, naming)

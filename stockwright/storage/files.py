@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from urllib.parse import unquote, urlsplit
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -12,6 +15,16 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def plain_path(uri: str) -> str:
+    """The path in a file's URI, without scheme, host or percent escapes."""
+    return unquote(urlsplit(uri).path)
+
+
+def literal_path(uri: str) -> str:
+    """A file's URI as Spark's readers take it: decoded, and with its wildcards escaped."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri))
+
+
 def entry_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of what lies directly in ``folder``; none if it does not exist."""
     file_system, location = locate(spark, folder)

@@ -54,6 +54,16 @@ def test_queries_can_be_listed_and_written(spark, sites_dir, tmp_path, capsys):
     assert values(spark.read.parquet(f"{tmp_path}/buys"), "quantity") == [2.0]
 
 
+def test_a_query_takes_its_lists_from_their_own_folder(spark, sites_dir, tmp_path, caplog):
+    (tmp_path / "lists").mkdir()
+    suppliers = csv_file(["Material Code", "Supplier Number"], ["M", "V7"])
+    (tmp_path / "lists/supplier_item_list.csv").write_bytes(suppliers)
+    options = [f"--lists={tmp_path}/lists", f"--output={tmp_path}/buys"]
+    assert main(["query", f"{sites_dir}/north", "buy_list", *options]) == 0
+    assert values(spark.read.parquet(f"{tmp_path}/buys"), "vendor_number") == ["V7"]
+    assert "No item_list found" in caplog.text
+
+
 def test_a_stream_goes_on_from_its_location(spark, tmp_path):
     feed = tmp_path / "reservations.parquet"
     feed.mkdir()

@@ -7,9 +7,11 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from stockwright import InputFolder, buy_lines
 from stockwright.algorithms.lookups import lookup
 from stockwright.catalog import named_queries
-from stockwright.sources.deliveries import current_files, read_deliveries
+from stockwright.settings import REPORT_SETTINGS
+from stockwright.sources.deliveries import current_files, read_deliveries, spread_files
 
 
 @pytest.fixture
@@ -26,7 +28,9 @@ def explain(capsys):
 )
 def test_no_python_cross_join_or_single_task(spread, small_dir, explain, name):
     plan = explain(named_queries()[name](spread, small_dir))
-    assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop|SinglePartition", plan)
+    assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", plan)
+    # Only a grand total may meet in one task, as one number from each task before it.
+    assert not re.search(r"SinglePartition(?!.*\n.*keys=\[\], functions=\[partial_sum)", plan)
 
 
 def test_unneeded_columns_and_tables_are_not_read(spark, small_dir, explain):
@@ -48,8 +52,8 @@ def test_the_material_filter_reaches_the_scan(spark, small_dir, explain):
 def test_the_profiles_are_joined_without_further_shuffles(spread, small_dir, explain):
     plan = named_queries()["buy_list"](spread, small_dir)
     plan.collect()
-    executed = explain(plan).partition("Initial Plan")[0]
-    shuffles = set(re.findall(r"Exchange hashpartitioning.*plan_id=(\d+)", executed))
+    executed = r"ShuffleQueryStage.*\n.*- Exchange hashpartitioning.*plan_id=(\d+)"
+    shuffles = set(re.findall(executed, explain(plan)))
     # One for each of the seven tables' summaries, and one for each side of the final join.
     assert len(shuffles) == 9
 
@@ -67,9 +71,17 @@ def test_a_hot_key_is_split_in_consecutive_lookups_of_aggregates(spark, explain)
     assert explain(joined).count("skew=true") == 2
 
 
-def test_superseded_files_are_dropped_before_the_shuffle(spark, small_dir, explain):
-    plan = explain(current_files(read_deliveries(spark, small_dir)))
-    assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan)
+def test_the_content_of_files_is_shuffled_once(spread, small_dir, explain):
+    plan = explain(spread_files(current_files(read_deliveries(spread, small_dir))), "formatted")
+    assert len(re.findall(r"\) Exchange\nInput .*file_bytes", plan)) == 1
+
+
+def test_building_a_plan_runs_no_job(spark, small_dir):
+    inputs, context = InputFolder(spark, small_dir).plan_inputs(), spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "building")
+    buy_lines(inputs, REPORT_SETTINGS)
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert not context.statusTracker().getJobIdsForGroup("building")
 
 
 @pytest.mark.parametrize("name", ["audit_preview", "request_line_records"])

@@ -5,25 +5,43 @@ from __future__ import annotations
 import pytest
 
 from stockwright import InputError
-from stockwright.sources.deliveries import scan_deliveries
+from stockwright.sources.deliveries import current_files, scan_deliveries
 from stockwright.sources.scans import scan_csv, scan_parquet, scan_workbooks
 from tests.export_files import ODD_TEXTS, csv_file, workbook
 from tests.tables import in_source_order, values, write_tables
 
 
-def test_a_split_csv_file_keeps_its_order(spark, tmp_path):
+def test_a_large_csv_file_is_split_and_keeps_its_order(spark, tmp_path):
     session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", "1000")
-    codes = [str(n) for n in range(3000)]
+    session.conf.set("spark.sql.files.maxPartitionBytes", "4000")
+    codes = [f'{n};"' for n in range(3000)]
     for name, part in {"a.csv": codes[:500], "b.csv": codes[500:]}.items():
         (tmp_path / name).write_bytes(csv_file(["Material"], *[[code] for code in part]))
-    scan = scan_csv(session, str(tmp_path), line_breaks_in_cells=False)
-    assert values(scan, "row_seq", "Material") == list(enumerate(codes, start=1))
+    for may_break_lines in (True, False):
+        scan = scan_csv(session, str(tmp_path), may_break_lines)
+        assert values(scan, "row_seq", "Material") == list(enumerate(codes, start=1))
+        # Each task that parses stages one file.
+        assert len(scan.inputFiles()) > 6
+
+
+def test_each_csv_file_is_read_by_its_own_headers_and_line_ends(spark, tmp_path):
+    files = [b"A;B;\n1;2;\n", b"B;A;\r\n4;3;\r\n", b'A;"C\nD"\n5;"x\ny"\n', b"B\r\n6\n7\r\n"]
+    for number, content in enumerate(files):
+        (tmp_path / f"{number} [100%].csv").write_bytes(content)
+    scan = scan_csv(spark, str(tmp_path))
+    cells = in_source_order(scan, "A", "B")
+    assert cells == [("1", "2"), ("3", "4"), ("5", None), (None, "6"), (None, "7")]
+    assert in_source_order(scan, "C\nD")[2] == "x\ny"
+    (tmp_path / "empty.csv").touch()
+    with pytest.raises(InputError, match="no header row in .*empty.csv"):
+        scan_csv(spark, str(tmp_path))
 
 
 @pytest.mark.parametrize("record_end", ["\n", "\r\n"])
-def test_any_text_survives_a_csv_extract(spark, tmp_path, record_end):
-    rows = [("Material", "Material"), *zip(ODD_TEXTS, reversed(ODD_TEXTS))]
+@pytest.mark.parametrize("left_out", ["", "\r\n"])
+def test_any_text_survives_a_csv_extract(spark, tmp_path, record_end, left_out):
+    texts = [text for text in ODD_TEXTS if not set(text) & set(left_out)]
+    rows = [("Material", "Material"), *zip(texts, reversed(texts))]
     records = [csv_file(row).decode("utf-8-sig").removesuffix("\r\n") for row in rows]
     (tmp_path / "a.csv").write_bytes(record_end.join([*records, "", ""]).encode("utf-8-sig"))
     assert in_source_order(scan_csv(spark, str(tmp_path)), "Material", "Material_2") == rows[1:]
@@ -32,9 +50,10 @@ def test_any_text_survives_a_csv_extract(spark, tmp_path, record_end):
 def test_short_records_are_padded_and_merged_ones_refused(spark, tmp_path):
     (tmp_path / "short.csv").write_bytes(b"A;B\r\n1\r\n")
     assert values(scan_csv(spark, f"{tmp_path}/short.csv"), "A", "B") == [("1", None)]
-    (tmp_path / "mixed.csv").write_bytes(b"A;B\r\n1;2\n3;4\r\n")
-    with pytest.raises(InputError, match="more fields"):
-        scan_csv(spark, f"{tmp_path}/mixed.csv")
+    for content in (b"A;B\n1;2;3\n", b'A;B\r\n"1\n";2\n3;4\r\n'):
+        (tmp_path / "long.csv").write_bytes(content)
+        with pytest.raises(InputError, match="more fields"):
+            scan_csv(spark, f"{tmp_path}/long.csv")
 
 
 def test_a_table_without_row_numbers_gets_them(spark, tmp_path):
@@ -64,3 +83,11 @@ def test_site_folders_are_scanned_with_their_empty_files(spark, tmp_path):
         ("north 100%+", "orders.csv", b""),
         ("north 100%+", "stock.csv", b"Material"),
     ]
+
+
+def test_equally_named_folders_are_different_sites(spark, tmp_path):
+    for region in ("north", "south"):
+        (tmp_path / region / "plant1").mkdir(parents=True)
+        (tmp_path / region / "plant1/stock.csv").write_bytes(b"Material")
+    current = current_files(scan_deliveries(spark, f"{tmp_path}/"))
+    assert values(current, "folder") == ["north/plant1", "south/plant1"]
