@@ -224,7 +224,7 @@ def benchmark_matches(
     ranked = F.col("ranked")
     stretches = (
         lookup(found, asked, "window", "inner")
-        .groupBy("key", "item", "item_tokens", (F.col("start") - F.col("item_start")).alias("shift"))
+        .groupBy("key", "item", "item_tokens", F.expr("start - item_start AS shift"))
         .agg(F.sort_array(F.flatten(F.collect_set(aligned))).alias("ranked"))
         .withColumn("aligned", F.filter(ranked, lambda t, i: ~t.eqNullSafe(F.get(ranked, i - 1))))
         .where(_is_consistent(F.col("aligned"), rule.min_consistency))

@@ -74,7 +74,8 @@ def _bundles(encoding: Encoding, texts: pa.Array, bundle_of: np.ndarray) -> np.n
     width = encoding.gram_letters
     points, offsets = arrays.code_points(texts.to_pylist(), "NFC")
     has_letter = np.maximum.reduceat(arrays.per_character(points, str.isalpha, bool), offsets[:-1])
-    points, offsets = arrays.squeezed(arrays.per_character(points, _letter_or_gap, np.uint32), offsets)
+    points = arrays.per_character(points, _letter_or_gap, np.uint32)
+    points, offsets = arrays.squeezed(points, offsets)
     letters = pa.array(points).dictionary_encode()
     vectors = encoding.letter_vectors(letters.dictionary.to_numpy())
     rotated = [np.roll(vectors, width - 1 - place, axis=1) for place in range(width)]
@@ -125,17 +126,18 @@ def fit_profiles(
     """Bundle the whole ``text`` of every row into the prototype of its ``lang``.
 
     Rows without a language or without a letter teach nothing, and repeated rows count each time.
-    The sums are integers, so partitioning does not change them. More than ``max_languages`` distinct
-    labels are refused, which bounds the profiles.
+    The sums are integers, so partitioning does not change them. More than ``max_languages``
+    distinct labels are refused, which bounds the profiles.
     """
     texts = labelled.select(F.col("lang").cast("string"), text_or_empty().alias("text")).dropna()
     schema = "lang string, dimension bigint, total bigint"
     sums = texts.mapInArrow(partial(_language_sums, encoding), schema)
     sums = sums.groupBy("lang", "dimension").agg(F.sum("total").alias("total"))
     most = max_languages * encoding.dimensions
-    sums = sums.limit(most + 1).toArrow().sort_by([("lang", "ascending"), ("dimension", "ascending")])
+    sums = sums.limit(most + 1).toArrow()
     if len(sums) > most:
         raise ValueError(f"lang has more than {max_languages} distinct values")
+    sums = sums.sort_by([("lang", "ascending"), ("dimension", "ascending")])
     totals = sums["total"].to_numpy().reshape(-1, encoding.dimensions).astype(float)
     lengths = np.linalg.norm(totals, axis=1)
     learned = np.flatnonzero(lengths)

@@ -141,7 +141,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to earlier passages, and a digest of those that stay."""
     shortened = remove_repeats(read_table(spark, data_dir, "documents"))
-    return shortened.select("doc_id", "n_removed", words_of(F.col("kept_text")).alias("kept")).select(
+    return shortened.withColumn("kept", words_of(F.col("kept_text"))).select(
         "doc_id",
         (F.size("kept") + F.col("n_removed")).alias("n_words"),
         "n_removed",

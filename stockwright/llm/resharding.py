@@ -9,11 +9,9 @@ old and new, and is written last. No file is changed or removed.
 from __future__ import annotations
 
 import math
-import re
 from collections import Counter, defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from fractions import Fraction
-from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +20,7 @@ from pyspark.sql import functions as F
 
 from stockwright.llm.frames import settled, spare_name, text_or_empty
 from stockwright.llm.transfers import Transfer, plan_transfers, pour
+from stockwright.storage.files import literal_path
 
 # Equal texts of a file share a block. One that fits nowhere is dealt out in parts, by id.
 _BLOCKS, _PARTS = 256, 16
@@ -101,10 +100,10 @@ def reshard(
 ) -> list[Transfer]:
     """Spread ``table``, as read from its Parquet files, over shards 0, 1, ... and return the plan.
 
-    ``capacities`` are the shards' relative sizes, and ``headroom`` is the share by which a shard may
-    exceed its own so that less has to move. ``shard_of`` gives the old shard of a file's URI; by
-    default each file is one, in the order of their names. New files and the manifest go to the new
-    folder ``location``, which ``read_shards`` reads.
+    ``capacities`` are the shards' relative sizes, and ``headroom`` is the share by which a shard
+    may exceed its own so that less has to move. ``shard_of`` gives the old shard of a file's URI;
+    by default each file is one, in the order of their names. New files and the manifest go to the
+    new folder ``location``, which ``read_shards`` reads.
 
     Every row ends up in exactly one shard, and a shard misses its size by no more than the smallest
     blocks allow. A null text weighs as the empty one. A row is never split, and rows that repeat
@@ -113,7 +112,7 @@ def reshard(
     if min(capacities, default=0) < 0 or not sum(capacities):
         raise ValueError("capacities must not be negative, and one at least must be positive")
     parts = table.groupBy(_about_file(table).alias("file"), _part().alias("part"))
-    parts = settled(parts.agg(F.sum(row_size()).alias("size"), F.count("*").alias("rows")), "blocks")
+    parts = settled(parts.agg(F.sum(row_size()).alias("size"), F.count("*").alias("rows")), "parts")
     # One row per file, which is what Spark itself keeps to plan the scan.
     measured = sorted(parts.groupBy("file").agg(F.sum("size"), F.sum("rows")).collect())
     homes = [shard_of(file) if shard_of else number for number, (file, *_) in enumerate(measured)]
@@ -150,11 +149,11 @@ def read_shards(spark: SparkSession, location: str) -> DataFrame:
     """The rows that ``reshard`` placed, each with its ``shard`` and its ``slot`` there, from 0."""
     columns = spark.read.parquet(f"{location}/columns")
     manifest = spark.read.parquet(f"{location}/manifest")
-    uris = [row.file for row in manifest.select("file").collect()]
-    paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri)) for uri in uris]
+    paths = [literal_path(row.file) for row in manifest.select("file").collect()]
     rows = spark.read.schema(columns.schema).parquet(*paths) if paths else columns
     file, first = spare_name(rows, "file"), spare_name(rows, "first")
     rows = rows.withColumns({file: _about_file(rows), "slot": _about_file(rows, "row_index")})
     # The manifest is no larger than the list of files that the scan is planned from.
     starts = F.broadcast(manifest.select("file", "shard", "first_slot").toDF(file, "shard", first))
-    return rows.join(starts, file).withColumn("slot", F.col(first) + F.col("slot")).drop(file, first)
+    placed = rows.join(starts, file).withColumn("slot", F.col(first) + F.col("slot"))
+    return placed.drop(file, first)

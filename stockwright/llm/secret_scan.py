@@ -41,7 +41,9 @@ IDENTIFIER_WORDS = """
     validate value version view window with worker write xml zone
 """.split()
 
-_ASSIGN = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+_ASSIGN = (
+    r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+)
 _MIN_ASSIGNED = 12
 _ACCESS = "AKIA[A-Z0-9]{14,}"
 _HEX = "[0-9a-f]{16,}"
@@ -65,7 +67,7 @@ class SecretModel:
     threshold: float = 0.5
 
     def score(self, token: Column) -> Column:
-        """The mean log-likelihood ratio of the steps from one character of ``token`` to the next."""
+        """The mean log-likelihood ratio of the steps between the characters of ``token``."""
         table = F.from_json(F.lit(json.dumps(self.log_ratios)), "array<double>")
         total = F.aggregate(_steps(token), F.lit(0.0), lambda total, step: total + table[step])
         return total / F.greatest(F.length(token) - 1, F.lit(1))
@@ -128,14 +130,14 @@ def bootstrap_samples(docs: DataFrame, max_docs: int = 500, per_doc: int = 8) ->
 
     def drawn(words: Column, seed: Column) -> Column:
         picks = [F.pmod(F.hash(seed, F.lit(n)), F.size(words)) for n in range(4)]
-        return F.struct(F.array(*[words[pick] for pick in picks]).alias("parts"), seed.alias("seed"))
+        parts = F.array(*[words[pick] for pick in picks])
+        return F.struct(parts.alias("parts"), seed.alias("seed"))
 
     words = F.col("words")
     seeds = F.transform(indexes(0, F.col("draws")), lambda n: F.xxhash64("text_hash", n))
     draws = (
-        sources.withColumns(
-            {"words": matches(F.col("text"), "[A-Za-z][a-z]{1,15}"), "text_hash": F.xxhash64("text")}
-        )
+        sources.withColumn("words", matches(F.col("text"), "[A-Za-z][a-z]{1,15}"))
+        .withColumn("text_hash", F.xxhash64("text"))
         .where(F.size(words) > 0)
         .select(F.inline(F.transform(seeds, lambda seed: drawn(words, seed))))
     )
@@ -212,13 +214,16 @@ def secret_spans(text: Column, model: SecretModel) -> Column:
     )
     by_model = _spans(text, f"[A-Za-z0-9+/_-]{{{model.min_length},}}={{0,2}}", random)
     by_kind = let(
-        by_pattern, lambda known: F.concat(known, F.array(F.array_except(by_model, F.flatten(known))))
+        by_pattern,
+        lambda known: F.concat(known, F.array(F.array_except(by_model, F.flatten(known)))),
     )
     kinds = F.array(*map(F.lit, [*PATTERN_KINDS, RANDOM_KIND]))
     return F.transform(
         F.sort_array(F.flatten(F.transform(by_kind, described))),
         lambda span: F.struct(
-            kinds[span["rank"]].alias("kind"), span["start"].alias("start"), span["end"].alias("end")
+            kinds[span["rank"]].alias("kind"),
+            span["start"].alias("start"),
+            span["end"].alias("end"),
         ),
     )
 

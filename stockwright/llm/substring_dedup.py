@@ -98,7 +98,8 @@ def _suspect_blocks(docs: DataFrame, repeats: Repeats) -> DataFrame:
     repeated = anchors.groupBy("anchor").count().where("count > 1").select("anchor")
     suspects = lookup(anchors, repeated, "anchor", "semi").groupBy("doc_id")
     suspects = suspects.agg(F.collect_set(F.struct("first", "windows")).alias("stretches"))
-    texts = lookup(texts.select("key.doc_id", "*"), settled(suspects, "suspects"), "doc_id", "inner")
+    suspects = settled(suspects, "suspects")
+    texts = lookup(texts.select("key.doc_id", "*"), suspects, "doc_id", "inner")
     schema = f"{KEY_FIELD}, start int, text string"
     blocks = arrays.map_slices(texts, partial(_cut_blocks, repeats), schema).distinct()
     blocks = blocks.orderBy(F.col("key.doc_id").asc_nulls_last(), "key.text_hash", "start")
@@ -113,7 +114,7 @@ def _fingerprints(repeats: Repeats, batch: pa.RecordBatch) -> list:
 
 
 def _with_references(blocks: DataFrame, repeats: Repeats) -> DataFrame:
-    """Put each block's reference blocks before its ``text``, one per line, with their ``origins``."""
+    """Put each block's references before its ``text``, one per line, with their ``origins``."""
     schema = "fingerprint bigint, block bigint"
     windows = arrays.map_slices(
         blocks.select("block", "text"), partial(_fingerprints, repeats), schema

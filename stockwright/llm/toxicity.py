@@ -90,7 +90,8 @@ def _plain(character: str) -> int:
 def _restore_letters(points: np.ndarray) -> None:
     """Turn the digits beside a letter, and the symbols before one, into the letters they stand for.
 
-    So ``1d10t`` and ``tra$h`` are read as words, while ``2024`` stays and ``idiot!`` loses its mark.
+    So ``1d10t`` and ``tra$h`` are read as words, while ``2024`` stays and ``idiot!`` loses its
+    mark.
     """
     at = np.flatnonzero((points > arrays.SPACE) & (points < ord("a")))
     firsts = arrays.run_starts(at - np.arange(len(at)))
@@ -200,12 +201,12 @@ def _telling_terms(sample: DataFrame, toxic_share: float, max_terms: int) -> lis
         ]
         return F.array(word, *stems)
 
-    folded = arrays.per_text(lambda texts: pa.array(fold(texts.to_pylist())), "string", F.col("text"))
+    folded = arrays.per_text(lambda texts: pa.array(fold(texts.to_pylist())), "string", sample.text)
     words = F.array_distinct(words_of(F.col("folded")))
     term = F.explode(F.array_distinct(F.flatten(F.transform(words, forms)))).alias("term")
     counts = sample.select("toxic", folded.alias("folded")).select("toxic", term).dropna()
-    counts = counts.groupBy("term").agg(F.count_if("toxic").alias("toxic"), F.count("*").alias("all"))
-    precision = (F.col("toxic") + toxic_share) / (F.col("all") + 1)
+    counts = counts.groupBy("term").agg(F.count_if("toxic").alias("toxic"), F.count("*").alias("n"))
+    precision = (F.col("toxic") + toxic_share) / (F.col("n") + 1)
     telling = counts.where((F.col("toxic") >= 2) & (precision > (1 + 2 * toxic_share) / 3))
     best = telling.orderBy((F.col("toxic") * precision).desc(), "term").limit(max_terms)
     return [row.term for row in best.select("term").collect()]
@@ -238,14 +239,16 @@ def fit_lexicon(
     """Extend and reweigh ``seed`` from ``labels``, which mark a ``doc_id`` as ``toxic`` or not.
 
     The fit uses at most ``max_docs`` labelled documents, and adds at most ``max_terms`` terms.
-    Labels with a null are ignored, and toxic wins where labels disagree. Equal texts count once, and
-    of several texts with one id only the lowest. Without both kinds of example, ``seed`` is returned.
+    Labels with a null are ignored, and toxic wins where labels disagree. Equal texts count once,
+    and of several texts with one id only the lowest. Without both kinds of example, ``seed`` is
+    returned.
     """
     sample = _training_texts(docs, labels, max_docs)
     toxic_share = sample.agg(F.avg(F.col("toxic").cast("int"))).first()[0]
     if toxic_share in (None, 0, 1):
         return seed
-    known, learned = set(_patterns(list(seed.weights))), _telling_terms(sample, toxic_share, max_terms)
+    known = set(_patterns(list(seed.weights)))
+    learned = _telling_terms(sample, toxic_share, max_terms)
     new = [term for term, pattern in zip(learned, _patterns(learned)) if pattern not in known]
     start = {**seed.weights, **dict.fromkeys(new, 0.0)}
     matcher = _Matcher(replace(seed, weights=start))
@@ -254,7 +257,8 @@ def fit_lexicon(
         text, term, amount = matcher.match(batch["text"])
         return [batch["example"].take(text), batch["toxic"].take(text), term, amount]
 
-    found = arrays.map_slices(sample, match, "example bigint, toxic boolean, term int, amount double")
+    schema = "example bigint, toxic boolean, term int, amount double"
+    found = arrays.map_slices(sample, match, schema)
     features = found.groupBy("example", "toxic", "term").agg(F.sum("amount").alias("amount"))
     features = features.toArrow().sort_by([("example", "ascending"), ("term", "ascending")])
     weights = _fit_weights(features, np.array(list(start.values()), float), seed.bias).round(2)

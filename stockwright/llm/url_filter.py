@@ -86,14 +86,15 @@ def site_list(spark: SparkSession, entries: Sequence[tuple[str, str, str]]) -> D
 def apply_site_list(pages: DataFrame, sites: DataFrame) -> DataFrame:
     """Add ``host``, ``path``, and the ``rule`` and ``verdict`` of the longest entry that fits.
 
-    An entry fits its host and all subdomains, if the URL's path starts with its own. Of equally long
-    entries the one with the longer host wins, and then a block. Entries with a null are ignored. A
-    null URL, or one without ``://``, has an empty host and path. Without an entry both are null.
+    An entry fits its host and all subdomains, if the URL's path starts with its own. Of equally
+    long entries the one with the longer host wins, and then a block. Entries with a null are
+    ignored. A null URL, or one without ``://``, has an empty host and path. Without an entry both
+    are null.
     """
     sites = sites.select("verdict", "host", "path").dropna().distinct()
     depth = sites.agg(F.max(F.size(F.split("host", r"\.")))).first()[0] or 0
     url = F.col("url").cast("string")
-    pages = pages.drop("rule", "verdict").withColumns({"host": url_host(url), "path": url_path(url)})
+    pages = pages.withColumns({"host": url_host(url), "path": url_path(url)})
     domains = F.transform(
         indexes(1, F.lit(depth + 1)),
         lambda labels: F.call_function("substring_index", F.col("host"), F.lit("."), -labels),
@@ -105,7 +106,7 @@ def apply_site_list(pages: DataFrame, sites: DataFrame) -> DataFrame:
     rank = F.struct(F.length(rule), F.length("domain"), "verdict", rule.alias("rule"))
     best = fitting.where(F.startswith("path", "prefix")).groupBy("host", "path")
     best = best.agg(F.max(rank).alias("best")).select("host", "path", "best.rule", "best.verdict")
-    return lookup(pages, best, ["host", "path"])
+    return lookup(pages.drop("rule", "verdict"), best, ["host", "path"])
 
 
 def weak_labels(
@@ -192,7 +193,8 @@ def judge_urls(pages: DataFrame, sites: DataFrame, block_rules: DataFrame) -> Da
     """
     name, tokens = spare_name(pages, "tokens"), url_tokens(F.col("url").cast("string"))
     held = _holding(pages.select(tokens.alias("tokens")).distinct(), block_rules)
-    best = held.groupBy("tokens").agg(F.max(F.struct("confidence", "support", "items")).alias("best"))
+    rank = F.struct("confidence", "support", "items")
+    best = held.groupBy("tokens").agg(F.max(rank).alias("best"))
     best = best.select(
         F.col("tokens").alias(name),
         F.array_join("best.items", " & ").alias("mined_rule"),

@@ -68,7 +68,7 @@ def test_components_and_link_counts_are_exact(spread, similarity):
 
 def test_one_row_of_each_component_stays(spark):
     rows = corpus()
-    expected = [row for row, (_, first, _) in all_pairs(rows, SMALL_TILES).items() if first == row[0]]
+    expected = [row for row, found in all_pairs(rows, SMALL_TILES).items() if found[1] == row[0]]
     kept = drop_near_duplicates(documents(spark, rows), SMALL_TILES)
     assert values(kept) == values(documents(spark, expected))
 

@@ -69,7 +69,8 @@ def test_languages_of_held_out_documents(spark, medium_dir):
 def test_every_quoted_item_is_found_and_little_else(spark, medium_dir, texts):
     items = values(queries.read_table(spark, medium_dir, "benchmark"), "text")
     quoting = {doc_id for doc_id, text in texts.items() if any(item in text for item in items)}
-    found = values(queries.benchmark_contamination(spark, medium_dir).where("contaminated"), "doc_id")
+    result = queries.benchmark_contamination(spark, medium_dir)
+    found = values(result.where("contaminated"), "doc_id")
     assert quoting and quoting <= set(found)
     assert len(found) <= 1.5 * len(quoting)
 

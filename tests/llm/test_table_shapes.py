@@ -44,7 +44,9 @@ STEPS = {
     "toxicity": lambda _, docs, __: score_toxicity(docs, fit_lexicon(docs, docs)),
     "jaccard_join": lambda _, docs, __: jaccard_join(docs),
     "resharding": _resharded,
-    "secret_scan": lambda _, docs, __: find_secrets(docs, fit_secret_model(bootstrap_samples(docs))),
+    "secret_scan": lambda _, docs, __: find_secrets(
+        docs, fit_secret_model(bootstrap_samples(docs))
+    ),
     "decontamination": lambda spark, docs, folder: find_contamination(
         docs, read_table(spark, folder, "benchmark")
     ),

@@ -16,7 +16,7 @@ LEXICON = Lexicon({"idiot": 3, "trash": 2, "dumb*": 1, "go away": 4}, ["trash ca
 
 @pytest.mark.parametrize(
     "disguised",
-    ["IDIOT!!", "1d10t", "id!ot", "іdіоt", "ΙDΙΟΤ", "ｉｄｉｏｔ", "𝐢𝐝𝐢𝐨𝐭", "id\u200bi\xadot", "(idiot)$$$"],
+    "IDIOT!! 1d10t id!ot іdіоt ΙDΙΟΤ ｉｄｉｏｔ 𝐢𝐝𝐢𝐨𝐭 id\u200bi\xadot (idiot)$$$".split(),
 )
 def test_disguises_fold_to_the_plain_word(disguised):
     assert fold([disguised]) == [" idiot "]
@@ -54,7 +54,8 @@ def test_unknown_insults_are_learned_with_their_stem(spark):
 
     docs = documents(spark, [(n, text(n)) for n in range(400)])
     labels = [(n, int(n % 5 == 0)) for n in range(300)] + [(0, 0), (1, None), (None, 1), (9001, 1)]
-    lexicon = fit_lexicon(docs.union(documents(spark, ODD_ROWS)), frame(spark, "doc_id toxic", labels))
+    corpus = docs.union(documents(spark, ODD_ROWS))
+    lexicon = fit_lexicon(corpus, frame(spark, "doc_id toxic", labels))
     flagged = score_toxicity(docs.where("doc_id >= 300"), lexicon).where("score >= 0.3")
     assert values(flagged, "doc_id") == list(range(300, 400, 5))
 

@@ -70,7 +70,7 @@ def test_the_rules_are_the_shortest_with_enough_support_and_confidence(labelled,
     good = [items for items, n in blocks.items() if n >= 5 and n / pages[items] >= 0.95]
     shortest = [items for items in good if not any(set(other) < set(items) for other in good)]
     assert ("host:free", "host:win") in shortest
-    expected = [(list(items), blocks[items] / 602, blocks[items] / pages[items]) for items in shortest]
+    expected = [(list(rule), blocks[rule] / 602, blocks[rule] / pages[rule]) for rule in shortest]
     assert values(rules, "items", "support", "confidence") == sorted(expected)
 
 
