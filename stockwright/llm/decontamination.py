@@ -27,6 +27,7 @@ from stockwright.algorithms.lookups import lookup
 from stockwright.llm import text_arrays as arrays
 from stockwright.llm.frames import (
     KEY_FIELD,
+    broadcast_if_few,
     document_key,
     keyed_texts,
     settled,
@@ -271,5 +272,5 @@ def drop_contaminated(
     """The rows that ``find_contamination`` finds clean."""
     key = spare_name(docs, "key")
     found = benchmark_matches(docs, benchmark, rule).select(F.col("key").alias(key)).distinct()
-    keyed = docs.withColumn(key, document_key())
-    return lookup(keyed, settled(found, "contamination"), key, "anti").drop(key)
+    found = broadcast_if_few(settled(found, "contamination"))
+    return lookup(docs.withColumn(key, document_key()), found, key, "anti").drop(key)
