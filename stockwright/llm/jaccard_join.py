@@ -15,11 +15,8 @@ Shingles are compared by 64-bit hashes. Nothing is capped or sampled.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import pairwise
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -41,11 +38,11 @@ from stockwright.llm.frames import (
     spare_name,
     with_findings,
 )
+from stockwright.llm.jaccard_tiles import FOREST_SCHEMA, MEMBER_FIELDS, verify_tiles
 from stockwright.session import shuffle_partitions
 
 # The screen asks for one match per so many shingles of the least overlap.
 _SCREEN_DIVISOR = 9
-_MATRIX_COLUMNS = 4096
 
 
 @dataclass(frozen=True)
@@ -130,8 +127,8 @@ def _screened(profiles: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("sets"), F.max("spare").alias("spare"))
     )
     # Where several texts have one id, their counts are mixed up and rule nothing out.
-    passed = lookup(distinct_sets, unshared, "doc_id").where("sets > 1 OR nvl(unshared, 0) <= spare")
-    return passed.select("doc_id")
+    passes = "sets > 1 OR nvl(unshared, 0) <= spare"
+    return lookup(distinct_sets, unshared, "doc_id").where(passes).select("doc_id")
 
 
 def adaptive_matches(holders: Column, spare: Column, size: Column, most: Column) -> Column:
@@ -139,13 +136,15 @@ def adaptive_matches(holders: Column, spare: Column, size: Column, most: Column)
 
     ``holders`` counts the sets that have each of a set's shared shingles, rarest first, and its
     prefix is the first ``spare + matches`` of them. Filtering costs one step per other holder of a
-    prefix shingle. At most one in ``matches`` of those is a candidate, and costs ``size`` to verify.
+    prefix shingle. At most one in ``matches`` of those is a candidate, and costs ``size`` to
+    verify.
     """
 
     def priced(matches: Column) -> Column:
         prefix = F.slice(holders, 1, (spare + matches).cast("int"))
         entries = F.aggregate(prefix, F.lit(0.0), lambda total, count: total + count - 1)
-        return F.struct((entries + size * entries / matches).alias("cost"), matches.alias("matches"))
+        cost = entries + size * entries / matches
+        return F.struct(cost.alias("cost"), matches.alias("matches"))
 
     return F.array_min(F.transform(F.sequence(F.lit(1), most), priced))["matches"]
 
@@ -178,7 +177,8 @@ def _with_prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _hubs(sets: DataFrame) -> DataFrame:
     """Each set's ``prefix``, and as its ``hub`` the shingle in it that most prefixes have."""
-    prefixes = sets.selectExpr("set_id", "size", "matches", "slice(shingles, 1, prefix_length) prefix")
+    prefix = F.slice("shingles", 1, "prefix_length").alias("prefix")
+    prefixes = sets.select("set_id", "size", "matches", prefix)
     entries = prefixes.select("set_id", F.explode("prefix").alias("shingle"))
     popularity = entries.groupBy("shingle").count().where("count > 1")
     hub = F.max(F.struct("count", "shingle"))["shingle"].alias("hub")
@@ -201,9 +201,8 @@ def _seats(cells: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _tiles(sets: DataFrame, seats: DataFrame) -> DataFrame:
     """One row per tile, with its sets as ``members``."""
-    member = F.struct("set_id", "copies", "size", "matches", "prefix_length", "shingles")
     seated = sets.join(seats, "set_id").groupBy("cell", "tile")
-    return settled(seated.agg(F.collect_list(member).alias("members")), "tiles")
+    return settled(seated.agg(F.collect_list(F.struct(*MEMBER_FIELDS)).alias("members")), "tiles")
 
 
 def _meetings(cells: DataFrame, tiles: DataFrame) -> DataFrame:
@@ -225,85 +224,6 @@ def _meetings(cells: DataFrame, tiles: DataFrame) -> DataFrame:
     return pairs.where("low != high OR low_tile < high_tile")
 
 
-class _Tile(NamedTuple):
-    """One value per set in the first four arrays, and one per shingle in the others."""
-
-    ids: np.ndarray
-    copies: np.ndarray
-    sizes: np.ndarray
-    matches: np.ndarray
-    owners: np.ndarray
-    shingles: np.ndarray
-    in_prefix: np.ndarray
-
-    @classmethod
-    def of(cls, members: pa.StructArray) -> _Tile:
-        *numbers, lengths, shingles = members.flatten()
-        owners, places = arrays.unrolled(shingles.value_lengths().to_numpy())
-        in_prefix = places < lengths.to_numpy()[owners]
-        per_set = [column.to_numpy() for column in numbers]
-        return cls(*per_set, owners, shingles.flatten().to_numpy(), in_prefix)
-
-
-def _overlaps(left: _Tile, in_left: np.ndarray, right: _Tile, in_right: np.ndarray) -> np.ndarray:
-    """For each left and right set, how many of the selected shingles they share."""
-    common = np.intersect1d(left.shingles[in_left], right.shingles[in_right])
-
-    def incidence(tile: _Tile, selected: np.ndarray) -> Iterator[np.ndarray]:
-        chosen = np.flatnonzero(selected)
-        chosen = chosen[np.isin(tile.shingles[chosen], common)]
-        chosen = chosen[np.argsort(tile.shingles[chosen])]
-        columns = np.searchsorted(common, tile.shingles[chosen])
-        for first, stop in pairwise([*range(0, len(common), _MATRIX_COLUMNS), len(common)]):
-            part = slice(*np.searchsorted(columns, [first, stop]))
-            matrix = np.zeros((len(tile.ids), stop - first), np.float32)
-            matrix[tile.owners[chosen[part]], columns[part] - first] = 1
-            yield matrix
-
-    shared = np.zeros((len(left.ids), len(right.ids)), np.int64)
-    for ours, theirs in zip(incidence(left, in_left), incidence(right, in_right)):
-        shared += (ours @ theirs.T).astype(np.int64)
-    return shared
-
-
-def _linked(left: _Tile, right: _Tile, percent: int) -> tuple[np.ndarray, ...]:
-    """The places in their tiles of the pairs that pass the filters and then the verification."""
-    smaller = np.minimum.outer(left.sizes, right.sizes)
-    larger = np.maximum.outer(left.sizes, right.sizes)
-    in_prefixes = _overlaps(left, left.in_prefix, right, right.in_prefix)
-    candidates = in_prefixes >= np.minimum.outer(left.matches, right.matches)
-    candidates &= 100 * smaller >= percent * larger
-    if left is right:
-        candidates &= np.less.outer(left.ids, right.ids)
-    in_left, in_right = candidates.any(axis=1)[left.owners], candidates.any(axis=0)[right.owners]
-    shared = _overlaps(left, in_left, right, in_right)
-    return np.nonzero(candidates & (100 * shared >= percent * (smaller + larger - shared)))
-
-
-def _roots(count: int, ends: np.ndarray, other_ends: np.ndarray) -> np.ndarray:
-    """The lowest node that each of ``count`` nodes reaches, given links in both directions."""
-    roots = np.arange(count)
-    while (roots[ends] != roots[other_ends]).any():
-        np.minimum.at(roots, roots[ends], roots[other_ends])
-        while (roots != roots[roots]).any():
-            roots = roots[roots]
-    return roots
-
-
-def _verify(percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        forests = []
-        for ours, theirs in zip(*batch.columns):
-            left = _Tile.of(ours.values)
-            right = _Tile.of(theirs.values) if theirs.is_valid else left
-            rows, columns = _linked(left, right, percent)
-            ids, ends = np.unique(np.r_[left.ids[rows], right.ids[columns]], return_inverse=True)
-            links = np.bincount(ends, np.r_[right.copies[columns], left.copies[rows]])
-            roots = _roots(len(ids), ends, np.roll(ends, len(rows)))
-            forests.append(np.stack([ids, ids[roots], links.astype(np.int64)]))
-        yield pa.record_batch(list(np.hstack(forests)), ["set_id", "root", "links"])
-
-
 def _forests(meetings: DataFrame, tiles: DataFrame, similarity: Similarity) -> DataFrame:
     """Verify each tile against itself and those that it meets.
 
@@ -315,15 +235,15 @@ def _forests(meetings: DataFrame, tiles: DataFrame, similarity: Similarity) -> D
         meetings = lookup(meetings, named, [side, f"{side}_tile"], "inner")
     alone = tiles.where("cell.component IS NULL").selectExpr("members", "NULL AS others")
     loaded = alone.union(meetings.select("low_members", "high_members"))
-    verify = partial(_verify, similarity.percent)
-    return settled(loaded.mapInArrow(verify, "set_id bigint, root bigint, links bigint"), "forests")
+    verify = partial(verify_tiles, similarity.percent)
+    return settled(loaded.mapInArrow(verify, FOREST_SCHEMA), "forests")
 
 
 def _link_sets(sets: DataFrame, similarity: Similarity, count_links: bool) -> DataFrame:
     """The forests of all tiles and meetings.
 
-    Without ``count_links``, the tiles of a crowded hub first meet as in a binary tree. The sets that
-    this connects need not meet again, so a large group of near copies costs about linear work.
+    Without ``count_links``, the tiles of a crowded hub first meet as in a binary tree. The sets
+    that this connects need not meet again, so a large group of near copies costs about linear work.
     """
     hubs = settled(_hubs(sets), "hubs")
     cells, forests = _in_cells(hubs, F.lit(None)), []
@@ -333,14 +253,14 @@ def _link_sets(sets: DataFrame, similarity: Similarity, count_links: bool) -> Da
         tree = tiles.selectExpr("cell low", "tile div 2 low_tile", "cell high", "tile high_tile")
         forests.append(_forests(tree.where("high_tile > 0"), tiles, similarity))
         links = forests[0].select("set_id", "root")
-        known = settled(with_components(links.select("set_id").distinct(), "set_id", links), "known")
-        cells = _in_cells(hubs.join(known, "set_id", "left"), F.col("component"))
+        known = with_components(links.select("set_id").distinct(), "set_id", links)
+        cells = _in_cells(hubs.join(settled(known, "known"), "set_id", "left"), F.col("component"))
     tiles = _tiles(sets, _seats(cells, similarity))
     return reduce(DataFrame.union, forests, _forests(_meetings(cells, tiles), tiles, similarity))
 
 
 def _groups(docs: DataFrame, similarity: Similarity, count_links: bool) -> DataFrame:
-    """Per ``key`` with words: ``n_shingles``, ``n_links`` and the ``first`` key of its component."""
+    """Per ``key`` with words: ``n_shingles``, ``n_links`` and its component's ``first`` key."""
     texts = keyed_texts(docs)
     schema = f"{KEY_FIELD}, digest binary, n_shingles bigint, prefix array<bigint>, spare bigint"
     profiles = settled(arrays.map_slices(texts, partial(_profile, similarity), schema), "profiles")
@@ -375,8 +295,9 @@ def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity()) -> Data
     """Add ``n_shingles``, ``component_id`` and ``n_links`` to every row.
 
     Words are the runs between ASCII white space of the whole text, with A to Z in lower case. A
-    similarity exactly on the threshold links. ``component_id`` is the smallest ``doc_id`` that links
-    lead to, the document's own included, and ``n_links`` counts the documents it is linked with.
+    similarity exactly on the threshold links. ``component_id`` is the smallest ``doc_id`` that
+    links lead to, the document's own included, and ``n_links`` counts the documents it is linked
+    with.
 
     A null or blank text has no shingles and no links. Rows that repeat both id and text are one
     document, and each gets its result. A document with a null id links like any other, and
