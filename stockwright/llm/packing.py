@@ -26,8 +26,8 @@ from stockwright.llm.frames import settled, text_or_empty
 from stockwright.llm.tokenizing import broadcast_tokenizer, worker_encoder
 
 _ID_BYTES = 4
-_ENCODED_BYTES = 4 << 20
-_BATCH_PIECES = 1024
+_ENCODED_BYTES = 2 << 20
+_BATCH_PIECES = 256
 _PIECES = pa.schema(
     {
         "doc_id": pa.int64(),

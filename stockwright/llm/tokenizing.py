@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
@@ -9,12 +10,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
-from tokenizers import Tokenizer
+from tokenizers import Encoding, Tokenizer
 
 from stockwright.llm import text_arrays as arrays
 
 _IDS = pa.list_(pa.uint32())
-_ENCODED_AT_ONCE = 4096
+_JOINED_WORDS = 512
 _PROBE = " It's one,  two\tand\r\n\n3.5 naïve WORDS. "
 
 
@@ -31,16 +32,20 @@ class TextEncoder:
         self._tokenizer.no_padding()
         self._max_words = max_words
         self._words, self._ids = pa.array([], pa.string()), pa.array([], _IDS)
-        whole, by_word = self._encode_each([_PROBE]), self._encode_each(_PROBE.split())
-        self._by_word = whole.flatten().equals(by_word.flatten())
+        each = [self._encoding(word).ids for word in _PROBE.split()]
+        self._by_word = self._encoding(_PROBE).ids == sum(each, [])
 
-    def _encode_each(self, texts: list[str]) -> pa.ListArray:
-        parts = [pa.array([], _IDS)]
-        for start in range(0, len(texts), _ENCODED_AT_ONCE):
-            some = texts[start : start + _ENCODED_AT_ONCE]
-            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            parts.append(pa.array([encoding.ids for encoding in encodings], _IDS))
-        return pa.concat_arrays(parts)
+    def _encoding(self, text: str) -> Encoding:
+        return self._tokenizer.encode(text, add_special_tokens=False)
+
+    def _encode_words(self, words: pa.Array) -> Iterator[pa.ListArray]:
+        """The ids of each word. One call for many words, joined by spaces, takes half the time."""
+        for start in range(0, len(words), _JOINED_WORDS):
+            some = words[start : start + _JOINED_WORDS].to_pylist()
+            encoding = self._encoding(" ".join(some))
+            word_starts = arrays.offsets_of([len(word) + 1 for word in some])
+            bounds = np.searchsorted([first for first, _ in encoding.offsets], word_starts)
+            yield pa.ListArray.from_arrays(bounds, np.array(encoding.ids, np.uint32))
 
     def _places(self, distinct: pa.Array) -> np.ndarray:
         """Where each word is in the memory, once the new ones have been added."""
@@ -55,7 +60,7 @@ class TextEncoder:
         new = np.flatnonzero(places < 0)
         places[new] = len(self._words) + np.arange(len(new))
         new_words = distinct.take(new)
-        ids = pa.concat_arrays([self._ids, self._encode_each(new_words.to_pylist())])
+        ids = pa.concat_arrays([self._ids, *self._encode_words(new_words)])
         self._words, self._ids = pa.concat_arrays([self._words, new_words]), ids
         return places
 
@@ -67,7 +72,10 @@ class TextEncoder:
             places = self._places(words.dictionary)[words.indices.to_numpy()]
             ids = self._ids.take(places)
         else:
-            ids, offsets = self._encode_each(texts.to_pylist()), np.arange(len(texts) + 1)
+            ids = pa.array([self._encoding(text).ids for text in texts.to_pylist()], _IDS)
+            offsets = np.arange(len(texts) + 1)
+        # The memory is copied as it grows, and Arrow would hold on to each copy that it outgrew.
+        pa.default_memory_pool().release_unused()
         return ids.flatten().to_numpy(), ids.offsets.to_numpy()[offsets]
 
 
