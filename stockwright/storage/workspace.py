@@ -5,22 +5,37 @@ Everything goes to the shared folder that the cluster names in ``spark.checkpoin
 
 from __future__ import annotations
 
+import logging
 import tempfile
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stockwright.storage.files import locate
 
+_console = logging.getLogger(__name__)
+_interim_folders: ContextVar[list[str]] = ContextVar("interim_folders")
+
+
+@cache
+def _warn_of_file_path(folder: str) -> None:
+    _console.warning("%s must be one network folder that every executor mounts.", folder)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a one-machine session may go without the setting."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    on_cluster = context.master.partition("[")[0] != "local"
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if on_cluster:
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="stockwright-")
+    elif on_cluster and folder.startswith("file:"):
+        _warn_of_file_path(folder)
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -37,6 +52,7 @@ def temporary_folder(spark: SparkSession, purpose: str) -> str:
     file_system, own_folder = locate(spark, folder)
     file_system.mkdirs(own_folder)
     file_system.deleteOnExit(own_folder)
+    _interim_folders.get([]).append(folder)
     return folder
 
 
@@ -61,3 +77,22 @@ def staged(rows: DataFrame, purpose: str, *partition_by: str) -> DataFrame:
     The table gets a new folder of its own, which is removed when the application ends.
     """
     return write_table(rows, f"{temporary_folder(rows.sparkSession, purpose)}/rows", *partition_by)
+
+
+def staged_alone(
+    build: Callable[[], DataFrame],
+    purpose: str,
+    stage: Callable[[DataFrame, str], DataFrame] = staged,
+) -> DataFrame:
+    """``stage`` what ``build`` returns, and then remove the tables that it staged on the way."""
+    interim: list[str] = []
+    outer = _interim_folders.set(interim)
+    try:
+        rows = build()
+    finally:
+        _interim_folders.reset(outer)
+    table = stage(rows, purpose)
+    for folder in interim:
+        file_system, own_folder = locate(rows.sparkSession, folder)
+        file_system.delete(own_folder, True)
+    return table

@@ -8,8 +8,9 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from stockwright.storage.files import is_file
 from stockwright.storage.stored_table import StoredTable
-from stockwright.storage.workspace import shared_folder
+from stockwright.storage.workspace import shared_folder, staged, staged_alone
 from tests.tables import frame, values
 
 SCHEMA = "key string, amount bigint"
@@ -64,6 +65,18 @@ def test_compaction_leaves_older_rows_alone(spark, tmp_path):
     assert sorted(spark.read.parquet(file).count() for file in table.read().inputFiles()) == [2, 4]
 
 
+def test_only_the_tables_staged_on_the_way_to_a_result_are_removed(spark):
+    tables = [staged(spark.range(3), "earlier")]
+
+    def build():
+        tables.append(staged_alone(lambda: tables[0], "on-the-way"))
+        return tables[1]
+
+    tables.append(staged_alone(build, "result"))
+    assert [is_file(spark, table.inputFiles()[0]) for table in tables] == [True, False, True]
+    assert values(tables[2], "id") == [0, 1, 2]
+
+
 def session_like(master: str, config: dict):
     context = SimpleNamespace(master=master, getCheckpointDir=str, setCheckpointDir=str)
     return SimpleNamespace(conf=config, sparkContext=context)
@@ -74,6 +87,11 @@ def test_working_space_is_the_configured_folder():
     assert shared_folder(cluster) == "hdfs:///shared"
 
 
+def test_a_file_path_on_a_cluster_is_warned_of(caplog):
+    assert shared_folder(session_like("yarn", {"spark.checkpoint.dir": "file:/mnt"})) == "file:/mnt"
+    assert "every executor mounts" in caplog.text
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_falls_back_to_a_local_folder(master):
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
