@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockwright.algorithms.lookups import lookup
-from stockwright.storage.workspace import staged
+from stockwright.storage.workspace import staged, staged_alone
 
 KEY_FIELD = "key struct<doc_id: bigint, text_hash: bigint>"
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def text_or_empty() -> Column:
@@ -76,15 +77,31 @@ def bounded_sample(rows: DataFrame, max_rows: int, by: Sequence[str]) -> DataFra
     return rows.where(draw < share).orderBy(draw).limit(max_rows)
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply ``settings`` to the jobs that run within the block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def settled(rows: DataFrame, purpose: str) -> DataFrame:
     """Stage ``rows`` in the shared folder, and have Spark free the shuffles that led to them.
 
     A job of several phases then needs the local disk of its largest phase, not of all together.
     """
-    settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    with session_settings(rows.sparkSession, _SHUFFLE_CLEANUP):
         return staged(rows, purpose)
-    finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
+
+
+def run_phase(purpose: str, phase: Callable[..., DataFrame], *arguments: object) -> DataFrame:
+    """The ``settled`` result of ``phase``. The working tables that it staged are removed."""
+    return staged_alone(lambda: phase(*arguments), purpose, settled)

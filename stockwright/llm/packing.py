@@ -22,12 +22,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from stockwright.llm import text_arrays as arrays
-from stockwright.llm.frames import settled, text_or_empty
+from stockwright.llm.frames import session_settings, settled, text_or_empty
 from stockwright.llm.tokenizing import broadcast_tokenizer, worker_encoder
 
 _ID_BYTES = 4
-_ENCODED_BYTES = 2 << 20
 _BATCH_PIECES = 256
+# Rows are large here, and the tokenizer needs the memory that bigger batches of them would take.
+_SMALL_BATCHES = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
+    "parquet.block.size": str(2 << 20),
+}
 _PIECES = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -162,7 +167,7 @@ def _pack_texts(
 
     def documents() -> Iterator[_Piece]:
         for batch in batches:
-            for part in arrays.slices(batch["text"], _ENCODED_BYTES):
+            for part in arrays.slices(batch["text"]):
                 ids, offsets = encoder.encode(batch["text"][part])
                 doc_ids, bounds = batch["doc_id"][part].to_pylist(), offsets.tolist()
                 for doc_id, first, stop in zip(doc_ids, bounds, bounds[1:]):
@@ -198,7 +203,9 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, packing: Packing = Pack
     tokenizer = broadcast_tokenizer(docs.sparkSession, tokenizer_path)
     schema = from_arrow_schema(_PIECES)
     texts = docs.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
-    levels = [settled(texts.mapInArrow(partial(_pack_texts, packing, tokenizer), schema), "pieces")]
+    packed = texts.mapInArrow(partial(_pack_texts, packing, tokenizer), schema)
+    with session_settings(docs.sparkSession, _SMALL_BATCHES):
+        levels = [settled(packed, "pieces")]
     tokenizer.destroy()
 
     tasks, is_last = (levels[0].agg(F.max("task")).first()[0] or 0) + 1, False
@@ -217,13 +224,16 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, packing: Packing = Pack
     def numbered(level: int, pieces: DataFrame) -> DataFrame:
         writer = F.col("task").cast("bigint") * len(levels) + level
         sequence_id = (F.shiftleft(writer, 32) + F.col("window")).alias("sequence_id")
-        closed = pieces.where("window IS NOT NULL")
-        return closed.select("doc_id", "start", "length", "ids", "doc_tokens", sequence_id, "offset")
+        return pieces.where("window IS NOT NULL").select(
+            "doc_id", "start", "length", "ids", "doc_tokens", sequence_id, "offset"
+        )
 
     return reduce(DataFrame.union, [numbered(*level) for level in enumerate(levels)])
 
 
-def assemble_sequences(pieces: DataFrame, length: int = Packing.length, pad_id: int = 0) -> DataFrame:
+def assemble_sequences(
+    pieces: DataFrame, length: int = Packing.length, pad_id: int = 0
+) -> DataFrame:
     """One row per sequence: its ``n_tokens``, the ``offsets`` of its pieces, and its ``ids``.
 
     The ids are padded to ``length``, unless their number is a power of two.

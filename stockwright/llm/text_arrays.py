@@ -45,10 +45,10 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.concatenate([[len(values) > 0], values[1:] != values[:-1]]))
 
 
-def slices(texts: pa.Array, max_bytes: int = _SLICE_BYTES) -> Iterator[slice]:
+def slices(texts: pa.Array) -> Iterator[slice]:
     """Cut never-null ``texts`` into ranges that hold a bounded number of rows and bytes."""
     sizes = pc.binary_length(texts).to_numpy() + _SLICE_BYTES // _SLICE_ROWS
-    cuts = run_starts(offsets_of(sizes)[:-1] // max_bytes)
+    cuts = run_starts(offsets_of(sizes)[:-1] // _SLICE_BYTES)
     return (slice(start, stop) for start, stop in pairwise([*cuts, len(texts)]))
 
 

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from array import array
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Encoding, Tokenizer
@@ -16,6 +15,7 @@ from stockwright.llm import text_arrays as arrays
 
 _IDS = pa.list_(pa.uint32())
 _JOINED_WORDS = 512
+_SLOTS = 1 << 21
 _PROBE = " It's one,  two\tand\r\n\n3.5 naïve WORDS. "
 
 
@@ -24,57 +24,60 @@ class TextEncoder:
 
     Many tokenizers drop white space and treat each word on its own, so the ids of a text are those
     of its words. A probe tells whether this one does. If not, texts are encoded whole.
+
+    A word is remembered by its 64-bit hash until another takes its slot. Beyond ``max_ids``
+    remembered ids, all words are forgotten.
     """
 
-    def __init__(self, definition: str, max_words: int = 2_000_000) -> None:
+    def __init__(self, definition: str, max_ids: int = 8_000_000) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._max_words = max_words
-        self._words, self._ids = pa.array([], pa.string()), pa.array([], _IDS)
+        self._max_ids = max_ids
+        self._forget()
         each = [self._encoding(word).ids for word in _PROBE.split()]
         self._by_word = self._encoding(_PROBE).ids == sum(each, [])
 
     def _encoding(self, text: str) -> Encoding:
         return self._tokenizer.encode(text, add_special_tokens=False)
 
-    def _encode_words(self, words: pa.Array) -> Iterator[pa.ListArray]:
-        """The ids of each word. One call for many words, joined by spaces, takes half the time."""
+    def _forget(self) -> None:
+        self._hashes, self._numbers = np.zeros(_SLOTS, np.uint64), np.zeros(_SLOTS, np.int32)
+        self._ids, self._offsets = array("I"), array("i", [0])
+
+    def _learn(self, words: pa.Array) -> None:
+        """Append the ids of each word. One call for many, joined by spaces, takes half the time."""
         for start in range(0, len(words), _JOINED_WORDS):
             some = words[start : start + _JOINED_WORDS].to_pylist()
             encoding = self._encoding(" ".join(some))
-            word_starts = arrays.offsets_of([len(word) + 1 for word in some])
-            bounds = np.searchsorted([first for first, _ in encoding.offsets], word_starts)
-            yield pa.ListArray.from_arrays(bounds, np.array(encoding.ids, np.uint32))
-
-    def _places(self, distinct: pa.Array) -> np.ndarray:
-        """Where each word is in the memory, once the new ones have been added."""
-        if len(self._words) > self._max_words:
-            # The frequent words are among those that were seen first.
-            keep = self._max_words // 2
-            self._words, self._ids = self._words[:keep], self._ids[:keep]
-        wanted_as = pc.index_in(self._words, distinct).fill_null(-1).to_numpy()
-        known = np.flatnonzero(wanted_as >= 0)
-        places = np.full(len(distinct), -1)
-        places[wanted_as[known]] = known
-        new = np.flatnonzero(places < 0)
-        places[new] = len(self._words) + np.arange(len(new))
-        new_words = distinct.take(new)
-        ids = pa.concat_arrays([self._ids, *self._encode_words(new_words)])
-        self._words, self._ids = pa.concat_arrays([self._words, new_words]), ids
-        return places
+            word_ends = np.cumsum([len(word) + 1 for word in some])
+            ends = np.searchsorted([first for first, _ in encoding.offsets], word_ends)
+            self._offsets.fromlist((len(self._ids) + ends).tolist())
+            self._ids.fromlist(encoding.ids)
+
+    def _number(self, distinct: pa.Array) -> np.ndarray:
+        """The number of each word, once the new ones have been learned."""
+        if len(self._ids) > self._max_ids:
+            self._forget()
+        hashes = arrays.word_hashes(distinct)
+        slots = hashes % _SLOTS
+        numbers, new = self._numbers[slots], np.flatnonzero(self._hashes[slots] != hashes)
+        numbers[new] = len(self._offsets) - 1 + np.arange(len(new))
+        self._learn(distinct.take(new))
+        self._hashes[slots[new]], self._numbers[slots[new]] = hashes[new], numbers[new]
+        return numbers
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all never-null ``texts``, without special tokens, and their offsets."""
         if self._by_word:
             words, offsets = arrays.split_words(texts)
             words = words.dictionary_encode()
-            places = self._places(words.dictionary)[words.indices.to_numpy()]
-            ids = self._ids.take(places)
+            numbers = self._number(words.dictionary)[words.indices.to_numpy()]
+            known = pa.ListArray.from_arrays(np.asarray(self._offsets), np.asarray(self._ids))
+            ids = known.take(numbers)
         else:
             ids = pa.array([self._encoding(text).ids for text in texts.to_pylist()], _IDS)
             offsets = np.arange(len(texts) + 1)
-        # The memory is copied as it grows, and Arrow would hold on to each copy that it outgrew.
         pa.default_memory_pool().release_unused()
         return ids.flatten().to_numpy(), ids.offsets.to_numpy()[offsets]
 

@@ -40,7 +40,7 @@ def sequences_of(pieces: list) -> list[list]:
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_the_encoder_agrees_with_the_tokenizer_also_when_it_forgets(name):
     definition = Path(os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
-    encoder, tokenizer = TextEncoder(definition, max_words=50), Tokenizer.from_str(definition)
+    encoder, tokenizer = TextEncoder(definition, max_ids=500), Tokenizer.from_str(definition)
     rng = random.Random(0)
     parts = [*"aB3.'sΣ😀\u0301\xa0\x1c\0 \t\n\x0b", "<|endoftext|>", "the", "'ll"]
     for _ in range(20):
