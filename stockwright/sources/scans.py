@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockwright.algorithms.lookups import lookup
 from stockwright.algorithms.ordering import number_rows, number_runs, run_starts
 from stockwright.errors import InputError
 from stockwright.functions.optional import ABSENT_COLUMNS
@@ -45,7 +46,7 @@ CSV_DIALECT = {
 
 _WORKBOOK = "workbook"
 _LAYOUTS = pa.schema(
-    {"file": pa.string(), "positions": pa.list_(pa.int32()), ABSENT_COLUMNS: pa.string()}
+    {"layout": pa.string(), "positions": pa.list_(pa.int32()), ABSENT_COLUMNS: pa.string()}
 )
 _MAX_HEADER_LINES = 1000
 _FIELD = r'(?:"(?:[^"\r]++|"")*+"|[^";\r][^;\r]*+)?+'
@@ -65,27 +66,31 @@ def _column_names(headers: Sequence[str | None]) -> list[str]:
     return names
 
 
-def _by_headers(rows: DataFrame, files: Mapping[str, Headers], naming: Naming) -> DataFrame:
-    """Spread the ``cells`` of each row over the columns that its ``file`` has headers for.
+def _by_headers(
+    rows: DataFrame,
+    layouts: Mapping[str, Headers],
+    naming: Naming,
+    files_of: Callable[[str], str] = str,
+) -> DataFrame:
+    """Spread the ``cells`` of each row over the columns that its ``layout`` has headers for.
 
-    ``files`` gives each file's header row. Like Spark's own listing it has one entry per file,
-    which bounds the broadcast.
+    ``layouts`` gives the header rows in source order, and ``files_of`` names the files of one.
     """
     names, faults = {}, []
-    for file, headers in files.items():
+    for layout, headers in layouts.items():
         try:
-            names[file] = naming(_column_names(headers))
+            names[layout] = naming(_column_names(headers))
         except InputError as error:
-            faults.append(f"{file}: {error}")
+            faults.append(f"{files_of(layout)}: {error}")
     if faults:
         raise InputError("; ".join(faults))
     columns = list(dict.fromkeys(chain.from_iterable(names.values())))
     places = [{name: place for place, name in enumerate(own, 1)} for own in names.values()]
     positions = [list(map(own.get, columns)) for own in places]
     absent = [",".join(c for c in columns if c not in own and "," not in c) for own in places]
-    layouts = pa.table([list(names), positions, absent], schema=_LAYOUTS)
+    known = pa.table([list(names), positions, absent], schema=_LAYOUTS)
     cells = [cell_at(index).alias(name) for index, name in enumerate(_column_names(columns))]
-    placed = rows.join(F.broadcast(rows.sparkSession.createDataFrame(layouts)), "file")
+    placed = lookup(rows, rows.sparkSession.createDataFrame(known), "layout", "inner")
     return placed.select(*cells, "row_seq", *[ABSENT_COLUMNS] if any(absent) else [])
 
 
@@ -169,16 +174,28 @@ def scan_csv(
     if too_long := records.where("too_long").select("file", "cells").first():
         start = ";".join(cell or "" for cell in too_long.cells[:3])
         raise InputError(f"record {start!r} of {too_long.file} has more fields than the header")
-    return _by_headers(records, {file: headers for file, (headers, _) in files.items()}, naming)
+    layouts = {file: headers for file, (headers, _) in files.items()}
+    return _by_headers(records.withColumnRenamed("file", "layout"), layouts, naming)
 
 
 def workbook_extract(decoded: DecodedFiles, kind: str, naming: Naming = list) -> DataFrame:
-    """The sound files of one ``kind`` as a single text table, in the order of their ids."""
-    files = decoded.sound(kind).withColumn("file", F.concat_ws("/", "folder", "file_name"))
-    files = number_rows(files, ["file_id"], "file_no")
-    rows = replace(decoded, files=files).rows(kind, file=F.col("file"), file_no=F.col("file_no"))
+    """The sound files of one ``kind`` as a single text table, in the order of their ids.
+
+    Only the distinct header rows leave the executors, because they decide the table's columns.
+    """
+    layout = F.sha2(F.to_json("headers"), 256)
+    files = number_rows(decoded.sound(kind).withColumn("layout", layout), ["file_id"], "file_no")
+    distinct = files.groupBy("layout", "headers").agg(F.min("file_no").alias("first"))
+    layouts = dict(distinct.orderBy("first").drop("first").collect())
+
+    def files_of(refused: str) -> str:
+        named = files.where(F.col("layout") == refused).select("folder", "file_name")
+        return ", ".join(sorted(map("/".join, named.collect())))
+
+    of_file = {name: F.col(name) for name in ("layout", "file_no")}
+    rows = replace(decoded, files=files).rows(kind, **of_file)
     rows = rows.withColumn("row_seq", F.shiftleft("file_no", 32) + F.col("row_no"))
-    return _by_headers(rows, dict(files.orderBy("file_no")["file", "headers"].collect()), naming)
+    return _by_headers(rows, layouts, naming, files_of)
 
 
 def scan_workbooks(spark: SparkSession, path: str, naming: Naming = list) -> DataFrame:
