@@ -7,16 +7,19 @@ treated as the stage's operator describes.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockwright.llm.decontamination import drop_contaminated
-from stockwright.llm.frames import settled
+from stockwright.llm.frames import run_phase
 from stockwright.llm.jaccard_join import drop_near_duplicates
 from stockwright.llm.packing import pack_documents
 from stockwright.llm.quality_rules import drop_low_quality
 from stockwright.llm.queries import default_tokenizer, read_table
 from stockwright.llm.secret_scan import bootstrap_samples, fit_secret_model, redact_secrets
+from stockwright.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,9 +59,27 @@ STAGES = [
 ]
 
 
+def _through(spark: SparkSession, sf_dir: str, last: int) -> DataFrame:
+    """The result of stage number ``last``. A stage's table goes once the next one is written."""
+    name, stage = STAGES[last]
+    if last == 0:
+        return stage(spark, read_table(spark, sf_dir, "documents"), sf_dir)
+    return stage(spark, run_phase(f"before-{name}", _through, spark, sf_dir, last - 1), sf_dir)
+
+
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``. Each reads its predecessor's Parquet table."""
-    docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = settled(stage(spark, docs, sf_dir), name)
-    return docs
+    """Apply the stages to the folder's ``documents``. Each writes a Parquet table for the next."""
+    return _through(spark, sf_dir, len(STAGES) - 1)
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus", help="the folder of documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new Parquet table for the packed pieces")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.corpus).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
