@@ -6,12 +6,13 @@ from stockwright.plans.purchase_plan import buy_lines, consolidate, enrich, vali
 from stockwright.plans.site_runs import run_sites
 from stockwright.session import build_session
 from stockwright.settings import CellRules, RunSettings
-from stockwright.sources.inputs import InputFolder, PlanInputs
+from stockwright.sources.inputs import InputFolder, PathWithLists, PlanInputs
 
 __all__ = [
     "CellRules",
     "InputError",
     "InputFolder",
+    "PathWithLists",
     "PlanInputs",
     "RunSettings",
     "build_session",
