@@ -1,7 +1,7 @@
 """Prepare a text corpus for training a language model: filter, deduplicate, pack and shard it.
 
-A table of documents has a ``doc_id`` and a ``text``. Other columns are carried along, except that a
-column with the name of an operator's result is replaced by that result.
+A table of documents has an integer ``doc_id`` and a ``text``. Other columns are carried along,
+except that a column with the name of an operator's result is replaced by that result.
 """
 
 import sys

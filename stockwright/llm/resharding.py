@@ -105,6 +105,8 @@ def reshard(
     by default each file is one, in the order of their names. New files and the manifest go to the
     new folder ``location``, which ``read_shards`` reads.
 
+    All columns must be stored in the files, and not in the names of their folders.
+
     Every row ends up in exactly one shard, and a shard misses its size by no more than the smallest
     blocks allow. A null text weighs as the empty one. A row is never split, and rows that repeat
     both id and text within a file stay together. An empty table gives empty shards.

@@ -33,7 +33,8 @@ SEED_EXCEPTIONS = (
     "clown fish", "idiot proof", "pathetic fallacy", "pond scum", "soap scum", "take out the trash",
     "trash bag*", "trash bin*", "trash can", "trash cans", "trash collect*",
 )
-SEED_WEIGHT = 3.0
+# One such insult in a hundred words makes a text as likely toxic as not.
+SEED_WEIGHT = 8.0
 
 # For each Latin letter, the Cyrillic, Greek and other characters that are mistaken for it. A 1 may
 # stand for an i or an l, so those two letters are not told apart.
@@ -59,7 +60,7 @@ class Lexicon:
     """Words, stems and phrases with their weights.
 
     Attributes:
-        weights: Per term, the log odds that one match in a hundred words adds.
+        weights: Per term, the log odds that one match per hundred padded words adds.
         exceptions: The phrases within which no term counts.
         bias: The log odds of a text without a match.
         padding_words: Words added to every length, so that a tiny text is not all match.

@@ -63,3 +63,8 @@ def test_unknown_insults_are_learned_with_their_stem(spark):
 def test_without_both_kinds_of_label_the_seed_stands(spark):
     labels = frame(spark, "doc_id toxic", [(1, 0), (2, 1)])
     assert fit_lexicon(documents(spark, [(1, "fine")]), labels, LEXICON) == LEXICON
+
+
+def test_the_seed_lexicon_works_without_labels(spark):
+    docs = documents(spark, [(1, "oh, shut up"), (2, "the trash can is full")])
+    assert values(score_toxicity(docs).where("score >= 0.5"), "doc_id") == [1]
