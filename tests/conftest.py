@@ -72,11 +72,15 @@ def folder_of(spark: SparkSession, tmp_path: Path) -> Callable[..., InputFolder]
 
 
 @pytest.fixture
-def report(folder_of: Callable[..., InputFolder]) -> Callable[..., list]:
+def report(spark: SparkSession, folder_of: Callable[..., InputFolder]) -> Callable[..., list]:
     """Run a named query on rows by table name, and give the sorted values of some columns."""
+    # For a handful of rows, compiling and replanning take far longer than the work.
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.codegen.wholeStage", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "2")
 
     def run(name: str, columns: str = "", **tables: list[dict]) -> list:
-        folder = folder_of(**tables)
-        return values(named_queries()[name](folder.spark, folder.path), *columns.split())
+        return values(named_queries()[name](session, folder_of(**tables).path), *columns.split())
 
     return run
