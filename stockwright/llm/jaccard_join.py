@@ -34,6 +34,7 @@ from stockwright.llm.frames import (
     broadcast_if_few,
     document_key,
     keyed_texts,
+    run_phase,
     settled,
     spare_name,
     with_findings,
@@ -109,10 +110,16 @@ def _whole_sets(similarity: Similarity, batch: pa.RecordBatch) -> list:
     return [_digests(sets), sets, sizes, similarity.least_overlap(sizes)]
 
 
-def _screened(profiles: DataFrame) -> DataFrame:
-    """One ``doc_id`` for each distinct set whose prefix shares enough with other prefixes."""
+def _screen(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each ``key`` with words, its ``n_shingles``, and the ``digest`` of its set.
+
+    One id has ``passed`` for each distinct set whose prefix shares enough with other prefixes.
+    """
+    schema = f"{KEY_FIELD}, digest binary, n_shingles bigint, prefix array<bigint>, spare bigint"
+    profiles = arrays.map_slices(texts, partial(_profile, similarity), schema)
+    profiles = settled(profiles.where("n_shingles > 0").select("*", "key.doc_id"), "profiles")
     unshared = (
-        profiles.select("key.doc_id", F.explode("prefix").alias("shingle"))
+        profiles.select("doc_id", F.explode("prefix").alias("shingle"))
         .groupBy("shingle")
         .agg(F.count("*").alias("holders"), F.min("doc_id").alias("doc_id"))
         .where("holders = 1")
@@ -120,15 +127,15 @@ def _screened(profiles: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("unshared"))
     )
     distinct_sets = (
-        profiles.where("n_shingles > 0")
-        .groupBy("digest", "spare")
-        .agg(F.min("key.doc_id").alias("doc_id"))
+        profiles.groupBy("digest", "spare")
+        .agg(F.min("doc_id").alias("doc_id"))
         .groupBy("doc_id")
         .agg(F.count("*").alias("sets"), F.max("spare").alias("spare"))
     )
     # Where several texts have one id, their counts are mixed up and rule nothing out.
     passes = "sets > 1 OR nvl(unshared, 0) <= spare"
-    return lookup(distinct_sets, unshared, "doc_id").where(passes).select("doc_id")
+    verdicts = lookup(distinct_sets, unshared, "doc_id").selectExpr("doc_id", f"{passes} AS passed")
+    return lookup(profiles.drop("prefix", "spare").distinct(), verdicts, "doc_id")
 
 
 def adaptive_matches(holders: Column, spare: Column, size: Column, most: Column) -> Column:
@@ -162,7 +169,7 @@ def _with_prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
         .repartition("set_id")
         .groupBy("set_id")
         .agg(F.sort_array(F.collect_list(F.struct("holders", "shingle"))).alias("ranked"))
-        .join(sets.drop("shingles", "digest"), "set_id")
+        .join(sets.drop("shingles"), "set_id")
     )
     spare = F.size("ranked") - F.col("least_overlap")
     most = F.least("least_overlap", F.lit(similarity.max_matches))
@@ -259,36 +266,36 @@ def _link_sets(sets: DataFrame, similarity: Similarity, count_links: bool) -> Da
     return reduce(DataFrame.union, forests, _forests(_meetings(cells, tiles), tiles, similarity))
 
 
-def _groups(docs: DataFrame, similarity: Similarity, count_links: bool) -> DataFrame:
-    """Per ``key`` with words: ``n_shingles``, ``n_links`` and its component's ``first`` key."""
-    texts = keyed_texts(docs)
-    schema = f"{KEY_FIELD}, digest binary, n_shingles bigint, prefix array<bigint>, spare bigint"
-    profiles = settled(arrays.map_slices(texts, partial(_profile, similarity), schema), "profiles")
-    members = profiles.where("n_shingles > 0").select("key", "digest", "n_shingles").distinct()
-    rank = F.struct(F.col("key.doc_id").isNull().alias("unnamed"), "key")
-    classes = members.groupBy("digest").agg(F.count("*").alias("copies"), F.min(rank).alias("rank"))
-    classes = settled(classes, "classes")
-
-    passed = broadcast_if_few(settled(_screened(profiles), "screened"))
-    texts = lookup(texts.select("key.doc_id", "text"), passed, "doc_id", "semi")
+def _linked_sets(
+    texts: DataFrame, classes: DataFrame, similarity: Similarity, count_links: bool
+) -> DataFrame:
+    """Those of the ``classes`` of ``texts`` that have ``links``, each with its ``component``."""
     schema = "digest binary, shingles array<bigint>, size bigint, least_overlap bigint"
     sets = arrays.map_slices(texts, partial(_whole_sets, similarity), schema)
-    sets = sets.dropDuplicates(["digest"]).join(classes.select("digest", "copies"), "digest")
+    sets = sets.dropDuplicates(["digest"]).join(classes, "digest")
     sets = settled(sets.withColumn("set_id", F.monotonically_increasing_id()), "sets")
-
-    prefixed = settled(_with_prefixes(sets, similarity), "prefixes")
+    prefixed = settled(_with_prefixes(sets.drop("digest", "rank"), similarity), "prefixes")
     forests = _link_sets(prefixed, similarity, count_links)
-
     linked = forests.groupBy("set_id").agg(F.sum("links").alias("links"))
     linked = with_components(linked, "set_id", forests.select("set_id", "root"))
-    linked = linked.join(sets.select("set_id", "digest"), "set_id").join(classes, "digest")
-    linked = settled(linked, "components")
+    return linked.join(sets.select("set_id", "digest", "rank"), "set_id")
+
+
+def _groups(docs: DataFrame, similarity: Similarity, count_links: bool) -> DataFrame:
+    """Per ``key`` with words: ``n_shingles``, ``n_links`` and its component's ``first`` key."""
+    texts = keyed_texts(docs)
+    members = run_phase("screened", _screen, texts, similarity)
+    rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), "key")
+    classes = members.groupBy("digest").agg(F.count("*").alias("copies"), F.min(rank).alias("rank"))
+    passed = broadcast_if_few(members.where("passed").select("doc_id"))
+    texts = lookup(texts.select("key.doc_id", "text"), passed, "doc_id", "semi")
+    linked = run_phase("components", _linked_sets, texts, classes, similarity, count_links)
     firsts = linked.groupBy("component").agg(F.min("rank").alias("first"))
     linked = lookup(linked, firsts, "component").select("digest", "links", "first")
     described = classes.join(linked, "digest", "left").selectExpr(
         "digest", "copies - 1 + nvl(links, 0) AS n_links", "nvl(first, rank).key AS first"
     )
-    return lookup(members, described, "digest").drop("digest")
+    return lookup(members, described, "digest").select("key", "n_shingles", "n_links", "first")
 
 
 def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
