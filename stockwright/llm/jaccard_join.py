@@ -182,10 +182,15 @@ def _with_prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
-def _hubs(sets: DataFrame) -> DataFrame:
-    """Each set's ``prefix``, and as its ``hub`` the shingle in it that most prefixes have."""
-    prefix = F.slice("shingles", 1, "prefix_length").alias("prefix")
-    prefixes = sets.select("set_id", "size", "matches", prefix)
+def _hubs(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each set's ``prefix``, and as its ``hub`` the shingle in it that most prefixes have.
+
+    A set is ``loose`` if it shares too little for a partner of its own size or more. Two such sets
+    never link, however much boilerplate they have in common.
+    """
+    prefix, percent = F.slice("shingles", 1, "prefix_length").alias("prefix"), similarity.percent
+    loose = (100 + percent) * F.size("shingles").cast("bigint") < 2 * percent * F.col("size")
+    prefixes = sets.select("set_id", "size", "matches", prefix, loose.alias("loose"))
     entries = prefixes.select("set_id", F.explode("prefix").alias("shingle"))
     popularity = entries.groupBy("shingle").count().where("count > 1")
     hub = F.max(F.struct("count", "shingle"))["shingle"].alias("hub")
@@ -194,8 +199,9 @@ def _hubs(sets: DataFrame) -> DataFrame:
 
 
 def _in_cells(hubs: DataFrame, component: Column) -> DataFrame:
-    """A ``cell`` holds the sets of one hub that are in the same known component, or in none."""
-    return hubs.withColumn("cell", F.struct("hub", component.cast("bigint").alias("component")))
+    """A ``cell`` holds the like sets of one hub that are in one known component, or in none."""
+    cell = F.struct("hub", "loose", component.cast("bigint").alias("component"))
+    return hubs.withColumn("cell", cell)
 
 
 def _seats(cells: DataFrame, similarity: Similarity) -> DataFrame:
@@ -224,7 +230,7 @@ def _meetings(cells: DataFrame, tiles: DataFrame) -> DataFrame:
         .where("enough")
     )
     themselves = tiles.where("tile > 0").selectExpr("cell AS low", "cell AS high").distinct()
-    pairs = neighbours.drop("enough").union(themselves)
+    pairs = neighbours.drop("enough").union(themselves).where("NOT (low.loose AND high.loose)")
     pairs = pairs.where("nvl(low.component != high.component, true)")
     for side in ("low", "high"):
         pairs = lookup(pairs, tiles["cell", "tile"].toDF(side, f"{side}_tile"), side, "inner")
@@ -252,9 +258,9 @@ def _link_sets(sets: DataFrame, similarity: Similarity, count_links: bool) -> Da
     Without ``count_links``, the tiles of a crowded hub first meet as in a binary tree. The sets
     that this connects need not meet again, so a large group of near copies costs about linear work.
     """
-    hubs = settled(_hubs(sets), "hubs")
+    hubs = settled(_hubs(sets, similarity), "hubs")
     cells, forests = _in_cells(hubs, F.lit(None)), []
-    crowded = _seats(cells, similarity).where("tiles > 2")
+    crowded = _seats(cells, similarity).where("tiles > 2 AND NOT cell.loose")
     if not count_links and not crowded.isEmpty():
         tiles = _tiles(sets, crowded)
         tree = tiles.selectExpr("cell low", "tile div 2 low_tile", "cell high", "tile high_tile")
