@@ -111,7 +111,7 @@ def _whole_sets(similarity: Similarity, batch: pa.RecordBatch) -> list:
 
 
 def _screen(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each ``key`` with words, its ``n_shingles``, and the ``digest`` of its set.
+    """Each ``key`` with words, its ``n_rows``, its ``n_shingles``, and the ``digest`` of its set.
 
     One id has ``passed`` for each distinct set whose prefix shares enough with other prefixes.
     """
@@ -135,7 +135,8 @@ def _screen(texts: DataFrame, similarity: Similarity) -> DataFrame:
     # Where several texts have one id, their counts are mixed up and rule nothing out.
     passes = "sets > 1 OR nvl(unshared, 0) <= spare"
     verdicts = lookup(distinct_sets, unshared, "doc_id").selectExpr("doc_id", f"{passes} AS passed")
-    return lookup(profiles.drop("prefix", "spare").distinct(), verdicts, "doc_id")
+    members = profiles.groupBy("key", "doc_id", "digest", "n_shingles")
+    return lookup(members.agg(F.count("*").alias("n_rows")), verdicts, "doc_id")
 
 
 def adaptive_matches(holders: Column, spare: Column, size: Column, most: Column) -> Column:
@@ -288,7 +289,7 @@ def _linked_sets(
 
 
 def _groups(docs: DataFrame, similarity: Similarity, count_links: bool) -> DataFrame:
-    """Per ``key`` with words: ``n_shingles``, ``n_links`` and its component's ``first`` key."""
+    """Per ``key`` with words: ``n_rows``, ``n_shingles``, ``n_links`` and the ``first`` key."""
     texts = keyed_texts(docs)
     members = run_phase("screened", _screen, texts, similarity)
     rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), "key")
@@ -301,7 +302,7 @@ def _groups(docs: DataFrame, similarity: Similarity, count_links: bool) -> DataF
     described = classes.join(linked, "digest", "left").selectExpr(
         "digest", "copies - 1 + nvl(links, 0) AS n_links", "nvl(first, rank).key AS first"
     )
-    return lookup(members, described, "digest").select("key", "n_shingles", "n_links", "first")
+    return lookup(members, described, "digest").drop("doc_id", "digest", "passed")
 
 
 def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -339,8 +340,14 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """
     key, place = spare_name(docs, "key"), spare_name(docs, "place")
     groups = _groups(docs, similarity, count_links=False)
-    later = settled(groups.where("key != first").select(F.col("key").alias(key)), "duplicates")
+    marked = settled(groups.where("key != first OR n_rows > 1"), "duplicates")
+    keyed = docs.withColumn(key, document_key())
+
+    def rows_by(keys: DataFrame, how: str) -> DataFrame:
+        return lookup(keyed, broadcast_if_few(keys.select("key").toDF(key)), key, how)
+
     others = [F.col("`{}`".format(name.replace("`", "``"))) for name in docs.drop("text").columns]
     repeats = Window.partitionBy(key).orderBy(F.to_json(F.struct(*others)))
-    placed = docs.withColumn(key, document_key()).withColumn(place, F.row_number().over(repeats))
-    return placed.where(F.col(place) == 1).join(later, key, "anti").drop(key, place)
+    repeated = rows_by(marked.where("key = first"), "semi")
+    once = repeated.withColumn(place, F.row_number().over(repeats)).where(F.col(place) == 1)
+    return rows_by(marked, "anti").union(once.drop(place)).drop(key)
