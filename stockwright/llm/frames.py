@@ -13,7 +13,11 @@ from stockwright.storage.workspace import staged, staged_alone
 
 KEY_FIELD = "key struct<doc_id: bigint, text_hash: bigint>"
 
-_SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_PHASE_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Tasks work in small slices, and both sides keep the memory that a large batch once took.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
+}
 
 
 def text_or_empty() -> Column:
@@ -98,7 +102,7 @@ def settled(rows: DataFrame, purpose: str) -> DataFrame:
 
     A job of several phases then needs the local disk of its largest phase, not of all together.
     """
-    with session_settings(rows.sparkSession, _SHUFFLE_CLEANUP):
+    with session_settings(rows.sparkSession, _PHASE_SETTINGS):
         return staged(rows, purpose)
 
 
