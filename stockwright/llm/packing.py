@@ -29,7 +29,6 @@ _ID_BYTES = 4
 _BATCH_PIECES = 256
 # Rows are large here, and the tokenizer needs the memory that bigger batches of them would take.
 _SMALL_BATCHES = {
-    "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
     "spark.sql.parquet.columnarReaderBatchSize": "256",
     "parquet.block.size": str(2 << 20),
 }
@@ -76,7 +75,7 @@ class _Piece(NamedTuple):
     doc_id: int | None
     start: int
     doc_tokens: int
-    ids: memoryview
+    ids: bytes | memoryview
 
     @property
     def length(self) -> int:
@@ -95,8 +94,8 @@ class _Window:
     def fill_from(self, piece: _Piece) -> _Piece:
         """Take as much of ``piece`` as fits, and return the rest."""
         head, rest = piece.cut(self.room)
-        # A copy, so that an open window does not keep a long document in memory.
-        self.pieces.append(head._replace(ids=memoryview(bytes(head.ids))))
+        # A copy: a view would keep its whole document in memory, and Arrow never releases one.
+        self.pieces.append(head._replace(ids=bytes(head.ids)))
         self.room -= head.length
         return rest
 
@@ -181,7 +180,7 @@ def _pack_leftovers(
     packing: Packing, is_last: bool, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     pieces = (
-        _Piece(row["doc_id"], row["start"], row["doc_tokens"], memoryview(row["ids"]))
+        _Piece(row["doc_id"], row["start"], row["doc_tokens"], row["ids"])
         for batch in batches
         for row in batch.to_pylist()
     )

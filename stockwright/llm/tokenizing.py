@@ -15,7 +15,7 @@ from stockwright.llm import text_arrays as arrays
 
 _IDS = pa.list_(pa.uint32())
 _JOINED_WORDS = 512
-_SLOTS = 1 << 21
+_SLOTS = 1 << 22
 _PROBE = " It's one,  two\tand\r\n\n3.5 naïve WORDS. "
 
 
@@ -29,7 +29,7 @@ class TextEncoder:
     remembered ids, all words are forgotten.
     """
 
-    def __init__(self, definition: str, max_ids: int = 8_000_000) -> None:
+    def __init__(self, definition: str, max_ids: int = 16_000_000) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
