@@ -25,7 +25,14 @@ from pyspark.sql import functions as F
 from stockwright.algorithms.lookups import lookup
 from stockwright.llm import text_arrays as arrays
 from stockwright.llm.expressions import matches, replace_spans
-from stockwright.llm.frames import KEY_FIELD, keyed_texts, settled, text_or_empty, with_findings
+from stockwright.llm.frames import (
+    KEY_FIELD,
+    keyed_texts,
+    run_phase,
+    settled,
+    text_or_empty,
+    with_findings,
+)
 
 _WORD_WITH_SPACE = r"(?:\A\s+)?\S+\s*"
 _POSITION_BITS = 32
@@ -103,7 +110,7 @@ def _suspect_blocks(docs: DataFrame, repeats: Repeats) -> DataFrame:
     schema = f"{KEY_FIELD}, start int, text string"
     blocks = arrays.map_slices(texts, partial(_cut_blocks, repeats), schema).distinct()
     blocks = blocks.orderBy(F.col("key.doc_id").asc_nulls_last(), "key.text_hash", "start")
-    return settled(blocks.withColumn("block", F.monotonically_increasing_id()), "blocks")
+    return blocks.withColumn("block", F.monotonically_increasing_id())
 
 
 def _fingerprints(repeats: Repeats, batch: pa.RecordBatch) -> list:
@@ -113,20 +120,33 @@ def _fingerprints(repeats: Repeats, batch: pa.RecordBatch) -> list:
     return [hashes[starts], batch["block"].take(block)]
 
 
-def _with_references(blocks: DataFrame, repeats: Repeats) -> DataFrame:
-    """Put each block's references before its ``text``, one per line, with their ``origins``."""
+def _references(blocks: DataFrame, repeats: Repeats) -> DataFrame:
+    """Each ``block`` with each earlier ``reference`` that is the first to hold one of its windows.
+
+    A block that equals an earlier one needs no other reference, and stays out of the index.
+    """
+    digested = blocks.select("block", "text", F.unhex(F.sha2("text", 256)).alias("digest"))
+    originals = digested.groupBy("digest", "text").agg(F.min("block").alias("block"))
+    originals = settled(originals, "distinct-blocks")
+    firsts = originals.selectExpr("digest", "block AS reference")
+    copies = lookup(digested.drop("text"), firsts, "digest", "inner")
+
     schema = "fingerprint bigint, block bigint"
-    windows = arrays.map_slices(
-        blocks.select("block", "text"), partial(_fingerprints, repeats), schema
-    )
+    windows = arrays.map_slices(originals.drop("digest"), partial(_fingerprints, repeats), schema)
     index = windows.groupBy("fingerprint").agg(
         F.min("block").alias("reference"), F.max("block").alias("last")
     )
     hits = lookup(windows, index.where("reference < last").drop("last"), "fingerprint", "inner")
-    wanted = hits.where("reference < block").select("block", "reference").distinct()
+    wanted = hits.drop("fingerprint").union(copies.drop("digest"))
+    return wanted.where("reference < block").distinct()
+
+
+def _with_references(blocks: DataFrame, repeats: Repeats) -> DataFrame:
+    """Put each block's references before its ``text``, one per line, with their ``origins``."""
+    wanted = run_phase("references", _references, blocks, repeats)
     part = F.struct("block", F.struct("key.doc_id", "start").alias("origin"), "text")
     parts = blocks.select(F.col("block").alias("reference"), part.alias("part"))
-    fetched = lookup(settled(wanted, "references"), parts, "reference", "inner").groupBy("block")
+    fetched = lookup(wanted, parts, "reference", "inner").groupBy("block")
     fetched = fetched.agg(F.sort_array(F.collect_list("part")).alias("references"))
     lines = F.concat(F.coalesce("references", F.array()), F.array(part))
     return blocks.join(fetched, "block", "left").select(
@@ -190,6 +210,14 @@ def _parse(repeats: Repeats, batch: pa.RecordBatch) -> list:
     return [batch["key"].take(row), start, start + length, doc_ids.take(line), source + shift[line]]
 
 
+def _duplicate_spans(docs: DataFrame, repeats: Repeats) -> DataFrame:
+    blocks = _with_references(run_phase("blocks", _suspect_blocks, docs, repeats), repeats)
+    schema = f"{KEY_FIELD}, start int, end int, source_doc_id bigint, source_start int"
+    factors = arrays.map_slices(blocks, partial(_parse, repeats), schema)
+    span = F.struct("start", "end", "source_doc_id", "source_start")
+    return factors.groupBy("key").agg(F.sort_array(F.collect_list(span)).alias("duplicate_spans"))
+
+
 def remove_repeats(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
     """Add ``duplicate_spans``, ``n_removed`` and ``kept_text`` to every row.
 
@@ -204,19 +232,13 @@ def remove_repeats(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
     Different texts with one id are ordered by their hashes. Rows that repeat both id and text are
     one document, and each gets its result.
     """
-    blocks = _with_references(_suspect_blocks(docs, repeats), repeats)
-    schema = f"{KEY_FIELD}, start int, end int, source_doc_id bigint, source_start int"
-    factors = arrays.map_slices(blocks, partial(_parse, repeats), schema)
-    span = F.struct("start", "end", "source_doc_id", "source_start")
-    found = factors.groupBy("key").agg(F.sort_array(F.collect_list(span)).alias("duplicate_spans"))
-
     text, spans = text_or_empty(), F.coalesce("duplicate_spans", F.array())
     # Each factor reaches beyond the one before it, so only neighbours need to be compared.
     added = F.transform(
         spans, lambda span, i: span["end"] - F.greatest(span["start"], F.get(spans, i - 1)["end"])
     )
     shortened = replace_spans(matches(text, _WORD_WITH_SPACE), spans, "")
-    return with_findings(docs, settled(found, "spans")).withColumns(
+    return with_findings(docs, run_phase("spans", _duplicate_spans, docs, repeats)).withColumns(
         {
             "duplicate_spans": spans,
             "n_removed": F.aggregate(added, F.lit(0).cast("bigint"), lambda total, n: total + n),
