@@ -1,26 +1,25 @@
 """Judge URLs by a list of sites, and by association rules where the list is silent.
 
-FP-growth finds the combinations of URL tokens that are frequent among labelled pages. Those that
-predict a block with enough support and confidence become rules, and an inverted index from each
-rule's rarest token brings a URL together with the few rules that it may hold. All of it is
-DataFrame operations. Lists and rules are joined, so either may be large.
+Frequent combinations of URL tokens are grown from conditional pattern bases, as in FP-growth. The
+bases are tables, so that a combination can stop growing once it predicts a block with enough
+support and confidence, or can no longer come to. An inverted index from each rule's rarest token
+brings a URL together with the few rules that it may hold. All of it is DataFrame operations. Lists
+and rules are joined, so either may be large.
 """
 
 from __future__ import annotations
 
 import math
 import string
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockwright.algorithms.lookups import lookup
 from stockwright.llm.expressions import indexes, matches
 from stockwright.llm.frames import settled, spare_name
-from stockwright.session import shuffle_partitions
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -41,14 +40,11 @@ class Mining:
         min_support: The share of all labelled pages that must have it and be blocked.
         min_pages: The same as a number, which guards small inputs against chance.
         min_confidence: The share of the labelled pages with it that must be blocked.
-        max_basket: FP-growth sees the most telling so many frequent tokens of a URL, because all
-            subsets of a frequent basket are frequent. Rules are then measured on whole URLs.
     """
 
     min_support: float = 0.002
     min_pages: int = 5
     min_confidence: float = 0.95
-    max_basket: int = 10
 
 
 def _url_part(url: Column, number: int) -> Column:
@@ -132,18 +128,75 @@ def _tallies() -> list[Column]:
     return [F.sum("pages").alias("pages"), F.sum("blocks").alias("blocks")]
 
 
-def _frequent_combinations(
-    examples: DataFrame, frequent: DataFrame, min_support: float, mining: Mining
-) -> DataFrame:
-    """The ``items`` that FP-growth finds often enough among the blocked ``examples``."""
-    entries = examples.distinct().withColumn("token", F.explode("tokens"))
-    rank = F.struct((-F.col("blocks") / F.col("pages")).alias("rank"), "token")
-    telling = F.slice(F.sort_array(F.collect_list(rank))["token"], 1, mining.max_basket)
-    reduced = lookup(entries, frequent, "token", "inner").groupBy("tokens")
-    baskets = lookup(examples, reduced.agg(telling.alias("items")), "tokens")
-    baskets = settled(baskets.select(F.coalesce("items", F.array()).alias("items")), "baskets")
-    model = FPGrowth(minSupport=min_support, numPartitions=shuffle_partitions(baskets)).fit(baskets)
-    return model.freqItemsets.select(F.sort_array("items").alias("items"))
+def _with_leaders(tokens: DataFrame) -> DataFrame:
+    """Add the ``leader`` that stands for all ``tokens`` which occur in just the same baskets."""
+    same = ["pages", "blocks", "baskets_hash"]
+    return lookup(tokens, tokens.groupBy(*same).agg(F.min("token").alias("leader")), same)
+
+
+def _conditional_bases(bases: DataFrame) -> DataFrame:
+    """Grow each ``stem`` by each token of its ``rest``, and keep the tokens after that one."""
+    grown = bases.select("*", F.posexplode("rest").alias("at", "token"))
+    stem = F.sort_array(F.array_append("stem", F.col("token"))).alias("stem")
+    rest = F.slice("rest", F.col("at") + 2, F.size("rest")).alias("rest")
+    return grown.where("at + 1 < size(rest)").groupBy(stem, rest).agg(*_tallies())
+
+
+def _extensions(bases: DataFrame, shorter: DataFrame, least: int, is_rule: Column) -> DataFrame:
+    """Each ``stem`` with one more ``token``, where these ``items`` may be in a shortest rule.
+
+    They cannot if they hold a rule, or are on as many allowed pages as one of their ``shorter``
+    parts: a token that keeps no allowed page out never raises the confidence.
+    """
+    grown = bases.withColumn("token", F.explode("rest")).groupBy("stem", "token").agg(*_tallies())
+    items = F.sort_array(F.array_append("stem", F.col("token")))
+    grown = grown.where(F.col("blocks") >= least).withColumn("items", items)
+    parts = F.explode(F.transform("items", lambda token: F.array_remove("items", token)))
+    known = shorter.select(
+        F.col("items").alias("part"), F.expr("pages - blocks AS allowed"), is_rule.alias("decides")
+    )
+    compared = lookup(grown.withColumn("part", parts), known, "part", "inner")
+    needed = F.expr("every(NOT decides AND pages - blocks < allowed) AS needed")
+    return compared.groupBy(*grown.columns).agg(needed).where("needed").drop("needed")
+
+
+def _promising(bases: DataFrame, undecided: DataFrame, is_rule: Column) -> DataFrame:
+    """The ``bases`` that may still yield a rule, with only their ``undecided`` extensions.
+
+    At best a stem keeps all its blocked pages, and only the allowed ones that have every extension.
+    Tokens that keep most allowed pages out go first, which makes this bound tight for the others.
+    """
+    ranked = F.sort_array(F.collect_list(F.struct(F.expr("pages - blocks"), "token")))
+    followers = undecided.groupBy("stem").agg(ranked["token"].alias("followers"))
+    bases = lookup(bases, followers, "stem", "inner")
+    bases = bases.withColumn("rest", F.array_intersect("followers", "rest")).where("size(rest) > 1")
+    at_best = bases.withColumn("pages", F.expr("if(size(rest) = size(followers), pages, blocks)"))
+    stems = at_best.groupBy("stem").agg(*_tallies()).where(is_rule).select("stem")
+    return lookup(bases, stems, "stem", "semi")
+
+
+def _longer_rules(
+    baskets: DataFrame, tokens: DataFrame, least: int, is_rule: Column
+) -> Iterator[DataFrame]:
+    """Rules of two, three and more of the frequent ``tokens``, with all shortest among them."""
+    tokens = settled(_with_leaders(tokens), "url-leaders")
+    leaders = tokens.where("token = leader")
+    ranks = leaders.select("token", F.struct(F.expr("pages - blocks"), "token").alias("rank"))
+    entries = lookup(baskets.withColumn("token", F.explode("tokens")), ranks, "token", "inner")
+    rest = F.sort_array(F.collect_list("rank"))["token"].alias("rest")
+    bases = entries.groupBy(*baskets.columns).agg(rest)
+    bases = bases.withColumn("stem", F.array().cast("array<string>"))
+    grown, size = leaders.withColumn("items", F.array("token")), 1
+    while not grown.where(~is_rule).isEmpty():
+        bases, size = settled(_conditional_bases(bases), "url-bases"), size + 1
+        grown = settled(_extensions(bases, grown, least, is_rule), "url-combinations")
+        rules = grown.where(is_rule).select("items", "pages", "blocks")
+        names = [f"token_{place}" for place in range(size)]
+        for place, name in enumerate(names):
+            led = tokens.select("leader", F.col("token").alias(name))
+            rules = lookup(rules.withColumn("leader", F.get("items", place)), led, "leader")
+        yield rules.select(F.sort_array(F.array(*names)).alias("items"), "pages", "blocks")
+        bases = _promising(bases, grown.where(~is_rule), is_rule)
 
 
 def mine_block_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
@@ -160,25 +213,26 @@ def mine_block_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFram
     least = max(mining.min_pages, math.ceil(mining.min_support * total), 1)
     counts = [F.count("*").alias("pages"), F.count_if("blocked").alias("blocks")]
     baskets = settled(examples.groupBy("tokens").agg(*counts), "url-baskets")
-    frequent = baskets.withColumn("token", F.explode("tokens")).groupBy("token").agg(*_tallies())
+    entries = baskets.withColumn("hash", F.xxhash64("tokens"))
+    entries = entries.withColumn("token", F.explode("tokens"))
+    frequent = entries.groupBy("token").agg(*_tallies(), F.bit_xor("hash").alias("baskets_hash"))
     frequent = settled(frequent.where(F.col("blocks") >= least), "url-tokens")
 
-    if blocked < least:
-        candidates = baskets.selectExpr("tokens AS items").limit(0)
-    else:
-        examples = examples.where("blocked").select("tokens")
-        # Half a page less, so that rounding cannot lose a combination that is just frequent enough.
-        candidates = _frequent_combinations(examples, frequent, (least - 0.5) / blocked, mining)
-    members = lookup(candidates.withColumn("token", F.explode("items")), frequent, "token", "inner")
-    index = members.groupBy("items").agg(F.min(F.struct("pages", "token"))["token"].alias("rarest"))
-    measured = _holding(baskets, index).groupBy("items", "rarest").agg(*_tallies())
+    confidence = F.try_divide("blocks", "pages")
+    is_rule = (F.col("blocks") >= least) & (confidence >= mining.min_confidence)
+    found = frequent.where(is_rule).select(F.array("token").alias("items"), "pages", "blocks")
+    for more in _longer_rules(baskets, frequent.where(~is_rule), least, is_rule):
+        found = found.union(more)
+    rarity = frequent.select("token", F.struct("pages", "token").alias("rarity"))
+    members = lookup(found.withColumn("token", F.explode("items")), rarity, "token", "inner")
+    measured = members.groupBy(*found.columns).agg(F.min("rarity")["token"].alias("rarest"))
     rules = measured.select(
         "items",
         "rarest",
         (F.col("blocks") / max(total, 1)).alias("support"),
-        (F.col("blocks") / F.col("pages")).alias("confidence"),
+        confidence.alias("confidence"),
     )
-    rules = settled(rules.where(F.col("confidence") >= mining.min_confidence), "url-rules")
+    rules = settled(rules, "url-rules")
     longer = _holding(rules.selectExpr("items AS tokens"), rules).where("tokens != items")
     return rules.join(longer.selectExpr("tokens AS items"), "items", "anti")
 

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from stockwright.llm.queries import LISTED_SITES
 from stockwright.llm.url_filter import (
-    Mining,
     apply_site_list,
     judge_urls,
     mine_block_rules,
@@ -89,5 +88,51 @@ def test_mined_rules_decide_where_the_list_is_silent(spread, rules):
 
 def test_a_frequent_long_url_does_not_blow_up_the_mining(spark):
     rows = [(f"http://a.test/{prose(1, 80)}", True)] * 9 + [("http://a.test/", False)] * 9
-    rules = mine_block_rules(frame(spark, "url blocked", rows), Mining(max_basket=4))
-    assert values(rules.select(F.size("items"), "confidence")) == [(1, 1.0)] * 4
+    rules = mine_block_rules(frame(spark, "url blocked", rows))
+    expected = [([f"path:{word}"], 1.0) for word in sorted(set(prose(1, 80).split()))]
+    assert values(rules, "items", "confidence") == expected
+
+
+def test_a_rule_behind_ten_more_confident_tokens_blocks_its_pages(spark):
+    unlisted = [("http://b.test/promo", False)] * 20
+    rows = [("http://a.test/a/b/c/d/e/f/g/h/i/j/promo", True)] * 1000
+    rows += [("http://a.test/", False)] * 1000 + unlisted
+    rules = mine_block_rules(frame(spark, "url blocked", rows))
+    sites = site_list(spark, LISTED_SITES)
+    judged = judge_urls(frame(spark, "url blocked", unlisted), sites, rules)
+    assert values(judged, "verdict", "mined_rule") == [("block", "path:promo")] * 20
+
+
+def test_the_rules_of_long_urls_equal_an_enumeration(spark):
+    rng, rows, pages, blocks = random.Random(1), [], Counter(), Counter()
+    for _ in range(200):
+        path = "".join(part for part in ("ab", "cd", "e", "f", "g") if rng.random() < 0.7)
+        blocked = set("ace") <= set(path) or rng.random() < 0.2
+        path += "".join(letter for letter in "hijklm" if rng.random() < (0.9 if blocked else 0.4))
+        rows.append((f"http:///{'/'.join(path)}", blocked))
+        subsets = [items for size in range(len(path)) for items in combinations(path, size + 1)]
+        pages.update(subsets)
+        blocks.update(subsets * blocked)
+    shortest = []
+    for items in sorted(blocks, key=len):
+        good = blocks[items] >= 5 and blocks[items] / pages[items] >= 0.95
+        if good and not any(set(rule) < set(items) for rule in shortest):
+            shortest.append(items)
+    assert tuple("bde") in shortest
+    expected = [
+        ([f"path:{letter}" for letter in rule], blocks[rule] / 200, blocks[rule] / pages[rule])
+        for rule in shortest
+    ]
+    rules = mine_block_rules(frame(spark, "url blocked", rows))
+    assert values(rules, "items", "support", "confidence") == sorted(expected)
+
+
+def test_a_weak_pair_is_found_among_forty_optional_parameters(spark):
+    keys = ["key" + "x" * length for length in range(40)]
+    queries = ["&".join(key for key in keys if key != absent) for absent in [*keys, *[None] * 20]]
+    rows = [(f"http://a.test/?{query}", label) for query in queries for label in (True, False)]
+    rows += [(f"http://free.test/win?{query}", True) for query in queries]
+    for place in ("free.test/", "a.test/win"):
+        rows += [(f"http://{place}?{query}", False) for query in [*queries, *[""] * 200]]
+    rules = mine_block_rules(frame(spark, "url blocked", rows))
+    assert values(rules, "items", "confidence") == [(["host:free", "path:win"], 1.0)]
