@@ -5,6 +5,9 @@ number, name and unit. Windows of these templates are hash-joined with the bench
 matching windows counts only if it fills the slots consistently, so "Ann gives Bob 3 of Ann's pens"
 is found as "Li gives Omar 7 of Li's pens", but not as "Li gives Omar 7 of Kim's pens".
 
+A window that is mostly slots is lengthened until it holds enough literals. An item with too few for
+that is one template as a whole, and one without any literal is found only as written.
+
 The corpus is scanned once and not shuffled. A Bloom filter of bounded size keeps nearly all of its
 windows out of the join; a larger benchmark only lets more of them through.
 """
@@ -126,21 +129,56 @@ def _typed_tokens(texts: pa.Array) -> _Tokens:
     return _Tokens(hashes, np.select(conditions, [_NUMBER, _UNIT, _NAME], _LITERAL), offsets)
 
 
-def _windows(tokens: _Tokens, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _template(tokens: _Tokens) -> np.ndarray:
+    placeholders = arrays.mixed(np.arange(_UNIT + 1, dtype=np.uint64))[tokens.kinds]
+    return np.where(tokens.kinds == _LITERAL, tokens.hashes, placeholders)
+
+
+def _lengthened(tokens: _Tokens, text: np.ndarray, at: np.ndarray, width: int) -> np.ndarray:
+    """The given windows, hashed with each shortest surrounding that gives them enough literals."""
+    is_literal, enough = tokens.kinds == _LITERAL, (width + 1) // 2
+    literals, before = np.flatnonzero(is_literal), arrays.offsets_of(is_literal)
+    window, from_left = arrays.unrolled(enough - (before[at + width] - before[at]) + 1)
+    text, at, bounds = text[window], at[window], before[tokens.offsets]
+    first = before[at] - from_left
+    fits = (first >= bounds[text]) & (first + enough <= bounds[text + 1])
+    text, at, first = text[fits], at[fits], first[fits]
+    starts = np.minimum(at, literals[first])
+    ends = np.maximum(at + width, literals[first + enough - 1] + 1)
+    hashes = arrays.range_hashes(_template(tokens), starts, ends) + (at - starts).astype(np.uint64)
+    return np.stack([text, at, arrays.mixed(hashes).view(np.int64)])
+
+
+def _windows(tokens: _Tokens, width: int, lengthen: bool) -> np.ndarray:
     """The text, flat position and hash of each window, as written and as a template.
 
-    As written, a window is found in any letter case. Its template is left out where slots outnumber
-    literals, because that would match any list of names or numbers.
+    As written, a window is found in any letter case. Where slots outnumber literals, its template
+    alone would match any list of names or numbers, so the text around it has to match as well.
     """
     text, at = arrays.windows_of(tokens.offsets, width)
-    is_slot = tokens.kinds != _LITERAL
-    placeholders = arrays.mixed(np.arange(_UNIT + 1, dtype=np.uint64))[tokens.kinds]
-    templates = arrays.window_hashes(np.where(is_slot, placeholders, tokens.hashes), width)
-    slots_before = arrays.offsets_of(is_slot)
+    templates = arrays.window_hashes(_template(tokens), width)
+    slots_before = arrays.offsets_of(tokens.kinds != _LITERAL)
     slots = slots_before[at + width] - slots_before[at]
-    general = np.flatnonzero((slots > 0) & (2 * slots <= width))
-    hashes = np.r_[arrays.window_hashes(tokens.hashes, width)[at], templates[at[general]]]
-    return np.r_[text, text[general]], np.r_[at, at[general]], hashes
+    general, dense = np.flatnonzero((slots > 0) & (2 * slots <= width)), 2 * slots > width
+    found = [
+        np.stack([text, at, arrays.window_hashes(tokens.hashes, width)[at]]),
+        np.stack([text[general], at[general], templates[at[general]]]),
+    ]
+    if lengthen:
+        found.append(_lengthened(tokens, text[dense], at[dense], width))
+    return np.hstack(found)
+
+
+def _whole_templates(
+    tokens: _Tokens, text: np.ndarray, at: np.ndarray, sizes: np.ndarray, window_tokens: int
+) -> np.ndarray:
+    """The text, position, hash and size of the ranges with a literal, but too few for a window."""
+    before = arrays.offsets_of(tokens.kinds == _LITERAL)
+    literals = before[at + sizes] - before[at]
+    few = (literals > 0) & (2 * literals < np.minimum(sizes, window_tokens))
+    text, at, sizes = text[few], at[few], sizes[few]
+    hashes = arrays.range_hashes(_template(tokens), at, at + sizes)
+    return np.stack([text, at, hashes.view(np.int64), sizes])
 
 
 def _contents(values: np.ndarray, at: np.ndarray, widths: np.ndarray) -> pa.ListArray:
@@ -158,22 +196,38 @@ def _item_windows(rule: Contamination, batch: pa.RecordBatch) -> list:
     tokens, found = _typed_tokens(batch["text"]), []
     sizes = np.diff(tokens.offsets)
     for width in range(min(rule.min_item_tokens, rule.window_tokens), rule.window_tokens + 1):
-        text, at, hashes = _windows(tokens, width)
+        text, at, hashes = _windows(tokens, width, width == rule.window_tokens)
         fits = np.minimum(sizes[text], rule.window_tokens) == width
         found.append(np.stack([text, at, hashes, np.full_like(at, width)])[:, fits])
-    text, at, hashes, widths = np.hstack(found)
+    text = np.flatnonzero(sizes >= min(rule.min_item_tokens, rule.window_tokens))
+    whole = _whole_templates(tokens, text, tokens.offsets[text], sizes[text], rule.window_tokens)
+    text, at, hashes, widths = np.hstack([whole, *found])
+    is_whole = np.arange(len(text)) < whole.shape[1]
     placed = [batch["key"].take(text), hashes, at - tokens.offsets[text]]
     contents = [_contents(values, at, widths) for values in (tokens.hashes, tokens.kinds)]
-    return [*placed, *contents, sizes[text], _filter_bits(hashes)]
+    return [*placed, *contents, sizes[text], _filter_bits(hashes), is_whole]
 
 
-def _suspect_windows(widths: Sequence[int], cells: Broadcast, batch: pa.RecordBatch) -> list:
+def _suspect_windows(
+    rule: Contamination,
+    widths: Sequence[int],
+    whole_sizes: Sequence[int],
+    cells: Broadcast,
+    batch: pa.RecordBatch,
+) -> list:
+    def passing(hashes: np.ndarray) -> np.ndarray:
+        bits = _filter_bits(hashes)
+        return np.flatnonzero(cells.value[hashes & (len(cells.value) - 1)] & bits == bits)
+
     tokens, found = _typed_tokens(batch["text"]), []
     for width in widths:
-        text, at, hashes = _windows(tokens, width)
-        bits = _filter_bits(hashes)
-        hit = np.flatnonzero(cells.value[hashes & (len(cells.value) - 1)] & bits == bits)
+        text, at, hashes = _windows(tokens, width, width == rule.window_tokens)
+        hit = passing(hashes)
         found.append(np.stack([text[hit], at[hit], hashes[hit], np.full_like(hit, width)]))
+    for size in whole_sizes:
+        text, at = arrays.windows_of(tokens.offsets, size)
+        whole = _whole_templates(tokens, text, at, np.full_like(at, size), rule.window_tokens)
+        found.append(whole[:, passing(whole[2])])
     text, at, hashes, sizes = np.hstack(found)
     placed = [batch["key"].take(text), hashes, at - tokens.offsets[text]]
     return [*placed, _contents(tokens.hashes, at, sizes)]
@@ -209,11 +263,13 @@ def benchmark_matches(
     that the document fills with other values.
     """
     items = keyed_texts(benchmark.select(F.col("item_id").alias("doc_id"), "text"))
-    schema = f"{_WINDOW_FIELDS}, kinds array<bigint>, item_tokens int, bits bigint"
+    schema = f"{_WINDOW_FIELDS}, kinds array<bigint>, item_tokens int, bits bigint, whole boolean"
     asked = settled(arrays.map_slices(items, partial(_item_windows, rule), schema), "benchmark")
-    count, widths = asked.agg(F.count("*"), F.collect_set(F.size("tokens"))).first()
+    size, whole = F.size("tokens"), F.col("whole")
+    sizes = [F.collect_set(F.when(chosen, size)) for chosen in (~whole, whole)]
+    count, widths, whole_sizes = asked.agg(F.count("*"), *sizes).first()
     cells = docs.sparkSession.sparkContext.broadcast(_bloom_filter(asked, count))
-    suspects = partial(_suspect_windows, widths or [rule.window_tokens], cells)
+    suspects = partial(_suspect_windows, rule, widths or [rule.window_tokens], whole_sizes, cells)
     found = arrays.map_slices(keyed_texts(docs), suspects, _WINDOW_FIELDS)
 
     asked = asked.withColumnsRenamed({"key": "item", "start": "item_start", "tokens": "asked"})

@@ -124,6 +124,16 @@ def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     return mixed(combined).view(np.int64)
 
 
+def range_hashes(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each non-empty range of hashes. A long range costs no more than a short."""
+    if not len(starts):
+        return np.empty(0, np.uint64)
+    inverse = np.uint64(pow(int(_GOLDEN), -1, 1 << 64))
+    powers, inverses = (np.cumprod(np.full(len(hashes), base)) for base in (_GOLDEN, inverse))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * powers)])
+    return mixed((sums[ends] - sums[starts]) * inverses[starts])
+
+
 def windows_of(offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """For each window that lies within one text: that text, and its flat start position."""
     text, place = unrolled(np.maximum(np.diff(offsets) - width + 1, 0))

@@ -61,6 +61,35 @@ def test_verdict(found, row):
     assert found[row] == CASES.get(row[1], CLEAN)
 
 
+def test_items_that_are_mostly_slots_are_found_with_other_values(spark):
+    def numbers(first, count):
+        return " ".join(map(str, range(first, first + count)))
+
+    weights = "{} has {} kg, {} has {} kg and {} has {} kg. How many kg?"
+    items = [
+        "Convert 5 km to miles",
+        weights.format("Tom", 3, "Ann", 5, "Bob", 7),
+        f"sort these {numbers(0, 30)} by size",
+        f"the mean of {numbers(0, 12)}",
+    ]
+    cases = {
+        f"{prose(3, 20)} Convert 12 kg to pounds {prose(4, 20)}": (True, 1, 0, 1.0, 3),
+        "Convert 12 kg or pounds": CLEAN,
+        weights.format("Li", 4, "Omar", 6, "Kim", 9): (True, 1, 1, 1.0, 6),
+        f"so 1 2 {weights.format('Li', 4, 'Omar', 6, 'Kim', 9)} 19 in all": (True, 1, 1, 1.0, 6),
+        weights.format("Li", 4, "Li", 6, "Li", 9): CLEAN,
+        f"now sort these {numbers(100, 30)} by size please": (True, 1, 2, 1.0, 30),
+        f"add these {numbers(100, 30)} by hand": CLEAN,
+        f"find the mean of {numbers(100, 12)} please": (True, 1, 3, 1.0, 12),
+        f"the sum of {numbers(100, 12)}": CLEAN,
+        numbers(100, 50): CLEAN,
+    }
+    docs = documents(spark, enumerate(cases))
+    result = find_contamination(docs, benchmark(spark, enumerate(items)))
+    found = by_row(result, "contaminated", "n_items", "item_id", "coverage", "changed_slots")
+    assert {text: verdict for (_, text), verdict in found.items()} == cases
+
+
 def test_only_the_contaminated_rows_are_dropped(spark):
     kept = drop_contaminated(documents(spark, ROWS), benchmark(spark, ITEMS))
     clean = [row for row in ROWS if CASES.get(row[1], CLEAN) == CLEAN]
