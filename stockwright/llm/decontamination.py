@@ -1,9 +1,10 @@
 """Find benchmark items in a corpus, also where their numbers, names and units were changed.
 
 Texts become templates: lower-case tokens without punctuation, with a typed placeholder for each
-number, name and unit. Windows of these templates are hash-joined with the benchmark's. A stretch of
-matching windows counts only if it fills the slots consistently, so "Ann gives Bob 3 of Ann's pens"
-is found as "Li gives Omar 7 of Li's pens", but not as "Li gives Omar 7 of Kim's pens".
+number, name and unit. Windows of these templates are hash-joined with the benchmark's. Windows that
+match as written always count. The others count only if their stretch fills the slots consistently,
+so "Ann gives Bob 3 of Ann's pens" is found as "Li gives Omar 7 of Li's pens", but not as "Li gives
+Omar 7 of Kim's pens".
 
 A window that is mostly slots is lengthened until it holds enough literals. An item with too few for
 that is one template as a whole, and one without any literal is found only as written.
@@ -74,6 +75,7 @@ class Contamination:
         window_tokens: The tokens in a window. A shorter item is one window.
         min_item_tokens: Items with fewer tokens identify nothing, and are not searched for.
         min_consistency: The share of a stretch's slots that must be filled without a conflict.
+            Below it, only the windows that match as written count.
         min_tokens: So many matched tokens of one item are enough.
         min_coverage: So is this share of the item's tokens.
     """
@@ -279,12 +281,17 @@ def benchmark_matches(
     )
     # The windows of one stretch have the same shift, and overlap. An item bounds their number.
     ranked = F.col("ranked")
+    verbatim = F.flatten(F.collect_set(F.when(F.col("tokens") == F.col("asked"), aligned)))
+    consistent = _is_consistent(F.col("aligned"), rule.min_consistency)
     stretches = (
         lookup(found, asked, "window", "inner")
         .groupBy("key", "item", "item_tokens", F.expr("start - item_start AS shift"))
-        .agg(F.sort_array(F.flatten(F.collect_set(aligned))).alias("ranked"))
+        .agg(
+            F.sort_array(F.flatten(F.collect_set(aligned))).alias("ranked"),
+            verbatim.alias("verbatim"),
+        )
         .withColumn("aligned", F.filter(ranked, lambda t, i: ~t.eqNullSafe(F.get(ranked, i - 1))))
-        .where(_is_consistent(F.col("aligned"), rule.min_consistency))
+        .withColumn("aligned", F.when(consistent, F.col("aligned")).otherwise(F.col("verbatim")))
     )
 
     def places(tokens: Column) -> Column:

@@ -33,6 +33,8 @@ CASES = {
     QUESTION.format("Bob", "Ann", "Bob", "seven", "miles"): (True, 1, 1, 1.0, 4),
     QUESTION.format("Li", "Omar", "Omar", 4, "km"): CLEAN,
     QUESTION.format("Li", "Li", "Li", 4, "km"): CLEAN,
+    QUESTION.format("Ann", "Bob", "Kim", 3, "miles"): (True, 1, 1, 18 / 25, 0),
+    QUESTION.format("Kim", "Bob", "Ann", 3, "miles"): (True, 1, 1, 24 / 25, 0),
     f"{LONG_TEXT} {PLAIN}": (True, 2, 2, 1.0, 0),
     " ".join(PLAIN.split()[:20] + ["inserted"] + PLAIN.split()[20:]): (True, 2, 2, 1.0, 0),
     " ".join(PLAIN.split()[:13]): (True, 2, 2, 13 / 40, 0),
