@@ -187,13 +187,22 @@ def _spans(text: Column, pattern: str, secret_length: Callable[[Column], Column]
     )
 
 
-def secret_spans(text: Column, model: SecretModel) -> Column:
+def secret_spans(text: Column, model: SecretModel, whole_assignments: bool = False) -> Column:
     """The ``kind``, ``start`` and ``end`` of the secrets in a never-null ``text``."""
 
     def assigned(match: Column) -> Column:
         length = F.length(F.regexp_extract(match, _ASSIGN, 2))
         return F.when(length >= _MIN_ASSIGNED, length)
 
+    def assignment(match: Column) -> Column:
+        return F.when(assigned(match).isNotNull(), F.length(match))
+
+    def reported(known: Column) -> Column:
+        if not whole_assignments:
+            return known
+        widened = F.array(_spans(text, _ASSIGN, assignment), known[1], known[2])
+        return F.when(F.size(known[0]) > 0, widened).otherwise(known)
+
     def random(token: Column) -> Column:
         return F.when(model.score(token) > model.threshold, F.length(token))
 
@@ -215,7 +224,9 @@ def secret_spans(text: Column, model: SecretModel) -> Column:
     by_model = _spans(text, f"[A-Za-z0-9+/_-]{{{model.min_length},}}={{0,2}}", random)
     by_kind = let(
         by_pattern,
-        lambda known: F.concat(known, F.array(F.array_except(by_model, F.flatten(known)))),
+        lambda known: F.concat(
+            reported(known), F.array(F.array_except(by_model, F.flatten(known)))
+        ),
     )
     kinds = F.array(*map(F.lit, [*PATTERN_KINDS, RANDOM_KIND]))
     return F.transform(
@@ -228,17 +239,21 @@ def secret_spans(text: Column, model: SecretModel) -> Column:
     )
 
 
-def find_secrets(docs: DataFrame, model: SecretModel) -> DataFrame:
+def find_secrets(
+    docs: DataFrame, model: SecretModel, whole_assignments: bool = False
+) -> DataFrame:
     """Add ``secrets``: the spans of the whole text, in code points, by start and then by kind.
 
     ``assign`` is a value of 12 or more characters that is given to a password, secret, token or API
     key. ``access`` is an access key id and ``hex`` a run of 16 or more lower-case hexadecimal
-    digits. ``random`` is what the model adds. Spans of different kinds may overlap.
+    digits. ``random`` is what the model adds. Spans of different kinds may overlap. With
+    ``whole_assignments``, an ``assign`` span starts at the name that the value is given to.
 
     Every row is scanned on its own, so null ids and repeated rows stay as they are. A null or empty
     text has no spans.
     """
-    return with_fields(docs, F.struct(secret_spans(text_or_empty(), model).alias("secrets")))
+    spans = secret_spans(text_or_empty(), model, whole_assignments)
+    return with_fields(docs, F.struct(spans.alias("secrets")))
 
 
 def redact_secrets(docs: DataFrame, model: SecretModel, placeholder: str = "[SECRET]") -> DataFrame:

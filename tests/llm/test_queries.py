@@ -46,7 +46,8 @@ def test_secret_findings_digest_the_plain_search(spark, medium_dir, texts, capsy
     result = queries.secret_findings(spark, medium_dir)
     assert_built_in_only(result, capsys)
     for row in result.collect():
-        listed = ",".join(":".join(map(str, span)) for span in by_patterns(texts[row.doc_id]))
+        spans = by_patterns(texts[row.doc_id], whole_matches=True)
+        listed = ",".join(":".join(map(str, span)) for span in spans)
         assert row.base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
         assert row[1:4] == tuple(map(listed.count, ("assign", "access", "hex")))
 

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 import re
 import string
 
 import pytest
 
+from stockwright.llm.queries import secret_findings
 from stockwright.llm.secret_scan import (
     bootstrap_samples,
     find_secrets,
@@ -37,9 +39,9 @@ def model(spark):
     return fit_secret_model(bootstrap_samples(documents(spark, [(1, prose(1, 500))])))
 
 
-def by_patterns(text: str | None) -> list[tuple]:
+def by_patterns(text: str | None, whole_matches: bool = False) -> list[tuple]:
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_matches else group))
         for kind, (pattern, group, least) in PATTERNS.items()
         for match in pattern.finditer(text or "")
         if len(match[group]) >= least
@@ -56,6 +58,20 @@ def test_the_patterns_give_the_spans_of_a_plain_search(spark, model):
     assert base == {row: by_patterns(row[1]) for row in rows}
 
 
+def test_a_reported_assignment_spans_its_name_and_its_value(spark, tmp_path):
+    expected = {
+        '😀 Token = "0123456789abcdef"': "assign:2:27,hex:11:27",
+        "password: only-eleven api_key=AKIA0000TEST000000": "assign:22:48,access:30:48",
+        "secret=q7Zx9Kp2Vw4Jm8Rt5Yb3": "assign:0:27",
+        None: "",
+    }
+    documents(spark, enumerate(expected)).write.parquet(f"{tmp_path}/documents.parquet")
+    assert values(secret_findings(spark, str(tmp_path)), "doc_id", "spans", "base_sha256") == [
+        (doc_id, spans, hashlib.sha256(spans.encode()).hexdigest())
+        for doc_id, spans in enumerate(expected.values())
+    ]
+
+
 def test_the_model_flags_unseen_random_strings_and_spares_identifiers(spark, model):
     rng = random.Random(1)
     alphabets = [string.ascii_letters + string.digits, string.ascii_lowercase + string.digits]
