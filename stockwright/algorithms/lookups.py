@@ -40,6 +40,17 @@ def lookup(
     return rows.join(renamed, condition, how).drop(*theirs)
 
 
+def shuffled_lookup(
+    rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str = "left"
+) -> DataFrame:
+    """``lookup`` in a ``table`` that grows with the input, and is therefore never broadcast.
+
+    Spark estimates a few columns of a compressed file at a small fraction of their size in memory,
+    and would broadcast millions of such rows without measuring them first.
+    """
+    return lookup(rows, table.hint("merge"), keys, how)
+
+
 def describe_keys(
     rows: DataFrame, keys: str | Sequence[str], describe: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:

@@ -16,7 +16,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockwright.algorithms.lookups import lookup
+from stockwright.algorithms.lookups import shuffled_lookup
 from stockwright.algorithms.tiles import tiled_join
 from stockwright.storage.workspace import staged
 
@@ -55,7 +55,7 @@ def _short_pairs(sets: DataFrame, threshold: Fraction) -> DataFrame:
         ((size - 1) / size).alias("similarity"),
     )
     known = sets.select(F.col("wording").alias("shorter"), "side")
-    return lookup(shortened, known, ["shorter", "side"], "semi").drop("side")
+    return shuffled_lookup(shortened, known, ["shorter", "side"], "semi").drop("side")
 
 
 def _long_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
@@ -68,7 +68,7 @@ def _long_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
 def _counted_words(long_sets: DataFrame) -> DataFrame:
     """One row per set and ``word``, with the ``count`` of sets that have the word."""
     words = long_sets.withColumn("word", F.explode(_words("wording"))).drop("wording")
-    return lookup(words, words.groupBy("word").count(), "word")
+    return shuffled_lookup(words, words.groupBy("word").count(), "word")
 
 
 def _candidates(long_sets: DataFrame, threshold: Fraction) -> DataFrame:
@@ -102,7 +102,7 @@ def _long_pairs(long_sets: DataFrame, threshold: Fraction) -> DataFrame:
     both_sizes = F.size(_words("longer")) + F.size(_words("shorter"))
     similarity = shared / (both_sizes - shared)
     return (
-        lookup(lookup(candidates, longer, "longer_id"), shorter, "shorter_id")
+        shuffled_lookup(shuffled_lookup(candidates, longer, "longer_id"), shorter, "shorter_id")
         .where((F.col("longer") != F.col("shorter")) & _reaches(shared, both_sizes, threshold))
         .select("longer", "longer_side", "shorter", similarity.alias("similarity"))
     )
@@ -130,8 +130,8 @@ def similar_between(
         F.when(left_is_longer, F.col("shorter")).otherwise(F.col("longer")).alias("right"),
         "similarity",
     )
-    equal = left.join(right, "wording", "semi").select("wording", "wording", F.lit(1.0))
-    return unequal.union(equal)
+    equal = left.join(right.hint("merge"), "wording", "semi")
+    return unequal.union(equal.select("wording", "wording", F.lit(1.0)))
 
 
 def connecting_links(sets: DataFrame, threshold: Fraction = THRESHOLD) -> DataFrame:
@@ -145,13 +145,13 @@ def connecting_links(sets: DataFrame, threshold: Fraction = THRESHOLD) -> DataFr
     long_sets = _long_sets(sets, threshold)
     template = F.sort_array(F.collect_list(F.when(F.col("count") > 1, F.col("word"))))
     templates = _counted_words(long_sets).groupBy("id").agg(template.alias("template"))
-    members = staged(long_sets.join(templates, "id"), "families")
+    members = staged(long_sets.join(templates.hint("merge"), "id"), "families")
     families = members.groupBy("size", "template").agg(
         F.min("wording").alias("first"), F.max("wording").alias("last")
     )
-    members = lookup(members, families, ["size", "template"])
+    members = shuffled_lookup(members, families, ["size", "template"])
     stand_ins = members.where("wording IN (first, last)").select(long_sets.columns)
     pairs = _long_pairs(stand_ins, threshold).select("longer", "shorter")
     partnered = pairs.selectExpr("stack(2, longer, shorter) AS first").distinct()
-    followers = lookup(members, partnered, "first", "semi").select("wording", "first")
+    followers = shuffled_lookup(members, partnered, "first", "semi").select("wording", "first")
     return _short_pairs(sets, threshold).select("longer", "shorter").union(pairs).union(followers)

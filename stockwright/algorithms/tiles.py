@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockwright.algorithms.lookups import lookup
+from stockwright.algorithms.lookups import shuffled_lookup
 from stockwright.session import shuffle_partitions
 
 TILE_ROWS = 256
@@ -18,12 +18,13 @@ def _tile_counts(rows: DataFrame, key: str, tile_rows: int, min_rows: int = 1) -
 
 def _dealt(rows: DataFrame, tiles: DataFrame, key: str) -> DataFrame:
     tile = F.pmod(F.xxhash64(*rows.columns), F.col("_tiles"))
-    return lookup(rows, tiles, key, "inner").withColumn("_tile", tile)
+    return shuffled_lookup(rows, tiles, key, "inner").withColumn("_tile", tile)
 
 
 def _meet(left: DataFrame, right: DataFrame, place: list[str]) -> DataFrame:
     tasks = shuffle_partitions(left)
-    return left.repartition(tasks, *place).join(right.repartition(tasks, *place), place)
+    left, right = left.repartition(tasks, *place), right.repartition(tasks, *place)
+    return left.join(right.hint("merge"), place)
 
 
 def tiled_join(
@@ -36,7 +37,7 @@ def tiled_join(
     visits every tile of its key.
     """
     tiles = _tile_counts(right, key, tile_rows)
-    visiting = lookup(left, tiles, key, "inner").withColumn(
+    visiting = shuffled_lookup(left, tiles, key, "inner").withColumn(
         "_tile", F.explode(F.sequence(F.lit(0), F.col("_tiles") - 1))
     )
     dealt = _dealt(right, tiles, key)

@@ -10,14 +10,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockwright.algorithms.graphs import with_components
-from stockwright.algorithms.lookups import first_rows, lookup
+from stockwright.algorithms.lookups import first_rows, shuffled_lookup
 from stockwright.algorithms.similarity import connecting_links, similar_between, similar_within
 from stockwright.algorithms.tiles import tiled_join, tiled_pairs
 from stockwright.functions.numbers import quantity_total
 from stockwright.functions.text import words
 from stockwright.operators.profiles import join_stock
 from stockwright.operators.summaries import first_row_per_material
-from stockwright.storage.workspace import checkpoint
+from stockwright.storage.workspace import checkpoint, staged
 
 
 def _wording() -> Column:
@@ -27,7 +27,8 @@ def _wording() -> Column:
 def _material_wordings(master: DataFrame) -> DataFrame:
     """Each material that has words, with those of its first master row."""
     described = first_row_per_material(master.select("material", "row_seq", "description"))
-    return checkpoint(described.select("material", _wording())).where(F.col("wording") != "")
+    wordings = staged(described.select("material", _wording()), "wordings")
+    return wordings.where(F.col("wording") != "")
 
 
 def match_free_text(all_requisitions: DataFrame, master: DataFrame) -> DataFrame:
@@ -39,11 +40,11 @@ def match_free_text(all_requisitions: DataFrame, master: DataFrame) -> DataFrame
     requests = checkpoint(all_requisitions.where(is_free_text).select("row_seq", _wording()))
     catalog = _material_wordings(master).groupBy("wording").agg(F.min("material").alias("material"))
     asked = requests.select("wording").where(F.col("wording") != "").distinct()
-    matches = lookup(
+    matches = shuffled_lookup(
         similar_between(asked, catalog), catalog.toDF("right", "proposed_material"), "right"
     ).select(F.col("left").alias("wording"), "proposed_material", "similarity")
     best = first_rows(matches, "wording", F.struct(-F.col("similarity"), "proposed_material"))
-    return lookup(requests, best, "wording").drop("wording")
+    return shuffled_lookup(requests, best, "wording").drop("wording")
 
 
 def similar_material_pairs(master: DataFrame) -> DataFrame:
@@ -75,6 +76,7 @@ def duplicate_groups(master: DataFrame, stock: DataFrame) -> DataFrame:
         F.count("*").alias("group_size"),
         quantity_total("stock_qty").alias("group_stock_qty"),
     )
-    return lookup(grouped, groups.where(F.col("group_size") > 1), "component", "inner").select(
+    several = groups.where(F.col("group_size") > 1)
+    return shuffled_lookup(grouped, several, "component", "inner").select(
         "material", "group_id", "group_size", "stock_qty", "group_stock_qty"
     )

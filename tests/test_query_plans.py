@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from stockwright import InputFolder, buy_lines
 from stockwright.algorithms.lookups import lookup
+from stockwright.algorithms.similarity import connecting_links, similar_between, similar_within
 from stockwright.catalog import named_queries
 from stockwright.settings import REPORT_SETTINGS
 from stockwright.sources.deliveries import current_files, read_deliveries, spread_files
+from tests.tables import frame, values
 
 
 @pytest.fixture
@@ -71,6 +73,20 @@ def test_a_hot_key_is_split_in_consecutive_lookups_of_aggregates(spark, explain)
     assert explain(joined).count("skew=true") == 2
 
 
+def test_descriptions_are_not_broadcast_however_small_they_seem(spark, folder_of, explain):
+    texts = {"A": "a b c d", "B": "d c b a", "C": "a b c d e"}
+    master = [{"material": code, "description": text} for code, text in texts.items()]
+    pairs = named_queries()["similar_materials"](spark, folder_of(material_master=master).path)
+    assert "Broadcast" not in explain(pairs)
+    assert values(pairs) == [("A", "B", 1.0), ("A", "C", 0.8), ("B", "C", 0.8)]
+
+
+def test_word_sets_are_not_broadcast_however_small_they_seem(spark, explain):
+    sets = frame(spark, "wording", [("a b c d",), ("a b c d e f g h i",)])
+    for pairs in (similar_within(sets), similar_between(sets, sets), connecting_links(sets)):
+        assert "Broadcast" not in explain(pairs)
+
+
 def test_the_content_of_files_is_shuffled_once(spread, small_dir, explain):
     plan = explain(spread_files(current_files(read_deliveries(spread, small_dir))), "formatted")
     assert len(re.findall(r"\) Exchange\nInput .*file_bytes", plan)) == 1
