@@ -7,14 +7,15 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockwright.algorithms.lookups import last_rows, lookup
+from stockwright.algorithms.lookups import last_rows, shuffled_lookup
+from stockwright.algorithms.prefilter import may_be_among
 from stockwright.errors import MissingColumnsError
-from stockwright.operators.records import ITEM_KEY, for_export
+from stockwright.operators.records import for_export
 from stockwright.settings import RunSettings
 from stockwright.sinks.load_file import load_file_path, write_load_file
 from stockwright.storage.stored_table import StoredTable
 from stockwright.storage.versions import DatedOutputs
-from stockwright.storage.workspace import staged, write_table
+from stockwright.storage.workspace import staged
 
 _ITEM = ("req_number", "req_item")
 _SCHEMA = (
@@ -23,6 +24,14 @@ _SCHEMA = (
 )
 
 
+def _latest_exports(rows: DataFrame) -> DataFrame:
+    """Each item's latest row in a staged table. Most items have just one, and are not shuffled."""
+    repeated = may_be_among(rows.groupBy(*_ITEM).count().where("count > 1").select(*_ITEM))
+    latest_export = F.struct("row_seq", F.bitwise_not("master_seq"))
+    latest = staged(last_rows(rows.where(repeated), _ITEM, latest_export), "latest-exports")
+    return rows.where(~repeated).unionByName(latest)
+
+
 class ExportLedger:
     """The load files of successive runs, and a stored table of every item in them.
 
@@ -61,16 +70,27 @@ class ExportLedger:
         """One row per item ever sent, as it was then."""
         return self._table.read()
 
+    def _unsent(self, buys: DataFrame) -> DataFrame:
+        """The rows of the items that the ledger lacks.
+
+        Most of a list was sent by earlier runs. Comparing the keys alone first spares the texts of
+        those items every shuffle, the plan's own included.
+        """
+        if not self._table.batches():
+            return buys
+        held = self.entries().select(*_ITEM)
+        is_new = may_be_among(shuffled_lookup(buys.select(*_ITEM), held, _ITEM, "anti"))
+        return shuffled_lookup(buys.where(is_new), held.where(is_new), _ITEM, "anti")
+
     def _publish(self, buys: DataFrame, settings: RunSettings) -> None:
         columns = self._table.schema.names
         dated = for_export(buys.withColumn("sent_on", F.lit(settings.run_date)), *columns)
-        unsent = staged(lookup(dated, self.entries().select(*_ITEM), _ITEM, "anti"), "unsent")
+        unsent = staged(self._unsent(dated), "unsent")
         keyed = F.col("req_number").isNotNull() & F.col("req_item").isNotNull()
-        latest_export = F.struct("row_seq", F.bitwise_not("master_seq"))
-        chosen = last_rows(unsent.where(keyed).select(columns), _ITEM, latest_export)
+        chosen = _latest_exports(unsent.where(keyed))
         with self._runs.replace(settings.run_date) as run:
-            sent = write_table(chosen, f"{run.path}/sent").select(*ITEM_KEY)
-            write_load_file(lookup(unsent, sent, ITEM_KEY, "semi"), run.path, settings)
+            chosen.select(columns).write.parquet(f"{run.path}/sent")
+            write_load_file(chosen, run.path, settings)
             unsent.where(~keyed).write.parquet(f"{run.path}/without_key")
 
     def _enter_published_runs(self) -> None:

@@ -17,6 +17,7 @@ from stockwright.algorithms.graphs import follow_to_roots, shortest_chains, with
 from stockwright.algorithms.lookups import describe_keys
 from stockwright.algorithms.medians import exact_medians
 from stockwright.algorithms.ordering import SLICE, GroupOrder, number_rows
+from stockwright.algorithms.prefilter import may_be_among
 from stockwright.algorithms.similarity import connecting_links, similar_between, similar_within
 from stockwright.algorithms.tiles import tiled_join, tiled_pairs
 from stockwright.demand.baskets import requested_together
@@ -62,6 +63,18 @@ def test_salting_spreads_a_hot_key_and_loses_no_row(spread):
     assert max(values(joined.groupBy(F.spark_partition_id()).count(), "count")) < 300
 
 
+@pytest.mark.parametrize(
+    ("known", "max_bitmaps", "share"), [(0, 8, 0), (5000, 8, 0.05), (30_000, 1, 0.7)]
+)
+def test_a_prefilter_keeps_every_key_and_few_others(spread, known, max_bitmaps, share):
+    rows = spread.range(50_000).selectExpr("id", "string(nullif(id, 0)) AS a", "id % 3 AS b")
+    is_known = F.col("id") < known
+    passes = may_be_among(rows.where(is_known).select("a", "b"), max_bitmaps)
+    found = Counter(values(rows.select(is_known.alias("known"), passes.alias("passes"))))
+    assert found[True, True] == known
+    assert found[False, False] >= (1 - share) * (50_000 - known)
+
+
 def test_a_tiled_join_is_the_whole_join(spread, rng):
     left, right = [[(rng.choice(SKEWED_KEYS), n) for n in range(60)] for _ in range(2)]
     joined = tiled_join(frame(spread, "key a", left), frame(spread, "key b", right), "key", 4)

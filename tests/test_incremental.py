@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import date, datetime
 
 import pytest
@@ -17,6 +18,7 @@ from stockwright.sinks.load_file import read_load_file
 from stockwright.sources.inputs import landed_before
 from stockwright.sql_statements import statement
 from stockwright.storage.stored_table import StoredTable
+from stockwright.storage.workspace import staged
 from tests.comparison import assert_same_table, run_sql
 from tests.tables import values
 
@@ -115,3 +117,25 @@ def test_a_stop_between_file_and_ledger_doubles_nothing(spark, folder_of, tmp_pa
     entries = values(ledger.entries(), "req_number", "sent_on", "quantity")
     assert entries == [("A", date(2025, 6, 2), 1.0), ("B", date(2025, 6, 3), 4.0)]
     assert values(spark.read.parquet(f"{second}/../without_key"), "quantity") == [5.0]
+
+
+def test_sent_items_are_dropped_before_texts_are_shuffled(spark, folder_of, monkeypatch, capsys):
+    def explained(rows, purpose):
+        rows.explain()
+        return staged(rows, purpose)
+
+    shared = {"req_item": "10", "material": "M", "description": "Bolt"}
+    rows = [
+        {**shared, "req_number": number, "requested_qty": quantity, "loaded_at": landed}
+        for number, quantity, landed in [
+            ("A", "1", datetime(2025, 5, 1)),
+            ("A", "2", datetime(2025, 5, 20)),
+            ("B", "3", datetime(2025, 5, 20)),
+        ]
+    ]
+    folder = folder_of(requisitions=rows, material_master=[{"material": "M", "safety_stock": "99"}])
+    monkeypatch.setattr("stockwright.incremental.ledger.staged", explained)
+    entries = values(queries.export_ledger(spark, folder.path), "req_number", "sent_on", "quantity")
+    assert entries == [("A", date(2025, 5, 19), 1.0), ("B", date(2025, 5, 26), 3.0)]
+    # Only the filter on the scan itself still sees when a row was loaded.
+    assert len(re.findall(r"- Filter .*loaded_at.*getbit", capsys.readouterr().out)) == 2
