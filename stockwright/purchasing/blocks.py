@@ -10,7 +10,7 @@ from stockwright.algorithms.ordering import GroupOrder
 from stockwright.functions.optional import with_null_columns
 from stockwright.operators.records import ITEM_KEY, request_line_fields, requisition_fields
 from stockwright.settings import RunSettings
-from stockwright.sinks.load_file import HEADER_RECORDS, load_file_path, write_records
+from stockwright.sinks.load_file import HEADER_RECORDS, load_file_path, record_line, write_records
 from stockwright.storage.versions import DatedOutputs
 
 
@@ -66,11 +66,11 @@ def publish_grouped_load_file(
     """Write the load file in the order of ``arrange_blocks``, and return its path."""
     items = lookup(buys, blocks.drop("req_number"), ITEM_KEY, "inner")
     line_no = F.col("line_no")
-    records = F.array(
-        F.when(line_no == 1, F.array(*requisition_fields(items, settings, "block_need_by"))),
-        F.array(*request_line_fields(items, settings, line_no.cast("string"))),
-    )
+    lines = [
+        F.when(line_no == 1, record_line(requisition_fields(items, settings, "block_need_by"))),
+        record_line(request_line_fields(items, settings, line_no.cast("string"))),
+    ]
     with DatedOutputs(buys.sparkSession, output_dir).replace(settings.run_date) as version:
         path = load_file_path(version.path, settings.run_date)
-        write_records(items, records, path, order=["record_no"])
+        write_records(items, lines, path, order=["record_no"])
     return path

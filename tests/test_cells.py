@@ -76,6 +76,14 @@ def test_decimals_have_a_point_and_no_exponent(spark):
     check(spark, decimal_text(F.col("cell")), {**expected, 1e40: f"{10**40}.0", None: None})
 
 
+def test_numbers_print_alike_on_both_sides_of_the_exponent_form(spark):
+    wholes = {0.0: "0", 9999999.4: "9999999", 9999999.5: "10000000", -9999999.5: "-10000000"}
+    check(spark, whole_number_text(F.col("cell")), wholes)
+    small = {-0.0: "0.0", 0.001: "0.001", 0.000999: "0.000999", 0.1 + 0.2: "0.3"}
+    large = {-1.234567: "-1.234567", 1.2345675: "1.234568", 9999999.9999999: "10000000.0"}
+    check(spark, decimal_text(F.col("cell")), {**small, **large})
+
+
 def test_rounding_up_has_no_range_limit(spark):
     check(spark, round_up(F.col("cell")), {1.5: 2.0, 3.0: 3.0, 1e300: 1e300})
 

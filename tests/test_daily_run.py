@@ -4,23 +4,25 @@ from __future__ import annotations
 
 import csv
 import io
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from stockwright import InputFolder, RunSettings, buy_lines, deliver_plan, run_purchasing, validate
 from stockwright.errors import MissingColumnsError, MissingExtractsError
 from stockwright.plans.reconciliation import control_totals, reconcile_runs
 from stockwright.settings import REPORT_SETTINGS
 from stockwright.sinks.audit import publish_audit, read_audit
-from stockwright.sinks.load_file import publish_load_file, read_load_file
+from stockwright.sinks.load_file import publish_load_file, read_load_file, record_line
 from stockwright.sinks.run_log import read_run_log
 from stockwright.sql_statements import statement
 from stockwright.storage.versions import DatedOutputs
 from tests.comparison import run_sql
 from tests.export_files import ODD_TEXTS, joined_pieces
-from tests.tables import values, write_tables
+from tests.tables import frame, values, write_tables
 
 MONDAY = RunSettings(run_date=date(2025, 6, 2))
 TUESDAY = RunSettings(run_date=date(2025, 6, 3))
@@ -71,6 +73,30 @@ def test_any_text_survives_the_load_file(spark, folder_of, tmp_path):
     assert values(records.where("c01 = '1'"), "c04") == sorted(ODD_TEXTS)
 
 
+def test_a_record_line_is_padded_and_quotes_each_field_on_its_own(spark):
+    texts = [*ODD_TEXTS, None, "", "plain", ";", '"', "\r", "\n"]
+    pairs = frame(spark, "a b", [(a, b) for a in texts for b in texts])
+    written = record_line([F.lit("Kind"), F.col("a"), F.lit(None), F.col("b")])
+    for a, b, found in pairs.select("a", "b", written).collect():
+        line = io.StringIO()
+        csv.writer(line, delimiter=";").writerow(["Kind", a, None, b, *[""] * 30])
+        assert found == line.getvalue().removesuffix("\r\n")
+
+
+def test_the_load_file_is_utf8_even_if_an_extract_is_not(folder_of, tmp_path):
+    # The stray byte in this description is made up for the test.
+    damaged = F.lit(b"Bolt \xff").cast("string")
+    items = buy_lines(folder_of(**needed("1")).plan_inputs(), MONDAY)
+    path = publish_load_file(items.withColumn("description", damaged), str(tmp_path), MONDAY)
+    assert "\nRequisition;Bolt \N{REPLACEMENT CHARACTER};Yes;" in joined_pieces(path).decode()
+
+
+def test_a_list_with_numeric_codes_is_matched_by_value(spark, folder_of):
+    inputs = folder_of(requisitions=[{"material": "007"}]).plan_inputs()
+    items = frame(spark, "row_seq material commodity_name", [(1, 7, "Bolts")])
+    assert values(validate(replace(inputs, items=items), MONDAY), "commodity_name") == ["Bolts"]
+
+
 def test_nothing_to_buy_gives_the_headers_and_a_warning(folder_of, tmp_path, caplog):
     items = buy_lines(folder_of(**needed("500")).plan_inputs(), MONDAY)
     path = publish_load_file(items, str(tmp_path), MONDAY)

@@ -60,6 +60,12 @@ def test_the_profiles_are_joined_without_further_shuffles(spread, small_dir, exp
     assert len(shuffles) == 9
 
 
+@pytest.mark.parametrize("name", ["consolidated_plan", "buy_list"])
+def test_no_sort_of_the_plan_starts_with_the_material_code(spread, folder_of, explain, name):
+    plan = explain(named_queries()[name](spread, folder_of().path))
+    assert set(re.findall(r"- Sort \[(\w+)#", plan)) == {"_digest", "_hash"}
+
+
 def test_a_hot_key_is_split_in_consecutive_lookups_of_aggregates(spark, explain):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
